@@ -1,0 +1,115 @@
+"""An output folder that jobs apply their changes to, each request exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stayledger.session import side_by_side
+from stayledger.sources.scratch import materialise, output_folder, scratch_scope
+from stayledger.sources.snapshots import Snapshot
+from stayledger.tables import Change, Edit, Tables
+
+Operator = Callable[[Tables, DataFrame], Change]
+
+# Each merge or delete costs readers an anti join, so a table is rewritten once it has gathered this many.
+MAX_PENDING_MERGES = 8
+
+
+class Ledger:
+    """The tables of an output folder, which start as those of the input folder.
+
+    A table is copied in when it is first edited. From then on only the changed rows are written, so a batch
+    costs what it changes, not what is stored. With ``copy_input=False`` even the first edit writes only the
+    changed rows, and the input must stay in place.
+    """
+
+    def __init__(
+        self, spark: SparkSession, input_dir: str | None, output_dir: str | None, *, copy_input: bool = True
+    ):
+        self.spark = spark
+        self.folder = output_folder(spark, output_dir)
+        self._copy_input = copy_input
+        snapshot = Snapshot.read(self.folder)
+        if snapshot is None and input_dir is not None:
+            snapshot = Snapshot.of_input(spark, input_dir).continued_in(self.folder)
+        self._snapshot = snapshot or Snapshot(self.folder)
+        self.tables = self._snapshot.tables()
+
+    @property
+    def version(self) -> int:
+        return self._snapshot.version
+
+    @property
+    def progress(self) -> Mapping[str, Any]:
+        return self._snapshot.progress
+
+    def commit(self, change: Change) -> Tables:
+        """Publish a change as the next version, and return the tables as they are then."""
+        before = self._snapshot
+        edits = self._edits_to_write(change)
+        parts = dict(before.parts)
+        for edit, part in zip(edits, side_by_side(self.spark, before.write_part, edits), strict=True):
+            parts[edit.table] = [part] if edit.kind == "replace" else [*parts.get(edit.table, []), part]
+        after = Snapshot(
+            self.folder,
+            before.version + 1,
+            parts,
+            {**before.last_ids, **change.last_ids},
+            {**before.progress, **change.progress},
+        )
+        after.publish()
+        self._snapshot, self.tables = after, after.tables()
+        return self.tables
+
+    def publish(self, **tables: DataFrame) -> Tables:
+        """Replace whole tables, all together."""
+        return self.commit(Change([Edit(name, "replace", rows) for name, rows in tables.items()]))
+
+    def apply_requests(self, outcomes: str, requests: DataFrame, operator: Operator) -> DataFrame:
+        """Apply the requests that have no outcome yet, and return the outcomes of all of them.
+
+        The ``outcomes`` table is committed with the edits, so a rerun or an overlapping batch changes
+        nothing twice.
+        """
+        decided = self.tables.get(outcomes)
+        with scratch_scope(self.spark):
+            new = requests
+            if decided is not None:
+                new = materialise(requests.distinct().join(decided.select("seq"), "seq", "left_anti"))
+            if decided is None or not new.isEmpty():
+                change = operator(self.tables, new)
+                self.commit(change + Change([Edit(outcomes, "append", change.outcomes)]))
+        if decided is None:
+            return self.tables[outcomes]
+        return self.tables[outcomes].join(requests.select("seq").distinct(), "seq", "left_semi")
+
+    def apply_file(self, outcomes: str, lines: DataFrame, operator: Operator) -> DataFrame:
+        """Apply a bulk file unless it was applied before, and return its outcomes.
+
+        Line numbers start anew in every file, so a file is recognised by its content.
+        """
+        count, digest = lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*lines.columns))).first()
+        applied = f"{outcomes}:{count}:{digest}"
+        if applied not in self.progress:
+            with scratch_scope(self.spark):
+                change = operator(self.tables, lines)
+                record = Edit(outcomes, "replace", change.outcomes)
+                self.commit(change + Change([record], progress={applied: self.version + 1}))
+        return Snapshot.read(self.folder, self.progress[applied]).tables()[outcomes]
+
+    def _edits_to_write(self, change: Change) -> list[Edit]:
+        """The change's edits, with those of a table that is due for rewriting folded into one."""
+        edited = self.tables.after(change)
+        to_write = []
+        for name in dict.fromkeys(edit.table for edit in change.edits):
+            edits = [edit for edit in change.edits if edit.table == name]
+            parts = self._snapshot.parts.get(name, [])
+            merges = sum(each.kind in ("merge", "delete") for each in [*parts, *edits])
+            if merges > MAX_PENDING_MERGES or (self._copy_input and any(part.borrowed for part in parts)):
+                edits = [Edit(name, "replace", edited[name])]
+            to_write += edits
+        return to_write
