@@ -149,10 +149,11 @@ def patch_in_any_order(tables: Tables, requests: DataFrame) -> Change:
     offered = accepted(judged).groupBy("guest_id").agg(
         F.struct(*(_latest(name).alias(name) for name in details)).alias("offered"),
         F.struct(*(seq.alias(name) for name, seq in seqs.items())).alias("offered_at"),
+        F.max("seq").alias("seq"),
     )
     set_before = tables.get("guest_field_seqs")
     if set_before is None:
-        set_before = offered.select("guest_id", F.col("offered_at").alias("set_at")).limit(0)
+        set_before = offered.select("guest_id", F.col("offered_at").alias("set_at"), F.col("seq").alias("last_seq")).limit(0)
 
     def newest_seq(name: str) -> Column:
         return F.greatest(f"offered_at.{name}", f"set_at.{name}")
@@ -167,7 +168,7 @@ def patch_in_any_order(tables: Tables, requests: DataFrame) -> Change:
             "guest_id",
             *(newest_value(name).alias(name) for name in details),
             F.struct(*(newest_seq(name).alias(name) for name in details)).alias("set_at"),
-            F.greatest(*map(newest_seq, details)).alias("last_seq"),
+            F.greatest("seq", "last_seq").alias("last_seq"),
         )
     )
     edits = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.times import month_of, periods_of
@@ -56,23 +56,21 @@ def frequent_services(services: DataFrame, min_share: float) -> DataFrame:
 
     The cut is lowered by the sketch's worst error, so no frequent name is missed.
     """
-    cut = min_share - 3.5 / _NAMES_TRACKED
     if not 0.001 <= min_share <= 1:
         raise ValueError("min_share must be between 0.001 and 1")
-    partial = (
+    cut = min_share - 3.5 / _NAMES_TRACKED
+
+    def sketch(step: str, column: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(_NAMES_TRACKED)).alias("sketch")
+
+    # The last merge groups by a constant so that no services give no row; Spark can't merge zero sketches.
+    merged = (
         named(services)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", "service_name", F.lit(_NAMES_TRACKED)).alias("sketch"),
-            F.count("*").alias("services"),
-        )
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", "sketch", F.lit(_NAMES_TRACKED)).alias("sketch"),
-        F.sum("services").alias("all_services"),
-    )
-    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / cut)))
-    return (
-        merged.select(F.inline(leaders).alias("service_name", "services"), "all_services")
-        .where(F.col("services") >= cut * F.col("all_services"))
+        .agg(sketch("accumulate", "service_name"), F.count("*").alias("services"))
+        .groupBy(F.lit(True))
+        .agg(sketch("combine", "sketch"), F.sum("services").alias("all_services"))
     )
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / cut)))
+    counted = merged.select(F.inline(leaders).alias("service_name", "services"), "all_services")
+    return counted.where(F.col("services") >= cut * F.col("all_services"))

@@ -18,7 +18,7 @@ def service_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     return services.revenue_by_service(open_tables(spark, input_dir))
 
 
-def service_cost_outliers(spark: SparkSession, input_dir: str, *, factor: float = 5) -> DataFrame:
+def service_cost_outliers(spark: SparkSession, input_dir: str, *, factor: float = 5.0) -> DataFrame:
     """Find likely typing mistakes: services charged at over ``factor`` times their median price."""
     return services.cost_outliers(open_tables(spark, input_dir).services, factor)
 

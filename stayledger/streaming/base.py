@@ -25,6 +25,7 @@ class StreamJob(ABC):
     recognised and skipped.
     """
 
+    name: ClassVar[str]
     feed: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
@@ -32,8 +33,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.input_dir = input_dir
         self.ledger = Ledger(spark, input_dir, output_dir)
-        self._name = type(self).__name__
-        self._work_folder = self.ledger.folder / "streams" / self._name
+        self._work_folder = self.ledger.folder / "streams" / self.name
 
     @property
     def tables(self) -> Tables:
@@ -47,10 +47,21 @@ class StreamJob(ABC):
     def change_for(self, batch: DataFrame) -> Change:
         """What a micro-batch of the transformed stream does to the tables."""
 
+    def final_change(self) -> Change:
+        """What remains to be done once no more input can come."""
+        return Change()
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer after the batches so far."""
 
+    def finish(self) -> None:
+        """Settle what the job is holding back. For when the feed has ended for good."""
+        with scratch_scope(self.spark):
+            change = self.final_change()
+            if change.edits:
+                self.ledger.commit(change)
+
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         """Follow the Parquet files below a folder: at an interval like ``"1 minute"``, or until caught up."""
         source = self.spark.readStream.schema(DECLARED[self.feed].struct).option("recursiveFileLookup", True)
@@ -62,7 +73,7 @@ class StreamJob(ABC):
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def replay(self, deliveries: int) -> None:
+    def replay(self, deliveries: int) -> DataFrame:
         """Stream the input folder's own copy of the feed, in deliveries that follow its order of arrival.
 
         The stream is started afresh for each delivery, as it is when it runs on a schedule.
@@ -77,6 +88,8 @@ class StreamJob(ABC):
             self.start(landing.path).awaitTermination()
         if not due:
             self.start(landing.path).awaitTermination()
+        self.finish()
+        return self.result()
 
     def _split_feed(self, deliveries: int, target: Location) -> None:
         rows = read_table(self.spark, self.input_dir, self.feed)
@@ -96,5 +109,6 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             # Even a batch that is skipped must be computed, or Spark's own state would miss it.
             rows = materialise(batch)
-            if batch_id > self.ledger.progress.get(self._name, -1):
-                self.ledger.commit(self.change_for(rows) + Change(progress={self._name: batch_id}))
+            last_batch = f"last_batch:{self.name}"
+            if batch_id > self.ledger.progress.get(last_batch, -1):
+                self.ledger.commit(self.change_for(rows) + Change(progress={last_batch: batch_id}))

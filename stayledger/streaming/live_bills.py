@@ -20,6 +20,7 @@ class RevenueStream(StreamJob):
     per booking once, not once per batch.
     """
 
+    name = "revenue"
     feed = "bookings"
 
     def change_for(self, batch: DataFrame) -> Change:
@@ -45,6 +46,7 @@ class LiveBillStream(StreamJob):
     Spark's state holds a count and a sum per booking, and only the bills that a batch touches are written.
     """
 
+    name = "live_bills"
     feed = "services"
     output_mode = "update"
 
@@ -64,15 +66,11 @@ def stream_revenue(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Stream the bookings, and return the revenue per room type that they have added up to."""
-    job = RevenueStream(spark, input_dir, output_dir)
-    job.replay(deliveries)
-    return job.result()
+    return RevenueStream(spark, input_dir, output_dir).replay(deliveries)
 
 
 def stream_live_bills(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Stream the services, and return the bill of each booking that got any."""
-    job = LiveBillStream(spark, input_dir, output_dir)
-    job.replay(deliveries)
-    return job.result()
+    return LiveBillStream(spark, input_dir, output_dir).replay(deliveries)

@@ -31,6 +31,7 @@ class CommandStream(StreamJob):
     ``call_outcomes``. The state is the stored tables themselves, so a booking of any age can be called on.
     """
 
+    name = "commands"
     feed = "desk_log"
 
     def __init__(
@@ -49,11 +50,9 @@ class CommandStream(StreamJob):
         is_due = since_epoch(F.col("ts") + F.lit(self.max_delay)) < F.lit(clock)
         return self._decide(calls, is_due)
 
-    def finish(self) -> None:
-        """Decide the calls that still wait. For when the stream has ended and no earlier call can come."""
-        if not self.tables.waiting_calls.isEmpty():
-            with scratch_scope(self.spark):
-                self.ledger.commit(self._decide(self.tables.waiting_calls, F.lit(True)))
+    def final_change(self) -> Change:
+        waiting = self.tables.waiting_calls
+        return Change() if waiting.isEmpty() else self._decide(waiting, F.lit(True))
 
     def _decide(self, calls: DataFrame, is_due: Column) -> Change:
         is_late = _is_late(self.max_delay)
@@ -80,6 +79,7 @@ class DeskActivityStream(StreamJob):
     Copies of a call share its ``received_at``, so the state for dropping them spans only a day of arrivals.
     """
 
+    name = "desk_activity"
     feed = "desk_log"
     output_mode = "update"
 
@@ -117,16 +117,11 @@ def stream_commands(
     max_delay: timedelta = MAX_DELAY,
 ) -> DataFrame:
     """Stream the desk log, and return each call's outcome; one received over ``max_delay`` late is LATE."""
-    job = CommandStream(spark, input_dir, output_dir, max_delay=max_delay)
-    job.replay(deliveries)
-    job.finish()
-    return job.result()
+    return CommandStream(spark, input_dir, output_dir, max_delay=max_delay).replay(deliveries)
 
 
 def stream_desk_activity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Stream the desk log, and return the daily counts and amounts per kind of call."""
-    job = DeskActivityStream(spark, input_dir, output_dir)
-    job.replay(deliveries)
-    return job.result()
+    return DeskActivityStream(spark, input_dir, output_dir).replay(deliveries)

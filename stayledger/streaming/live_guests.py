@@ -13,6 +13,7 @@ from stayledger.tables import Change, Edit
 class GuestProfileStream(StreamJob):
     """Merges patches into ``guests``. Refused ones go to ``refused_patches`` as they came, with the reason."""
 
+    name = "guest_profiles"
     feed = "guest_requests"
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -32,6 +33,4 @@ def stream_guest_profiles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Stream guest patches, and return every guest with the seq of the newest patch applied."""
-    job = GuestProfileStream(spark, input_dir, output_dir)
-    job.replay(deliveries)
-    return job.result()
+    return GuestProfileStream(spark, input_dir, output_dir).replay(deliveries)

@@ -20,6 +20,7 @@ class ImportValidationStream(StreamJob):
     Each line is judged alone. Keys and foreign keys are left to the load.
     """
 
+    name = "import_validation"
     feed = "import_lines"
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None, *, now: datetime = AS_OF):
@@ -46,6 +47,4 @@ def stream_import_validation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = 3, now: datetime = AS_OF
 ) -> DataFrame:
     """Stream a bulk file into staging and quarantine, and count the lines written per table and status."""
-    job = ImportValidationStream(spark, input_dir, output_dir, now=now)
-    job.replay(deliveries)
-    return job.result()
+    return ImportValidationStream(spark, input_dir, output_dir, now=now).replay(deliveries)

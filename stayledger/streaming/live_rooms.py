@@ -18,6 +18,7 @@ class RoomStatusStream(StreamJob):
     that it held before and into the one it holds now, so the counts are never recomputed from all bookings.
     """
 
+    name = "room_status"
     feed = "booking_changes"
     output_mode = "update"
 
@@ -51,6 +52,4 @@ def stream_room_status(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Stream captured booking changes, and return each room's open bookings and flag at the end."""
-    job = RoomStatusStream(spark, input_dir, output_dir)
-    job.replay(deliveries)
-    return job.result()
+    return RoomStatusStream(spark, input_dir, output_dir).replay(deliveries)
