@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.catalog import jobs, streams
+from stayledger.operators.views import publish_revenue_function, publish_views
+from stayledger.schema import STORED
 from stayledger.session import session_builder
+from stayledger.sources.snapshots import open_tables
 
 # How to read an option, by the type of its default. Any other option is a list of names.
 _READERS = {
-    int: int,
-    float: float,
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
-    timedelta: lambda hours: timedelta(hours=float(hours)),
+    int: ("N", int),
+    float: ("NUMBER", float),
+    date: ("DATE", date.fromisoformat),
+    datetime: ("TIME", datetime.fromisoformat),
+    timedelta: ("HOURS", lambda hours: timedelta(hours=float(hours))),
+    MappingProxyType: ("JSON_FILE", lambda path: json.loads(Path(path).read_text())),
 }
 
 
@@ -41,10 +48,20 @@ def _follow(spark: SparkSession, stream: str, source: str, landing: str, output:
     streams()[stream](spark, source, output).start(landing, every).awaitTermination()
 
 
+def _sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run Spark SQL on the tables, the published views and ``room_type_revenue``."""
+    tables = open_tables(spark, source)
+    for name in STORED:
+        tables[name].createOrReplaceTempView(name)
+    publish_views(tables)
+    publish_revenue_function(tables)
+    return spark.sql(statement)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stayledger", description="Run a job on lodging data.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((jobs() | {"sql": _sql}).items()):
         about = inspect.getdoc(job)
         _add_job_arguments(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
 
@@ -68,10 +85,10 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataF
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if parameter.name == "output_dir":
             parser.add_argument(flag, metavar="DIR", required=True, help="folder for the tables that the job writes")
-        elif isinstance(default, bool):
-            parser.add_argument(flag, action="store_true")
+        elif default is parameter.empty:
+            parser.add_argument(parameter.name)
         elif type(default) in _READERS:
-            unit = "HOURS" if isinstance(default, timedelta) else type(default).__name__.upper()
-            parser.add_argument(flag, metavar=unit, type=_READERS[type(default)], default=default, help=f"default {default}")
+            unit, reader = _READERS[type(default)]
+            parser.add_argument(flag, metavar=unit, type=reader, default=default, help=f"default: {default}")
         else:
             parser.add_argument(flag, nargs="+", default=default)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayledger.functions.times import billed_days
 from stayledger.schema import BALANCE, MONEY
 
 
@@ -22,8 +21,3 @@ def total(amount: Column | str) -> Column:
 def strict_total(amount: Column) -> Column:
     """Aggregate: the sum as adding one amount after the other gives it, null once any of them is."""
     return F.when(~F.bool_or(amount.isNull()), F.sum(amount.cast(BALANCE)))
-
-
-def room_charges(check_in: Column, check_out: Column, daily_cost: Column) -> Column:
-    """What the room itself costs for a stay. Null while the stay is open."""
-    return (billed_days(check_in, check_out) * daily_cost).cast(MONEY)

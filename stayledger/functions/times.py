@@ -22,14 +22,14 @@ def moment(time: datetime) -> Column:
     return F.lit(time.isoformat(" ")).cast(TIME)
 
 
-def billed_days(check_in: Column, check_out: Column) -> Column:
-    """Whole 24-hour periods, truncated toward zero, plus one. Null while the stay is open."""
-    return F.extract(F.lit("DAY"), check_out - check_in).cast(LONG) + 1
+def whole_days(start: Column, end: Column) -> Column:
+    """The whole 24-hour periods from start to end, truncated toward zero."""
+    return F.extract(F.lit("DAY"), end - start).cast(LONG)
 
 
 def whole_seconds(time: Column) -> Column:
     """The time without its fraction of a second."""
-    return time - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time) % 1)
+    return time - F.pmod(since_epoch(time), 1_000_000) * F.lit(MICROSECOND)
 
 
 def since_epoch(time: Column, unit: timedelta = MICROSECOND) -> Column:

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.operators.feeds import undecided
 from stayledger.session import side_by_side
 from stayledger.sources.scratch import materialise, output_folder, scratch_scope
 from stayledger.sources.snapshots import Snapshot
@@ -28,15 +29,14 @@ class Ledger:
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str | None, output_dir: str | None, *, copy_input: bool = True
+        self, spark: SparkSession, output_dir: str | None, input_dir: str | None = None, *, copy_input: bool = True
     ):
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
         self._copy_input = copy_input
-        snapshot = Snapshot.read(self.folder)
-        if snapshot is None and input_dir is not None:
-            snapshot = Snapshot.of_input(spark, input_dir).continued_in(self.folder)
-        self._snapshot = snapshot or Snapshot(self.folder)
+        self._snapshot = Snapshot.read(self.folder) or Snapshot(self.folder)
+        if input_dir is not None:
+            self._snapshot = self._snapshot.completed_from(Snapshot.of_input(spark, input_dir))
         self.tables = self._snapshot.tables()
 
     @property
@@ -79,7 +79,7 @@ class Ledger:
         with scratch_scope(self.spark):
             new = requests
             if decided is not None:
-                new = materialise(requests.distinct().join(decided.select("seq"), "seq", "left_anti"))
+                new = materialise(undecided(requests, decided))
             if decided is None or not new.isEmpty():
                 change = operator(self.tables, new)
                 self.commit(change + Change([Edit(outcomes, "append", change.outcomes)]))

@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.ledger import Ledger
 from stayledger.operators.feeds import once, with_op
 from stayledger.operators.rooms import typed_rooms, with_room
 from stayledger.operators.skew import mark_known
-from stayledger.sources.ledger import Ledger
 from stayledger.sources.scratch import materialise
 from stayledger.tables import Change, Tables
 

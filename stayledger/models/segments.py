@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.times import billed_days
+from stayledger.functions.stays import billed_days
 from stayledger.models.service_charges import closed_stays
-from stayledger.session import side_by_side
 from stayledger.sources.scratch import materialise
 from stayledger.tables import Tables
 
 _FIGURES = ["stays", "mean_days", "mean_rate", "mean_services"]
-# k-means can settle in a poor optimum, so the best of several starts is kept.
-_STARTS = 3
 
 
 def stay_habits(tables: Tables) -> DataFrame:
     """Per known guest with a finished stay: the number of stays and their mean days, rate and services."""
     figures = {
-        "mean_days": billed_days(F.col("check_in"), F.col("check_out")),
+        "mean_days": billed_days(),
         "mean_rate": F.col("daily_cost"),
         "mean_services": F.col("service_charges"),
     }
@@ -39,9 +36,5 @@ def segment(habits: DataFrame, segments: int) -> DataFrame:
         return habits.withColumn("segment", F.lit(0))
     scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, predictionCol="segment").fit(points)
-
-    models = side_by_side(habits.sparkSession, fit, range(_STARTS))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    model = KMeans(k=segments, seed=0, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
+    return model.transform(points).drop("features")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.times import billed_days
+from stayledger.functions.stays import billed_days, is_open
 from stayledger.operators.billing import priced, service_totals, with_charges
 from stayledger.operators.skew import INVENTORY_BYTES, lookup
 from stayledger.tables import Tables
@@ -20,12 +20,12 @@ _MEDIAN_ACCURACY = 1_000
 
 
 def _days() -> Column:
-    return F.greatest(billed_days(F.col("check_in"), F.col("check_out")), F.lit(1))
+    return F.greatest(billed_days(), F.lit(1))
 
 
 def closed_stays(tables: Tables) -> DataFrame:
     """Priced bookings that have a check-out, with their ``service_charges``."""
-    closed = tables.bookings.where(F.col("check_out").isNotNull())
+    closed = tables.bookings.where(~is_open())
     return with_charges(priced(tables, closed), service_totals(tables.services))
 
 

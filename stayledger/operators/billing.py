@@ -13,8 +13,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.money import or_zero, room_charges, total
-from stayledger.functions.times import billed_days, moment, month_of
+from stayledger.functions.money import or_zero, total
+from stayledger.functions.stays import billed_days, is_open, room_charges
+from stayledger.functions.times import moment, month_of
 from stayledger.operators.rooms import typed_rooms, with_room
 from stayledger.operators.running import Slices, running_count, running_sum
 from stayledger.operators.skew import lookup, narrow_to
@@ -50,7 +51,7 @@ def with_charges(stays: DataFrame, totals: DataFrame, how: str = "left") -> Data
     charged = stays.join(totals, "booking_id", how).withColumns(
         {
             "services": F.coalesce("services", F.lit(0)),
-            "room_charges": room_charges(F.col("check_in"), F.col("check_out"), F.col("daily_cost")),
+            "room_charges": room_charges(),
             "service_charges": or_zero("service_charges"),
             "misc_charges": F.col("misc_charges").cast(MONEY),
         }
@@ -61,7 +62,7 @@ def with_charges(stays: DataFrame, totals: DataFrame, how: str = "left") -> Data
 
 def finished(bookings: DataFrame) -> DataFrame:
     """The bookings whose bill can have a total."""
-    return bookings.where(F.col("check_out").isNotNull() & F.col("misc_charges").isNotNull())
+    return bookings.where(~is_open() & F.col("misc_charges").isNotNull())
 
 
 def earning_stays(tables: Tables, bookings: DataFrame, *guest_columns: str) -> DataFrame:
@@ -103,13 +104,13 @@ def bills_of(tables: Tables, wanted: DataFrame) -> DataFrame:
 
 def open_balances(tables: Tables, at: datetime) -> DataFrame:
     """What each stay that is open at a moment would owe on checking out then."""
-    in_house = tables.bookings.where(F.col("check_out").isNull() & (F.col("check_in") <= moment(at)))
+    in_house = tables.bookings.where(is_open() & (F.col("check_in") <= moment(at)))
     leaving = priced(tables, in_house).withColumn("check_out", moment(at))
     return with_charges(leaving, service_totals(narrow_to(tables.services, in_house, "booking_id"))).select(
         "booking_id",
         "guest_id",
         "room_num",
-        billed_days(F.col("check_in"), F.col("check_out")).alias("billed_days"),
+        billed_days().alias("billed_days"),
         "room_charges",
         "service_charges",
         F.col("total_charges").alias("balance"),
@@ -131,12 +132,11 @@ def itemised_bills(tables: Tables) -> DataFrame:
 
 def _service_lines(services: DataFrame, stays: DataFrame) -> DataFrame:
     booked = services.where(F.col("booking_id").isNotNull())
-    room = room_charges(F.col("check_in"), F.col("check_out"), F.col("daily_cost")).alias("room_charges")
-    billable = lookup(booked, stays.select("booking_id", room), "booking_id", spread_by="service_id")
     numbered = Slices(booked, "booking_id", ["service_id"]).running(
-        billable, position=running_count(), spent=running_sum(F.col("service_cost"))
+        booked, position=running_count(), spent=running_sum(F.col("service_cost"))
     )
-    return numbered.select(
+    rooms = stays.select("booking_id", room_charges().alias("room_charges"))
+    return lookup(numbered, rooms, "booking_id", spread_by="service_id", like=booked).select(
         "booking_id",
         (F.col("position") + 1).alias("line_no"),
         F.lit("service").alias("kind"),
@@ -167,13 +167,28 @@ def _sum_given(*amounts: str) -> Column:
     return reduce(add, map(or_zero, amounts)).cast(MONEY)
 
 
-def rebilled(stored_bills: DataFrame, new_services: DataFrame) -> DataFrame:
-    """The stored bills that new services change, brought up to date, with what was added and the old total."""
+def _with_added(stored_bills: DataFrame, new_services: DataFrame) -> DataFrame:
     added = service_totals(new_services).toDF("booking_id", "new_services", "added_charges")
-    return stored_bills.join(added, "booking_id").withColumns(
-        {
-            "old_total": F.col("total_charges"),
-            "service_charges": (F.col("service_charges") + F.col("added_charges")).cast(MONEY),
-            "total_charges": (F.col("total_charges") + F.col("added_charges")).cast(MONEY),
-        }
+    return stored_bills.join(added, "booking_id")
+
+
+def add_services(stored_bills: DataFrame, new_services: DataFrame) -> DataFrame:
+    """The stored bills that new services change, brought up to date without reading the earlier services."""
+    raised = {name: (F.col(name) + F.col("added_charges")).cast(MONEY) for name in ("service_charges", "total_charges")}
+    return _with_added(stored_bills, new_services).withColumns(raised).select("booking_id", *CHARGES)
+
+
+def effect_of_services(tables: Tables, services: DataFrame) -> DataFrame:
+    """Per booking, its stored bill's total without and with some services that it already includes."""
+    return (
+        _with_added(tables.bills, services)
+        .join(tables.bookings.select("booking_id", "check_out"), "booking_id")
+        .select(
+            "booking_id",
+            "new_services",
+            "added_charges",
+            (F.col("total_charges") - F.col("added_charges")).cast(MONEY).alias("old_total"),
+            F.col("total_charges").alias("new_total"),
+            (~is_open()).alias("after_check_out"),
+        )
     )

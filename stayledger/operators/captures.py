@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.feeds import with_op
+from stayledger.operators.skew import narrow_to
 from stayledger.schema import BOOKINGS
 from stayledger.sources.scratch import materialise
 from stayledger.tables import Change, Edit, Tables
@@ -31,7 +32,7 @@ def merge_changes(tables: Tables, changes: DataFrame) -> Change:
     """
     newer = deciding_changes(changes)
     if "booking_seqs" in tables:
-        merged = tables.booking_seqs.withColumnRenamed("last_seq", "merged_seq")
+        merged = narrow_to(tables.booking_seqs, changes, "booking_id").withColumnRenamed("last_seq", "merged_seq")
         is_newer = F.col("merged_seq").isNull() | (F.col("last_seq") > F.col("merged_seq"))
         newer = newer.join(merged, "booking_id", "left").where(is_newer)
     newer = materialise(newer)

@@ -1,9 +1,9 @@
-"""Connected components by repeated random contraction.
+"""Connected components by repeated random contraction, in the manner of Borůvka's algorithm.
 
-Each pass draws a random rank for every node, points the node at the best-ranked among itself and its
-neighbours, and merges the nodes whose pointers lead to the same place. The graph shrinks by a constant
-factor per pass whatever its shape, so a chain of n nodes takes O(log n) passes, each cheaper than the last.
-See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+Each pass draws a random rank for every node and points the node at its best-ranked neighbour. The pointers
+lead, mostly within a few steps, to two nodes that point at each other, and all nodes that get there merge. A
+star collapses in one pass and a chain to about a quarter, so n nodes take O(log n) passes, each cheaper than
+the last.
 """
 
 from __future__ import annotations
@@ -20,36 +20,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialise(edges.select("a", "b"))
     contractions = []
     while not edges.isEmpty():
-        labels = _contract(edges, seed=len(contractions))
+        labels = materialise(_contract(edges, seed=len(contractions)))
         contractions.append(labels)
-        moved = _relabel(_relabel(edges, "a", labels, "b", edges), "b", labels, "a", edges)
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        edges = materialise(moved.where(F.col("a") != F.col("b")).select(*ends).distinct())
+        edges = materialise(_edges_between(edges, labels))
 
     # Going back from the smallest graph keeps the total work linear in the first one.
     final = contractions.pop() if contractions else edges.toDF("node", "label")
     for labels in reversed(contractions):
-        final = _relabel(labels, "label", final, "node", labels)
+        final = _relabel(labels, "label", final, spread_by="node")
     return final.select("node", F.col("label").alias("component"))
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` of the graph with the ``label`` of the node that it merges into."""
-    a_ranks_first = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    better_end = F.when(a_ranks_first, F.col("a")).otherwise(F.col("b"))
+    """Each ``node`` with the ``label`` it merges under: the lower of the nodes three and four pointers on."""
     pointers = materialise(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("label"))
+        edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
         .groupBy("node")
-        .agg(F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label"))
+        .agg(F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed))).alias("far"))
     )
-    # Following the pointers further merges whole runs of a chain and saves passes.
-    labels = pointers
+    walks = pointers.withColumn("near", F.col("node"))
     for _ in range(2):
-        labels = _relabel(labels, "label", pointers, "node", labels)
-    return materialise(labels)
+        starts = walks.select(F.col("node").alias("start"), F.col("far").alias("node"))
+        walks = lookup(starts, walks, "node", spread_by="start").select(F.col("start").alias("node"), "near", "far")
+    return walks.select("node", F.least("near", "far").alias("label"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str, like: DataFrame) -> DataFrame:
+def _edges_between(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges that remain between merged nodes, each once."""
+    moved = edges.withColumn("edge", F.xxhash64("a", "b"))
+    for end in ("a", "b"):
+        moved = _relabel(moved, end, labels, spread_by="edge", like=edges)
+    remaining = moved.where(F.col("a") != F.col("b"))
+    return remaining.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, *, spread_by: str, like: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in a column by their labels. A node without a label stays."""
     renaming = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
     found = lookup(rows, renaming, column, "left", spread_by=spread_by, like=like)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import strict_total
+from stayledger.functions.stays import is_open
 from stayledger.functions.text_forms import read_value
 from stayledger.functions.times import whole_seconds
-from stayledger.operators.billing import CHARGES, rebilled, service_totals, with_charges
+from stayledger.operators.billing import CHARGES, add_services, service_totals, with_charges
 from stayledger.operators.feeds import OK, accepted, first_that_applies, is_ok, once
 from stayledger.operators.rooms import refresh_flags, set_flags, typed_rooms, with_room
 from stayledger.operators.running import Slices, number_rows, running_max, running_sum
@@ -85,7 +86,7 @@ def check_out(tables: Tables, requests: DataFrame) -> Change:
     billed = with_charges(rated, service_totals(narrow_to(tables.services, closed, "booking_id"))).select(
         "seq", "check_out", *(F.when(F.col("daily_cost").isNotNull(), F.col(name)).alias(name) for name in CHARGES)
     )
-    status = first_that_applies(("BOOKING_NOT_OPEN", F.col("check_out").isNull()))
+    status = first_that_applies(("BOOKING_NOT_OPEN", is_open()))
     outcomes = (
         once(requests, "booking_id")
         .join(billed, "seq", "left")
@@ -97,7 +98,7 @@ def check_out(tables: Tables, requests: DataFrame) -> Change:
 def cancel(tables: Tables, requests: DataFrame) -> Change:
     """Delete each booking without services at its first request, and free the room if the stay was open."""
     firsts = requests.groupBy("booking_id").agg(F.min("seq").alias("first_seq"))
-    held_room = F.when(F.col("check_out").isNull(), F.col("room_num")).alias("room_num")
+    held_room = F.when(is_open(), F.col("room_num")).alias("room_num")
     named = tables.bookings.select("booking_id", held_room).join(firsts, "booking_id")
     targets = materialise(mark_served(tables, named, firsts))
 
@@ -138,12 +139,12 @@ def screen_services(tables: Tables, requests: DataFrame, *kept: str) -> DataFram
     return calls.withColumns({"service_cost": cost, "refusal": refusal}).drop("employed", "amount")
 
 
-def issue_service_ids(tables: Tables, judged: DataFrame) -> tuple[DataFrame, Change]:
-    """Service calls with a status, now with a ``service_id`` if accepted; and the change that records those."""
+def issue_service_ids(tables: Tables, judged: DataFrame) -> Change:
+    """Append the accepted service calls with ids in seq order. The outcomes are the calls with those ids."""
     last_id = tables.last_id("services")
     numbered = number_rows(judged, "service_id", ["seq"], after=last_id, only=is_ok())
     edit = Edit("services", "append", accepted(numbered).select(*SERVICES.columns))
-    return numbered, Change([edit], last_ids={"services": last_id + accepted(judged).count()})
+    return Change([edit], numbered, {"services": last_id + accepted(judged).count()})
 
 
 def record_services(tables: Tables, requests: DataFrame) -> Change:
@@ -152,31 +153,24 @@ def record_services(tables: Tables, requests: DataFrame) -> Change:
     found = mark_known(screened, tables.bookings, "booking_id", "booked", spread_by="seq", like=requests)
     unbooked = first_that_applies(("BOOKING_NOT_FOUND", F.col("booking_id").isNotNull() & ~F.col("booked")))
     judged = materialise(found.withColumn("status", F.coalesce("refusal", unbooked)))
-    numbered, recorded = issue_service_ids(tables, judged)
+    recorded = issue_service_ids(tables, judged)
     cost = F.when(is_ok(), F.col("service_cost")).alias("service_cost")
-    return Change(outcomes=numbered.select("seq", "staff_id", "booking_id", "status", "service_id", cost)) + recorded
+    outcomes = recorded.outcomes.select("seq", "staff_id", "booking_id", "status", "service_id", cost)
+    return Change(outcomes=outcomes) + recorded
 
 
 def record_and_rebill(tables: Tables, requests: DataFrame) -> Change:
-    """Record services and merge them into the stored ``bills``. ``rebilled`` shows what moved."""
+    """Record services, and merge the bills that they change into the stored ``bills``."""
     recorded = record_services(tables, requests)
-    updated = materialise(rebilled(tables.bills, accepted(recorded.outcomes)))
-    moved = updated.join(tables.bookings.select("booking_id", "check_out"), "booking_id").select(
-        "booking_id",
-        "new_services",
-        "added_charges",
-        "old_total",
-        F.col("total_charges").alias("new_total"),
-        F.col("check_out").isNotNull().alias("after_check_out"),
-    )
-    edits = [Edit("bills", "merge", updated.select("booking_id", *CHARGES)), Edit("rebilled", "replace", moved)]
-    return recorded + Change(edits)
+    outcomes = materialise(recorded.outcomes)
+    return Change([Edit("bills", "merge", add_services(tables.bills, accepted(outcomes)))], outcomes) + recorded
 
 
 def add_misc_charges(tables: Tables, requests: DataFrame) -> Change:
     """Add amounts to open bookings. A null amount makes the booking's charge null from there on."""
     balances = _open_bookings(tables).select("booking_id", "misc_charges", F.lit(OK).alias("status"))
-    calls = lookup(once(requests, "booking_id", "amount"), balances, "booking_id", "left", spread_by="seq", like=requests)
+    calls = once(requests, "booking_id", "amount")
+    calls = lookup(calls, balances, "booking_id", "left", spread_by="seq", like=requests)
     calls = materialise(calls.fillna("BOOKING_NOT_OPEN", ["status"]))
     posted = accepted(calls)
 
@@ -195,7 +189,7 @@ def add_misc_charges(tables: Tables, requests: DataFrame) -> Change:
 
 
 def _open_bookings(tables: Tables) -> DataFrame:
-    return tables.bookings.where(F.col("check_out").isNull())
+    return tables.bookings.where(is_open())
 
 
 def _update_bookings(tables: Tables, updated: DataFrame) -> list[Edit]:

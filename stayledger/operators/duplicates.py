@@ -76,12 +76,12 @@ def _one_edit_apart(persons: DataFrame) -> DataFrame:
 
     # The position past the end leaves the name whole.
     variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without))
-    indexed = persons.select("person_id", F.explode(variants).alias("variant"))
+    indexed = persons.select("person_id", F.explode(variants).alias("variant")).hint("merge")
     candidates = (
-        indexed.hint("merge")
-        .join(indexed.withColumnRenamed("person_id", "other_person_id"), "variant")
-        .where(F.col("person_id") < F.col("other_person_id"))
-        .select("person_id", "other_person_id")
+        indexed.alias("one")
+        .join(indexed.alias("other"), "variant")
+        .where(F.col("one.person_id") < F.col("other.person_id"))
+        .select("one.person_id", F.col("other.person_id").alias("other_person_id"))
         .distinct()
     )
     return (

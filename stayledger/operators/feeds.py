@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.operators.skew import narrow_to
+
 OK = "OK"
 
 
@@ -23,6 +25,11 @@ def once(feed: DataFrame, *columns: Column | str) -> DataFrame:
     return feed.select("seq", *columns).distinct()
 
 
+def undecided(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row for each call that has no outcome yet."""
+    return feed.distinct().join(narrow_to(outcomes.select("seq"), feed, "seq"), "seq", "left_anti")
+
+
 def first_that_applies(*refusals: tuple[str, Column], otherwise: str | None = OK) -> Column:
     """The first status whose condition is true. A null condition doesn't apply."""
     (status, condition), *others = refusals

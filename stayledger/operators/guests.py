@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import or_zero, total
+from stayledger.functions.stays import is_open
 from stayledger.functions.times import month_of
 from stayledger.operators.billing import finished, priced, service_totals, with_charges
 from stayledger.operators.rooms import typed_rooms, with_room
@@ -20,7 +21,7 @@ def lifetime_value(tables: Tables) -> DataFrame:
         .groupBy("guest_id")
         .agg(
             F.count("*").alias("stays"),
-            F.count_if(F.col("check_out").isNull()).alias("open_stays"),
+            F.count_if(is_open()).alias("open_stays"),
             F.min("check_in").alias("first_check_in"),
             F.max("check_in").alias("last_check_in"),
             F.sum("total_charges").alias("revenue"),

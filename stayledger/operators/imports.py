@@ -6,7 +6,7 @@ anything else or holds anything else.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +49,7 @@ def is_given(field: Field) -> Column:
 
 def given_text(field: Field) -> Column:
     """The field's text on a parsed line, null if it is omitted. Of a repeated field the last counts."""
-    return F.get("texts", F.array_position("names", field.name).cast("int") - 1)
+    return _text_of(F.lit(field.name))
 
 
 def given_value(field: Field) -> Column:
@@ -57,38 +57,53 @@ def given_value(field: Field) -> Column:
     return read_value(given_text(field), field)
 
 
-def filled_text(field: Field, now: datetime) -> Column:
-    """The field's text, or its default if it is omitted. An explicit null stays null."""
-    if field.default is None:
-        return given_text(field)
-    return F.when(is_given(field), given_text(field)).otherwise(field.default.text(now))
+def _text_of(name: Column) -> Column:
+    return F.get("texts", F.array_position("names", name).cast("int") - 1)
 
 
-def judge_lines(lines: DataFrame, now: datetime, targets: Iterable[Table] = STORED.values()) -> DataFrame:
+def _filled_text(name: Column, default: Column) -> Column:
+    """The named field's text, or the default if it is omitted. An explicit null stays null."""
+    given = F.array_contains("names", name)
+    return F.when(given, _text_of(name)).when(~given, default)
+
+
+def judge_lines(lines: DataFrame, now: datetime, targets: Collection[Table] = STORED.values()) -> DataFrame:
     """The lines with their typed values, the ``faults`` among those, and a ``status``.
 
     A column has the same type in every table that has it, so one pass types the lines of all tables.
     """
-    targets = list(targets)
-    fields = {field.name: field for table in targets for field in table.fields}
-    texts = {}
-    for name, field in fields.items():
-        owners = [table for table in targets if name in table.columns]
-        texts[f"{name}_text"] = F.when(is_for(*owners) & ~is_malformed(), filled_text(field, now))
-    values = {name: read_value(F.col(f"{name}_text"), field) for name, field in fields.items()}
-    faults = F.array_compact(F.array(*(_fault(field) for field in fields.values())))
+    fields = list({field.name: field for table in targets for field in table.fields}.values())
+    texts = {field: F.col("cells")[index] for index, field in enumerate(fields)}
     status = first_that_applies(
         ("MALFORMED", is_malformed()),
         ("BAD_TYPE", F.size("faults") > 0),
         ("NULL_VALUE", any_of(is_for(table) & lacks_required(table) for table in targets)),
         ("CHECK_FAILED", any_of(is_for(table) & breaks_check(table) for table in targets)),
     )
-    typed = parse_lines(lines).withColumns(texts).withColumns(values).withColumn("faults", faults)
-    return typed.select(*lines.columns, *fields, "faults", status.alias("status"))
+    return (
+        parse_lines(lines)
+        .withColumn("cells", _cells(fields, targets, now))
+        .withColumns({field.name: read_value(text, field) for field, text in texts.items()})
+        .withColumn("faults", F.array_compact(F.array(*(_fault(text, field) for field, text in texts.items()))))
+        .select(*lines.columns, *(field.name for field in fields), "faults", status.alias("status"))
+    )
+
+
+def _cells(fields: list[Field], targets: Collection[Table], now: datetime) -> Column:
+    """The filled text of each field, null for those that the line's table doesn't have.
+
+    One loop instead of an expression per field keeps the generated code small enough for the JVM to compile.
+    """
+
+    def own_names(table: Table) -> Column:
+        return F.lit([field.name if field.name in table.columns else None for field in fields])
+
+    names = F.coalesce(*(F.when(is_for(table), own_names(table)) for table in targets))
+    defaults = F.lit([field.default and field.default.text(now) for field in fields])
+    return F.zip_with(names, defaults, _filled_text)
 
 
-def _fault(field: Field) -> Column:
-    text = F.col(f"{field.name}_text")
+def _fault(text: Column, field: Field) -> Column:
     fault = F.struct(
         F.lit(field.name).alias("column_name"), why_unfit(text, field).alias("reason"), text.alias("raw_value")
     )
@@ -121,7 +136,7 @@ def defaulted_values(lines: DataFrame, now: datetime) -> DataFrame:
             F.struct(
                 F.lit(field.name).alias("column_name"),
                 "target_table",
-                filled_text(field, now).alias("filled_value"),
+                _filled_text(F.lit(field.name), F.lit(field.default.text(now))).alias("filled_value"),
                 (~is_given(field)).alias("defaulted"),
             ),
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,20 +13,22 @@ from stayledger.operators.feeds import accepted, first_that_applies, is_ok
 from stayledger.operators.imports import given_text, given_value, is_for, judge_lines, rows_for, well_formed
 from stayledger.operators.integrity import parents_first, with_parent
 from stayledger.operators.running import Slices, running_count
-from stayledger.schema import AUTO_KEYED, LONG, STORED, TEXT, Table
+from stayledger.operators.skew import narrow_to
+from stayledger.schema import AUTO_KEYED, LONG, STORED, TEXT, Field, Table
 from stayledger.session import side_by_side
 from stayledger.sources.scratch import materialise
 from stayledger.tables import Change, Edit, Tables, union
 
 
-def load_lines(tables: Tables, lines: DataFrame, now: datetime, only: Sequence[Table] | None = None) -> Change:
+def load_lines(
+    tables: Tables, lines: DataFrame, now: datetime, targets: Collection[Table] = STORED.values()
+) -> Change:
     """Add the lines' rows as if one at a time, parent tables first and each table in line order.
 
-    Every line gets a status. Refused ones go to ``refused_lines`` with their payload. With ``only``, the
-    lines for other tables are left for a later load.
+    Every line gets a status, and refused ones go to ``refused_lines`` with their payload. If the lines name
+    only some of the stored tables, listing those as ``targets`` leaves the others untouched.
     """
-    targets = list(only or STORED.values())
-    judged = materialise(judge_lines(lines.where(is_for(*only)) if only else lines, now, targets))
+    judged = materialise(judge_lines(lines, now, targets))
 
     def decide(table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
         return _check_keys(tables, table, rows_for(accepted(judged), table), parents)
@@ -48,7 +50,9 @@ def _check_keys(tables: Tables, table: Table, rows: DataFrame, parents: Mapping[
     linked = rows
     for field in table.foreign_keys:
         key = STORED[field.parent].key
-        known = tables[field.parent].select(key).unionByName(accepted(parents[field.parent]).select(key))
+        known = tables[field.parent].select(key)
+        if field.parent in parents:
+            known = known.unionByName(accepted(parents[field.parent]).select(key))
         linked = with_parent(linked, field, known, F.lit(True), spread_by="line_no", like=rows)
     orphan = any_of(
         F.col(field.name).isNotNull() & F.col(f"{field.name}_parent").isNull() for field in table.foreign_keys
@@ -59,7 +63,7 @@ def _check_keys(tables: Tables, table: Table, rows: DataFrame, parents: Mapping[
         linked.where(~orphan)
         .groupBy(key)
         .agg(F.min("line_no").alias("line_no"))
-        .join(tables[table.name].select(key), "key", "left_anti")
+        .join(narrow_to(tables[table.name].select(key), rows.select(key), "key"), "key", "left_anti")
         .select("line_no", F.lit(True).alias("wins"))
     )
     status = first_that_applies(
@@ -94,7 +98,7 @@ def _target(table: Table) -> Column:
 def assign_ids(tables: Tables, lines: DataFrame) -> Change:
     """Issue an id to every well-formed line whose auto key is omitted or null, without loading anything."""
 
-    def of_own_key(read) -> Column:
+    def of_own_key(read: Callable[[Field], Column]) -> Column:
         return F.coalesce(*(F.when(is_for(table), read(table.fields[0])) for table in AUTO_KEYED))
 
     keyed = materialise(

@@ -11,7 +11,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.times import MICROSECOND, billed_days, since_epoch, whole_seconds
+from stayledger.functions.stays import billed_days, is_open
+from stayledger.functions.times import MICROSECOND, since_epoch, whole_seconds
 from stayledger.operators.billing import priced
 from stayledger.operators.rooms import typed_rooms
 from stayledger.operators.running import Slices, running_max, running_sum
@@ -27,7 +28,7 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
     A stay clashes with all that begin before it ends, except itself and those that end by the time it begins.
     """
     stays = bookings.where(
-        F.col("room_num").isNotNull() & (F.col("check_out").isNull() | (F.col("check_out") > F.col("check_in")))
+        F.col("room_num").isNotNull() & (is_open() | (F.col("check_out") > F.col("check_in")))
     )
     arrival = F.struct(since_epoch(F.col("check_in")).alias("at"), F.lit(True).alias("arrives"))
     leaves_at = F.coalesce(since_epoch(F.col("check_out")), F.lit(_NEVER))
@@ -128,7 +129,7 @@ def _nightly_moves(tables: Tables, first_night: date, last_night: date) -> DataF
 def stay_lengths(tables: Tables) -> DataFrame:
     """Finished stays per room type and billed days, and how many of them are billed more days than nights."""
     check_in, check_out = F.col("check_in"), F.col("check_out")
-    days = billed_days(check_in, check_out)
+    days = billed_days()
     nights = F.datediff(check_out.cast(DATE), check_in.cast(DATE))
     histogram = (
         priced(tables, tables.bookings.where(check_out.isNotNull()))

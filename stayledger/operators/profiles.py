@@ -12,7 +12,7 @@ from stayledger.functions.rules import any_of, breaks_check, lacks_required
 from stayledger.functions.text_forms import read_value
 from stayledger.operators.feeds import accepted, first_that_applies, is_ok, once, with_op, without_op
 from stayledger.operators.running import Slices, last_given, number_rows, running_count
-from stayledger.operators.skew import lookup
+from stayledger.operators.skew import lookup, narrow_to
 from stayledger.schema import DATE, GUESTS, LONG, TEXT, TIME, Table
 from stayledger.sources.scratch import materialise
 from stayledger.tables import Change, Edit, Tables, union
@@ -59,9 +59,13 @@ def judge_patches(people: DataFrame, requests: DataFrame, table: Table) -> DataF
     return found.select("seq", "ts", *table.columns, status.alias("status"))
 
 
+def _seq_if_given(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.col("seq"))
+
+
 def _latest(name: str) -> Column:
     """Aggregate: the field from the patch with the highest seq that has it."""
-    return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq")))
+    return F.max_by(name, _seq_if_given(name))
 
 
 def _patch(people: DataFrame, requests: DataFrame, table: Table) -> Change:
@@ -145,26 +149,26 @@ def patch_in_any_order(tables: Tables, requests: DataFrame) -> Change:
     """
     details = _details(GUESTS)
     judged = materialise(judge_patches(tables.guests, requests, GUESTS))
-    seqs = {name: F.max(F.when(F.col(name).isNotNull(), F.col("seq"))) for name in details}
-    offered = accepted(judged).groupBy("guest_id").agg(
+    offers = [
         F.struct(*(_latest(name).alias(name) for name in details)).alias("offered"),
-        F.struct(*(seq.alias(name) for name, seq in seqs.items())).alias("offered_at"),
+        F.struct(*(F.max(_seq_if_given(name)).alias(name) for name in details)).alias("offered_at"),
         F.max("seq").alias("seq"),
-    )
-    set_before = tables.get("guest_field_seqs")
-    if set_before is None:
-        set_before = offered.select("guest_id", F.col("offered_at").alias("set_at"), F.col("seq").alias("last_seq")).limit(0)
+    ]
+    offered = accepted(judged).groupBy("guest_id").agg(*offers)
+    if "guest_field_seqs" in tables:
+        offered = offered.join(narrow_to(tables.guest_field_seqs, judged, "guest_id"), "guest_id", "left")
+    else:
+        offered = offered.withColumns({"set_at": F.col("offered_at"), "last_seq": F.col("seq")})
 
     def newest_seq(name: str) -> Column:
         return F.greatest(f"offered_at.{name}", f"set_at.{name}")
 
     def newest_value(name: str) -> Column:
-        return F.when(F.col(f"offered_at.{name}") == newest_seq(name), F.col(f"offered.{name}")).otherwise(F.col(name))
+        is_newest = F.col(f"offered_at.{name}") == newest_seq(name)
+        return F.when(is_newest, F.col(f"offered.{name}")).otherwise(F.col(name))
 
     merged = materialise(
-        tables.guests.join(offered, "guest_id")
-        .join(set_before, "guest_id", "left")
-        .select(
+        tables.guests.join(offered, "guest_id").select(
             "guest_id",
             *(newest_value(name).alias(name) for name in details),
             F.struct(*(newest_seq(name).alias(name) for name in details)).alias("set_at"),

@@ -13,21 +13,18 @@ A booking's calls are only ever aggregated or joined, so one booking may have an
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import strict_total
+from stayledger.functions.stays import is_open
 from stayledger.functions.times import whole_seconds
-from stayledger.operators.desk import (
-    issue_service_ids,
-    mark_served,
-    mark_unknown_guest,
-    new_bookings,
-    screen_services,
-)
+from stayledger.operators.desk import issue_service_ids, mark_served, mark_unknown_guest, new_bookings, screen_services
 from stayledger.operators.feeds import OK, accepted, first_that_applies, is_ok, once, with_op, without_op
 from stayledger.operators.rooms import refresh_flags
-from stayledger.operators.skew import INVENTORY_BYTES, lookup, mark_known
+from stayledger.operators.skew import INVENTORY_BYTES, lookup, mark_known, narrow_to
 from stayledger.operators.vacancy import ALWAYS, NEVER, mark_vacant
 from stayledger.schema import BOOKINGS, DESK_OPS
 from stayledger.session import side_by_side
@@ -44,27 +41,18 @@ def replay(tables: Tables, log: DataFrame) -> Change:
     A room counts as occupied while it has an open booking, whatever its flag says. Splitting the log at any
     seq and replaying the pieces one after the other gives the same tables and outcomes.
     """
-    check_ins, others = side_by_side(
-        log.sparkSession, lambda screen: materialise(screen(tables, log)), [_screen_check_ins, _screen_others]
-    )
+    spark = log.sparkSession
+    screened = [_screen_check_ins(tables, log), _screen_others(tables, log)]
+    check_ins, others = side_by_side(spark, materialise, screened)
     fates = materialise(_fates(tables, check_ins, others))
     arrivals = materialise(_judge_check_ins(check_ins, fates))
     real = fates.join(_unused_ids(arrivals), "booking_id", "left_anti")
     follow_ups = materialise(_judge_others(others, real))
 
-    cancelled = real.where(F.col("cancelled_at") < NEVER).select("booking_id")
-    bookings = Change(
-        [
-            Edit("bookings", "delete", cancelled),
-            Edit("bookings", "merge", materialise(_changed_bookings(tables, arrivals, follow_ups))),
-            Edit(SPENT_IDS, "append", cancelled.unionByName(_unused_ids(arrivals))),
-        ],
-        last_ids={"bookings": _last_booking_id(tables, arrivals)},
-    )
-    _, services = issue_service_ids(tables, accepted(with_op(follow_ups, "service")))
-    rooms = refresh_flags(tables.after(bookings))
+    steps = [partial(_update_stays, tables, arrivals), partial(_record_services, tables)]
+    stays, services = side_by_side(spark, lambda step: step(follow_ups), steps)
     outcomes = arrivals.select("seq", "op", "status").unionByName(follow_ups.select("seq", "op", "status"))
-    return Change([rooms], outcomes) + bookings + services
+    return Change(outcomes=outcomes) + stays + services
 
 
 def _screen_check_ins(tables: Tables, log: DataFrame) -> DataFrame:
@@ -77,7 +65,7 @@ def _screen_check_ins(tables: Tables, log: DataFrame) -> DataFrame:
         raw.where(F.col("booking_id").isNotNull())
         .groupBy("booking_id")
         .agg(F.min("seq").alias("seq"))
-        .join(used_ids, "booking_id", "left_anti")
+        .join(narrow_to(used_ids, raw, "booking_id"), "booking_id", "left_anti")
         .select("seq", F.lit(True).alias("fresh_id"))
     )
     calls = once(raw, "ts", "op", "room_num", "booking_id", "guest_id").join(first_users, "seq", "left")
@@ -105,7 +93,7 @@ def _fates(tables: Tables, check_ins: DataFrame, others: DataFrame) -> DataFrame
     Closed stored bookings that no call names are left out.
     """
     stored = tables.bookings.select(
-        "booking_id", "room_num", F.lit(ALWAYS).alias("opened_at"), F.col("check_out").isNull().alias("is_open")
+        "booking_id", "room_num", F.lit(ALWAYS).alias("opened_at"), is_open().alias("is_open")
     )
     possible = check_ins.where(F.col("room_known") & F.col("refusal").isNull()).select(
         "booking_id", "room_num", F.col("seq").alias("opened_at"), F.lit(True).alias("is_open")
@@ -161,9 +149,9 @@ def _judge_others(others: DataFrame, real: DataFrame) -> DataFrame:
     seq, op = F.col("seq"), F.col("op")
     after_opening = (seq > F.col("opened_at")).eqNullSafe(True)
     exists = after_opening & (seq <= F.col("cancelled_at"))
-    is_open = after_opening & (seq <= F.col("open_until"))
+    stay_is_open = after_opening & (seq <= F.col("open_until"))
     by_state = first_that_applies(
-        ("BOOKING_NOT_OPEN", op.isin("check_out", "misc") & ~is_open),
+        ("BOOKING_NOT_OPEN", op.isin("check_out", "misc") & ~stay_is_open),
         ("BOOKING_NOT_FOUND", ~exists & ((op == "cancel") | F.col("booking_id").isNotNull())),
         ("BOOKING_HAS_SERVICES", (op == "cancel") & (seq < F.col("cancelled_at"))),
     )
@@ -171,6 +159,20 @@ def _judge_others(others: DataFrame, real: DataFrame) -> DataFrame:
     return found.select(*others.columns, F.coalesce("refusal", by_state).alias("status"))
 
 
+def _update_stays(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame) -> Change:
+    """What the accepted calls do to bookings and rooms."""
+    cancelled = accepted(with_op(follow_ups, "cancel")).select("booking_id")
+    edits = [
+        Edit("bookings", "delete", cancelled),
+        Edit("bookings", "merge", materialise(_changed_bookings(tables, arrivals, follow_ups))),
+        Edit(SPENT_IDS, "append", cancelled.unionByName(_unused_ids(arrivals))),
+    ]
+    # Check-ins in a log bring their own ids, and ids that are issued later must lie above them.
+    highest = F.greatest(F.max("booking_id"), F.lit(tables.last_id("bookings")))
+    last_ids = {"bookings": accepted(arrivals).agg(highest).first()[0]}
+    return Change([*edits, refresh_flags(tables.after(Change(edits)))], last_ids=last_ids)
+
+
 def _changed_bookings(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame) -> DataFrame:
     """The final rows of the bookings that were opened, charged or closed, and not cancelled."""
     op = F.col("op")
@@ -183,7 +185,7 @@ def _changed_bookings(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame
             F.bool_or(op == "cancel").alias("cancelled"),
         )
     )
-    stored = tables.bookings.where(F.col("check_out").isNull()).join(effects, "booking_id")
+    stored = tables.bookings.where(is_open()).join(effects, "booking_id")
     opened = new_bookings(accepted(arrivals)).join(effects, "booking_id", "left")
     untouched = F.col("cancelled").isNull()
     final = {
@@ -194,6 +196,5 @@ def _changed_bookings(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame
     return remaining.withColumns(final).select(*BOOKINGS.columns)
 
 
-def _last_booking_id(tables: Tables, arrivals: DataFrame) -> int:
-    """Check-ins in a log bring their own ids; ids that are issued later must lie above them."""
-    return accepted(arrivals).agg(F.greatest(F.max("booking_id"), F.lit(tables.last_id("bookings")))).first()[0]
+def _record_services(tables: Tables, follow_ups: DataFrame) -> Change:
+    return issue_service_ids(tables, accepted(with_op(follow_ups, "service")))

@@ -8,14 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.money import or_zero, room_charges, total
+from stayledger.functions.money import or_zero, total
 from stayledger.functions.names import name_key
-from stayledger.functions.times import age_on, billed_days, month_of, periods_of
+from stayledger.functions.stays import billed_days, is_open, room_charges
+from stayledger.functions.times import age_on, month_of, periods_of
 from stayledger.operators.billing import earnings, service_totals
 from stayledger.operators.feeds import first_that_applies
 from stayledger.operators.rooms import open_bookings_per_room, typed_rooms, with_room
 from stayledger.operators.skew import mark_known
-from stayledger.schema import DATE, MONEY, TEXT
+from stayledger.schema import DATE, TEXT
 from stayledger.tables import Change, Edit, Tables
 
 _CATEGORIES = ["NO_BOOKING", "NO_ROOM", "NO_ROOM_TYPE", "OPEN", "NULL_MISC", "NO_GUEST", "EARNED"]
@@ -97,7 +98,7 @@ def reconciliation(tables: Tables) -> DataFrame:
     category = first_that_applies(
         ("NO_ROOM", F.col("room_known").isNull()),
         ("NO_ROOM_TYPE", F.col("daily_cost").isNull()),
-        ("OPEN", F.col("check_out").isNull()),
+        ("OPEN", is_open()),
         ("NULL_MISC", F.col("misc_charges").isNull()),
         ("NO_GUEST", ~F.col("guest_known")),
         otherwise="EARNED",
@@ -105,7 +106,7 @@ def reconciliation(tables: Tables) -> DataFrame:
     classed = with_room(bookings, rooms, "left").select(
         "booking_id",
         category.alias("booking_category"),
-        room_charges(F.col("check_in"), F.col("check_out"), F.col("daily_cost")).alias("room_charges"),
+        room_charges().alias("room_charges"),
         "misc_charges",
     )
     with_services = classed.join(service_totals(tables.services), "booking_id", "full")
@@ -128,7 +129,7 @@ def at_new_rates(tables: Tables, rates: DataFrame) -> DataFrame:
     Revenue is linear in the rate, so one pass that sums the billed days answers both.
     """
     sums = earnings(tables).groupBy("room_type").agg(
-        F.sum(billed_days(F.col("check_in"), F.col("check_out"))).alias("days"),
+        F.sum(billed_days()).alias("days"),
         total(F.col("service_charges") + F.col("misc_charges")).alias("extras"),
     )
     return rates.join(sums, "room_type", "left").select(

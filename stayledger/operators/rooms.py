@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.names import name_key
-from stayledger.operators.running import number_rows
+from stayledger.functions.stays import is_open
 from stayledger.operators.skew import INVENTORY_BYTES, lookup
 from stayledger.schema import ROOMS
 from stayledger.tables import Edit, Tables
@@ -31,14 +31,18 @@ def with_room(rows: DataFrame, rooms: DataFrame, how: str = "inner", spread_by:
 def room_list(tables: Tables, *, occupied: bool) -> DataFrame:
     """Rooms of a known type whose stored flag is as given, numbered from the most expensive."""
     rooms = typed_rooms(tables).where(F.col("is_occupied") == occupied)
-    ranked = rooms.withColumn("cheapness", -F.col("daily_cost"))
-    numbered = number_rows(ranked, "list_position", ["cheapness", "type_key", "room_num"])
-    return numbered.select("room_num", "room_type", "daily_cost", "list_position")
+    # Only the counts per type are ordered as a whole. Each type then numbers its rooms from its own offset.
+    types_so_far = Window.orderBy(F.desc("daily_cost"), "type_key")
+    offset = F.sum("count").over(types_so_far) - F.col("count")
+    offsets = rooms.groupBy("daily_cost", "type_key").count().select("type_key", offset.alias("offset"))
+    position = F.col("offset") + F.row_number().over(Window.partitionBy("type_key").orderBy("room_num"))
+    listed = rooms.join(offsets, "type_key")
+    return listed.select("room_num", "room_type", "daily_cost", position.alias("list_position"))
 
 
 def open_bookings_per_room(rooms: DataFrame, bookings: DataFrame) -> DataFrame:
     """The rooms with ``open_bookings``, the number of their bookings that have no check-out."""
-    counts = bookings.where(F.col("check_out").isNull()).groupBy("room_num").count()
+    counts = bookings.where(is_open()).groupBy("room_num").count()
     counted = rooms.join(counts, "room_num", "left")
     return counted.select(*rooms.columns, F.coalesce("count", F.lit(0)).alias("open_bookings"))
 
@@ -46,7 +50,7 @@ def open_bookings_per_room(rooms: DataFrame, bookings: DataFrame) -> DataFrame:
 def room_status(tables: Tables) -> DataFrame:
     """Each room's flag as its open bookings imply it, next to the stored one.
 
-    ``as_written`` is the inverse, for comparing with systems whose trigger stores the flag that way round.
+    ``as_written`` is the inverse, for comparing with systems whose trigger stores the flag inverted.
     """
     is_occupied = F.col("open_bookings") > 0
     return open_bookings_per_room(tables.rooms, tables.bookings).select(

@@ -69,7 +69,7 @@ class Slices:
         self._keys = [key] if key else []
         self._order = list(order)
         positions = rows.select(*self._keys, *order)
-        self._position_type = positions.schema
+        self._position_type = positions.schema.toNullable()
         sampled = F.sort_array(F.collect_list(F.struct(*order)))
         cuts = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SHARE == 0)
         groups = share_sample(positions).groupBy(*self._keys).agg(cuts.alias("cuts"))
@@ -93,24 +93,27 @@ class Slices:
             return F.lit(self.any_cut)
         return F.col(self._keys[0]).isin([self._starts[first - 1][0] for first in self.first_slices])
 
-    def slice_at(self, *order: Column | str) -> Column:
-        """The slice of the row's group that holds a position, by binary search over the slices' starts."""
-        if not self.any_cut:
-            return F.lit(0)
-        names = self._position_type.names
-        as_json = json.dumps([dict(zip(names, start, strict=True)) for start in self._starts], default=str)
-        starts = F.from_json(F.lit(as_json), ArrayType(self._position_type))
-        position = F.struct(*self._keys, *order).cast(self._position_type.toNullable())
-        steps = F.lit([1 << bit for bit in reversed(range(len(self._starts).bit_length()))])
+    def locate(self, rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+        """Add the slice of each row's group that holds the position in its ``order`` columns.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(starts, passed + step - 1) <= position, passed + step).otherwise(passed)
+        This is a binary search over the slices' starts with one projection per level, so it is compiled.
+        """
+        position = F.struct(*self._keys, *order).cast(self._position_type)
+        found = rows.withColumns({"_position": F.when(self.is_cut(), position), name: F.lit(0)})
+        for level in reversed(range(len(self._starts).bit_length())):
+            pivots = self._as_literal(self._starts[(1 << level) - 1 :: 2 << level])
+            is_past = (F.get(pivots, F.col(name)) <= F.col("_position")).eqNullSafe(True)
+            found = found.withColumn(name, 2 * F.col(name) + is_past.cast("int"))
+        # Behind a generator the levels can't be inlined into a later filter, where each would double it.
+        return found.select(*rows.columns, F.explode(F.array(name)).alias(name))
 
-        return F.when(self.is_cut(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+    def _as_literal(self, positions: list[tuple]) -> Column:
+        named = [dict(zip(self._position_type.names, position, strict=True)) for position in positions]
+        return F.from_json(F.lit(json.dumps(named, default=str)), ArrayType(self._position_type))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice column. Several ``running`` calls on rows that have it share one shuffle."""
-        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.slice_at(*self._order))
+        return rows if SLICE in rows.columns else self.locate(rows, SLICE, self._order)
 
     def running(self, rows: DataFrame, *, before: bool = False, **measures: Measure) -> DataFrame:
         """Add each measure over the group's rows up to this one, or only those ``before`` it."""

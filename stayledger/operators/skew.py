@@ -20,10 +20,15 @@ _SHARES_PER_PARTITION = 2
 
 # Rooms and room types take a few dozen kilobytes. Up to this size they are broadcast in any session.
 INVENTORY_BYTES = 4 << 20
+# Filtering by a broadcast set of keys pays once a table has this many times as many.
+_WORTH_NARROWING = 4
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def share_sample(rows: DataFrame) -> DataFrame:
@@ -32,18 +37,31 @@ def share_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(wanted / max(rows.count(), wanted), seed=0)
 
 
-def fits_broadcast(table: DataFrame, at_least: int = 0) -> bool:
-    """Whether a keyed table is within the session's broadcast threshold, or within ``at_least`` bytes.
+def estimated_bytes(table: DataFrame) -> int:
+    """The size of a table that has no more rows than its inputs, from file sizes and without running a job.
 
-    Spark takes a join to be as large as the product of its sides. A table with one row per key is no larger
-    than their sum, so the files behind it count as a second bound.
+    Spark takes a join to be as large as the product of its sides. Such a table is no larger than their sum.
     """
-    limit = max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), at_least)
     plan = table._jdf.queryExecution().optimizedPlan()
-    if int(plan.stats().sizeInBytes()) <= limit:
-        return True
     scans = plan.collectLeaves()
-    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size())) <= limit
+    inputs = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    return min(int(plan.stats().sizeInBytes()), inputs)
+
+
+def fits_broadcast(table: DataFrame, small_bytes: int = 0) -> bool:
+    """Whether a table is within the session's broadcast threshold, or else within ``small_bytes``."""
+    return estimated_bytes(table) <= max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), small_bytes)
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows with unwanted keys during the scan, if the wanted ones are few; otherwise keep all rows.
+
+    This spares a large table the shuffle when a small batch is joined to it.
+    """
+    keys = wanted.select(key)
+    if fits_broadcast(keys) and _WORTH_NARROWING * estimated_bytes(keys) < estimated_bytes(rows.select(key)):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return rows
 
 
 def lookup(
@@ -64,7 +82,9 @@ def lookup(
     """
     if fits_broadcast(table, small_bytes):
         return rows.join(F.broadcast(table), key, how)
-    shares = _hot_keys(rows if like is None else like, key)
+    like = rows if like is None else like
+    table = narrow_to(table, like, key)
+    shares = _hot_keys(like, key)
     if not shares:
         return rows.join(table, key, how)
     salts = _salts(F.col(key), shares)
@@ -79,12 +99,6 @@ def mark_known(rows: DataFrame, table: DataFrame, key: str, flag: str, **options
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop unwanted keys ahead of an aggregation if that needs no shuffle; otherwise keep all rows."""
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
-
-
 def _hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """The keys, null included, that fill at least one share, with the number of shares that each fills."""
     counts = share_sample(rows.select(key)).groupBy(key).count()

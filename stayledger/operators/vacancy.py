@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from stayledger.operators.running import SLICE, Slices
 from stayledger.operators.skew import lookup
-from stayledger.schema import FLAG
+from stayledger.schema import FLAG, LONG
 from stayledger.sources.scratch import materialise
 
 # Seqs before and after all real ones.
@@ -81,36 +81,44 @@ def _inherited_holds(sliced: DataFrame, slices: Slices) -> DataFrame:
 
 def _hand_overs(claims: DataFrame, every_slice: DataFrame, slices: Slices) -> DataFrame:
     """Each way to enter a slice, vacant or ``held`` until a seq within it, with the entry that it leads to."""
+    still_held = F.col("ends_in") > F.col(SLICE)
+    crossing = slices.locate(claims, "ends_in", ["until"]).where(still_held)
+    held = crossing.select("room_num", "ends_in", "until").toDF("room_num", SLICE, "held").distinct()
+    entries = materialise(held.unionByName(every_slice.withColumn("held", F.lit(ALWAYS))))
+
+    exits = slices.locate(_holds_on_leaving(entries, claims), "ends_in", ["leaving"])
+    when_held, when_vacant = _entry(F.col("ends_in"), F.col("leaving")), _entry(F.col(SLICE) + 1, F.lit(ALWAYS))
+    return exits.select(
+        SLICE,
+        "held",
+        _entry(F.col(SLICE), F.col("held")).alias("entry"),
+        F.when(still_held, when_held).otherwise(when_vacant).alias("next"),
+    )
+
 
-    def hold_on_leaving(entries: pa.Table, own_claims: pa.Table) -> pa.Table:
-        ordered = own_claims.sort_by("seq")
-        seq, until, held = ordered["seq"].to_numpy(), ordered["until"].to_numpy(), entries["held"].to_numpy()
+def _holds_on_leaving(entries: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add ``leaving`` to each entry: how long the room is held once the slice's own claims have had their turn."""
+
+    def work_out(some_entries: pa.Table, own_claims: pa.Table) -> pa.Table:
+        ordered, held = own_claims.sort_by("seq"), some_entries["held"].to_numpy()
+        seq, until = ordered["seq"].to_numpy(), ordered["until"].to_numpy()
         successor = np.searchsorted(seq, until, side="right")
         last_holder = np.where(successor < len(seq), successor, np.arange(len(seq)))
         for _ in range(len(seq).bit_length()):
             last_holder = last_holder[last_holder]
         first_holder = np.where(held == ALWAYS, 0, np.searchsorted(seq, held, side="right"))
         leaving = np.maximum(np.append(until[last_holder], ALWAYS)[first_holder], held)
-        return entries.append_column("leaving", pa.array(leaving, pa.int64()))
-
-    ends_in = slices.slice_at("until")
-    crossing = claims.where(ends_in > F.col(SLICE)).select("room_num", ends_in.alias(SLICE), "until")
-    entries = crossing.toDF("room_num", SLICE, "held").distinct()
-    entries = entries.unionByName(every_slice.withColumn("held", F.lit(ALWAYS)))
-    left = (
-        entries.groupBy(SLICE)
-        .cogroup(claims.select(F.col(SLICE).alias("own_slice"), "seq", "until").groupBy("own_slice"))
-        .applyInArrow(hold_on_leaving, f"room_num long, {SLICE} int, held long, leaving long")
-    )
-    left = left.withColumn("ends_in", slices.slice_at("leaving"))
-    still_held = F.col("ends_in") > F.col(SLICE)
-    onward = F.when(still_held, _entry(F.col("ends_in"), F.col("leaving")))
-    return left.select(
-        SLICE,
-        "held",
-        _entry(F.col(SLICE), F.col("held")).alias("entry"),
-        onward.otherwise(_entry(F.col(SLICE) + 1, F.lit(ALWAYS))).alias("next"),
-    )
+        return some_entries.append_column("leaving", pa.array(leaving, pa.int64()))
+
+    # Any number of earlier holds may end in one slice, so they are dealt into tiles as large as the slice.
+    sides = entries.select(SLICE, "held").unionByName(claims.select(SLICE, "seq"), allowMissingColumns=True)
+    tiles = sides.groupBy(SLICE).agg(F.ceil(F.count("held") / F.count("seq")).alias("tiles"))
+    tiles = F.broadcast(materialise(tiles))
+    dealt = entries.join(tiles, SLICE).withColumn("tile", F.pmod(F.xxhash64("held"), "tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("own_tile")
+    copied = claims.join(tiles, SLICE).select(F.col(SLICE).alias("own_slice"), every_tile, "seq", "until")
+    paired = dealt.groupBy(SLICE, "tile").cogroup(copied.groupBy("own_slice", "own_tile"))
+    return paired.applyInArrow(work_out, StructType([*dealt.schema, StructField("leaving", LONG)]))
 
 
 def _entry(piece: Column, held: Column) -> Column:

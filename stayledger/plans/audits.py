@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.ledger import Ledger
 from stayledger.operators import integrity
-from stayledger.sources.ledger import Ledger
 from stayledger.sources.parquet import read_table
 from stayledger.sources.scratch import scratch_scope
 from stayledger.sources.snapshots import open_tables
@@ -20,9 +20,9 @@ def audit_not_null(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def audit_checks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the bad phones, room numbers and rates, and store their rows as ``failed_checks``."""
-    ledger = Ledger(spark, input_dir, output_dir)
-    ledger.publish(failed_checks=integrity.rows_failing_checks(ledger.tables))
-    return integrity.count_failed_checks(ledger.tables)
+    tables = open_tables(spark, input_dir)
+    Ledger(spark, output_dir).publish(failed_checks=integrity.rows_failing_checks(tables))
+    return integrity.count_failed_checks(tables)
 
 
 def audit_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,9 +32,8 @@ def audit_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows that name a parent which doesn't exist, and store them as ``orphans``."""
-    ledger = Ledger(spark, input_dir, output_dir)
-    counts, orphans = integrity.find_orphans(ledger.tables)
-    ledger.publish(orphans=orphans)
+    counts, orphans = integrity.find_orphans(open_tables(spark, input_dir))
+    Ledger(spark, output_dir).publish(orphans=orphans)
     return counts
 
 
@@ -45,7 +44,7 @@ def delete_restrictions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def quarantine_broken_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store tables that keep every rule by moving broken rows and their dependants aside, and list those."""
-    ledger = Ledger(spark, input_dir, output_dir)
+    ledger = Ledger(spark, output_dir, input_dir)
     with scratch_scope(spark):
         change = integrity.quarantine(ledger.tables)
         return ledger.commit(change + Change([Edit("last_removed", "replace", change.outcomes)])).last_removed

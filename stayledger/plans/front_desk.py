@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.ledger import Ledger, Operator
 from stayledger.operators import desk
-from stayledger.operators.billing import bills
-from stayledger.operators.feeds import with_op
+from stayledger.operators.billing import bills, effect_of_services
+from stayledger.operators.feeds import accepted, with_op
 from stayledger.operators.replay import replay
 from stayledger.schema import MONEY
-from stayledger.sources.ledger import Ledger, Operator
 from stayledger.sources.parquet import read_table
-from stayledger.sources.scratch import scratch_scope
 from stayledger.tables import Change, Edit, Tables
 
 LOG_OUTCOMES = "desk_log_outcomes"
@@ -20,27 +21,27 @@ LOG_OUTCOMES = "desk_log_outcomes"
 
 def check_in(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Open a booking for the first acceptable arrival at each vacant room, and flag the room occupied."""
-    return _apply(Ledger(spark, input_dir, output_dir), input_dir, "check_in", desk.check_in)
+    return _apply(Ledger(spark, output_dir, input_dir), input_dir, "check_in", desk.check_in)
 
 
 def check_out(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """End the open stays that are asked for, and return their bills."""
-    return _apply(Ledger(spark, input_dir, output_dir), input_dir, "check_out", desk.check_out)
+    return _apply(Ledger(spark, output_dir, input_dir), input_dir, "check_out", desk.check_out)
 
 
 def cancel_bookings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the bookings that are asked for unless they have services, freeing the rooms they held."""
-    return _apply(Ledger(spark, input_dir, output_dir), input_dir, "cancel", desk.cancel)
+    return _apply(Ledger(spark, output_dir, input_dir), input_dir, "cancel", desk.cancel)
 
 
 def record_services(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the services that current employees gave, priced in whole units."""
-    return _apply(Ledger(spark, input_dir, output_dir), input_dir, "service", desk.record_services)
+    return _apply(Ledger(spark, output_dir, input_dir), input_dir, "service", desk.record_services)
 
 
 def add_misc_charges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Post other charges to open stays, and return the balance after each."""
-    return _apply(Ledger(spark, input_dir, output_dir), input_dir, "misc", desk.add_misc_charges)
+    return _apply(Ledger(spark, output_dir, input_dir), input_dir, "misc", desk.add_misc_charges)
 
 
 def rebill_after_services(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def rebill_after_services(spark: SparkSession, input_dir: str, output_dir: str |
 
     The table is computed in full first, unless this job was the last to write to the folder.
     """
-    ledger = Ledger(spark, input_dir, output_dir)
+    ledger = Ledger(spark, output_dir, input_dir)
 
     def with_current_bills(change: Change) -> Change:
         return change + Change(progress={"bills_as_of_version": ledger.version + 1})
@@ -58,14 +59,14 @@ def rebill_after_services(spark: SparkSession, input_dir: str, output_dir: str |
 
     if ledger.progress.get("bills_as_of_version") != ledger.version:
         ledger.commit(with_current_bills(Change([Edit("bills", "replace", bills(ledger.tables))])))
-    _apply(ledger, input_dir, "service", rebill)
-    return ledger.tables.rebilled
+    outcomes = _apply(ledger, input_dir, "service", rebill)
+    return effect_of_services(ledger.tables, accepted(outcomes))
 
 
 def apply_command_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay a log that mixes all five kinds of call, and return each call's outcome."""
     log = read_table(spark, input_dir, "desk_log")
-    return Ledger(spark, input_dir, output_dir).apply_requests(LOG_OUTCOMES, log, replay)
+    return Ledger(spark, output_dir, input_dir).apply_requests(LOG_OUTCOMES, log, replay)
 
 
 def resume_log_backfill(
@@ -77,9 +78,9 @@ def resume_log_backfill(
     was stopped does.
     """
     log = read_table(spark, input_dir, "desk_log")
-    started = Ledger(spark, input_dir, output_dir)
+    started = Ledger(spark, output_dir, input_dir)
     backfill(started, log, ranges, stop_after=1)
-    resumed = Ledger(spark, input_dir, started.folder.path)
+    resumed = Ledger(spark, started.folder.path, input_dir)
     backfill(resumed, log, ranges)
     return resumed.tables.bookings.withColumn("misc_charges", F.col("misc_charges").cast(MONEY))
 
@@ -94,12 +95,14 @@ def backfill(ledger: Ledger, log: DataFrame, ranges: int, stop_after: int | None
         calls = log.where(F.col("seq") <= end)
         if applied is not None:
             calls = calls.where(F.col("seq") > applied)
-        with scratch_scope(ledger.spark):
-            change = replay(ledger.tables, calls)
-            ledger.commit(change + Change([Edit(LOG_OUTCOMES, "append", change.outcomes)], progress={"last_seq": end}))
+        ledger.apply_requests(LOG_OUTCOMES, calls, partial(_replay_range, end=end))
         applied = end
 
 
+def _replay_range(tables: Tables, calls: DataFrame, end: int) -> Change:
+    return replay(tables, calls) + Change(progress={"last_seq": end})
+
+
 def _apply(ledger: Ledger, input_dir: str, op: str, operator: Operator) -> DataFrame:
     requests = with_op(read_table(ledger.spark, input_dir, "desk_requests"), op)
     return ledger.apply_requests(f"{op}_outcomes", requests, operator)

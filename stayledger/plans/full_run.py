@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.ledger import Ledger
 from stayledger.operators.billing import bills, reservations
 from stayledger.operators.replay import replay
 from stayledger.operators.revenue import house_summary
 from stayledger.operators.rooms import room_list
 from stayledger.plans.front_desk import LOG_OUTCOMES
-from stayledger.plans.imports import load_inventory
+from stayledger.plans.imports import load_only
 from stayledger.plans.profiles import apply_all
 from stayledger.plans.storage import full_copy
-from stayledger.sources.ledger import Ledger
+from stayledger.schema import ROOM_TYPES, ROOMS
 from stayledger.sources.parquet import read_table
 from stayledger.tables import Change, Edit, Tables
 
@@ -23,10 +24,10 @@ def run_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None =
     Each stage commits its changed rows and its outcomes to ``<output>/stages``, which is how a restarted run
     knows what is done. The six tables and the reports then appear in ``<output>`` as one version.
     """
-    published = Ledger(spark, None, output_dir)
-    stages = Ledger(spark, input_dir, (published.folder / "stages").path, copy_input=False)
+    published = Ledger(spark, output_dir)
+    stages = Ledger(spark, (published.folder / "stages").path, input_dir, copy_input=False)
 
-    load_inventory(stages, input_dir)
+    load_only(stages, input_dir, ROOM_TYPES, ROOMS)
     apply_all(stages, input_dir)
     stages.apply_requests(LOG_OUTCOMES, read_table(spark, input_dir, "desk_log"), replay)
 

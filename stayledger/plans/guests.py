@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.ledger import Ledger
 from stayledger.operators import duplicates, guests, sketches
-from stayledger.sources.ledger import Ledger
 from stayledger.sources.snapshots import open_tables
 
 
@@ -36,6 +36,6 @@ def similar_guests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_distinct_guests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each type's guests per month, and merge those into counts of different guests."""
-    ledger = Ledger(spark, input_dir, output_dir)
-    stored = ledger.publish(guest_sketches=sketches.monthly_guest_sketches(ledger.tables))
+    monthly = sketches.monthly_guest_sketches(open_tables(spark, input_dir))
+    stored = Ledger(spark, output_dir).publish(guest_sketches=monthly)
     return sketches.distinct_guests(stored.guest_sketches)

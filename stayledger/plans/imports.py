@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.ledger import Ledger
 from stayledger.operators import imports, loading
 from stayledger.operators.feeds import accepted
 from stayledger.operators.rooms import typed_rooms
-from stayledger.schema import AS_OF, LONG, ROOM_TYPES, ROOMS, STORED
-from stayledger.sources.ledger import Ledger
+from stayledger.schema import AS_OF, ROOM_TYPES, ROOMS, STORED, Table
 from stayledger.sources.parquet import read_table
 from stayledger.sources.scratch import materialise
 
@@ -22,16 +22,29 @@ def bulk_load_tables(
 ) -> DataFrame:
     """Load a bulk file into the six tables, quarantine what breaks a rule, and return each line's verdict."""
     lines = read_table(spark, input_dir, "import_lines")
-    ledger = Ledger(spark, input_dir, output_dir)
+    ledger = Ledger(spark, output_dir, input_dir)
     return ledger.apply_file("load_outcomes", lines, partial(loading.load_lines, now=now)).drop("key_value")
 
 
+def load_room_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load just the room types of a bulk file, and return every type with the line it came from."""
+    ledger = Ledger(spark, output_dir, input_dir)
+    outcomes = load_only(ledger, input_dir, ROOM_TYPES)
+    return _with_line_no(ledger.tables.room_types, ROOM_TYPES, outcomes)
+
+
+def load_rooms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load just the rooms of a bulk file whose type is stored, and return every room with its line."""
+    ledger = Ledger(spark, output_dir, input_dir)
+    outcomes = load_only(ledger, input_dir, ROOMS)
+    return _with_line_no(ledger.tables.rooms, ROOMS, outcomes)
+
+
 def load_room_inventory(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load just the room types and rooms of a bulk file, and return every room with the line it came from."""
-    ledger = Ledger(spark, input_dir, output_dir)
-    loaded = accepted(load_inventory(ledger, input_dir)).where(imports.is_for(ROOMS))
-    origins = loaded.select(F.col("key_value").try_cast(LONG).alias("room_num"), "line_no")
-    inventory = typed_rooms(ledger.tables, "left").join(origins, "room_num", "left")
+    """Load the room types and then the rooms of a bulk file, and return every room with its type and line."""
+    ledger = Ledger(spark, output_dir, input_dir)
+    outcomes = load_only(ledger, input_dir, ROOM_TYPES, ROOMS)
+    inventory = _with_line_no(typed_rooms(ledger.tables, "left"), ROOMS, outcomes)
     return inventory.select("room_num", "is_occupied", "room_type", "daily_cost", "capacity", "line_no")
 
 
@@ -42,7 +55,7 @@ def conform_types(
     judged = materialise(imports.judge_lines(read_table(spark, input_dir, "import_lines"), now))
     conforming = judged.where(~F.col("status").isin("MALFORMED", "BAD_TYPE"))
     typed = {f"typed_{name}": imports.rows_for(conforming, table) for name, table in STORED.items()}
-    Ledger(spark, input_dir, output_dir).publish(**typed)
+    Ledger(spark, output_dir, input_dir).publish(**typed)
     return imports.unfit_values(judged)
 
 
@@ -54,11 +67,17 @@ def apply_defaults(spark: SparkSession, input_dir: str, *, now: datetime = AS_OF
 def assign_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reserve consecutive ids, above all that were ever used, for the lines that bring none."""
     lines = read_table(spark, input_dir, "import_lines")
-    return Ledger(spark, input_dir, output_dir).apply_file("assigned_ids", lines, loading.assign_ids)
+    return Ledger(spark, output_dir, input_dir).apply_file("assigned_ids", lines, loading.assign_ids)
+
+
+def load_only(ledger: Ledger, input_dir: str, *tables: Table) -> DataFrame:
+    """Load the lines for some tables from a folder's bulk file into a ledger, and return their outcomes."""
+    lines = read_table(ledger.spark, input_dir, "import_lines").where(imports.is_for(*tables))
+    outcomes = f"load_{'_and_'.join(table.name for table in tables)}_outcomes"
+    return ledger.apply_file(outcomes, lines, partial(loading.load_lines, now=AS_OF, targets=tables))
 
 
-def load_inventory(ledger: Ledger, input_dir: str) -> DataFrame:
-    """Load the room types and rooms of a folder's bulk file into a ledger, and return the outcomes."""
-    lines = read_table(ledger.spark, input_dir, "import_lines")
-    load = partial(loading.load_lines, now=AS_OF, only=[ROOM_TYPES, ROOMS])
-    return ledger.apply_file("inventory_outcomes", lines, load)
+def _with_line_no(rows: DataFrame, table: Table, outcomes: DataFrame) -> DataFrame:
+    """Add the line that each of a table's rows was loaded from, null for a row that was stored before."""
+    key = F.col("key_value").try_cast(table.fields[0].dtype).alias(table.key)
+    return rows.join(accepted(outcomes).where(imports.is_for(table)).select(key, "line_no"), table.key, "left")

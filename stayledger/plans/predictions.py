@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.times import moment
+from stayledger.ledger import Ledger
 from stayledger.models import arrivals, cancellations, segments, service_charges
-from stayledger.sources.ledger import Ledger
 from stayledger.sources.parquet import read_table
 from stayledger.sources.snapshots import open_tables
 
@@ -27,10 +27,10 @@ def predict_service_charges(
     train_before: datetime = datetime(2024, 1, 1),
 ) -> DataFrame:
     """Learn service spending from earlier stays, store it as ``service_charge_model``, and score later ones."""
-    ledger = Ledger(spark, input_dir, output_dir)
-    stays = service_charges.closed_stays(ledger.tables)
+    stays = service_charges.closed_stays(open_tables(spark, input_dir))
     is_earlier = F.col("check_out") < moment(train_before)
-    stored = ledger.publish(service_charge_model=service_charges.train(stays.where(is_earlier)))
+    model = service_charges.train(stays.where(is_earlier))
+    stored = Ledger(spark, output_dir).publish(service_charge_model=model)
     scored = service_charges.score(stored.service_charge_model, stays.where(~is_earlier))
     return scored.select("booking_id", F.col("service_charges").alias("actual"), "baseline", "predicted")
 
@@ -43,12 +43,12 @@ def predict_cancellations(
     train_before: datetime = datetime(2025, 9, 1),
 ) -> DataFrame:
     """Learn which check-ins get cancelled from earlier ones, store the model, and score later ones."""
-    ledger = Ledger(spark, input_dir, output_dir)
+    tables = open_tables(spark, input_dir)
     check_ins = cancellations.labelled_check_ins(read_table(spark, input_dir, "desk_log"))
     is_earlier = F.col("ts") < moment(train_before)
-    model = cancellations.train(ledger.tables, check_ins.where(is_earlier))
-    cancellations.store(model, ledger)
-    scored = cancellations.score(model, ledger.tables, check_ins.where(~is_earlier))
+    model = cancellations.train(tables, check_ins.where(is_earlier))
+    cancellations.store(model, Ledger(spark, output_dir))
+    scored = cancellations.score(model, tables, check_ins.where(~is_earlier))
     return scored.select("seq", "booking_id", "cancelled", "risk")
 
 

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.ledger import Ledger
 from stayledger.operators import profiles
 from stayledger.operators.feeds import with_op
 from stayledger.schema import GUESTS, STAFF, Table
-from stayledger.sources.ledger import Ledger
 from stayledger.sources.parquet import read_table
 from stayledger.sources.snapshots import open_tables
 from stayledger.tables import union
@@ -20,27 +20,27 @@ _FEEDS = {GUESTS: "guest_requests", STAFF: "staff_requests"}
 
 def add_guests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register the valid ``add`` requests as guests with new ids, and return a verdict for each request."""
-    return _add(Ledger(spark, input_dir, output_dir), input_dir, GUESTS)
+    return _add(Ledger(spark, output_dir, input_dir), input_dir, GUESTS)
 
 
 def add_staff(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register the valid ``add`` requests as employees with new ids, and return a verdict for each request."""
-    return _add(Ledger(spark, input_dir, output_dir), input_dir, STAFF)
+    return _add(Ledger(spark, output_dir, input_dir), input_dir, STAFF)
 
 
 def patch_guests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the valid ``patch`` requests to guests, and return every guest with a count of patches."""
-    return _patch(Ledger(spark, input_dir, output_dir), input_dir, GUESTS)
+    return _patch(Ledger(spark, output_dir, input_dir), input_dir, GUESTS)
 
 
 def patch_staff(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the valid ``patch`` requests to staff, and return every employee with a count of patches."""
-    return _patch(Ledger(spark, input_dir, output_dir), input_dir, STAFF)
+    return _patch(Ledger(spark, output_dir, input_dir), input_dir, STAFF)
 
 
 def apply_profile_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all requests about guests and employees in the order they were made, with an outcome for each."""
-    return apply_all(Ledger(spark, input_dir, output_dir), input_dir)
+    return apply_all(Ledger(spark, output_dir, input_dir), input_dir)
 
 
 def guest_profile_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def guest_profile_history(spark: SparkSession, input_dir: str, output_dir: str |
     history = profiles.guest_history(
         open_tables(spark, input_dir).guests, with_op(read_table(spark, input_dir, "guest_requests"), "patch")
     )
-    return Ledger(spark, input_dir, output_dir).publish(guest_history=history).guest_history
+    return Ledger(spark, output_dir, input_dir).publish(guest_history=history).guest_history
 
 
 def apply_all(ledger: Ledger, input_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.ledger import Ledger
 from stayledger.operators import revenue, sketches
 from stayledger.operators.imports import new_rates
-from stayledger.sources.ledger import Ledger
 from stayledger.sources.parquet import read_table
 from stayledger.sources.scratch import materialise
 from stayledger.sources.snapshots import open_tables
@@ -61,7 +61,7 @@ def reprice_room_types(spark: SparkSession, input_dir: str, output_dir: str | No
     There is no rate history, so a new rate changes the bills of past stays too.
     """
     lines = read_table(spark, input_dir, "import_lines")
-    return Ledger(spark, input_dir, output_dir).apply_file("repricing", lines, _reprice)
+    return Ledger(spark, output_dir, input_dir).apply_file("repricing", lines, _reprice)
 
 
 def _reprice(tables: Tables, lines: DataFrame) -> Change:

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.ledger import Ledger
 from stayledger.operators import occupancy, rooms
-from stayledger.sources.ledger import Ledger
 from stayledger.sources.snapshots import open_tables
 from stayledger.tables import Change
 
@@ -22,19 +22,23 @@ def occupied_rooms(spark: SparkSession, input_dir: str) -> DataFrame:
     return rooms.room_list(open_tables(spark, input_dir), occupied=True).orderBy("list_position")
 
 
-def room_status(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, inverted: bool = False
-) -> DataFrame:
-    """Store each room's flag as its open bookings imply it, and report which flags were stale.
-
-    ``inverted`` stores the opposite, for consumers of a system whose trigger wrote the flag that way.
-    """
-    ledger = Ledger(spark, input_dir, output_dir)
+def room_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each room's flag as its open bookings imply it, and report which flags were stale."""
+    ledger = Ledger(spark, output_dir, input_dir)
     before = ledger.tables
-    ledger.commit(Change([rooms.refresh_flags(before, inverted=inverted)]))
+    ledger.commit(Change([rooms.refresh_flags(before)]))
     return rooms.room_status(before)
 
 
+def room_status_as_written(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return the rooms flagged the other way around: true where no booking is open.
+
+    This is for consumers of a database whose trigger wrote the flag inverted.
+    """
+    ledger = Ledger(spark, output_dir, input_dir)
+    return ledger.commit(Change([rooms.refresh_flags(ledger.tables, inverted=True)])).rooms
+
+
 def double_bookings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the bookings that overlap others in their room, and count how many."""
     return occupancy.double_bookings(open_tables(spark, input_dir).bookings)

@@ -2,7 +2,8 @@ WITH judged AS (
     SELECT *, valid AND email || first_name || last_name || phone || gender || address IS NOT NULL AS ok
     FROM staff_calls WHERE op = 'add'
 )
-SELECT seq, 'OK' AS status, (SELECT coalesce(max(staff_id), 0) FROM staff) + row_number() OVER (ORDER BY seq) AS staff_id,
+SELECT seq, 'OK' AS status,
+       (SELECT coalesce(max(staff_id), 0) FROM staff) + row_number() OVER (ORDER BY seq) AS staff_id,
        email, first_name, middle_initial, last_name, phone, gender, birth_date, address, job_position
 FROM judged WHERE ok
 UNION ALL BY NAME

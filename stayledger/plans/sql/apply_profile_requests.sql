@@ -1,5 +1,6 @@
 WITH calls AS (
-    SELECT *, op = 'add' AND valid AND email || first_name || last_name || phone || gender || address IS NOT NULL AS adds
+    SELECT *,
+           op = 'add' AND valid AND email || first_name || last_name || phone || gender || address IS NOT NULL AS adds
     FROM (
         SELECT 'guests' AS table_name, *, guest_id AS id, guest_id IN (SELECT guest_id FROM guests) AS is_stored,
                (SELECT coalesce(max(guest_id), 0) FROM guests) AS highest

@@ -5,8 +5,9 @@ WITH links AS (
 SELECT table_name, column_name, parent_table, count(broken) AS rows_checked,
        count(broken) - count(parent_key) AS null_refs, count(*) FILTER (broken) AS violations,
        count(DISTINCT parent_key) FILTER (broken) AS missing_keys
-FROM (VALUES ('rooms', 'room_type', 'room_types'), ('bookings', 'room_num', 'rooms'), ('bookings', 'guest_id', 'guests'),
-             ('services', 'staff_id', 'staff'), ('services', 'booking_id', 'bookings'))
+FROM (VALUES ('rooms', 'room_type', 'room_types'), ('bookings', 'room_num', 'rooms'),
+             ('bookings', 'guest_id', 'guests'), ('services', 'staff_id', 'staff'),
+             ('services', 'booking_id', 'bookings'))
     declared(table_name, column_name, parent_table)
 LEFT JOIN links USING (table_name, column_name, parent_table)
 GROUP BY table_name, column_name, parent_table

@@ -8,7 +8,8 @@ WITH calls AS (
 ),
 judged AS (
     SELECT *, CASE WHEN NOT room_known THEN 'ROOM_NOT_FOUND'
-                   WHEN is_occupied OR seq > min(seq) FILTER (guest_fine AND NOT is_occupied) OVER (PARTITION BY room_num)
+                   WHEN is_occupied THEN 'ROOM_OCCUPIED'
+                   WHEN seq > min(seq) FILTER (guest_fine AND NOT is_occupied) OVER (PARTITION BY room_num)
                        THEN 'ROOM_OCCUPIED'
                    WHEN is_occupied IS NULL THEN 'ROOM_STATUS_UNKNOWN'
                    WHEN NOT guest_fine THEN 'GUEST_NOT_FOUND'

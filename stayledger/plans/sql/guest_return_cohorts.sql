@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT guest_id, check_in, CAST(date_trunc('month', min(check_in) OVER (PARTITION BY guest_id)) AS DATE) AS cohort_month
+    SELECT guest_id, check_in,
+           CAST(date_trunc('month', min(check_in) OVER (PARTITION BY guest_id)) AS DATE) AS cohort_month
     FROM bookings JOIN guests USING (guest_id)
 ),
 cohorts AS (SELECT cohort_month, count(DISTINCT guest_id) AS cohort_guests FROM visits GROUP BY ALL)

@@ -4,6 +4,7 @@ WITH grouped AS (
            CAST(strftime(check_in, '%Y%m%d') AS INTEGER) - CAST(strftime(birth_date, '%Y%m%d') AS INTEGER) AS apart
     FROM earning_stays
 )
-SELECT room_type, gender, CASE WHEN apart >= 0 THEN CAST(apart // 100000 * 10 AS VARCHAR) ELSE 'unknown' END AS age_band,
+SELECT room_type, gender,
+       CASE WHEN apart >= 0 THEN CAST(apart // 100000 * 10 AS VARCHAR) ELSE 'unknown' END AS age_band,
        count(*) AS bookings, CAST(sum(total_charges) AS DECIMAL(18, 2)) AS revenue
 FROM grouped GROUP BY ALL

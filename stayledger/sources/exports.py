@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.sources.ledger import Ledger
+from stayledger.ledger import Ledger
 from stayledger.tables import Change
 
 BILL_COLUMNS = (
@@ -36,7 +36,7 @@ class MonthlyExport:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
-        self._ledger = Ledger(spark, None, output_dir)
+        self._ledger = Ledger(spark, output_dir)
 
     def folders(self) -> dict[str, str]:
         """The current folder of each month (yyyy-MM)."""

@@ -72,13 +72,15 @@ class Snapshot:
         }
         return cls.read(folder) or cls(folder, parts=plain)
 
-    def continued_in(self, folder: Location) -> Snapshot:
-        """The same content as the unpublished starting point of another folder."""
+    def completed_from(self, source: Snapshot) -> Snapshot:
+        """This version, with the stored tables that it lacks borrowed from another, along with their last ids."""
+        missing = [name for name in STORED if name not in self.parts and name in source.parts]
         parts = {
-            name: [replace(part, path=self._location(part).path, borrowed=True) for part in listed]
-            for name, listed in self.parts.items()
+            name: [replace(part, path=source._location(part).path, borrowed=True) for part in source.parts[name]]
+            for name in missing
         }
-        return Snapshot(folder, 0, parts, self.last_ids)
+        last_ids = {name: last_id for name, last_id in source.last_ids.items() if name in missing}
+        return replace(self, parts={**parts, **self.parts}, last_ids={**last_ids, **self.last_ids})
 
     def tables(self) -> Tables:
         return Tables({name: partial(self._table, name) for name in self.parts}, self.last_ids)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayledger.functions.times import since_epoch
+from stayledger.ledger import Ledger
 from stayledger.sources.files import Location
-from stayledger.sources.ledger import Ledger
 from stayledger.sources.parquet import DECLARED, read_table
 from stayledger.sources.scratch import materialise, scratch_scope
 from stayledger.tables import Change, Tables
@@ -32,7 +32,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.input_dir = input_dir
-        self.ledger = Ledger(spark, input_dir, output_dir)
+        self.ledger = Ledger(spark, output_dir, input_dir)
         self._work_folder = self.ledger.folder / "streams" / self.name
 
     @property
@@ -102,7 +102,8 @@ class StreamJob(ABC):
             rows.write.parquet((draft / "delivery=0").path)
         else:
             number = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-            rows.withColumn("delivery", F.format_string("%06d", number)).write.parquet(draft.path, partitionBy="delivery")
+            numbered = rows.withColumn("delivery", F.format_string("%06d", number))
+            numbered.write.parquet(draft.path, partitionBy="delivery")
         draft.move_to(target)
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.money import total
 from stayledger.functions.times import since_epoch
+from stayledger.operators.feeds import undecided
 from stayledger.operators.replay import replay
 from stayledger.operators.running import number_rows
 from stayledger.schema import DATE, DESK_OPS
-from stayledger.sources.scratch import materialise, scratch_scope
+from stayledger.sources.scratch import materialise
 from stayledger.streaming.base import StreamJob
 from stayledger.tables import Change, Edit
 
@@ -43,8 +44,7 @@ class CommandStream(StreamJob):
     def change_for(self, batch: DataFrame) -> Change:
         calls = batch
         if "waiting_calls" in self.tables:
-            undecided = batch.distinct().join(self.tables.call_outcomes, "seq", "left_anti")
-            calls = undecided.unionByName(self.tables.waiting_calls)
+            calls = materialise(undecided(batch, self.tables.call_outcomes).unionByName(self.tables.waiting_calls))
         # The newest call on time is always among the waiting ones, so the clock needs no record of its own.
         clock = calls.agg(F.max(since_epoch(F.col("received_at")))).first()[0]
         is_due = since_epoch(F.col("ts") + F.lit(self.max_delay)) < F.lit(clock)

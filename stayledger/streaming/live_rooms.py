@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.functions.stays import is_open
 from stayledger.operators.captures import deciding_changes
 from stayledger.operators.rooms import open_bookings_per_room
 from stayledger.streaming.base import StreamJob
@@ -23,8 +24,8 @@ class RoomStatusStream(StreamJob):
     output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        is_open = ~F.col("deleted") & F.col("check_out").isNull()
-        return deciding_changes(stream).select("booking_id", F.when(is_open, F.col("room_num")).alias("room_num"))
+        holds_room = ~F.col("deleted") & is_open()
+        return deciding_changes(stream).select("booking_id", F.when(holds_room, F.col("room_num")).alias("room_num"))
 
     def change_for(self, batch: DataFrame) -> Change:
         opening = Change() if "room_status" in self.tables else self._opening_state()
@@ -40,7 +41,7 @@ class RoomStatusStream(StreamJob):
 
     def _opening_state(self) -> Change:
         bookings = self.tables.bookings
-        held = bookings.where(F.col("check_out").isNull()).select("booking_id", "room_num")
+        held = bookings.where(is_open()).select("booking_id", "room_num")
         counts = open_bookings_per_room(self.tables.rooms.select("room_num"), bookings)
         return Change([Edit("held_rooms", "replace", held), Edit("room_status", "replace", counts)])
 

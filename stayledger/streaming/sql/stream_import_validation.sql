@@ -10,7 +10,8 @@ WITH judged AS (
                 ELSE 'OK' END AS verdict
     FROM import_cells GROUP BY line_no
 )
-SELECT CASE WHEN target_table IN (SELECT target_table FROM column_rules) THEN target_table ELSE 'unknown' END AS table_name,
+SELECT CASE WHEN target_table IN (SELECT target_table FROM column_rules) THEN target_table
+            ELSE 'unknown' END AS table_name,
        coalesce(verdict, 'MALFORMED') AS status, count(*) AS line_count
 FROM import_lines LEFT JOIN judged USING (line_no)
 GROUP BY 1, 2

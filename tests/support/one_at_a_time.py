@@ -22,7 +22,8 @@ TABLE_OF_KEY = {columns[0]: name for name, columns in COLUMNS.items()}
 LONGEST = {"room_type": 20, "job_position": 30, "middle_initial": 1, "gender": 1, "address": 255, "description": 255}
 LONGEST |= {"email": 50, "first_name": 50, "last_name": 50}
 REQUIRED = {"email", "first_name", "last_name", "phone", "gender", "address", "daily_cost", "check_in", "description"}
-DEFAULTS = {"job_position": "Unallocated", "is_occupied": "false", "check_in": "2025-01-01 00:00:00", "misc_charges": "0"}
+NOW = "2025-01-01 00:00:00"
+DEFAULTS = {"job_position": "Unallocated", "is_occupied": "false", "check_in": NOW, "misc_charges": "0"}
 
 
 def comparable(key):
@@ -170,7 +171,8 @@ class House:
             spent[service["booking_id"]] += service["service_cost"] or 0
         for stay in self.rows("bookings"):
             kind = type_of.get(stay["room_num"])
-            if kind and stay["guest_id"] in self.tables["guests"] and None not in (stay["check_out"], stay["misc_charges"]):
+            has_total = kind and None not in (stay["check_out"], stay["misc_charges"])
+            if has_total and stay["guest_id"] in self.tables["guests"]:
                 length = stay["check_out"] - stay["check_in"]
                 days = abs(length).days * (-1 if length < timedelta(0) else 1) + 1
                 kind["earning_bookings"] += 1

@@ -9,19 +9,24 @@ from __future__ import annotations
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 from random import Random
 
+from stayledger.schema import DESK_OPS
+
 ROOM_TYPES = {"Loft": "120.50", "atelier": "120.50", "cabaña": "310.00", "Écurie": "120.50", "courtyard": "0.00"}
 SPELLINGS = [*ROOM_TYPES, "LOFT", "CABANA", "cabaña", "ecurie", "loft ", "", "annex", None]
 ROOM_NUMBERS = [*range(1001, 1037), -214, 77, 123456]
 FIRST_NAMES = ["Ana", "ana ", "Anna", "Nna", "Ána", "", "Ян", "An𠀋", 'A "n", a', "Ana B", "x" * 50]
 LAST_NAMES = ["Bo", " BO", "Boo", "Ob", "o", "B\\o", ""]
+SHARED_EMAILS = ["", " ", "Desk@x.example ", "desk@x.example"]
 ADDRESSES = ["1 Quay", ' "2", Row ', "3 Walk\nTown", "4 Rise\r\nTown\r", "", "\\", "#5", '""', "NULL", "é" * 255]
 DESCRIPTIONS = ["Tea", "tea ", " TEA", "Café", "cafe", "Late  supper", "Laundry", "", " ", "Ωmega", "𠀋", "ｚ"]
 GUESTS, STAFF, BOOKINGS = 150, 20, 700
 
 INTEGER_TEXTS = ["007", "-0", "-3", "", " 5", "5\n", "1.0", "+4", "٣", "9" * 20, "0" * 30 + "12", None]
-MONEY_TEXTS = ["1.005", "-1.005", "0.004", "99999999.994", "99999999.995", "1e3", ".5", "5.", "1,000", "", None]
+MONEY_TEXTS = ["1.005", "-1.005", "0.004", "0.004" + "9" * 50, "99999999.994", "99999999.995"]
+MONEY_TEXTS += ["1e3", ".5", "5.", "1,000", "", None]
 ODD_TEXTS = {
     "birth_date": ["0001-01-01", "0000-01-01", "1582-10-10", "2023-02-29", "2024-02-29", "2024-2-3", "", None],
     "check_in": ["2024-03-10 02:30:00", "2024-01-01 24:00:00", "2024-01-01T10:00:00", "2024-01-01 10:00:60", None],
@@ -61,7 +66,7 @@ class _Draw(Random):
     def person(self) -> dict:
         births = [None, date(2000, 2, 29), date(1983, 3, 1), date(2024, 3, 10), date(2030, 1, 1)]
         return {
-            "email": self.rarely(["", " ", "Desk@x.example ", "desk@x.example"], f"{self.randrange(200)}@x.example", 0.3),
+            "email": self.rarely(SHARED_EMAILS, f"{self.randrange(200)}@x.example", 0.3),
             "first_name": self.choice(FIRST_NAMES),
             "middle_initial": self.choice([None, "", "Q", "𠀋"]),
             "last_name": self.choice(LAST_NAMES),
@@ -115,6 +120,10 @@ class _Draw(Random):
         given = {name: value for name, value in details.items() if op == "add" or self.random() < 0.2}
         return given | {"op": op, key: self.id_up_to(highest + 60)}
 
+    def booking_change(self) -> dict:
+        op = self.choice(["insert", "update", "delete"])
+        return {"op": op, "booking_id": self.id_up_to(BOOKINGS + 50) or 1, **self.booking()}
+
     def desk_call(self, op: str, booking_id: int | None) -> dict:
         return {
             "op": op,
@@ -143,19 +152,18 @@ class _Draw(Random):
         return calls
 
     def import_line(self, line_no: int) -> dict:
-        new_types = ["Yurt", "YÜRT", "pod", "annex"]
-        target, row = self.choice(
-            [
-                ("room_types", {"room_type": self.choice(SPELLINGS + new_types), "daily_cost": self.money(), "capacity": 2}),
-                ("rooms", {"room_num": self.key(range(1020, 1070)), "room_type": self.choice(SPELLINGS + new_types),
-                           "is_occupied": "true"}),
-                ("guests", {"guest_id": self.key(range(GUESTS + 90, GUESTS - 9, -1)), **self.person()}),
-                ("staff", {"staff_id": self.id_up_to(3 * STAFF), **self.employee()}),
-                ("bookings", {"booking_id": self.key(range(BOOKINGS + 60, BOOKINGS - 9, -1)), **self.booking(),
-                              "room_num": self.key(range(1020, 1070)), "guest_id": self.id_up_to(GUESTS + 90)}),
-                ("services", {"service_id": self.id_up_to(6000), **self.service()}),
-            ]
-        )
+        room_type = self.choice([*SPELLINGS, "Yurt", "YÜRT", "pod", "annex"])
+        room_num = self.key(range(1020, 1070))
+        stay = self.booking() | {"room_num": room_num, "guest_id": self.id_up_to(GUESTS + 90)}
+        rows = {
+            "room_types": {"room_type": room_type, "daily_cost": self.money(), "capacity": 2},
+            "rooms": {"room_num": room_num, "room_type": room_type, "is_occupied": "true"},
+            "guests": {"guest_id": self.key(range(GUESTS + 90, GUESTS - 9, -1)), **self.person()},
+            "staff": {"staff_id": self.id_up_to(3 * STAFF), **self.employee()},
+            "bookings": {"booking_id": self.key(range(BOOKINGS + 60, BOOKINGS - 9, -1)), **stay},
+            "services": {"service_id": self.id_up_to(6000), **self.service()},
+        }
+        target, row = self.choice(list(rows.items()))
         fields = {"clerk_note": 'a: 1, "b": 2.50'}
         for name, value in row.items():
             odd = ODD_TEXTS.get(name, INTEGER_TEXTS if isinstance(value, int) else ["z" * 256, None])
@@ -173,15 +181,22 @@ def rough_house(seed: int) -> dict[str, list[dict]]:
     draw = _Draw(seed)
     room_types = [{"room_type": name, "daily_cost": Decimal(cost), "capacity": 2} for name, cost in ROOM_TYPES.items()]
     room_types.append({"room_type": "tree house", "daily_cost": Decimal("99999999.99"), "capacity": None})
+    flags = cycle([False, False, True, None])
     rooms = [
-        {"room_num": number, "room_type": SPELLINGS[i % len(SPELLINGS)], "is_occupied": [False, False, True, None][i % 4]}
-        for i, number in enumerate(ROOM_NUMBERS)
+        {"room_num": number, "room_type": spelling, "is_occupied": next(flags)}
+        for number, spelling in zip(ROOM_NUMBERS, cycle(SPELLINGS))
     ]
     staff = [{"staff_id": i + 1, **draw.employee()} for i in range(STAFF)]
     staff[0] |= {"job_position": "Shared login", "phone": 5550000000}
     bookings = [{"booking_id": i + 1, **draw.booking()} for i in range(BOOKINGS)]
     bookings[0] |= {"room_num": 1002, "check_out": None, "misc_charges": Decimal(0)}
-    desk_ops = ["check_in", "check_out", "cancel", "service", "misc"]
+    feeds = {
+        "guest_requests": [draw.profile_request("guest_id", GUESTS, draw.person()) for _ in range(900)],
+        "staff_requests": [draw.profile_request("staff_id", STAFF, draw.employee()) for _ in range(200)],
+        "desk_requests": [draw.desk_call(draw.choice(DESK_OPS), draw.id_up_to(BOOKINGS)) for _ in range(2500)],
+        "desk_log": draw.desk_log(bookings),
+        "booking_changes": [draw.booking_change() for _ in range(1500)],
+    }
     return {
         "room_types": room_types,
         "rooms": rooms,
@@ -189,15 +204,6 @@ def rough_house(seed: int) -> dict[str, list[dict]]:
         "staff": staff,
         "bookings": bookings,
         "services": [{"service_id": 3 * i + 1, **draw.service()} for i in range(1200)],
-        "guest_requests": draw.as_feed([draw.profile_request("guest_id", GUESTS, draw.person()) for _ in range(900)]),
-        "staff_requests": draw.as_feed([draw.profile_request("staff_id", STAFF, draw.employee()) for _ in range(200)]),
-        "desk_requests": draw.as_feed([draw.desk_call(draw.choice(desk_ops), draw.id_up_to(BOOKINGS)) for _ in range(2500)]),
-        "desk_log": draw.as_feed(draw.desk_log(bookings)),
-        "booking_changes": draw.as_feed(
-            [
-                {"op": draw.choice(["insert", "update", "delete"]), "booking_id": draw.id_up_to(BOOKINGS + 50) or 1, **draw.booking()}
-                for _ in range(1500)
-            ]
-        ),
         "import_lines": [draw.import_line(line_no) for line_no in draw.sample(range(1, 9000), 2000)],
+        **{name: draw.as_feed(calls) for name, calls in feeds.items()},
     }

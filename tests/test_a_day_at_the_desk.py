@@ -18,7 +18,7 @@ from stayledger.plans.front_desk import (
 from stayledger.plans.imports import load_room_inventory
 from stayledger.plans.profiles import add_guests, add_staff, patch_guests, patch_staff
 from stayledger.plans.revenue import reprice_room_types, revenue_by_room_type, revenue_for_type, revenue_pivot
-from stayledger.plans.rooms import occupied_rooms, room_status, vacant_rooms
+from stayledger.plans.rooms import occupied_rooms, room_status, room_status_as_written, vacant_rooms
 from stayledger.plans.sql_access import sql_revenue_function, sql_views
 from stayledger.sources.snapshots import open_tables
 from tests.support.folders import assert_same_rows, mapping, rows_of, write_folder
@@ -67,8 +67,8 @@ def totals(spark, folder):
 
 
 def test_bills(spark, evening):
-    charged = mapping(billing(spark, evening), "booking_id", "room_charges", "service_charges", "misc_charges", "total_charges")
-    assert charged == {
+    columns = ["room_charges", "service_charges", "misc_charges", "total_charges"]
+    assert mapping(billing(spark, evening), "booking_id", *columns) == {
         1: (7000, 3890, 3400, 14290),
         2: (None, 1680, 1300, None),
         3: (2500, 0, 2000, 4500),
@@ -106,7 +106,7 @@ def test_room_lists_come_in_order(spark, evening):
 
 
 def test_flags_can_be_stored_inverted_and_put_right_again(spark, evening, out):
-    assert room_status(spark, evening, out, inverted=True).where("changed").isEmpty()
+    assert room_status_as_written(spark, evening, out).where("is_occupied").count() == 22
     assert numbers(vacant_rooms(spark, out)) == [1003, 2002, 4001]
     assert room_status(spark, evening, out).where("changed").count() == 25
     assert room_status(spark, out).where("changed").isEmpty()
@@ -127,10 +127,12 @@ def test_billed_days_are_whole_periods_plus_one(spark, folder):
 
 
 def test_first_acceptable_arrival_wins_and_cancelled_ids_are_not_reused(spark, then, out):
-    outcomes = then(check_in, desk_requests=arrivals((9999, 1), (1003, 1), (1001, 99), (1001, 1), (1001, 2), (1001, 99)))
+    requests = arrivals((9999, 1), (1003, 1), (1001, 99), (1001, 1), (1001, 2), (1001, 99))
+    outcomes = then(check_in, desk_requests=requests)
     refused = ["ROOM_NOT_FOUND", "ROOM_OCCUPIED", "GUEST_NOT_FOUND"]
     assert statuses(outcomes) == [*refused, "OK", "ROOM_OCCUPIED", "ROOM_OCCUPIED"]
-    bookings = mapping(open_tables(spark, out).bookings, "booking_id", "room_num", "guest_id", "check_out", "misc_charges")
+    stored = open_tables(spark, out).bookings
+    bookings = mapping(stored, "booking_id", "room_num", "guest_id", "check_out", "misc_charges")
     assert len(bookings) == 9
     assert bookings[11] == (1001, 1, None, 0)
     assert numbers(occupied_rooms(spark, out)) == [1003, 1001, 2002, 4001]
@@ -177,7 +179,7 @@ def test_charges_are_exact_however_large_and_a_null_is_for_good(spark, then, out
 
 @pytest.mark.parametrize("job, op", [(add_misc_charges, "misc"), (check_out, "check_out")])
 def test_flags_are_refreshed_only_if_a_booking_is_updated(spark, then, out, job, op):
-    room_status(spark, out, out, inverted=True)
+    then(room_status_as_written)
     then(job, desk_requests=on_bookings(op, 1))
     assert room_status(spark, out).where("changed").count() == 25
     then(job, desk_requests=on_bookings(op, 2))
@@ -187,8 +189,8 @@ def test_flags_are_refreshed_only_if_a_booking_is_updated(spark, then, out, job,
 def test_patches_resolve_field_by_field_and_apply_whole_or_not_at_all(spark, then, out):
     changes = [{"last_name": "A"}, {"address": "B"}, {"last_name": "C"}, {"first_name": "D", "phone": 123}]
     patches = [call("patch", guest_id=1, **fields) for fields in changes] + [call("patch", guest_id=99, phone=1)]
-    guests = mapping(then(patch_guests, guest_requests=patches), "guest_id", "first_name", "last_name", "address", "patches")
-    assert guests[1] == ("First1", "C", "B", 3)
+    guests = then(patch_guests, guest_requests=patches)
+    assert mapping(guests, "guest_id", "first_name", "last_name", "address", "patches")[1] == ("First1", "C", "B", 3)
     assert statuses(open_tables(spark, out).patch_guests_outcomes) == [*["OK"] * 3, "INVALID_VALUE", "NOT_FOUND"]
 
 
@@ -207,16 +209,24 @@ def test_a_new_rate_changes_past_bills(spark, then, out):
 
 def test_stored_bills_equal_a_recomputation_and_a_batch_counts_once(spark, then, out):
     batch = [service(7, 10), service(7, None), service(2, "2.50")]
+    expected = {7: (2, 3500, 3510), 2: (1, None, None)}
     for _ in range(2):
         moved = then(rebill_after_services, desk_requests=batch)
-        assert mapping(moved, "booking_id", "new_services", "old_total", "new_total") == {7: (2, 3500, 3510), 2: (1, None, None)}
+        assert mapping(moved, "booking_id", "new_services", "old_total", "new_total") == expected
         assert_same_rows(open_tables(spark, out).bills, billing(spark, out))
     then(check_out, desk_requests=on_bookings("check_out", 2))
     moved = then(rebill_after_services, desk_requests=[*batch, service(2, 7)])
-    assert mapping(moved, "booking_id", "old_total", "new_total") == {2: (6483, 6490)}
+    assert mapping(moved, "booking_id", "old_total", "new_total") == {7: (3500, 3510), 2: (6480, 6490)}
     assert_same_rows(open_tables(spark, out).bills, billing(spark, out))
 
 
+def test_rebilling_services_that_were_recorded_before_counts_them_once(then):
+    batch = [service(7, 10)]
+    then(record_services, desk_requests=batch)
+    moved = then(rebill_after_services, desk_requests=batch)
+    assert mapping(moved, "booking_id", "old_total", "new_total") == {7: (3500, 3510)}
+
+
 @pytest.mark.parametrize("job", [check_in, check_out, cancel_bookings, record_services, add_misc_charges])
 def test_an_empty_batch_changes_nothing(spark, then, evening, out, job):
     assert then(job).isEmpty()

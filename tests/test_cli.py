@@ -32,6 +32,11 @@ def test_a_job_that_writes_needs_an_output_folder(spark, rough_dir, out):
     assert "check_in_outcomes" in open_tables(spark, out)
 
 
+def test_sql_can_join_tables_and_views(rough_dir, capsys):
+    main(["sql", rough_dir, "SELECT count(*) AS n FROM bookings LEFT JOIN billing USING (booking_id)"])
+    assert "|700|" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_with_a_folder(spark, rough_dir, tmp_path, out):
     write_rows(tmp_path / "landing" / "first.parquet", "bookings", read_folder(rough_dir)["bookings"])
     main(["follow", "revenue", rough_dir, str(tmp_path / "landing"), out])

@@ -1,8 +1,8 @@
+from stayledger.ledger import Ledger
 from stayledger.plans.bills import billing, reservations
 from stayledger.plans.full_run import run_end_to_end
 from stayledger.plans.rooms import occupied_rooms, vacant_rooms
 from stayledger.schema import STORED
-from stayledger.sources.ledger import Ledger
 from stayledger.sources.snapshots import open_tables
 from tests.support.folders import assert_same_rows, read_folder
 from tests.support.one_at_a_time import House, each_once
@@ -34,11 +34,11 @@ def test_run_stopped_at_every_stage_publishes_nothing_early_and_ends_the_same(sp
     for commit in (1, 2, 2, 2, 2):
         with stopped_at_commit(commit):
             run_end_to_end(spark, rough_dir, out)
-        assert Ledger(spark, None, out).version == 0
+        assert Ledger(spark, out).version == 0
     house = run_by_hand(rough_dir)
     for _ in range(2):
         assert_published(spark, out, run_end_to_end(spark, rough_dir, out), house)
-    assert Ledger(spark, None, out).version == 1
+    assert Ledger(spark, out).version == 1
 
     for report in (reservations, billing, vacant_rooms, occupied_rooms):
         assert_same_rows(open_tables(spark, out)[report.__name__], report(spark, out))

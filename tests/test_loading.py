@@ -2,7 +2,17 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
-from stayledger.plans.imports import apply_defaults, assign_ids, bulk_load_tables, conform_types, load_room_inventory
+import pytest
+
+from stayledger.plans.imports import (
+    apply_defaults,
+    assign_ids,
+    bulk_load_tables,
+    conform_types,
+    load_room_inventory,
+    load_room_types,
+    load_rooms,
+)
 from stayledger.schema import STORED
 from stayledger.sources.snapshots import open_tables
 from tests.support.folders import assert_same_rows, mapping, read_folder, rows_of
@@ -30,12 +40,12 @@ def test_bulk_load_equals_loading_line_by_line(spark, any_dir, out):
     data = read_folder(any_dir)
     house = House(data)
     statuses = house.load(data["import_lines"])
+    judged = [line | {"status": statuses[line["line_no"]]} for line in data["import_lines"]]
     outcomes = mapping(bulk_load_tables(spark, any_dir, out), "line_no", "target_table", "status")
-    assert outcomes == {line["line_no"]: (line["target_table"], statuses[line["line_no"]]) for line in data["import_lines"]}
+    assert outcomes == {line["line_no"]: (line["target_table"], line["status"]) for line in judged}
 
     written = open_tables(spark, out)
     assert_loaded(written, house)
-    judged = [line | {"status": statuses[line["line_no"]]} for line in data["import_lines"]]
     assert_same_rows(written.refused_lines, [line for line in judged if line["status"] != "OK"])
 
 
@@ -69,6 +79,17 @@ def test_inventory_load_equals_loading_line_by_line(spark, any_dir, out):
     assert mapping(written.refused_lines, "line_no", "status") == {n: s for n, s in statuses.items() if s != "OK"}
 
 
+@pytest.mark.parametrize("job, name", [(load_room_types, "room_types"), (load_rooms, "rooms")])
+def test_one_table_can_be_loaded_on_its_own(spark, any_dir, out, job, name):
+    data = read_folder(any_dir)
+    house = House(data)
+    statuses = house.load([line for line in data["import_lines"] if line["target_table"] == name])
+    loaded = job(spark, any_dir, out)
+    assert_same_rows(loaded.drop("line_no"), house.rows(name))
+    assert_same_rows(loaded.select("line_no").dropna(), [{"line_no": n} for n in statuses if statuses[n] == "OK"])
+    assert_loaded(open_tables(spark, out), house)
+
+
 def test_other_json_values_count_as_their_text_and_the_last_repeat_wins(spark, folder):
     payloads = {
         '{"job_position": 12345678.90}': "12345678.90",
@@ -85,7 +106,8 @@ def test_other_json_values_count_as_their_text_and_the_last_repeat_wins(spark, f
 
 
 def test_conforming_lines_are_delivered_typed(spark, folder, out):
-    lines = lines_for("bookings", {"booking_id": "007", "misc_charges": -2.675}, {"room_num": "12a"}, {"check_in": None})
+    payloads = [{"booking_id": "007", "misc_charges": -2.675}, {"room_num": "12a"}, {"check_in": None}]
+    lines = lines_for("bookings", *payloads)
     now = datetime(2024, 3, 10, 2, 30)
     faults = conform_types(spark, folder(import_lines=lines), out, now=now)
     assert mapping(faults, "line_no", "column_name", "reason", "raw_value") == {2: ("room_num", "UNREADABLE", "12a")}

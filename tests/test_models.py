@@ -7,10 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stayledger.ledger import Ledger
 from stayledger.models import cancellations, service_charges
 from stayledger.operators.billing import priced
-from stayledger.plans.predictions import forecast_arrivals, guest_segments, predict_cancellations, predict_service_charges
-from stayledger.sources.ledger import Ledger
+from stayledger.plans.predictions import (
+    forecast_arrivals,
+    guest_segments,
+    predict_cancellations,
+    predict_service_charges,
+)
 from stayledger.sources.parquet import read_table
 from stayledger.sources.snapshots import open_tables
 from tests.support.folders import assert_same_rows, read_folder, rows_of
@@ -49,11 +54,11 @@ def test_service_charges_beat_the_mean_and_the_stored_model_needs_no_services(sp
     result = predict_service_charges(spark, data_dir / scale, out)
     assert error_against_baseline(rows_of(result), "predicted") <= 0.9
 
-    stored = open_tables(spark, out)
+    stored = open_tables(spark, data_dir / scale)
     trained_on = service_charges.closed_stays(stored).where(F.year("check_out") < 2024)
     assert result.first().baseline == pytest.approx(float(trained_on.agg(F.avg("service_charges")).first()[0]))
     later = priced(stored, stored.bookings.where(F.year("check_out") >= 2024))
-    rescored = service_charges.score(stored.service_charge_model, later)
+    rescored = service_charges.score(open_tables(spark, out).service_charge_model, later)
     assert_same_rows(rescored.select("booking_id", "predicted"), result.select("booking_id", "predicted"))
 
 
@@ -64,16 +69,17 @@ def test_cancellation_risk_ranks_cancelled_bookings_higher(spark, large_dir, out
     area = (ranks[cancelled].mean() - (cancelled.sum() + 1) / 2) / (~cancelled).sum()
     assert area >= 0.62
 
-    ledger = Ledger(spark, None, out)
+    model = cancellations.load(Ledger(spark, out))
     later = cancellations.labelled_check_ins(read_table(spark, large_dir, "desk_log")).where(F.month("ts") >= 9)
-    rescored = cancellations.score(cancellations.load(ledger), ledger.tables, later.drop("cancelled"))
+    rescored = cancellations.score(model, open_tables(spark, large_dir), later.drop("cancelled"))
     assert_same_rows(rescored.select("seq", "risk"), result.select("seq", "risk"))
 
 
 def test_every_later_check_in_gets_a_label_and_a_risk(spark, rough_dir):
     log, split = read_folder(rough_dir)["desk_log"], datetime(2025, 4, 15)
     named = {call["booking_id"] for call in log if call["op"] == "cancel"}
-    later = [call for call in log if call["op"] == "check_in" and call["booking_id"] is not None and call["ts"] >= split]
+    check_ins = [call for call in log if call["op"] == "check_in" and call["booking_id"] is not None]
+    later = [call for call in check_ins if call["ts"] >= split]
     rows = rows_of(predict_cancellations(spark, rough_dir, train_before=split))
     assert sorted((row["seq"], row["cancelled"]) for row in rows) == sorted(
         {(call["seq"], call["booking_id"] in named) for call in later}

@@ -5,10 +5,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stayledger.ledger import MAX_PENDING_MERGES, Ledger
 from stayledger.plans.storage import merge_booking_changes, scan_rooms, snapshot_roundtrip
 from stayledger.schema import STORED
 from stayledger.sources.files import Location
-from stayledger.sources.ledger import MAX_PENDING_MERGES, Ledger
 from stayledger.sources.parquet import SchemaMismatch
 from stayledger.sources.scratch import materialise, scratch_scope
 from stayledger.sources.snapshots import Snapshot, open_tables
@@ -48,7 +48,7 @@ def test_a_snapshot_stands_alone_and_a_stopped_write_leaves_it_current(spark, ro
 
 
 def test_edits_take_effect_in_order_and_are_folded_before_they_pile_up(spark, out):
-    ledger, expected = Ledger(spark, None, out), {}
+    ledger, expected = Ledger(spark, out), {}
     for step in range(2 * MAX_PENDING_MERGES):
         kind = ["append", "merge", "delete", "merge"][step % 4]
         keys = range(10 * step, 10 * step + 5) if kind == "append" else range(step % 5, step % 5 + 2)
@@ -63,7 +63,7 @@ def test_edits_take_effect_in_order_and_are_folded_before_they_pile_up(spark, ou
 
 
 def test_a_second_writer_cannot_take_the_same_version(spark, out):
-    first, second = Ledger(spark, None, out), Ledger(spark, None, out)
+    first, second = Ledger(spark, out), Ledger(spark, out)
     first.publish(things=spark.range(1))
     with pytest.raises(FileExistsError):
         second.publish(things=spark.range(2))
