@@ -38,11 +38,14 @@ def object_fields(text: Column) -> Column:
 def _if_object(text: Column, use: Callable[[Column], Column]) -> Column:
     """Parse the text once and apply ``use`` to its map of fields, if it is exactly one JSON object.
 
-    On its own Spark stops reading after the first value. Inside an array, trailing text is an error.
+    Spark stops reading after the first value and would overlook trailing text. So the text goes into an array,
+    and the very next element must be a marker that the text itself can't have supplied.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>", _STRICT)
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
 
-    def if_single(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull(), use(F.get(parsed, 0)))
+    def if_whole(values: Column) -> Column:
+        fields, following = F.get(values, 0), F.get(values, 1)
+        return F.when(fields.isNotNull() & (following["end"] == marker), use(fields))
 
-    return F.transform(F.array(values), if_single)[0]
+    return F.transform(F.array(F.from_json(wrapped, "array<map<string,string>>", _STRICT)), if_whole)[0]

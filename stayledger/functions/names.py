@@ -9,17 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _COMBINING_MARKS = r"\p{M}"
-# The Latin, Greek and Cyrillic blocks, and their extensions with further accented letters.
-_ALPHABETS = (range(0x00C0, 0x0530), range(0x1E00, 0x2000))
 
 
 @cache
 def _plain_letters() -> tuple[str, str]:
-    """The accented lower-case letters and their base letters, as the arguments of ``translate``."""
+    """Every lower-case character that is composed with accents, and its base, as arguments for ``translate``."""
     plain = {"ς": "σ"}
-    for letter in (chr(code) for block in _ALPHABETS for code in block):
-        base, *accents = unicodedata.normalize("NFD", letter)
-        if accents and letter.islower():
+    for letter in map(chr, range(0x10000)):
+        base, *marks = unicodedata.normalize("NFD", letter)
+        if marks and unicodedata.category(marks[0]).startswith("M") and letter == letter.lower():
             plain[letter] = base
     return "".join(plain), "".join(plain.values())
 

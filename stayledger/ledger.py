@@ -16,8 +16,9 @@ from stayledger.tables import Change, Edit, Tables
 
 Operator = Callable[[Tables, DataFrame], Change]
 
-# Each merge or delete costs readers an anti join, so a table is rewritten once it has gathered this many.
+# Each merge or delete costs readers an anti join and each part a listing, so beyond these a table is rewritten.
 MAX_PENDING_MERGES = 8
+MAX_PARTS = 256
 
 
 class Ledger:
@@ -107,9 +108,14 @@ class Ledger:
         to_write = []
         for name in dict.fromkeys(edit.table for edit in change.edits):
             edits = [edit for edit in change.edits if edit.table == name]
-            parts = self._snapshot.parts.get(name, [])
-            merges = sum(each.kind in ("merge", "delete") for each in [*parts, *edits])
-            if merges > MAX_PENDING_MERGES or (self._copy_input and any(part.borrowed for part in parts)):
-                edits = [Edit(name, "replace", edited[name])]
-            to_write += edits
+            to_write += [Edit(name, "replace", edited[name])] if self._is_due_for_rewrite(name, edits) else edits
         return to_write
+
+    def _is_due_for_rewrite(self, name: str, edits: list[Edit]) -> bool:
+        parts = self._snapshot.parts.get(name, [])
+        kinds = [each.kind for each in [*parts, *edits]]
+        return (
+            (self._copy_input and any(part.borrowed for part in parts))
+            or kinds.count("merge") + kinds.count("delete") > MAX_PENDING_MERGES
+            or len(kinds) > MAX_PARTS
+        )

@@ -13,6 +13,8 @@ from stayledger.sources.scratch import materialise
 from stayledger.tables import Tables
 
 _FIGURES = ["stays", "mean_days", "mean_rate", "mean_services"]
+# A figure that varies less than this is constant but for floating-point noise.
+_NO_SPREAD = 1e-12
 
 
 def stay_habits(tables: Tables) -> DataFrame:
@@ -34,7 +36,10 @@ def segment(habits: DataFrame, segments: int) -> DataFrame:
     guests, *moments = habits.agg(F.count("*"), *(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     if not guests:
         return habits.withColumn("segment", F.lit(0))
-    scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
+    scaled = [
+        (log - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments, strict=True)
+    ]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=0, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

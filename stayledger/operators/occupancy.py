@@ -78,6 +78,8 @@ def nightly_occupancy(tables: Tables, first_night: date, last_night: date) -> Da
 
     Moves are summed per night before any window, so a window holds one row per night of the period at most.
     """
+    if last_night < first_night:
+        raise ValueError("the period ends before it begins")
     per_room = _nightly_moves(tables, first_night, last_night)
     in_room = F.sum("stay_change").over(Window.partitionBy("room_num").orderBy("night"))
     room_change = (in_room > 0).cast("long") - (in_room - F.col("stay_change") > 0).cast("long")

@@ -110,6 +110,7 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             # Even a batch that is skipped must be computed, or Spark's own state would miss it.
             rows = materialise(batch)
-            last_batch = f"last_batch:{self.name}"
-            if batch_id > self.ledger.progress.get(last_batch, -1):
-                self.ledger.commit(self.change_for(rows) + Change(progress={last_batch: batch_id}))
+            marker = f"last_batch:{self.name}"
+            committed = self.ledger.progress.get(marker)
+            if committed is None or (batch_id > committed and not rows.isEmpty()):
+                self.ledger.commit(self.change_for(rows) + Change(progress={marker: batch_id}))

@@ -8,7 +8,7 @@ import pytest
 from stayledger.session import session_builder
 from tests.support.folders import write_folder
 from tests.support.rough_house import rough_house
-from tests.support.settings import settings
+from tests.support.settings import KINDS_OF_INPUT, NO_BROADCAST, input_of_kind, settings
 
 
 @pytest.fixture(scope="session")
@@ -46,19 +46,15 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Makes every growing table count as too large to broadcast, as it is in production."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield
 
 
-@pytest.fixture(params=["sf0.01", "rough", "rough without broadcast", "empty"])
-def any_dir(request) -> str:
+@pytest.fixture(params=KINDS_OF_INPUT)
+def any_dir(request):
     """Each kind of input in turn."""
-    if request.param.startswith("sf"):
-        return str(request.getfixturevalue("data_dir") / request.param)
-    if request.param.endswith("without broadcast"):
-        request.getfixturevalue("no_broadcast")
-    return request.getfixturevalue(f"{request.param.split()[0]}_dir")
+    with input_of_kind(request) as path:
+        yield path
 
 
 @pytest.fixture

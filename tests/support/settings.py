@@ -1,9 +1,13 @@
-"""Changing session settings for a while."""
+"""The conditions that jobs are tested under."""
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 
+# Makes every growing table count as too large to broadcast, as it is in production.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+KINDS_OF_INPUT = ["sf0.01", "rough", "rough-no-broadcast", "empty"]
+
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
@@ -15,3 +19,12 @@ def settings(spark, values: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def input_of_kind(request):
+    """The folder that a fixture's parameter names, with the settings that go with it."""
+    name, _, variant = request.param.partition("-")
+    fixture = request.getfixturevalue
+    with settings(fixture("spark"), NO_BROADCAST if variant else {}):
+        yield str(fixture("data_dir") / name) if name.startswith("sf") else fixture(f"{name}_dir")

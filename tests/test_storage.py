@@ -62,6 +62,16 @@ def test_edits_take_effect_in_order_and_are_folded_before_they_pile_up(spark, ou
     assert sum(part.kind in ("merge", "delete") for part in parts) <= MAX_PENDING_MERGES
 
 
+def test_appends_write_only_their_rows_until_there_are_too_many_parts(spark, out, monkeypatch):
+    monkeypatch.setattr("stayledger.ledger.MAX_PARTS", 3)
+    ledger, part_counts = Ledger(spark, out), []
+    for step in range(5):
+        ledger.commit(Change([Edit("things", "append", spark.range(step, step + 1, numPartitions=1))]))
+        part_counts.append(len(Snapshot.read(ledger.folder).parts["things"]))
+    assert part_counts == [1, 2, 3, 1, 2]
+    assert_same_rows(ledger.tables.things, spark.range(5))
+
+
 def test_a_second_writer_cannot_take_the_same_version(spark, out):
     first, second = Ledger(spark, out), Ledger(spark, out)
     first.publish(things=spark.range(1))
