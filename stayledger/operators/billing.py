@@ -7,8 +7,6 @@ miscellaneous charges. It has no total while the stay is open or the miscellaneo
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +15,9 @@ from stayledger.functions.money import or_zero, total
 from stayledger.functions.stays import billed_days, is_open, room_charges
 from stayledger.functions.times import moment, month_of
 from stayledger.operators.rooms import typed_rooms, with_room
-from stayledger.operators.running import Slices, running_count, running_sum
+from stayledger.operators.running import Slices, running_count, running_max, running_sum
 from stayledger.operators.skew import lookup, narrow_to
-from stayledger.schema import LONG, MONEY, TEXT
+from stayledger.schema import MONEY
 from stayledger.tables import Tables
 
 CHARGES = ["room_charges", "service_charges", "misc_charges", "total_charges"]
@@ -125,46 +123,33 @@ def addressed_bills(tables: Tables) -> DataFrame:
 
 
 def itemised_bills(tables: Tables) -> DataFrame:
-    """Every bill line by line with a running total: the room, each service by id, then other charges."""
-    stays = priced(tables, tables.bookings)
-    return _service_lines(tables.services, stays).unionByName(_first_and_last_lines(tables.services, stays))
+    """Every bill line by line with a running total: the room, each service by id, then other charges.
 
-
-def _service_lines(services: DataFrame, stays: DataFrame) -> DataFrame:
-    booked = services.where(F.col("booking_id").isNotNull())
-    numbered = Slices(booked, "booking_id", ["service_id"]).running(
-        booked, position=running_count(), spent=running_sum(F.col("service_cost"))
+    Bookings and services meet in the window itself, where a service learns whether a room line precedes it. So
+    there is one shuffle and no join.
+    """
+    lines = _bill_lines(tables)
+    numbered = Slices(lines, "booking_id", ["section", "service_id"]).running(
+        lines,
+        line_no=running_count(),
+        spent=running_sum(F.col("amount")),
+        billable=running_max(F.col("kind") == "room"),
     )
-    rooms = stays.select("booking_id", room_charges().alias("room_charges"))
-    return lookup(numbered, rooms, "booking_id", spread_by="service_id", like=booked).select(
-        "booking_id",
-        (F.col("position") + 1).alias("line_no"),
-        F.lit("service").alias("kind"),
-        "service_id",
-        "description",
-        F.col("service_cost").cast(MONEY).alias("amount"),
-        _sum_given("room_charges", "spent").alias("running_total"),
+    return numbered.where("billable").select(
+        "booking_id", "line_no", "kind", "service_id", "description", "amount", or_zero("spent").alias("running_total")
     )
 
 
-def _first_and_last_lines(services: DataFrame, stays: DataFrame) -> DataFrame:
-    def line(line_no: Column, kind: str, *charges_so_far: str) -> Column:
-        return F.struct(
-            line_no.cast(LONG).alias("line_no"),
-            F.lit(kind).alias("kind"),
-            F.lit(None).cast(LONG).alias("service_id"),
-            F.lit(None).cast(TEXT).alias("description"),
-            F.col(charges_so_far[-1]).alias("amount"),
-            _sum_given(*charges_so_far).alias("running_total"),
-        )
+def _bill_lines(tables: Tables) -> DataFrame:
+    def line(section: int, kind: str, amount: Column) -> list[Column]:
+        return [F.lit(section).alias("section"), F.lit(kind).alias("kind"), amount.cast(MONEY).alias("amount")]
 
-    room = line(F.lit(1), "room", "room_charges")
-    misc = line(F.col("services") + 2, "misc", "room_charges", "service_charges", "misc_charges")
-    return with_charges(stays, service_totals(services)).select("booking_id", F.inline(F.array(room, misc)))
-
-
-def _sum_given(*amounts: str) -> Column:
-    return reduce(add, map(or_zero, amounts)).cast(MONEY)
+    room, misc = F.struct(*line(1, "room", room_charges())), F.struct(*line(3, "misc", F.col("misc_charges")))
+    own_lines = priced(tables, tables.bookings).select("booking_id", F.inline(F.array(room, misc)))
+    service_lines = tables.services.where(F.col("booking_id").isNotNull()).select(
+        "booking_id", *line(2, "service", F.col("service_cost")), "service_id", "description"
+    )
+    return service_lines.unionByName(own_lines, allowMissingColumns=True)
 
 
 def _with_added(stored_bills: DataFrame, new_services: DataFrame) -> DataFrame:

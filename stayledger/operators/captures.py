@@ -36,10 +36,9 @@ def merge_changes(tables: Tables, changes: DataFrame) -> Change:
         is_newer = F.col("merged_seq").isNull() | (F.col("last_seq") > F.col("merged_seq"))
         newer = newer.join(merged, "booking_id", "left").where(is_newer)
     newer = materialise(newer)
-    return Change(
-        [
-            Edit("bookings", "delete", newer.where("deleted").select("booking_id")),
-            Edit("bookings", "merge", newer.where(~F.col("deleted")).select(*BOOKINGS.columns)),
-            Edit("booking_seqs", "merge", newer.select("booking_id", "last_seq")),
-        ]
-    )
+    edits = [
+        Edit("bookings", "delete", newer.where("deleted").select("booking_id")),
+        Edit("bookings", "merge", newer.where(~F.col("deleted")).select(*BOOKINGS.columns)),
+        Edit("booking_seqs", "merge", newer.select("booking_id", "last_seq")),
+    ]
+    return Change(edits, last_ids={"bookings": tables.last_id_with("bookings", newer)})

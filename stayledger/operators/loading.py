@@ -15,7 +15,6 @@ from stayledger.operators.integrity import parents_first, with_parent
 from stayledger.operators.running import Slices, running_count
 from stayledger.operators.skew import narrow_to
 from stayledger.schema import AUTO_KEYED, LONG, STORED, TEXT, Field, Table
-from stayledger.session import side_by_side
 from stayledger.sources.scratch import materialise
 from stayledger.tables import Change, Edit, Tables, union
 
@@ -115,7 +114,6 @@ def assign_ids(tables: Tables, lines: DataFrame) -> Change:
 
 def _issue_ids(tables: Tables, targets: Sequence[Table], keyless: DataFrame, given: DataFrame) -> Change:
     """Number each table's keyless lines in order, above every id that is in use or given in the file."""
-    names = [table.name for table in targets]
     tallies = (
         given.where(is_for(*targets))
         .unionByName(keyless, allowMissingColumns=True)
@@ -123,8 +121,7 @@ def _issue_ids(tables: Tables, targets: Sequence[Table], keyless: DataFrame, giv
         .agg(F.coalesce(F.max("given_id"), F.lit(0)).alias("highest"), F.count("line_no").alias("wanted"))
         .collect()
     )
-    in_use = side_by_side(keyless.sparkSession, tables.last_id, names)
-    starts = {name: max(last_id, 0) for name, last_id in zip(names, in_use, strict=True)}
+    starts = {name: max(last_id, 0) for name, last_id in tables.last_ids(targets).items()}
     starts |= {name: max(starts[name], highest) for name, highest, _ in tallies}
     last_ids = starts | {name: starts[name] + wanted for name, _, wanted in tallies}
 

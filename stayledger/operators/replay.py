@@ -167,9 +167,7 @@ def _update_stays(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame) ->
         Edit("bookings", "merge", materialise(_changed_bookings(tables, arrivals, follow_ups))),
         Edit(SPENT_IDS, "append", cancelled.unionByName(_unused_ids(arrivals))),
     ]
-    # Check-ins in a log bring their own ids, and ids that are issued later must lie above them.
-    highest = F.greatest(F.max("booking_id"), F.lit(tables.last_id("bookings")))
-    last_ids = {"bookings": accepted(arrivals).agg(highest).first()[0]}
+    last_ids = {"bookings": tables.last_id_with("bookings", accepted(arrivals))}
     return Change([*edits, refresh_flags(tables.after(Change(edits)))], last_ids=last_ids)
 
 

@@ -32,9 +32,9 @@ def room_list(tables: Tables, *, occupied: bool) -> DataFrame:
     """Rooms of a known type whose stored flag is as given, numbered from the most expensive."""
     rooms = typed_rooms(tables).where(F.col("is_occupied") == occupied)
     # Only the counts per type are ordered as a whole. Each type then numbers its rooms from its own offset.
-    types_so_far = Window.orderBy(F.desc("daily_cost"), "type_key")
-    offset = F.sum("count").over(types_so_far) - F.col("count")
-    offsets = rooms.groupBy("daily_cost", "type_key").count().select("type_key", offset.alias("offset"))
+    counts = rooms.groupBy("is_occupied", "daily_cost", "type_key").count()
+    types_so_far = Window.partitionBy("is_occupied").orderBy(F.desc("daily_cost"), "type_key")
+    offsets = counts.select("type_key", (F.sum("count").over(types_so_far) - F.col("count")).alias("offset"))
     position = F.col("offset") + F.row_number().over(Window.partitionBy("type_key").orderBy("room_num"))
     listed = rooms.join(offsets, "type_key")
     return listed.select("room_num", "room_type", "daily_cost", position.alias("list_position"))

@@ -60,7 +60,7 @@ def last_given(value: Column) -> Measure:
 class Slices:
     """Where to cut the large groups of a table, decided from a bounded sample.
 
-    ``key`` is the grouping column, or None for one group. Neither it nor ``order`` may be null. The slices
+    ``key`` is the grouping column, or None for one group. It may not be null. The slices
     also serve any subset of the sampled rows, so it pays to sample a plain scan. Groups that are not cut are
     in slice 0; the slices of the others are numbered from 1, consecutively within each group.
     """
@@ -142,7 +142,9 @@ class Slices:
             .groupBy(*self._keys, SLICE)
             .agg(*(measure.of_slice(order).alias(name) for name, measure in measures.items()))
         )
-        earlier = Window.partitionBy(*self._keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        # Naming the one group keeps Spark from warning about an unpartitioned window on these few rows.
+        group = self._keys or [F.col(SLICE) > 0]
+        earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         return summaries.select(
             SLICE,
             *(

@@ -179,7 +179,7 @@ SERVICES = Table(
 
 # Parents come before their children.
 STORED = {table.name: table for table in (ROOM_TYPES, ROOMS, GUESTS, STAFF, BOOKINGS, SERVICES)}
-AUTO_KEYED = [table for table in STORED.values() if table.auto_key]
+AUTO_KEYED = tuple(table for table in STORED.values() if table.auto_key)
 
 DESK_OPS = ("check_in", "check_out", "cancel", "service", "misc")
 _DESK_ARGUMENTS = (

@@ -10,7 +10,8 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.schema import STORED
+from stayledger.schema import AUTO_KEYED, STORED, Table
+from stayledger.session import side_by_side
 
 
 def union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -93,6 +94,15 @@ class Tables:
             self._last_ids[name] = self[name].agg(F.max(STORED[name].key)).first()[0] or 0
         return self._last_ids[name]
 
+    def last_ids(self, tables: Iterable[Table] = AUTO_KEYED) -> dict[str, int]:
+        """``last_id`` of several tables, looked up at the same time."""
+        names = [table.name for table in tables]
+        return dict(zip(names, side_by_side(self[names[0]].sparkSession, self.last_id, names), strict=True))
+
+    def last_id_with(self, name: str, rows: DataFrame) -> int:
+        """The table's last id once these rows, which bring their own ids, are counted too."""
+        return rows.agg(F.greatest(F.max(STORED[name].key), F.lit(self.last_id(name)))).first()[0]
+
     def after(self, change: Change) -> Tables:
         """The tables as the change leaves them. Nothing is written."""
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from stayledger.plans.audits import quarantine_broken_rows
 from stayledger.plans.bills import billing, reservations
 from stayledger.plans.front_desk import (
     add_misc_charges,
@@ -20,6 +21,7 @@ from stayledger.plans.profiles import add_guests, add_staff, patch_guests, patch
 from stayledger.plans.revenue import reprice_room_types, revenue_by_room_type, revenue_for_type, revenue_pivot
 from stayledger.plans.rooms import occupied_rooms, room_status, room_status_as_written, vacant_rooms
 from stayledger.plans.sql_access import sql_revenue_function, sql_views
+from stayledger.plans.storage import merge_booking_changes
 from stayledger.sources.snapshots import open_tables
 from tests.support.folders import assert_same_rows, mapping, rows_of, write_folder
 from tests.support.small_hotel import arrivals, call, charges, inventory_lines, on_bookings, registration, service
@@ -138,6 +140,13 @@ def test_first_acceptable_arrival_wins_and_cancelled_ids_are_not_reused(spark, t
     assert numbers(occupied_rooms(spark, out)) == [1003, 1001, 2002, 4001]
 
 
+def test_ids_stay_above_captured_bookings_even_after_those_are_quarantined(then):
+    captured = call("insert", booking_id=50, room_num=9999, check_in=datetime(2025, 6, 1))
+    then(merge_booking_changes, booking_changes=[captured])
+    assert mapping(then(quarantine_broken_rows), "key_value", "reason") == {"50": "NO_PARENT"}
+    assert then(check_in, desk_requests=arrivals((1001, 1))).first().booking_id == 51
+
+
 def test_a_stay_without_a_guest_is_billed_but_earns_nothing(spark, then, evening, out):
     then(check_in, desk_requests=arrivals((1001, None)))
     assert then(check_out, desk_requests=on_bookings("check_out", 11)).first().total_charges == 2500
