@@ -6,7 +6,7 @@ anything else or holds anything else.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,11 @@ def is_for(*targets: Table) -> Column:
     return F.col("target_table").isin([table.name for table in targets])
 
 
+def per_target(targets: Iterable[Table], value: Callable[[Table], Column]) -> Column:
+    """``value(table)`` for the table that the line names, null if it is none of these."""
+    return F.coalesce(*(F.when(is_for(table), value(table)) for table in targets))
+
+
 def is_malformed() -> Column:
     return F.col("names").isNull()
 
@@ -98,9 +103,8 @@ def _cells(fields: list[Field], targets: Collection[Table], now: datetime) -> Co
     def own_names(table: Table) -> Column:
         return F.lit([field.name if field.name in table.columns else None for field in fields])
 
-    names = F.coalesce(*(F.when(is_for(table), own_names(table)) for table in targets))
     defaults = F.lit([field.default and field.default.text(now) for field in fields])
-    return F.zip_with(names, defaults, _filled_text)
+    return F.zip_with(per_target(targets, own_names), defaults, _filled_text)
 
 
 def _fault(text: Column, field: Field) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.rules import any_of, comparable
 from stayledger.operators.feeds import accepted, first_that_applies, is_ok
-from stayledger.operators.imports import given_text, given_value, is_for, judge_lines, rows_for, well_formed
+from stayledger.operators.imports import given_text, given_value, is_for, judge_lines, per_target, rows_for, well_formed
 from stayledger.operators.integrity import parents_first, with_parent
 from stayledger.operators.running import Slices, running_count
 from stayledger.operators.skew import narrow_to
-from stayledger.schema import AUTO_KEYED, LONG, STORED, TEXT, Field, Table
+from stayledger.schema import AUTO_KEYED, LONG, STORED, TEXT, Table
 from stayledger.sources.scratch import materialise
 from stayledger.tables import Change, Edit, Tables, union
 
@@ -57,7 +57,7 @@ def _check_keys(tables: Tables, table: Table, rows: DataFrame, parents: Mapping[
         F.col(field.name).isNotNull() & F.col(f"{field.name}_parent").isNull() for field in table.foreign_keys
     )
     # The winners are joined back by line, not by key, so a key on very many lines causes no skew.
-    key = comparable(table.fields[0]).alias("key")
+    key = comparable(table.key_field).alias("key")
     winners = (
         linked.where(~orphan)
         .groupBy(key)
@@ -73,21 +73,23 @@ def _check_keys(tables: Tables, table: Table, rows: DataFrame, parents: Mapping[
 
 def _add_accepted(tables: Tables, judged: DataFrame, decided: Mapping[str, DataFrame]) -> Change:
     """Append the accepted rows, with new ids for those that came without one."""
-    rows = {name: accepted(lines) for name, lines in decided.items()}
-    numbered = [table for table in AUTO_KEYED if table.name in rows]
-    last_ids = {}
+    new_rows = {STORED[name]: accepted(lines) for name, lines in decided.items()}
+    numbered = [table for table in new_rows if table.auto_key]
+    issued = Change()
     if numbered:
         keyless = union(
-            rows[table.name].where(F.col(table.key).isNull()).select("line_no", _target(table)) for table in numbered
+            new_rows[table].where(F.col(table.key).isNull()).select("line_no", _target(table)) for table in numbered
         )
-        own_id = F.coalesce(*(F.when(is_for(table), F.col(table.key)) for table in numbered))
-        issued = _issue_ids(tables, numbered, keyless, judged.select("target_table", own_id.alias("given_id")))
-        last_ids = issued.last_ids
-        for table in numbered:
-            with_id = rows[table.name].join(issued.outcomes.where(is_for(table)), "line_no", "left")
-            rows[table.name] = with_id.withColumn(table.key, F.coalesce(table.key, "new_id"))
-    edits = [Edit(name, "append", new.select(*STORED[name].columns)) for name, new in rows.items()]
-    return Change(edits, last_ids=last_ids)
+        given = judged.withColumn("given_id", per_target(numbered, lambda table: F.col(table.key)))
+        issued = _issue_ids(tables, numbered, keyless, given)
+
+    def append(table: Table, rows: DataFrame) -> Edit:
+        if table.auto_key:
+            rows = rows.join(issued.outcomes.where(is_for(table)), "line_no", "left")
+            rows = rows.withColumn(table.key, F.coalesce(table.key, "new_id"))
+        return Edit(table.name, "append", rows.select(*table.columns))
+
+    return Change([append(table, rows) for table, rows in new_rows.items()], last_ids=issued.last_ids)
 
 
 def _target(table: Table) -> Column:
@@ -96,36 +98,33 @@ def _target(table: Table) -> Column:
 
 def assign_ids(tables: Tables, lines: DataFrame) -> Change:
     """Issue an id to every well-formed line whose auto key is omitted or null, without loading anything."""
-
-    def of_own_key(read: Callable[[Field], Column]) -> Column:
-        return F.coalesce(*(F.when(is_for(table), read(table.fields[0])) for table in AUTO_KEYED))
-
     keyed = materialise(
         well_formed(lines, AUTO_KEYED).select(
             "line_no",
             "target_table",
-            of_own_key(given_text).isNull().alias("keyless"),
-            of_own_key(given_value).alias("given_id"),
+            per_target(AUTO_KEYED, lambda table: given_text(table.key_field)).isNull().alias("keyless"),
+            per_target(AUTO_KEYED, lambda table: given_value(table.key_field)).alias("given_id"),
         )
     )
-    keyless = keyed.where("keyless").select("line_no", "target_table")
-    return _issue_ids(tables, AUTO_KEYED, keyless, keyed.select("target_table", "given_id"))
+    return _issue_ids(tables, AUTO_KEYED, keyed.where("keyless").select("line_no", "target_table"), keyed)
 
 
 def _issue_ids(tables: Tables, targets: Sequence[Table], keyless: DataFrame, given: DataFrame) -> Change:
-    """Number each table's keyless lines in order, above every id that is in use or given in the file."""
+    """Number each table's keyless lines in order, above every id in use and every ``given_id`` of the file."""
     tallies = (
         given.where(is_for(*targets))
+        .select("target_table", "given_id")
         .unionByName(keyless, allowMissingColumns=True)
         .groupBy("target_table")
-        .agg(F.coalesce(F.max("given_id"), F.lit(0)).alias("highest"), F.count("line_no").alias("wanted"))
-        .collect()
+        .agg(F.coalesce(F.max("given_id"), F.lit(0)), F.count("line_no"))
     )
-    starts = {name: max(last_id, 0) for name, last_id in tables.last_ids(targets).items()}
-    starts |= {name: max(starts[name], highest) for name, highest, _ in tallies}
-    last_ids = starts | {name: starts[name] + wanted for name, _, wanted in tallies}
+    starts = tables.last_ids(targets)
+    last_ids = dict(starts)
+    for name, highest_given, wanted in tallies.collect():
+        starts[name] = max(starts[name], highest_given)
+        last_ids[name] = starts[name] + wanted
 
-    start = F.coalesce(*(F.when(is_for(table), F.lit(starts[table.name]).cast(LONG)) for table in targets))
+    start = per_target(targets, lambda table: F.lit(starts[table.name]).cast(LONG))
     ranked = Slices(keyless, "target_table", ["line_no"]).running(keyless, rank=running_count())
     issued = ranked.select("line_no", "target_table", (start + F.col("rank")).alias("new_id"))
     return Change(outcomes=materialise(issued), last_ids=last_ids)

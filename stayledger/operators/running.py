@@ -60,9 +60,11 @@ def last_given(value: Column) -> Measure:
 class Slices:
     """Where to cut the large groups of a table, decided from a bounded sample.
 
-    ``key`` is the grouping column, or None for one group. It may not be null. The slices
-    also serve any subset of the sampled rows, so it pays to sample a plain scan. Groups that are not cut are
-    in slice 0; the slices of the others are numbered from 1, consecutively within each group.
+    ``key`` is the grouping column, which must hold no nulls, or None for one group. ``order`` must tell a
+    group's rows apart. The slices also serve any subset of the sampled rows, so it pays to sample a plain scan.
+
+    Groups that are not cut are in slice 0. The slices of the others are numbered from 1, consecutively within
+    each group; ``first_slices`` has the first number of each such group, and no group has over ``most_per_group``.
     """
 
     def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str]):
@@ -127,10 +129,7 @@ class Slices:
             # One row per slice, of which there are a few per shuffle partition at most.
             carried = F.broadcast(self._carried(sliced, measures))
             result = result.join(carried, SLICE, "left").withColumns(
-                {
-                    name: measure.combine(F.col(f"_carried_{name}"), F.col(name))
-                    for name, measure in measures.items()
-                }
+                {name: measure.combine(F.col(f"_carried_{name}"), F.col(name)) for name, measure in measures.items()}
             )
         return result.select(*rows.columns, *measures)
 

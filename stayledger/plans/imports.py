@@ -79,5 +79,5 @@ def load_only(ledger: Ledger, input_dir: str, *tables: Table) -> DataFrame:
 
 def _with_line_no(rows: DataFrame, table: Table, outcomes: DataFrame) -> DataFrame:
     """Add the line that each of a table's rows was loaded from, null for a row that was stored before."""
-    key = F.col("key_value").try_cast(table.fields[0].dtype).alias(table.key)
+    key = F.col("key_value").try_cast(table.key_field.dtype).alias(table.key)
     return rows.join(accepted(outcomes).where(imports.is_for(table)).select(key, "line_no"), table.key, "left")

@@ -71,9 +71,13 @@ class Table:
     fields: tuple[Field, ...]
     auto_key: bool = False
 
+    @property
+    def key_field(self) -> Field:
+        return self.fields[0]
+
     @property
     def key(self) -> str:
-        return self.fields[0].name
+        return self.key_field.name
 
     @property
     def columns(self) -> list[str]:

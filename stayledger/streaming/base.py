@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayledger.functions.times import since_epoch
 from stayledger.ledger import Ledger
 from stayledger.sources.files import Location
-from stayledger.sources.parquet import DECLARED, read_table
+from stayledger.sources.parquet import DECLARED, read_table, table_location
 from stayledger.sources.scratch import materialise, scratch_scope
 from stayledger.tables import Change, Tables
 
@@ -79,8 +79,16 @@ class StreamJob(ABC):
         The stream is started afresh for each delivery, as it is when it runs on a schedule.
         """
         pending, landing = self._work_folder / "pending", self._work_folder / "landing"
+        source = table_location(self.spark, self.input_dir, self.feed).absolute()
+        origin = f"{source.path} as of {source.modified_at()}"
         if not pending.exists():
-            self._split_feed(deliveries, pending)
+            draft = self._work_folder / f"draft-{uuid4().hex}"
+            self._split_feed(deliveries, draft)
+            (draft / "origin").write_text(origin)
+            draft.move_to(pending)
+        elif (pending / "origin").read_text() != origin:
+            raise ValueError(f"{self.ledger.folder.path} has replayed another feed; add later files to {landing.path}")
+
         due = [name for name in pending.names() if name.startswith("delivery=")]
         landing.make_folder()
         for name in due:
@@ -92,19 +100,18 @@ class StreamJob(ABC):
         return self.result()
 
     def _split_feed(self, deliveries: int, target: Location) -> None:
+        """Write the feed as consecutive deliveries of about equal size, by arrival or else by key."""
         rows = read_table(self.spark, self.input_dir, self.feed)
         arrival = since_epoch(F.col("received_at")) if "received_at" in rows.columns else F.col(rows.columns[0])
         shares = [number / deliveries for number in range(1, deliveries + 1)]
         ends = rows.agg(F.percentile_approx(arrival, shares, 100 * deliveries)).first()[0]
-        draft = self._work_folder / f"draft-{uuid4().hex}"
         if ends is None:
             # An empty delivery still makes the job publish its tables.
-            rows.write.parquet((draft / "delivery=0").path)
+            rows.write.parquet((target / "delivery=0").path)
         else:
             number = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
             numbered = rows.withColumn("delivery", F.format_string("%06d", number))
-            numbered.write.parquet(draft.path, partitionBy="delivery")
-        draft.move_to(target)
+            numbered.write.parquet(target.path, partitionBy="delivery")
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from stayledger.catalog import jobs
@@ -15,6 +18,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in listed for name in jobs())
 
 
+def test_the_guide_has_a_section_for_every_job():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert set(re.findall("^### (.*)", guide, re.MULTILINE)) == set(jobs())
+
+
 def test_a_report_is_printed(rough_dir, capsys):
     main(["revenue_pivot", rough_dir, "--names", "LOFT", "tree house"])
     assert "revenue_loft|revenue_tree_house" in capsys.readouterr().out.replace(" ", "")

@@ -57,8 +57,16 @@ def test_running_figures_equal_a_window(skewed, before):
     assert_same_rows(sliced, rows.withColumns({name: figure.over(window) for name, figure in plain.items()}))
 
 
-def test_no_slice_holds_much_of_the_table(skewed):
-    rows = skewed.dropna(subset="key")
+@pytest.mark.parametrize(
+    "key, position",
+    [
+        ("key", "position"),
+        ("'é \"' || key", "CAST(position % 99999989 / 100 AS DECIMAL(10, 2))"),
+        ("key", "TIMESTAMP_NTZ '2024-03-10 02:00:00' + position % 999999937 * INTERVAL '0.000001' SECOND"),
+    ],
+)
+def test_no_slice_holds_much_of_the_table(skewed, key, position):
+    rows = skewed.dropna(subset="key").selectExpr(f"{key} AS key", f"{position} AS position")
     assert largest_share(Slices(rows, "key", ["position"]).assign(rows), "key", SLICE) < 0.12
 
 
