@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -31,6 +32,8 @@ _READERS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stayledger").setLevel(logging.INFO)
     options.pop("command")(session_builder().getOrCreate(), **options)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -14,6 +15,8 @@ from stayledger.sources.scratch import materialise, output_folder, scratch_scope
 from stayledger.sources.snapshots import Snapshot
 from stayledger.tables import Change, Edit, Tables
 
+_log = logging.getLogger(__name__)
+
 Operator = Callable[[Tables, DataFrame], Change]
 
 # Each merge or delete costs readers an anti join and each part a listing, so beyond these a table is rewritten.
@@ -63,6 +66,7 @@ class Ledger:
             {**before.progress, **change.progress},
         )
         after.publish()
+        _log.info("version %d of %s: %s", after.version, self.folder.path, [(edit.kind, edit.table) for edit in edits])
         self._snapshot, self.tables = after, after.tables()
         return self.tables
 

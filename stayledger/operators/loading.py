@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.rules import any_of, comparable
 from stayledger.operators.feeds import accepted, first_that_applies, is_ok
+from stayledger.operators.foreign_keys import parents_first, with_parent
 from stayledger.operators.imports import given_text, given_value, is_for, judge_lines, per_target, rows_for, well_formed
-from stayledger.operators.integrity import parents_first, with_parent
 from stayledger.operators.running import Slices, running_count
 from stayledger.operators.skew import narrow_to
 from stayledger.schema import AUTO_KEYED, LONG, STORED, TEXT, Table

@@ -13,8 +13,6 @@ A booking's calls are only ever aggregated or joined, so one booking may have an
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +24,10 @@ from stayledger.operators.feeds import OK, accepted, first_that_applies, is_ok,
 from stayledger.operators.rooms import refresh_flags
 from stayledger.operators.skew import INVENTORY_BYTES, lookup, mark_known, narrow_to
 from stayledger.operators.vacancy import ALWAYS, NEVER, mark_vacant
-from stayledger.schema import BOOKINGS, DESK_OPS
-from stayledger.session import side_by_side
+from stayledger.schema import BOOKINGS, DESK_OPS, SERVICES
+from stayledger.session import all_at_once
 from stayledger.sources.scratch import materialise
-from stayledger.tables import Change, Edit, Tables
+from stayledger.tables import Change, Edit, Tables, union
 
 # Ids that no booking has any more, or never had, but that a later check-in still may not use.
 SPENT_IDS = "spent_booking_ids"
@@ -42,19 +40,35 @@ def replay(tables: Tables, log: DataFrame) -> Change:
     seq and replaying the pieces one after the other gives the same tables and outcomes.
     """
     spark = log.sparkSession
-    screened = [_screen_check_ins(tables, log), _screen_others(tables, log)]
-    check_ins, others = side_by_side(spark, materialise, screened)
+    in_play, others, last_ids = all_at_once(
+        spark,
+        lambda: materialise(_bookings_in_play(tables.bookings, log)),
+        lambda: materialise(_screen_others(tables, log)),
+        lambda: tables.last_ids([BOOKINGS, SERVICES]),
+    )
+    tables = tables.after(Change(last_ids=last_ids)).replacing(bookings=in_play)
+
+    check_ins = materialise(_screen_check_ins(tables, log))
     fates = materialise(_fates(tables, check_ins, others))
     arrivals = materialise(_judge_check_ins(check_ins, fates))
     real = fates.join(_unused_ids(arrivals), "booking_id", "left_anti")
     follow_ups = materialise(_judge_others(others, real))
 
-    steps = [partial(_update_stays, tables, arrivals), partial(_record_services, tables)]
-    stays, services = side_by_side(spark, lambda step: step(follow_ups), steps)
-    outcomes = arrivals.select("seq", "op", "status").unionByName(follow_ups.select("seq", "op", "status"))
+    stays, services = all_at_once(
+        spark,
+        lambda: _update_stays(tables, arrivals, follow_ups),
+        lambda: issue_service_ids(tables, accepted(with_op(follow_ups, "service"))),
+    )
+    outcomes = union(calls.select("seq", "op", "status") for calls in (arrivals, follow_ups))
     return Change(outcomes=outcomes) + stays + services
 
 
+def _bookings_in_play(bookings: DataFrame, log: DataFrame) -> DataFrame:
+    """The stored bookings that are open or that a call names. No others can affect the log or be changed by it."""
+    named = log.select("booking_id", F.lit(True).alias("named")).distinct()
+    return bookings.join(named, "booking_id", "left").where(is_open() | F.col("named")).drop("named")
+
+
 def _screen_check_ins(tables: Tables, log: DataFrame) -> DataFrame:
     """Check-ins with ``room_known``, ``fresh_id``, and the ``refusal`` they meet even in a vacant room."""
     raw = with_op(log, "check_in")
@@ -88,10 +102,7 @@ def _screen_others(tables: Tables, log: DataFrame) -> DataFrame:
 
 
 def _fates(tables: Tables, check_ins: DataFrame, others: DataFrame) -> DataFrame:
-    """When each booking is opened, closed and cancelled, supposing that its check-in finds the room vacant.
-
-    Closed stored bookings that no call names are left out.
-    """
+    """When each booking is opened, closed and cancelled, supposing that its check-in finds the room vacant."""
     stored = tables.bookings.select(
         "booking_id", "room_num", F.lit(ALWAYS).alias("opened_at"), is_open().alias("is_open")
     )
@@ -107,10 +118,10 @@ def _fates(tables: Tables, check_ins: DataFrame, others: DataFrame) -> DataFrame
         lookup(sound, possible.select("booking_id", "opened_at"), "booking_id", "left", spread_by="seq")
         .where(F.col("seq") > F.coalesce("opened_at", F.lit(ALWAYS)))
         .groupBy("booking_id")
-        .agg(first("check_out"), first("cancel"), first("service"), F.lit(True).alias("named"))
+        .agg(first("check_out"), first("cancel"), first("service"))
     )
     bookings = stored.unionByName(possible).join(firsts, "booking_id", "left")
-    bookings = mark_served(tables, bookings.where(F.col("is_open") | F.col("named")), with_op(sound, "cancel"))
+    bookings = mark_served(tables, bookings, with_op(sound, "cancel"))
 
     # Services are never deleted, so if the first cancellation fails, all later ones do.
     in_time = ~F.col("has_services") & (F.col("first_cancel") < F.coalesce("first_service", F.lit(NEVER)))
@@ -192,7 +203,3 @@ def _changed_bookings(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame
     }
     remaining = stored.unionByName(opened).where(untouched | ~F.col("cancelled"))
     return remaining.withColumns(final).select(*BOOKINGS.columns)
-
-
-def _record_services(tables: Tables, follow_ups: DataFrame) -> Change:
-    return issue_service_ids(tables, accepted(with_op(follow_ups, "service")))

@@ -17,7 +17,7 @@ from stayledger.operators.feeds import first_that_applies
 from stayledger.operators.rooms import open_bookings_per_room, typed_rooms, with_room
 from stayledger.operators.skew import mark_known
 from stayledger.schema import DATE, TEXT
-from stayledger.tables import Change, Edit, Tables
+from stayledger.tables import Tables
 
 _CATEGORIES = ["NO_BOOKING", "NO_ROOM", "NO_ROOM_TYPE", "OPEN", "NULL_MISC", "NO_GUEST", "EARNED"]
 
@@ -39,8 +39,8 @@ def for_names(tables: Tables, names: Sequence[str | None]) -> DataFrame:
     """The revenue for each name however it is spelled, 0 for an unknown or null one."""
     asked = F.array(*(F.lit(name).cast(TEXT) for name in names))
     # Dropping the other types first keeps their bookings out of the join with the services.
-    is_asked = F.array_contains(F.transform(asked, lambda name: name_key(name)), name_key("room_type"))
-    narrowed = tables.after(Change([Edit("room_types", "replace", tables.room_types.where(is_asked))]))
+    is_asked = F.array_contains(F.transform(asked, name_key), name_key("room_type"))
+    narrowed = tables.replacing(room_types=tables.room_types.where(is_asked))
     questions = tables.room_types.sparkSession.tvf.posexplode(asked).toDF("index", "asked")
     answered = questions.join(by_room_type(narrowed), name_key("asked") == name_key("room_type"), "left")
     return answered.select((F.col("index") + 1).alias("ask_no"), "asked", or_zero("revenue").alias("revenue"))
@@ -82,10 +82,12 @@ def by_period(tables: Tables) -> DataFrame:
 def by_guest_group(tables: Tables) -> DataFrame:
     """Each type's revenue by the guest's gender, and age at check-in in bands of ten years."""
     gender = F.when(F.col("gender").isin(*"mfoMFO"), F.lower("gender")).otherwise("unknown")
-    age = age_on(F.col("birth_date"), F.col("check_in").cast(DATE))
+    age = F.col("age")
     age_band = F.when(age >= 0, (age - age % 10).cast(TEXT)).otherwise("unknown")
     return (
         earnings(tables, "gender", "birth_date")
+        .withColumn("arrival", F.col("check_in").cast(DATE))
+        .withColumn("age", age_on(F.col("birth_date"), F.col("arrival")))
         .groupBy("room_type", gender.alias("gender"), age_band.alias("age_band"))
         .agg(F.count("*").alias("bookings"), total("total_charges").alias("revenue"))
     )

@@ -112,8 +112,9 @@ def _holds_on_leaving(entries: DataFrame, claims: DataFrame) -> DataFrame:
 
     # Any number of earlier holds may end in one slice, so they are dealt into tiles as large as the slice.
     sides = entries.select(SLICE, "held").unionByName(claims.select(SLICE, "seq"), allowMissingColumns=True)
-    tiles = sides.groupBy(SLICE).agg(F.ceil(F.count("held") / F.count("seq")).alias("tiles"))
-    tiles = F.broadcast(materialise(tiles))
+    per_slice = sides.groupBy(SLICE).agg(F.ceil(F.count("held") / F.count("seq")).alias("tiles"))
+    # There are a few slices per shuffle partition at most.
+    tiles = F.broadcast(materialise(per_slice))
     dealt = entries.join(tiles, SLICE).withColumn("tile", F.pmod(F.xxhash64("held"), "tiles"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("own_tile")
     copied = claims.join(tiles, SLICE).select(F.col(SLICE).alias("own_slice"), every_tile, "seq", "until")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.ledger import Ledger
-from stayledger.operators import integrity
+from stayledger.operators import foreign_keys, integrity
 from stayledger.sources.parquet import read_table
 from stayledger.sources.scratch import scratch_scope
 from stayledger.sources.snapshots import open_tables
@@ -32,19 +32,19 @@ def audit_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows that name a parent which doesn't exist, and store them as ``orphans``."""
-    counts, orphans = integrity.find_orphans(open_tables(spark, input_dir))
+    counts, orphans = foreign_keys.find_orphans(open_tables(spark, input_dir))
     Ledger(spark, output_dir).publish(orphans=orphans)
     return counts
 
 
 def delete_restrictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell which parent rows a purge may delete, because no other row names them."""
-    return integrity.delete_restrictions(open_tables(spark, input_dir))
+    return foreign_keys.delete_restrictions(open_tables(spark, input_dir))
 
 
 def quarantine_broken_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store tables that keep every rule by moving broken rows and their dependants aside, and list those."""
     ledger = Ledger(spark, output_dir, input_dir)
     with scratch_scope(spark):
-        change = integrity.quarantine(ledger.tables)
+        change = foreign_keys.quarantine(ledger.tables)
         return ledger.commit(change + Change([Edit("last_removed", "replace", change.outcomes)])).last_removed

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from operator import call
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -43,3 +44,8 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         ]
         return [future.result() for future in running]
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """``side_by_side`` for steps that have nothing in common."""
+    return side_by_side(spark, call, steps)

@@ -89,10 +89,10 @@ class StreamJob(ABC):
         elif (pending / "origin").read_text() != origin:
             raise ValueError(f"{self.ledger.folder.path} has replayed another feed; add later files to {landing.path}")
 
-        due = [name for name in pending.names() if name.startswith("delivery=")]
+        due = sorted(int(name.removeprefix("delivery=")) for name in pending.names() if name.startswith("delivery="))
         landing.make_folder()
-        for name in due:
-            (pending / name).move_to(landing / name.replace("=", "-"))
+        for number in due:
+            (pending / f"delivery={number}").move_to(landing / f"delivery-{number}")
             self.start(landing.path).awaitTermination()
         if not due:
             self.start(landing.path).awaitTermination()
@@ -110,8 +110,7 @@ class StreamJob(ABC):
             rows.write.parquet((target / "delivery=0").path)
         else:
             number = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-            numbered = rows.withColumn("delivery", F.format_string("%06d", number))
-            numbered.write.parquet(target.path, partitionBy="delivery")
+            rows.withColumn("delivery", number).write.parquet(target.path, partitionBy="delivery")
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

@@ -12,7 +12,7 @@ from stayledger.functions.times import since_epoch
 from stayledger.operators.feeds import undecided
 from stayledger.operators.replay import replay
 from stayledger.operators.running import number_rows
-from stayledger.schema import DATE, DESK_OPS
+from stayledger.schema import DATE, DESK_OPS, LONG
 from stayledger.sources.scratch import materialise
 from stayledger.streaming.base import StreamJob
 from stayledger.tables import Change, Edit
@@ -76,7 +76,7 @@ class CommandStream(StreamJob):
 class DeskActivityStream(StreamJob):
     """Keeps ``desk_activity`` current: the calls and money per day and op, and how many calls came late.
 
-    Copies of a call share its ``received_at``, so the state for dropping them spans only a day of arrivals.
+    Copies of a call share its ``received_at``, so the state for recognising them spans only a day of arrivals.
     """
 
     name = "desk_activity"
@@ -84,25 +84,32 @@ class DeskActivityStream(StreamJob):
     output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        is_late = _is_late(MAX_DELAY)
-        op = F.when(F.col("op").isin(*DESK_OPS), F.col("op")).otherwise("other")
+        """Each call once, in the batch that first has it.
+
+        ``dropDuplicates`` would shuffle all copies of a call to one task; an aggregation combines them first.
+        """
+        arrival = F.timestamp_micros(since_epoch(F.col("received_at")))
         return (
-            stream.withColumn("arrival", F.timestamp_micros(since_epoch(F.col("received_at"))))
+            stream.withColumns({"arrival": arrival, "batch_time": F.current_timestamp()})
             .withWatermark("arrival", "1 day")
-            .dropDuplicates(["seq", "arrival"])
-            .groupBy(F.col("ts").cast(DATE).alias("call_date"), op.alias("op"))
-            .agg(
-                F.count_if(~is_late).alias("calls"),
-                F.count_if(is_late).alias("late_calls"),
-                total(F.when(~is_late, F.col("amount"))).alias("amount"),
-            )
+            .groupBy("seq", "arrival", "ts", "op", "amount", _is_late(MAX_DELAY).alias("late"))
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
         )
 
     def change_for(self, batch: DataFrame) -> Change:
-        figures = batch
+        late = F.col("late")
+        figures = batch.select(
+            F.col("ts").cast(DATE).alias("call_date"),
+            F.when(F.col("op").isin(*DESK_OPS), F.col("op")).otherwise("other").alias("op"),
+            (~late).cast(LONG).alias("calls"),
+            late.cast(LONG).alias("late_calls"),
+            F.when(~late, F.col("amount")).alias("amount"),
+        )
         if "desk_activity" in self.tables:
-            figures = batch.unionByName(self.tables.desk_activity.join(batch, ["call_date", "op"], "left_anti"))
-        return Change([Edit("desk_activity", "replace", figures)])
+            figures = figures.unionByName(self.tables.desk_activity)
+        sums = [F.sum("calls").alias("calls"), F.sum("late_calls").alias("late_calls"), total("amount").alias("amount")]
+        return Change([Edit("desk_activity", "replace", figures.groupBy("call_date", "op").agg(*sums))])
 
     def result(self) -> DataFrame:
         return self.tables.desk_activity

@@ -70,7 +70,7 @@ class Tables:
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Tables:
-        return cls({name: partial(frames.get, name) for name in frames}, {})
+        return cls({}, {}).replacing(**frames)
 
     def __contains__(self, name: str) -> bool:
         return name in self._openers
@@ -103,6 +103,10 @@ class Tables:
         """The table's last id once these rows, which bring their own ids, are counted too."""
         return rows.agg(F.greatest(F.max(STORED[name].key), F.lit(self.last_id(name)))).first()[0]
 
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """The tables with other rows in place of some."""
+        return self.after(Change([Edit(name, "replace", rows) for name, rows in frames.items()]))
+
     def after(self, change: Change) -> Tables:
         """The tables as the change leaves them. Nothing is written."""
 

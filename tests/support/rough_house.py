@@ -15,7 +15,7 @@ from random import Random
 from stayledger.schema import DESK_OPS
 
 ROOM_TYPES = {"Loft": "120.50", "atelier": "120.50", "cabaña": "310.00", "Écurie": "120.50", "courtyard": "0.00"}
-SPELLINGS = [*ROOM_TYPES, "LOFT", "CABANA", "cabaña", "ecurie", "loft ", "", "annex", None]
+SPELLINGS = [*ROOM_TYPES, "LOFT", "CABANA", "caban\u0303a", "ecurie", "loft ", "", "annex", None]
 ROOM_NUMBERS = [*range(1001, 1037), -214, 77, 123456]
 FIRST_NAMES = ["Ana", "ana ", "Anna", "Nna", "Ána", "", "Ян", "An𠀋", 'A "n", a', "Ana B", "x" * 50]
 LAST_NAMES = ["Bo", " BO", "Boo", "Ob", "o", "B\\o", ""]

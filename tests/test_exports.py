@@ -10,7 +10,8 @@ from stayledger.plans.bills import export_monthly_bills
 from stayledger.sources.exports import BILL_COLUMNS, MonthlyExport
 from tests.support.folders import assert_same_rows, read_folder, rows_of
 
-AWKWARD = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "﻿", " ", "￿", "𠀋", "a"]
+# Names and addresses are made up for the test, from the characters that CSV is most likely to mangle.
+AWKWARD = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "\u2028", "\uffff", "𠀋", "a"]
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)

@@ -29,13 +29,13 @@ def evaluate(spark, expression, **columns):
 def test_names_match_without_case_and_accents_in_any_script(spark):
     keys = {
         "BELVÉDÈRE": "belvedere",
-        "cabaña": "cabana",
+        "caban\u0303a": "cabana",
         "Việt": "viet",
         "İZMİR": "izmir",
         "ΚΉΠΟΣ": "κηποσ",
         "Ёлка": "елка",
         "が": "か",
-        "が": "か",
+        "か\u3099": "か",
         " two  words ": " two  words ",
     }
     for expression in (name_key("name"), F.expr(name_key_sql("name"))):

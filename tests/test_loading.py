@@ -91,6 +91,7 @@ def test_one_table_can_be_loaded_on_its_own(spark, any_dir, out, job, name):
 
 
 def test_other_json_values_count_as_their_text_and_the_last_repeat_wins(spark, folder):
+    # These payloads, the broken ones too, are made up for the test.
     payloads = {
         '{"job_position": 12345678.90}': "12345678.90",
         '{"note": "a\\": 1.0", "job_position": -1e3}': "-1e3",

@@ -1,5 +1,7 @@
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from stayledger.plans.storage import merge_booking_changes, scan_rooms, snapshot
 from stayledger.schema import STORED
 from stayledger.sources.files import Location
 from stayledger.sources.parquet import SchemaMismatch
-from stayledger.sources.scratch import materialise, scratch_scope
+from stayledger.sources.scratch import materialise, scratch_scope, shared_folder
 from stayledger.sources.snapshots import Snapshot, open_tables
 from stayledger.tables import Change, Edit
 from tests.support.folders import assert_same_rows, mapping, read_folder
@@ -83,12 +85,26 @@ def test_a_second_writer_cannot_take_the_same_version(spark, out):
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = materialise(spark.range(3))
     with scratch_scope(spark):
-        file = Path(materialise(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        file = Path(urlparse(materialise(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists() and file.is_relative_to(urlparse(shared_folder(spark).path).path)
     assert not file.exists()
     assert lasting.count() == 3
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
+def test_control_totals_are_exact_beyond_64_bits(spark, folder):
+    services = [{"service_id": 2**63 - number, "description": "tea"} for number in (1, 2, 3)]
+    totals = snapshot_roundtrip(spark, folder(services=services)).where("table_name = 'services'")
+    assert mapping(totals, "column_name", "control_total")["service_id"] == 3 * 2**63 - 6
+
+
 def test_captured_changes_may_be_merged_newest_first_and_twice(spark, rough_dir, folder, out):
     data = read_folder(rough_dir)
     changes = each_once(data["booking_changes"])
