@@ -57,7 +57,9 @@ def _sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
     for name in STORED:
         tables[name].createOrReplaceTempView(name)
     publish_views(tables)
-    publish_revenue_function(tables)
+    # Publishing the function computes all revenue, which other statements shouldn't have to wait for.
+    if "room_type_revenue" in statement.lower():
+        publish_revenue_function(tables)
     return spark.sql(statement)
 
 

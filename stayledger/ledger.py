@@ -72,7 +72,7 @@ class Ledger:
 
     def publish(self, **tables: DataFrame) -> Tables:
         """Replace whole tables, all together."""
-        return self.commit(Change([Edit(name, "replace", rows) for name, rows in tables.items()]))
+        return self.commit(Change.replacing(**tables))
 
     def apply_requests(self, outcomes: str, requests: DataFrame, operator: Operator) -> DataFrame:
         """Apply the requests that have no outcome yet, and return the outcomes of all of them.

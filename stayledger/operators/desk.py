@@ -86,7 +86,8 @@ def check_out(tables: Tables, requests: DataFrame) -> Change:
     billed = with_charges(rated, service_totals(narrow_to(tables.services, closed, "booking_id"))).select(
         "seq", "check_out", *(F.when(F.col("daily_cost").isNotNull(), F.col(name)).alias(name) for name in CHARGES)
     )
-    status = first_that_applies(("BOOKING_NOT_OPEN", is_open()))
+    # Only a request that closed its booking finds a bill by its seq.
+    status = first_that_applies(("BOOKING_NOT_OPEN", F.col("check_out").isNull()))
     outcomes = (
         once(requests, "booking_id")
         .join(billed, "seq", "left")

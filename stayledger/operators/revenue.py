@@ -62,14 +62,13 @@ def _revenue_column(name: str) -> str:
 
 def by_period(tables: Tables) -> DataFrame:
     """Each type's revenue per month and year of check-out and in all, with its share and the year before."""
-    sums = [F.sum("bookings").alias("bookings"), total("revenue").alias("revenue")]
     periods = (
         earnings(tables)
         .groupBy("room_type", month_of(F.col("check_out")).alias("month"))
         .agg(F.count("*").alias("bookings"), total("total_charges").alias("revenue"))
         .withColumn("period", F.explode(periods_of(F.col("month"))))
         .groupBy("room_type", "period")
-        .agg(*sums)
+        .agg(F.sum("bookings").alias("bookings"), total("revenue").alias("revenue"))
     )
     year, month_part = F.substring("period", 1, 4).try_cast("int"), F.substring("period", 5, 3)
     across_years = Window.partitionBy("room_type", month_part).orderBy(year)
@@ -81,7 +80,7 @@ def by_period(tables: Tables) -> DataFrame:
 
 def by_guest_group(tables: Tables) -> DataFrame:
     """Each type's revenue by the guest's gender, and age at check-in in bands of ten years."""
-    gender = F.when(F.col("gender").isin(*"mfoMFO"), F.lower("gender")).otherwise("unknown")
+    gender = F.when(F.lower("gender").isin("m", "f", "o"), F.lower("gender")).otherwise("unknown")
     age = F.col("age")
     age_band = F.when(age >= 0, (age - age % 10).cast(TEXT)).otherwise("unknown")
     return (

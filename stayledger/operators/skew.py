@@ -107,12 +107,17 @@ def _hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
 
 
 def _salts(key: Column, shares: Mapping[Any, int]) -> Column:
-    """How many salts a key gets. Powers of two keep the expression short however many keys are hot."""
+    """How many salts a key gets: four to eight per share, so that they fall evenly on the partitions.
+
+    Taking a power of two keeps the expression short however many keys are hot.
+    """
     tiers = defaultdict(list)
     for value, filled in shares.items():
         tiers[4 << filled.bit_length()].append(value)
     salts = F.lit(1)
     for count, values in tiers.items():
         in_tier = key.isin([value for value in values if value is not None])
-        salts = F.when(in_tier | key.isNull() if None in values else in_tier, count).otherwise(salts)
+        if None in values:
+            in_tier |= key.isNull()
+        salts = F.when(in_tier, count).otherwise(salts)
     return salts

@@ -14,8 +14,10 @@ from stayledger.plans.imports import load_only
 from stayledger.plans.profiles import apply_all
 from stayledger.plans.storage import full_copy
 from stayledger.schema import ROOM_TYPES, ROOMS
+from stayledger.session import side_by_side
 from stayledger.sources.parquet import read_table
-from stayledger.tables import Change, Edit, Tables
+from stayledger.sources.scratch import materialise, scratch_scope
+from stayledger.tables import Change, Tables
 
 
 def run_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,12 +34,16 @@ def run_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None =
     stages.apply_requests(LOG_OUTCOMES, read_table(spark, input_dir, "desk_log"), replay)
 
     if published.progress.get("stages_version") != stages.version:
-        reports = Change(_reports(stages.tables), progress={"stages_version": stages.version})
-        published.commit(full_copy(stages.tables) + reports)
+        with scratch_scope(spark):
+            published.commit(_final_state(spark, stages.tables) + Change(progress={"stages_version": stages.version}))
     return published.tables.summary
 
 
-def _reports(tables: Tables) -> list[Edit]:
+def _final_state(spark: SparkSession, staged: Tables) -> Change:
+    """The six tables whole, and the reports on them."""
+    # Several reports read these two, so their staged merges are resolved once.
+    bookings, guests = side_by_side(spark, materialise, [staged.bookings, staged.guests])
+    tables = staged.replacing(bookings=bookings, guests=guests)
     reports = {
         "reservations": reservations(tables),
         "billing": bills(tables),
@@ -45,4 +51,4 @@ def _reports(tables: Tables) -> list[Edit]:
         "occupied_rooms": room_list(tables, occupied=True),
         "summary": house_summary(tables),
     }
-    return [Edit(name, "replace", rows) for name, rows in reports.items()]
+    return full_copy(tables) + Change.replacing(**reports)

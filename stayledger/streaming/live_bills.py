@@ -34,7 +34,7 @@ class RevenueStream(StreamJob):
                 .groupBy("room_type")
                 .agg(F.sum("earning_bookings").alias("earning_bookings"), total("revenue").alias("revenue"))
             )
-        return Change([Edit("running_revenue", "replace", revenue)])
+        return Change.replacing(running_revenue=revenue)
 
     def result(self) -> DataFrame:
         return self.tables.running_revenue

@@ -109,7 +109,7 @@ class DeskActivityStream(StreamJob):
         if "desk_activity" in self.tables:
             figures = figures.unionByName(self.tables.desk_activity)
         sums = [F.sum("calls").alias("calls"), F.sum("late_calls").alias("late_calls"), total("amount").alias("amount")]
-        return Change([Edit("desk_activity", "replace", figures.groupBy("call_date", "op").agg(*sums))])
+        return Change.replacing(desk_activity=figures.groupBy("call_date", "op").agg(*sums))
 
     def result(self) -> DataFrame:
         return self.tables.desk_activity

@@ -43,7 +43,7 @@ class RoomStatusStream(StreamJob):
         bookings = self.tables.bookings
         held = bookings.where(is_open()).select("booking_id", "room_num")
         counts = open_bookings_per_room(self.tables.rooms.select("room_num"), bookings)
-        return Change([Edit("held_rooms", "replace", held), Edit("room_status", "replace", counts)])
+        return Change.replacing(held_rooms=held, room_status=counts)
 
     def result(self) -> DataFrame:
         return self.tables.room_status

@@ -50,6 +50,11 @@ class Change:
     last_ids: Mapping[str, int] = field(default_factory=dict)
     progress: Mapping[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def replacing(cls, **frames: DataFrame) -> Change:
+        """The change that replaces whole tables."""
+        return cls([Edit(name, "replace", rows) for name, rows in frames.items()])
+
     def __add__(self, later: Change) -> Change:
         """Both changes as one, with this one's outcomes."""
         return Change(
@@ -105,7 +110,7 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The tables with other rows in place of some."""
-        return self.after(Change([Edit(name, "replace", rows) for name, rows in frames.items()]))
+        return self.after(Change.replacing(**frames))
 
     def after(self, change: Change) -> Tables:
         """The tables as the change leaves them. Nothing is written."""

@@ -43,6 +43,8 @@ def test_a_job_that_writes_needs_an_output_folder(spark, rough_dir, out):
 def test_sql_can_join_tables_and_views(rough_dir, capsys):
     main(["sql", rough_dir, "SELECT count(*) AS n FROM bookings LEFT JOIN billing USING (booking_id)"])
     assert "|700|" in capsys.readouterr().out
+    main(["sql", rough_dir, "SELECT Room_Type_Revenue('igloo') AS n"])
+    assert "|0.00|" in capsys.readouterr().out
 
 
 def test_a_stream_catches_up_with_a_folder(spark, rough_dir, tmp_path, out):
