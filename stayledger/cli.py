@@ -47,8 +47,8 @@ def _run(
         result.show(show, truncate=False)
 
 
-def _follow(spark: SparkSession, stream: str, source: str, landing: str, output: str, every: str | None) -> None:
-    streams()[stream](spark, source, output).start(landing, every).awaitTermination()
+def _follow(spark: SparkSession, stream: str, source: str, landing: str, output: str, **pace) -> None:
+    streams()[stream](spark, source, output).start(landing, **pace).awaitTermination()
 
 
 def _sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("landing", help="folder in which Parquet files of the feed appear")
     follow.add_argument("output", help="folder for the tables and the stream's checkpoint")
     follow.add_argument("--every", help='trigger interval such as "1 minute"; by default, stop when caught up')
+    follow.add_argument("--max-files", metavar="N", type=int, help="the most files in one batch; by default, all")
     return parser
 
 

@@ -62,9 +62,14 @@ class StreamJob(ABC):
             if change.edits:
                 self.ledger.commit(change)
 
-    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files below a folder: at an interval like ``"1 minute"``, or until caught up."""
+    def start(self, landing_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Follow the Parquet files below a folder: at an interval like ``"1 minute"``, or until caught up.
+
+        ``max_files`` works a backlog off in batches of that many files, oldest first, each committed on its own.
+        """
         source = self.spark.readStream.schema(DECLARED[self.feed].struct).option("recursiveFileLookup", True)
+        if max_files:
+            source = source.option("maxFilesPerTrigger", max_files)
         writer = (
             self.transform(source.parquet(str(landing_dir)))
             .writeStream.outputMode(self.output_mode)

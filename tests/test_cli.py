@@ -49,5 +49,5 @@ def test_sql_can_join_tables_and_views(rough_dir, capsys):
 
 def test_a_stream_catches_up_with_a_folder(spark, rough_dir, tmp_path, out):
     write_rows(tmp_path / "landing" / "first.parquet", "bookings", read_folder(rough_dir)["bookings"])
-    main(["follow", "revenue", rough_dir, str(tmp_path / "landing"), out])
+    main(["follow", "revenue", rough_dir, str(tmp_path / "landing"), out, "--max-files", "10"])
     assert open_tables(spark, out).running_revenue.count() == 6
