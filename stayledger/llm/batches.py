@@ -13,7 +13,12 @@ from stayledger.llm.ragged import changes, offsets_of
 
 
 def even_slices(values: pa.Array, limit: int) -> Iterator[slice]:
-    """Cut strings or lists into slices of similar total length, none over the limit by more than its last value."""
+    """Cut strings or lists into slices of similar total length, none over the limit by more than its last value.
+
+    A struct is as long as its first field.
+    """
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     offsets = offsets_of(lengths.fill_null(0).to_numpy())
     total = int(offsets[-1]) + 1

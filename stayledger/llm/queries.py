@@ -16,9 +16,11 @@ from stayledger.llm import bpe
 from stayledger.llm.batches import map_values
 from stayledger.llm.corpus import read_documents, read_embeddings, whole_text
 from stayledger.llm.exact_dedup import exact_duplicate_groups
+from stayledger.llm.jaccard import near_duplicate_components
 from stayledger.llm.language_id import fit_language_model, identify_languages
 from stayledger.llm.licenses import scan_licenses
 from stayledger.llm.packing import pack_documents
+from stayledger.llm.repeats import cut_repeats
 from stayledger.llm.sharding import assign_shards, shard_of
 from stayledger.llm.token_counts import token_count
 from stayledger.llm.top_k import quantise, top_k_inner_product
@@ -78,6 +80,17 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str, min_length: int = 200) -> DataFrame:
+    """How much of each document lies in passages of at least ``min_length`` bytes that occur more than once."""
+    return cut_repeats(read_documents(spark, sf_dir), min_length).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where the pieces of all documents lie in sequences of 4096 tokens that each mirror the corpus's sources."""
     tokenizer = tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir)
@@ -86,6 +99,11 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Each document's number of five-word shingles, and the smallest id that a chain of similar texts reaches."""
+    return near_duplicate_components(read_documents(spark, sf_dir), threshold)
+
+
 def document_token_counts(
     spark: SparkSession, sf_dir: str, limit: int = 1024, tokenizer_dir: str | None = None
 ) -> DataFrame:
