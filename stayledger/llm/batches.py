@@ -6,11 +6,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.llm.ragged import changes, offsets_of
 
+_ARROW_BATCH_BYTES = 8_000_000
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, if need be. The JVM and the worker each hold several copies of one."""
+    if spark._jconf.arrowMaxBytesPerBatch() > _ARROW_BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+
 
 def even_slices(values: pa.Array, limit: int) -> Iterator[slice]:
     """Cut strings or lists into slices of similar total length, none over the limit by more than its last value.
@@ -34,6 +42,7 @@ def map_values(kernel: Callable[[pa.Array], pa.Array], column: Column | str, res
             for part in even_slices(values, limit):
                 yield kernel(values[part])
 
+    limit_arrow_batches(SparkSession.active())
     # Without the mark, the optimiser may copy the call into every expression that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 

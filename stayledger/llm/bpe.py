@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayledger.llm.batches import map_values
+from stayledger.llm.batches import even_slices, map_values
 from stayledger.llm.corpus import whole_text
 from stayledger.llm.pre_tokens import BATCH_BYTES, split_texts
-from stayledger.llm.ragged import changes, lists, offsets_of, places_in_runs, substitute
+from stayledger.llm.ragged import binaries, changes, lists, offsets_of, places_in_runs, substitute
 from stayledger.llm.vocabulary import NO_MERGE, Vocabulary, load_vocabulary
 
 _DECODED_AT_ONCE = 1 << 20
@@ -46,6 +46,22 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
     return F.make_valid_utf8(map_values(kernel, ids, "binary", _DECODED_AT_ONCE).cast("string"))
 
 
+def round_trip(text: Column | str, tokenizer_file: str) -> Column:
+    """A text's ``ids``, as little-endian unsigned 32-bit integers, and what they are ``decoded`` to.
+
+    This equals ``encode`` followed by ``decode``, but a task needs one Python worker instead of two.
+    """
+    vocabulary = load_vocabulary(tokenizer_file)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encode_batch(texts, vocabulary)
+        decoded = pa.concat_arrays(_decode_batch(ids[part], vocabulary) for part in even_slices(ids, _DECODED_AT_ONCE))
+        packed = binaries(ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy())
+        return pa.StructArray.from_arrays([packed, decoded.view(pa.string())], ["ids", "decoded"])
+
+    return map_values(there_and_back, whole_text(text), "ids binary, decoded string", BATCH_BYTES)
+
+
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each of a batch of texts that aren't null."""
     pre_tokens = split_texts(texts, vocabulary)

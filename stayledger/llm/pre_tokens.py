@@ -20,7 +20,7 @@ from stayledger.llm.ragged import binaries, bytes_of, lists, offsets_of, substit
 from stayledger.llm.vocabulary import Vocabulary, letters_to_bytes
 
 # Texts are tokenised in batches of this size. Larger ones repeat more of their words, and take more memory.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The bytes with which white space beyond ASCII begins in UTF-8.

@@ -5,15 +5,10 @@ Texts and ids are reported as lengths and digests, which is enough to compare tw
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.llm import bpe
-from stayledger.llm.batches import map_values
+from stayledger.llm.bpe import round_trip
 from stayledger.llm.corpus import read_documents, read_embeddings, whole_text
 from stayledger.llm.exact_dedup import exact_duplicate_groups
 from stayledger.llm.jaccard import near_duplicate_components
@@ -31,7 +26,6 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
 _ID_BYTES = 8
-_DIGESTED_AT_ONCE = 1 << 20
 
 
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 24) -> DataFrame:
@@ -49,12 +43,12 @@ def document_shards(spark: SparkSession, sf_dir: str, shards: int = 24) -> DataF
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: the number of ids, and digests of the ids and of the text."""
     tokenizer = tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir)
-    encoded = read_documents(spark, sf_dir).select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
-    return encoded.select(
+    coded = read_documents(spark, sf_dir).select("doc_id", round_trip("text", tokenizer).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        map_values(_sha256_of_ids, "ids", "string", _DIGESTED_AT_ONCE).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -122,9 +116,3 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = fit_language_model(docs.where(~held_out))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
-
-
-def _sha256_of_ids(sequences: pa.ListArray) -> pa.Array:
-    ids = sequences.flatten().to_numpy().astype("<u4")
-    offsets = sequences.offsets.to_numpy()
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets - offsets[0])], pa.string())
