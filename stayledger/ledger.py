@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.feeds import undecided
+from stayledger.operators.skew import narrow_to
 from stayledger.session import side_by_side
+from stayledger.sources.files import FreshFolder
 from stayledger.sources.scratch import materialise, output_folder, scratch_scope
-from stayledger.sources.snapshots import Snapshot
-from stayledger.tables import Change, Edit, Tables
+from stayledger.sources.snapshots import Part, Snapshot
+from stayledger.tables import REMOVING, Change, Edit, Tables, folded
 
 _log = logging.getLogger(__name__)
 
 Operator = Callable[[Tables, DataFrame], Change]
 
-# Each merge or delete costs readers an anti join and each part a listing, so beyond these a table is rewritten.
+# Each merge or delete costs readers a join and each part a listing, so beyond these the newest parts are folded.
 MAX_PENDING_MERGES = 8
-MAX_PARTS = 256
+MAX_PARTS = 32
+# A table that loses rows is rewritten whole only once its later parts have this share of the first one's rows.
+REWRITE_SHARE = 0.5
+
+
+class AlreadyDecided(ValueError):
+    """Another job has applied some of the requests to this folder."""
 
 
 class Ledger:
@@ -38,48 +48,74 @@ class Ledger:
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
         self._copy_input = copy_input
-        self._snapshot = Snapshot.read(self.folder) or Snapshot(self.folder)
+        self._written: dict[str, FreshFolder] = {}
+        self.snapshot = Snapshot.read(self.folder) or Snapshot(self.folder)
         if input_dir is not None:
-            self._snapshot = self._snapshot.completed_from(Snapshot.of_input(spark, input_dir))
-        self.tables = self._snapshot.tables()
+            self.snapshot = self.snapshot.completed_from(Snapshot.of_input(spark, input_dir))
+        self.tables = self.snapshot.tables()
 
     @property
     def version(self) -> int:
-        return self._snapshot.version
+        return self.snapshot.version
 
     @property
     def progress(self) -> Mapping[str, Any]:
-        return self._snapshot.progress
+        return self.snapshot.progress
+
+    def last_changed(self, table: str) -> int:
+        """The version of this folder that last changed a table, 0 if none has."""
+        return max((part.version for part in self.snapshot.parts.get(table, []) if not part.borrowed), default=0)
 
     def commit(self, change: Change) -> Tables:
         """Publish a change as the next version, and return the tables as they are then."""
-        before = self._snapshot
+        before = self.snapshot
         edits = self._edits_to_write(change)
         parts = dict(before.parts)
-        for edit, part in zip(edits, side_by_side(self.spark, before.write_part, edits), strict=True):
-            parts[edit.table] = [part] if edit.kind == "replace" else [*parts.get(edit.table, []), part]
+        for edit, part in zip(edits, side_by_side(self.spark, self._write, edits), strict=True):
+            if part.rows != 0:
+                parts[edit.table] = [part] if edit.kind == "replace" else [*parts.get(edit.table, []), part]
+        piled_up = {edit.table for edit in edits if _too_many(parts[edit.table])}
         after = Snapshot(
             self.folder,
             before.version + 1,
-            parts,
+            parts | {name: self._fold(name, parts[name]) for name in piled_up},
             {**before.last_ids, **change.last_ids},
             {**before.progress, **change.progress},
         )
         after.publish()
         _log.info("version %d of %s: %s", after.version, self.folder.path, [(edit.kind, edit.table) for edit in edits])
-        self._snapshot, self.tables = after, after.tables()
+        self.snapshot, self.tables = after, after.tables()
         return self.tables
 
     def publish(self, **tables: DataFrame) -> Tables:
         """Replace whole tables, all together."""
         return self.commit(Change.replacing(**tables))
 
-    def apply_requests(self, outcomes: str, requests: DataFrame, operator: Operator) -> DataFrame:
+    def expire(self, keep: int) -> None:
+        """Give up all but the newest versions, and delete what this object wrote that none of those needs.
+
+        What earlier runs wrote is never deleted; ``Snapshot.unneeded_folders`` lists it. The versions are marked
+        first, so a stop at any point leaves every version either whole or refused.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        newest = Snapshot.read(self.folder) or self.snapshot
+        newest.expire_before(newest.version - keep + 1)
+        for path in self._written.keys() - newest.needed_paths():
+            self._written[path].delete()
+            del self._written[path]
+
+    def apply_requests(
+        self, outcomes: str, requests: DataFrame, operator: Operator, *, rivals: Sequence[str] = ()
+    ) -> DataFrame:
         """Apply the requests that have no outcome yet, and return the outcomes of all of them.
 
-        The ``outcomes`` table is committed with the edits, so a rerun or an overlapping batch changes
-        nothing twice.
+        The ``outcomes`` table is committed with the edits, so a rerun or an overlapping batch changes nothing
+        twice. ``rivals`` are the outcome tables of other jobs on the same feed; a request in one of those is an error.
         """
+        for rival in (name for name in rivals if name in self.tables):
+            if taken := narrow_to(self.tables[rival], requests, "seq").join(requests, "seq", "left_semi").count():
+                raise AlreadyDecided(f"{taken} of these requests have an outcome in {rival}, so none was applied")
         decided = self.tables.get(outcomes)
         with scratch_scope(self.spark):
             new = requests
@@ -92,34 +128,63 @@ class Ledger:
             return self.tables[outcomes]
         return self.tables[outcomes].join(requests.select("seq").distinct(), "seq", "left_semi")
 
-    def apply_file(self, outcomes: str, lines: DataFrame, operator: Operator) -> DataFrame:
+    def apply_file(self, outcomes: str, lines: DataFrame, operator: Operator, *, sets: str | None = None) -> DataFrame:
         """Apply a bulk file unless it was applied before, and return its outcomes.
 
-        Line numbers start anew in every file, so a file is recognised by its content.
+        Line numbers start anew in every file, so a file is recognised by its content. One that ``sets`` values in a
+        table, rather than adding rows, is applied again if that table has changed since.
         """
         count, digest = lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*lines.columns))).first()
-        applied = f"{outcomes}:{count}:{digest}"
-        if applied not in self.progress:
+        file = f"{outcomes}:{count}:{digest}"
+        if file not in self.progress or (sets and self.last_changed(sets) > self.progress[file]):
             with scratch_scope(self.spark):
                 change = operator(self.tables, lines)
                 record = Edit(outcomes, "replace", change.outcomes)
-                self.commit(change + Change([record], progress={applied: self.version + 1}))
-        return Snapshot.read(self.folder, self.progress[applied]).tables()[outcomes]
+                self.commit(change + Change([record], progress={file: self.version + 1}))
+        if self.last_changed(outcomes) == self.progress[file]:
+            return self.tables[outcomes]
+        return Snapshot.read(self.folder, self.progress[file]).tables()[outcomes]
 
     def _edits_to_write(self, change: Change) -> list[Edit]:
-        """The change's edits, with those of a table that is due for rewriting folded into one."""
+        """The change's edits, with those of a table that is yet to be copied in turned into the copy."""
         edited = self.tables.after(change)
         to_write = []
         for name in dict.fromkeys(edit.table for edit in change.edits):
-            edits = [edit for edit in change.edits if edit.table == name]
-            to_write += [Edit(name, "replace", edited[name])] if self._is_due_for_rewrite(name, edits) else edits
+            if self._copy_input and any(part.borrowed for part in self.snapshot.parts.get(name, [])):
+                to_write.append(Edit(name, "replace", edited[name]))
+            else:
+                to_write += [edit for edit in change.edits if edit.table == name]
         return to_write
 
-    def _is_due_for_rewrite(self, name: str, edits: list[Edit]) -> bool:
-        parts = self._snapshot.parts.get(name, [])
-        kinds = [each.kind for each in [*parts, *edits]]
-        return (
-            (self._copy_input and any(part.borrowed for part in parts))
-            or kinds.count("merge") + kinds.count("delete") > MAX_PENDING_MERGES
-            or len(kinds) > MAX_PARTS
-        )
+    def _write(self, edit: Edit) -> Part:
+        """Write an edit's rows for the next version, and count them if they change a table that exists."""
+        folder = FreshFolder(self.folder / edit.table, f"v{self.version + 1}-{edit.kind}")
+        part = self.snapshot.write_part(edit, f"{edit.table}/{folder.name}")
+        self._written[part.path] = folder
+        if edit.kind == "replace" or edit.table not in self.tables:
+            return part
+        return replace(part, rows=self._rows_in(edit.table, part))
+
+    def _rows_in(self, name: str, part: Part) -> int:
+        return self.snapshot.read_parts(name, [part]).count() if part.rows is None else part.rows
+
+    def _fold(self, name: str, parts: list[Part]) -> list[Part]:
+        """Fewer parts for the same table.
+
+        What one commit wrote is left alone while it outweighs all that came later, so over time a row is written
+        only a few times, however large its table is.
+        """
+        commits = [list(alike) for _, alike in groupby(parts, lambda part: (part.borrowed, part.version))]
+        sizes = [sum(self._rows_in(name, part) for part in commit) for commit in commits]
+        if any(part.kind in REMOVING for part in parts) and sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
+            return [self._write(Edit(name, "replace", self.snapshot.read_parts(name, parts), parts[0].filed_by))]
+        kept = commits[0]
+        for number, commit in enumerate(commits[1:-1], 1):
+            if sizes[number] <= sum(sizes[number + 1 :]) or _too_many(kept + commit, share=0.5):
+                break
+            kept = kept + commit
+        return kept + side_by_side(self.spark, self._write, folded(self.snapshot.edits(name, parts[len(kept) :])))
+
+
+def _too_many(parts: list[Part], share: float = 1) -> bool:
+    return sum(part.kind in REMOVING for part in parts) > share * MAX_PENDING_MERGES or len(parts) > share * MAX_PARTS

@@ -168,7 +168,7 @@ def patch_in_any_order(tables: Tables, requests: DataFrame) -> Change:
         return F.when(is_newest, F.col(f"offered.{name}")).otherwise(F.col(name))
 
     merged = materialise(
-        tables.guests.join(offered, "guest_id").select(
+        narrow_to(tables.guests, judged, "guest_id").join(offered, "guest_id").select(
             "guest_id",
             *(newest_value(name).alias(name) for name in details),
             F.struct(*(newest_seq(name).alias(name) for name in details)).alias("set_at"),

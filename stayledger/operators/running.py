@@ -70,11 +70,10 @@ class Slices:
     def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str]):
         self._keys = [key] if key else []
         self._order = list(order)
-        positions = rows.select(*self._keys, *order)
-        self._position_type = positions.schema.toNullable()
+        self._position_type = rows.select(*self._keys, *order).schema.toNullable()
         sampled = F.sort_array(F.collect_list(F.struct(*order)))
         cuts = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SHARE == 0)
-        groups = share_sample(positions).groupBy(*self._keys).agg(cuts.alias("cuts"))
+        groups = share_sample(rows).groupBy(*self._keys).agg(cuts.alias("cuts"))
 
         self._starts: list[tuple] = []
         self.first_slices: list[int] = []

@@ -7,12 +7,17 @@ rows before the shuffle; joins go through ``lookup``.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import pairwise
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.functions.rules import any_of
+from stayledger.schema import LONG
+
 # A table is thought of as twice as many equal shares as there are shuffle partitions. A key that fills a
 # share is hot. Samples hold this many rows per share, so their size depends on the cluster, not the data.
 SAMPLES_PER_SHARE = 32
@@ -22,6 +27,11 @@ _SHARES_PER_PARTITION = 2
 INVENTORY_BYTES = 4 << 20
 # Filtering by a broadcast set of keys pays once a table has this many times as many.
 _WORTH_NARROWING = 4
+# The most ranges of keys that are handed to a scan.
+_PUSHED_RANGES = 8
+
+# What was counted or sampled in a frame, kept while a job holds the frame so that it is done once.
+_measured: WeakKeyDictionary[DataFrame, dict[tuple, Any]] = WeakKeyDictionary()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -34,7 +44,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def share_sample(rows: DataFrame) -> DataFrame:
     """A bounded sample for deciding how to spread work. It never affects a result."""
     wanted = SAMPLES_PER_SHARE * _SHARES_PER_PARTITION * shuffle_partitions(rows)
-    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+    return rows.sample(wanted / max(_once(rows, type(rows).count), wanted), seed=0)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -56,12 +66,15 @@ def fits_broadcast(table: DataFrame, small_bytes: int = 0) -> bool:
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop the rows with unwanted keys during the scan, if the wanted ones are few; otherwise keep all rows.
 
-    This spares a large table the shuffle when a small batch is joined to it.
+    This spares a large table the shuffle when a small batch is joined to it. The ranges of a numeric key are pushed
+    into the scan as well, which then skips the row groups and pages outside them.
     """
     keys = wanted.select(key)
-    if fits_broadcast(keys) and _WORTH_NARROWING * estimated_bytes(keys) < estimated_bytes(rows.select(key)):
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    return rows
+    if _WORTH_NARROWING * estimated_bytes(keys) >= estimated_bytes(rows.select(key)):
+        return rows
+    if keys.schema[key].dataType == LONG and not fits_broadcast(rows):
+        rows = rows.where(any_of(F.col(key).between(*span) for span in _once(wanted, _key_ranges, key)))
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 
 def lookup(
@@ -84,7 +97,8 @@ def lookup(
         return rows.join(F.broadcast(table), key, how)
     like = rows if like is None else like
     table = narrow_to(table, like, key)
-    shares = _hot_keys(like, key)
+    # Rows that could be broadcast are too few to overload a task.
+    shares = {} if fits_broadcast(like) else _once(like, _hot_keys, key)
     if not shares:
         return rows.join(table, key, how)
     salts = _salts(F.col(key), shares)
@@ -99,9 +113,29 @@ def mark_known(rows: DataFrame, table: DataFrame, key: str, flag: str, **options
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
+def _once(rows: DataFrame, measure: Callable[..., Any], *arguments: str) -> Any:
+    known = _measured.setdefault(rows, {})
+    if (measure, *arguments) not in known:
+        known[measure, *arguments] = measure(rows, *arguments)
+    return known[measure, *arguments]
+
+
+def _key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all of a numeric key's values and leave out the widest gaps between them.
+
+    The house account's id is in most batches along with the newest ids, so a single range would exclude nothing.
+    Values are gathered in eight buckets per doubling, which makes about a thousand rows at most.
+    """
+    bucket = F.floor(8 * F.signum(key) * F.log2(F.abs(F.col(key).cast("double")) + 1))
+    spans = sorted(span[1:] for span in rows.dropna(subset=key).groupBy(bucket).agg(F.min(key), F.max(key)).collect())
+    widest_gaps = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: _PUSHED_RANGES - 1]
+    cuts = sorted({0, *widest_gaps, len(spans)})
+    return [(spans[first][0], spans[last - 1][1]) for first, last in pairwise(cuts)]
+
+
 def _hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """The keys, null included, that fill at least one share, with the number of shares that each fills."""
-    counts = share_sample(rows.select(key)).groupBy(key).count()
+    counts = share_sample(rows).groupBy(key).count()
     hot = counts.where(F.col("count") >= SAMPLES_PER_SHARE).collect()
     return {value: sampled // SAMPLES_PER_SHARE for value, sampled in hot}
 

@@ -66,11 +66,12 @@ class Location:
             stream.close()
 
 
-class TemporaryFolder:
+class FreshFolder:
     """A folder made under a fresh name, and the only kind of path that the library ever deletes."""
 
-    def __init__(self, parent: Location):
-        self.location = parent / f"stayledger-scratch-{uuid4().hex}"
+    def __init__(self, parent: Location, prefix: str = "stayledger-scratch"):
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.location = parent / self.name
         self.location.make_folder()
 
     def delete(self) -> None:

@@ -15,10 +15,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.sources.files import Location, TemporaryFolder
+from stayledger.sources.files import FreshFolder, Location
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
-_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[FreshFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -40,8 +40,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 
 
 @cache
-def _until_exit(shared: Location) -> TemporaryFolder:
-    folder = TemporaryFolder(shared)
+def _until_exit(shared: Location) -> FreshFolder:
+    folder = FreshFolder(shared)
     folder.delete_on_exit()
     return folder
 
@@ -49,7 +49,7 @@ def _until_exit(shared: Location) -> TemporaryFolder:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the tables that are materialised within the block when it ends."""
-    folder = TemporaryFolder(shared_folder(spark))
+    folder = FreshFolder(shared_folder(spark))
     token = _scope.set(folder)
     try:
         yield

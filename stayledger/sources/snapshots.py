@@ -2,7 +2,7 @@
 
 A version is a small JSON manifest in ``_versions/`` that lists the Parquet folders of each table. Folders
 are written first, under fresh names, and the manifest is renamed into place last, so a stopped write leaves
-only folders that nobody reads. Nothing is overwritten or deleted. A folder has one writer at a time.
+only folders that nobody reads. Nothing is overwritten. A folder has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,12 +18,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stayledger.schema import STORED
+from stayledger.schema import LONG, STORED
 from stayledger.sources.files import Location
 from stayledger.sources.parquet import read_declared, table_location
-from stayledger.tables import Edit, Tables
+from stayledger.tables import Edit, Tables, folded
 
 _VERSIONS = "_versions"
+_OLDEST = ".oldest"
+
+
+class ExpiredVersion(LookupError):
+    """The version was given up, and its data may be gone."""
 
 
 @dataclass(frozen=True)
@@ -31,13 +36,17 @@ class Part:
     """The written rows of one edit.
 
     ``path`` is relative to the snapshot's folder unless the part is ``borrowed`` from an input folder.
-    A part without a ``schema`` is a plain input table, which must have the declared one.
+    A part without a ``schema`` is a plain input table, which must have the declared one. ``version`` is the one
+    that it was written for, and ``rows`` is None where they weren't counted.
     """
 
     kind: str
     path: str
     schema: str | None = None
     borrowed: bool = False
+    version: int = 0
+    rows: int | None = None
+    filed_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -58,6 +67,8 @@ class Snapshot:
             if not published:
                 return None
             version = int(published[-1].removesuffix(".json"))
+        elif version < (oldest := _oldest_version(folder)):
+            raise ExpiredVersion(f"version {version} of {folder.path} has expired; the oldest one kept is {oldest}")
         manifest = json.loads(_manifest_file(folder, version).read_text())
         parts = {name: [Part(**part) for part in listed] for name, listed in manifest["tables"].items()}
         return cls(folder, version, parts, manifest["last_ids"], manifest["progress"])
@@ -83,13 +94,43 @@ class Snapshot:
         return replace(self, parts={**parts, **self.parts}, last_ids={**last_ids, **self.last_ids})
 
     def tables(self) -> Tables:
-        return Tables({name: partial(self._table, name) for name in self.parts}, self.last_ids)
+        return Tables({name: partial(self.read_parts, name, parts) for name, parts in self.parts.items()}, self.last_ids)
+
+    def read_parts(self, name: str, parts: list[Part]) -> DataFrame:
+        """The table that these parts make. The first one passes a single anti join, however many edits follow."""
+        first, *later = self.edits(name, parts)
+        table = first.rows
+        for edit in folded(later):
+            table = edit.onto(table)
+        return table
 
-    def write_part(self, edit: Edit) -> Part:
-        """Write an edit's rows for the version after this one."""
-        path = f"{edit.table}/v{self.version + 1}-{edit.kind}-{uuid4().hex}"
-        edit.rows.write.parquet((self.folder / path).path)
-        return Part(edit.kind, path, _ddl(edit.rows.schema))
+    def edits(self, name: str, parts: list[Part]) -> list[Edit]:
+        """Parts of a table as the edits that they hold."""
+        edits = []
+        for (kind, schema, filed_by), alike in groupby(parts, lambda part: (part.kind, part.schema, part.filed_by)):
+            locations = [self._location(part) for part in alike]
+            # Consecutive plain appends are one scan; the other kinds take effect one after the other.
+            for scan in [locations] if kind == "append" and not filed_by else [[each] for each in locations]:
+                if schema is None:
+                    rows = read_declared(scan[0], STORED[name])
+                else:
+                    rows = self.folder.spark.read.schema(schema).parquet(*(each.path for each in scan))
+                edits.append(Edit(name, kind, rows, filed_by))
+        return edits
+
+    def write_part(self, edit: Edit, path: str) -> Part:
+        """Write an edit's rows into an empty folder, for the version after this one.
+
+        Each file is in the order of a numeric key, so that a reader who wants a range of keys can skip the rest.
+        """
+        rows, key = edit.rows, edit.rows.schema[0]
+        filing = [edit.filed_by] if edit.filed_by else []
+        if filing:
+            rows = rows.hint("rebalance", *filing)
+        if key.dataType == LONG:
+            rows = rows.sortWithinPartitions(*filing, key.name)
+        rows.write.parquet((self.folder / path).path, mode="append", partitionBy=filing)
+        return Part(edit.kind, path, _ddl(edit.rows.schema), version=self.version + 1, filed_by=edit.filed_by)
 
     def publish(self) -> None:
         """Make this the newest version. Fails if another writer has taken its number."""
@@ -99,28 +140,45 @@ class Snapshot:
         draft.write_text(json.dumps(manifest, indent=1))
         draft.move_to(_manifest_file(self.folder, self.version))
 
+    def kept_versions(self) -> range:
+        """The versions up to this one that can still be read."""
+        return range(_oldest_version(self.folder), self.version + 1)
+
+    def expire_before(self, version: int) -> None:
+        """From now on, refuse to read the versions before this one."""
+        if version > _oldest_version(self.folder):
+            (self.folder / _VERSIONS / f"{version:012d}{_OLDEST}").write_text("")
+
+    def needed_paths(self) -> set[str]:
+        """The parts in this folder that a kept version needs."""
+        return self._paths_in(self.kept_versions())
+
+    def unneeded_folders(self) -> list[str]:
+        """The folders that only expired versions name and that still take up space."""
+        paths = self._paths_in(range(1, self.kept_versions().start)) - self.needed_paths()
+        return [(self.folder / path).path for path in sorted(paths) if (self.folder / path).exists()]
+
+    def _paths_in(self, versions: range) -> set[str]:
+        manifests = (json.loads(_manifest_file(self.folder, version).read_text()) for version in versions)
+        parts = (part for manifest in manifests for listed in manifest["tables"].values() for part in listed)
+        return {part["path"] for part in parts if not part["borrowed"]}
+
     def _location(self, part: Part) -> Location:
         return Location(self.folder.spark, part.path) if part.borrowed else self.folder / part.path
 
-    def _table(self, name: str) -> DataFrame:
-        table = None
-        for (kind, schema), alike in groupby(self.parts[name], lambda part: (part.kind, part.schema)):
-            locations = [self._location(part) for part in alike]
-            # Consecutive appends are one scan; the other kinds take effect one after the other.
-            for scan in [locations] if kind == "append" else [[location] for location in locations]:
-                if schema is None:
-                    rows = read_declared(scan[0], STORED[name])
-                else:
-                    rows = self.folder.spark.read.schema(schema).parquet(*(each.path for each in scan))
-                table = Edit(name, kind, rows).onto(table)
-        return table
-
 
-def open_tables(spark: SparkSession, input_dir: str) -> Tables:
-    """The tables of a folder, which holds either plain Parquet tables or another job's output."""
+def open_tables(spark: SparkSession, input_dir: str, version: int = 0) -> Tables:
+    """The tables of a folder: plain Parquet tables, or a version of another job's output, by default the newest."""
+    if version:
+        return Snapshot.read(Location(spark, str(input_dir)), version).tables()
     return Snapshot.of_input(spark, input_dir).tables()
 
 
+def _oldest_version(folder: Location) -> int:
+    marks = [name for name in (folder / _VERSIONS).names() if name.endswith(_OLDEST)]
+    return int(marks[-1].removesuffix(_OLDEST)) if marks else 1
+
+
 def _manifest_file(folder: Location, version: int) -> Location:
     return folder / _VERSIONS / f"{version:012d}.json"
 

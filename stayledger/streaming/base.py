@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import ClassVar
 from uuid import uuid4
 
@@ -62,10 +63,13 @@ class StreamJob(ABC):
             if change.edits:
                 self.ledger.commit(change)
 
-    def start(self, landing_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self, landing_dir: str, every: str | None = None, max_files: int | None = None, keep_versions: int | None = None
+    ) -> StreamingQuery:
         """Follow the Parquet files below a folder: at an interval like ``"1 minute"``, or until caught up.
 
         ``max_files`` works a backlog off in batches of that many files, oldest first, each committed on its own.
+        With ``keep_versions``, older versions expire after each batch, and what this run wrote for them is deleted.
         """
         source = self.spark.readStream.schema(DECLARED[self.feed].struct).option("recursiveFileLookup", True)
         if max_files:
@@ -74,7 +78,7 @@ class StreamJob(ABC):
             self.transform(source.parquet(str(landing_dir)))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self._work_folder / "checkpoint").path)
-            .foreachBatch(self._commit_batch)
+            .foreachBatch(partial(self._commit_batch, keep_versions=keep_versions))
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -117,7 +121,7 @@ class StreamJob(ABC):
             number = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
             rows.withColumn("delivery", number).write.parquet(target.path, partitionBy="delivery")
 
-    def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _commit_batch(self, batch: DataFrame, batch_id: int, keep_versions: int | None) -> None:
         with scratch_scope(self.spark):
             # Even a batch that is skipped must be computed, or Spark's own state would miss it.
             rows = materialise(batch)
@@ -125,3 +129,5 @@ class StreamJob(ABC):
             committed = self.ledger.progress.get(marker)
             if committed is None or (batch_id > committed and not rows.isEmpty()):
                 self.ledger.commit(self.change_for(rows) + Change(progress={marker: batch_id}))
+        if keep_versions is not None:
+            self.ledger.expire(keep_versions)

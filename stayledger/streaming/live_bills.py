@@ -54,7 +54,8 @@ class LiveBillStream(StreamJob):
         return service_totals(stream)
 
     def change_for(self, batch: DataFrame) -> Change:
-        charged = with_charges(priced(self.tables, self.tables.bookings), batch, "inner")
+        served = narrow_to(self.tables.bookings, batch, "booking_id")
+        charged = with_charges(priced(self.tables, served), batch, "inner")
         bills = charged.select("booking_id", "services", "service_charges", "total_charges")
         return Change([Edit("live_bills", "merge", bills)])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.stays import is_open
 from stayledger.operators.captures import deciding_changes
 from stayledger.operators.rooms import open_bookings_per_room
+from stayledger.operators.skew import narrow_to
 from stayledger.streaming.base import StreamJob
 from stayledger.tables import Change, Edit
 
@@ -30,7 +31,8 @@ class RoomStatusStream(StreamJob):
     def change_for(self, batch: DataFrame) -> Change:
         opening = Change() if "room_status" in self.tables else self._opening_state()
         before = self.tables.after(opening)
-        released = before.held_rooms.join(batch, "booking_id", "left_semi").select("room_num", F.lit(-1).alias("move"))
+        held = narrow_to(before.held_rooms, batch, "booking_id")
+        released = held.join(batch, "booking_id", "left_semi").select("room_num", F.lit(-1).alias("move"))
         taken = batch.select("room_num", F.lit(1).alias("move"))
         moves = released.unionByName(taken).groupBy("room_num").agg(F.sum("move").alias("moves"))
         open_bookings = F.col("open_bookings") + F.coalesce("moves", F.lit(0))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
+from itertools import dropwhile
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from stayledger.schema import AUTO_KEYED, STORED, Table
 from stayledger.session import side_by_side
 
+# The kinds of edit that take rows out of a table.
+REMOVING = ("merge", "delete")
+
 
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name."""
@@ -21,22 +25,36 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Edit:
-    """Rows and what to do with them. ``merge`` and ``delete`` find a table's rows by the first column."""
+    """Rows and what to do with them. ``merge`` and ``delete`` find a table's rows by the first column.
+
+    Rows that are ``filed_by`` their last column are stored in one folder for each of its values.
+    """
 
     table: str
     kind: Literal["replace", "append", "merge", "delete"]
     rows: DataFrame
+    filed_by: str | None = None
 
     def onto(self, current: DataFrame | None) -> DataFrame:
         """The table after this edit; ``current`` is None if the table doesn't exist yet."""
         if current is None or self.kind == "replace":
             return self.rows
-        if self.kind in ("merge", "delete"):
+        if self.kind in REMOVING:
             key = self.rows.columns[0]
             current = current.join(self.rows.select(key), key, "left_anti")
         return current if self.kind == "delete" else current.unionByName(self.rows)
 
 
+def folded(edits: list[Edit]) -> list[Edit]:
+    """At most one delete and one append that do what a table's appends, merges and deletes do in turn."""
+    keys = [edit.rows.select(edit.rows.columns[0]) for edit in edits if edit.kind in REMOVING]
+    added = None
+    for edit in dropwhile(lambda edit: edit.kind == "delete", edits):
+        added = edit.onto(added)
+    delete = [Edit(edits[0].table, "delete", union(keys))] if keys else []
+    return delete + ([] if added is None else [replace(edits[-1], kind="append", rows=added)])
+
+
 @dataclass(frozen=True)
 class Change:
     """Edits that belong together.
