@@ -38,10 +38,11 @@ def load_lines(
         for table in targets
     )
     unsound = judged.where(~is_ok()).select("line_no", "target_table", "status", "payload")
-    clashing = verdicts.where(~is_ok()).drop("key_value").join(judged.select("line_no", "payload"), "line_no")
+    clashes = materialise(verdicts.where(~is_ok()).drop("key_value"))
+    clashing = clashes.join(narrow_to(accepted(judged), clashes, "line_no").select("line_no", "payload"), "line_no")
     refused = Edit("refused_lines", "append", unsound.unionByName(clashing))
     outcomes = verdicts.unionByName(unsound.drop("payload"), allowMissingColumns=True)
-    return Change([refused], outcomes) + _add_accepted(tables, judged, decided)
+    return Change([refused], outcomes) + _add_accepted(tables, decided)
 
 
 def _check_keys(tables: Tables, table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,17 +72,16 @@ def _check_keys(tables: Tables, table: Table, rows: DataFrame, parents: Mapping[
     return linked.join(winners, "line_no", "left").select(*rows.columns, status.alias("status"))
 
 
-def _add_accepted(tables: Tables, judged: DataFrame, decided: Mapping[str, DataFrame]) -> Change:
-    """Append the accepted rows, with new ids for those that came without one."""
+def _add_accepted(tables: Tables, decided: Mapping[str, DataFrame]) -> Change:
+    """Append the accepted rows, with new ids for those that came without one. Refused lines use up no ids."""
     new_rows = {STORED[name]: accepted(lines) for name, lines in decided.items()}
     numbered = [table for table in new_rows if table.auto_key]
     issued = Change()
     if numbered:
-        keyless = union(
-            new_rows[table].where(F.col(table.key).isNull()).select("line_no", _target(table)) for table in numbered
+        given = union(
+            new_rows[table].select("line_no", _target(table), F.col(table.key).alias("given_id")) for table in numbered
         )
-        given = judged.withColumn("given_id", per_target(numbered, lambda table: F.col(table.key)))
-        issued = _issue_ids(tables, numbered, keyless, given)
+        issued = _issue_ids(tables, numbered, given.where(F.col("given_id").isNull()).drop("given_id"), given)
 
     def append(table: Table, rows: DataFrame) -> Edit:
         if table.auto_key:

@@ -63,10 +63,10 @@ def room_status(tables: Tables) -> DataFrame:
     )
 
 
-def refresh_flags(tables: Tables, *, inverted: bool = False) -> Edit:
-    """Flag exactly the rooms that have an open booking as occupied, or the others if ``inverted``."""
+def refresh_flags(tables: Tables) -> Edit:
+    """Flag exactly the rooms that have an open booking as occupied."""
     counted = open_bookings_per_room(tables.rooms, tables.bookings)
-    flagged = counted.withColumn("is_occupied", (F.col("open_bookings") > 0) != inverted)
+    flagged = counted.withColumn("is_occupied", F.col("open_bookings") > 0)
     return Edit("rooms", "replace", flagged.select(*ROOMS.columns))
 
 

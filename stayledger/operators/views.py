@@ -12,11 +12,11 @@ from stayledger.tables import Tables
 
 
 def publish_views(tables: Tables) -> None:
-    """Publish ``reservations``, ``billing``, ``vacant_rooms`` and ``occupied_rooms``."""
+    """Publish ``reservations``, ``billing``, and ``vacant_rooms`` and ``occupied_rooms``, dearest first."""
     reservations(tables).createOrReplaceTempView("reservations")
     bills(tables).createOrReplaceTempView("billing")
-    room_list(tables, occupied=False).createOrReplaceTempView("vacant_rooms")
-    room_list(tables, occupied=True).createOrReplaceTempView("occupied_rooms")
+    room_list(tables, occupied=False).orderBy("list_position").createOrReplaceTempView("vacant_rooms")
+    room_list(tables, occupied=True).orderBy("list_position").createOrReplaceTempView("occupied_rooms")
 
 
 def publish_revenue_function(tables: Tables) -> None:

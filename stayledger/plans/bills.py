@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayledger.operators import billing as operators
 from stayledger.operators.feeds import with_op
@@ -25,10 +26,13 @@ def billing(spark: SparkSession, input_dir: str) -> DataFrame:
     return operators.bills(open_tables(spark, input_dir))
 
 
-def bills_for_bookings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fetch the bills of the bookings that the desk is about to check out or cancel."""
-    wanted = with_op(read_table(spark, input_dir, "desk_requests"), "check_out", "cancel")
-    return operators.bills_of(open_tables(spark, input_dir), wanted)
+def bills_for_bookings(spark: SparkSession, input_dir: str, *, booking_ids: Sequence[int] | None = None) -> DataFrame:
+    """Fetch the bills of the given bookings, or else of those that the desk is about to check out or cancel."""
+    tables = open_tables(spark, input_dir)
+    if booking_ids is not None:
+        named = F.col("booking_id").isin([int(booking_id) for booking_id in booking_ids])
+        return operators.bills(tables.replacing(**{name: tables[name].where(named) for name in ("bookings", "services")}))
+    return operators.bills_of(tables, with_op(read_table(spark, input_dir, "desk_requests"), "check_out", "cancel"))
 
 
 def itemised_bills(spark: SparkSession, input_dir: str) -> DataFrame:

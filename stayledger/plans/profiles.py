@@ -1,7 +1,11 @@
-"""Jobs that register and update guests and employees. A request that already has an outcome is skipped."""
+"""Jobs that register and update guests and employees.
+
+A job skips the requests that it has decided before, and refuses a batch of which another job has decided any.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +17,7 @@ from stayledger.operators.feeds import with_op
 from stayledger.schema import GUESTS, STAFF, Table
 from stayledger.sources.parquet import read_table
 from stayledger.sources.snapshots import open_tables
-from stayledger.tables import union
+from stayledger.tables import Change, union
 
 _FEEDS = {GUESTS: "guest_requests", STAFF: "staff_requests"}
 
@@ -56,17 +60,23 @@ def apply_all(ledger: Ledger, input_dir: str) -> DataFrame:
     outcomes = []
     for table, feed in _FEEDS.items():
         requests = read_table(ledger.spark, input_dir, feed)
-        decided = ledger.apply_requests(f"{feed}_outcomes", requests, partial(profiles.apply_mixed, table=table))
+        rivals = [f"{op}_{table.name}_outcomes" for op in ("add", "patch")]
+        operator = partial(profiles.apply_mixed, table=table)
+        decided = ledger.apply_requests(f"{feed}_outcomes", requests, operator, rivals=rivals)
         outcomes.append(decided.select(F.lit(table.name).alias("table_name"), "*"))
     return union(outcomes)
 
 
 def _add(ledger: Ledger, input_dir: str, table: Table) -> DataFrame:
-    requests = with_op(read_table(ledger.spark, input_dir, _FEEDS[table]), "add")
-    return ledger.apply_requests(f"add_{table.name}_outcomes", requests, partial(profiles.register, table=table))
+    return _apply(ledger, input_dir, table, "add", profiles.register)
 
 
 def _patch(ledger: Ledger, input_dir: str, table: Table) -> DataFrame:
-    requests = with_op(read_table(ledger.spark, input_dir, _FEEDS[table]), "patch")
-    outcomes = ledger.apply_requests(f"patch_{table.name}_outcomes", requests, partial(profiles.patch, table=table))
+    outcomes = _apply(ledger, input_dir, table, "patch", profiles.patch)
     return profiles.with_patch_counts(ledger.tables[table.name], outcomes, table)
+
+
+def _apply(ledger: Ledger, input_dir: str, table: Table, op: str, operator: Callable[..., Change]) -> DataFrame:
+    requests = with_op(read_table(ledger.spark, input_dir, _FEEDS[table]), op)
+    rivals = [f"{_FEEDS[table]}_outcomes"]
+    return ledger.apply_requests(f"{op}_{table.name}_outcomes", requests, partial(operator, table=table), rivals=rivals)

@@ -58,10 +58,11 @@ def approx_bill_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def reprice_room_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the rates that a bulk file gives for known room types, and compare revenue before and after.
 
-    There is no rate history, so a new rate changes the bills of past stays too.
+    There is no rate history, so a new rate changes the bills of past stays too. A file is skipped only if no
+    other change has reached the room types since it was applied, so an earlier rate can be brought back.
     """
     lines = read_table(spark, input_dir, "import_lines")
-    return Ledger(spark, output_dir, input_dir).apply_file("repricing", lines, _reprice)
+    return Ledger(spark, output_dir, input_dir).apply_file("repricing", lines, _reprice, sets="room_types")
 
 
 def _reprice(tables: Tables, lines: DataFrame) -> Change:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayledger.ledger import Ledger
 from stayledger.operators import occupancy, rooms
@@ -33,10 +34,12 @@ def room_status(spark: SparkSession, input_dir: str, output_dir: str | None = No
 def room_status_as_written(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the rooms flagged the other way around: true where no booking is open.
 
-    This is for consumers of a database whose trigger wrote the flag inverted.
+    This is for consumers of a database whose trigger wrote the flag inverted. It goes to ``rooms_as_written``;
+    the ``rooms`` that the front desk works on stay as they are.
     """
     ledger = Ledger(spark, output_dir, input_dir)
-    return ledger.commit(Change([rooms.refresh_flags(ledger.tables, inverted=True)])).rooms
+    inverted = rooms.refresh_flags(ledger.tables).rows.withColumn("is_occupied", ~F.col("is_occupied"))
+    return ledger.publish(rooms_as_written=inverted).rooms_as_written
 
 
 def double_bookings(spark: SparkSession, input_dir: str) -> DataFrame:

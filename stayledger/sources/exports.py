@@ -43,7 +43,7 @@ class MonthlyExport:
         return {month: (self._ledger.folder / path).path for month, path in self._current().items()}
 
     def write(self, bills: DataFrame, months: Sequence[str] | None = None) -> None:
-        """Replace the given months (yyyy-MM), or else all that the bills have. Other months stay."""
+        """Replace the given months (yyyy-MM), and leave the others; by default, replace all."""
         filed = bills.withColumn("month", F.substring(F.col("bill_month").cast("string"), 1, 7))
         if months is not None:
             filed = filed.where(F.col("month").isin(list(months)))
@@ -52,7 +52,7 @@ class MonthlyExport:
         writer = filed.hint("rebalance", "month").write.partitionBy("month")
         writer.options(**_CSV, quoteAll=True, maxRecordsPerFile=_BILLS_PER_FILE).csv(target.path)
 
-        kept = {month: path for month, path in self._current().items() if month not in (months or ())}
+        kept = {} if months is None else {month: path for month, path in self._current().items() if month not in months}
         folders = [name for name in target.names() if name.startswith("month=")]
         written = {name.removeprefix("month="): f"{export}/{name}" for name in folders}
         self._ledger.commit(Change(progress={"months": kept | written}))

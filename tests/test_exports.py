@@ -1,5 +1,5 @@
 import csv
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -48,3 +48,11 @@ def test_exporting_months_again_replaces_those_and_no_others(spark, rough_dir, f
     assert before.where(again).select("bill_month").distinct().count() == 2
     assert_same_rows(after.where(again), export_monthly_bills(spark, corrected).where(again))
     assert_same_rows(after.where(f"NOT {again}"), before.where(f"NOT {again}"))
+
+
+def test_a_full_export_drops_the_months_that_have_become_empty(spark, rough_dir, folder, out):
+    data = read_folder(rough_dir)
+    export_monthly_bills(spark, rough_dir, out)
+    one_month = [row | {"check_out": datetime(2025, 5, 1)} for row in data["bookings"]]
+    bills = mapping(export_monthly_bills(spark, folder(**data | {"bookings": one_month}), out), "booking_id", "bill_month")
+    assert set(bills.values()) == {date(2025, 5, 1)}

@@ -123,3 +123,11 @@ def test_a_later_file_continues_from_the_last_issued_id(spark, folder, out):
     second = folder(import_lines=lines_for("services", {}))
     assert mapping(assign_ids(spark, second, out), "line_no", "new_id") == {1: 43}
     assert mapping(assign_ids(spark, first, out), "line_no", "new_id") == {1: 41, 3: 42}
+
+
+def test_an_id_on_a_refused_line_does_not_move_the_counter(spark, folder, out):
+    highest = {"service_id": str(2**63 - 1)}
+    lines = lines_for("services", highest, highest | {"description": "tea", "booking_id": "5"}, {"description": "tea"})
+    outcomes = bulk_load_tables(spark, folder(import_lines=lines), out)
+    assert mapping(outcomes, "line_no", "status") == {1: "NULL_VALUE", 2: "NO_PARENT", 3: "OK"}
+    assert mapping(open_tables(spark, out).services, "service_id", "description") == {1: "tea"}
