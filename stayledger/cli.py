@@ -18,6 +18,7 @@ from stayledger.operators.views import publish_revenue_function, publish_views
 from stayledger.schema import STORED
 from stayledger.session import session_builder
 from stayledger.sources.snapshots import open_tables
+from stayledger.streaming.live_desk import DeskStream
 
 # How to read an option, by the type of its default. Any other option is a list of names.
 _READERS = {
@@ -47,8 +48,23 @@ def _run(
         result.show(show, truncate=False)
 
 
-def _follow(spark: SparkSession, stream: str, source: str, landing: str, output: str, **pace) -> None:
-    streams()[stream](spark, source, output).start(landing, **pace).awaitTermination()
+def _follow(
+    spark: SparkSession,
+    stream: str,
+    source: str,
+    landing: str,
+    output: str,
+    max_delay: timedelta | None,
+    finish: bool,
+    **pace,
+) -> None:
+    kind = streams()[stream]
+    if max_delay is not None and not issubclass(kind, DeskStream):
+        raise SystemExit(f"--max-delay doesn't apply to {stream}, for which nothing is ever late")
+    job = kind(spark, source, output, **({} if max_delay is None else {"max_delay": max_delay}))
+    job.start(landing, **pace).awaitTermination()
+    if finish:
+        job.finish()
 
 
 def _sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
@@ -76,8 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("source", help="folder with the tables to start from")
     follow.add_argument("landing", help="folder in which Parquet files of the feed appear")
     follow.add_argument("output", help="folder for the tables and the stream's checkpoint")
-    follow.add_argument("--every", help='trigger interval such as "1 minute"; by default, stop when caught up')
+    ending = follow.add_mutually_exclusive_group()
+    ending.add_argument("--every", help='trigger interval such as "1 minute"; by default, stop when caught up')
+    ending.add_argument("--finish", action="store_true", help="the feed has ended: also decide what is still waiting")
     follow.add_argument("--max-files", metavar="N", type=int, help="the most files in one batch; by default, all")
+    follow.add_argument("--keep-versions", metavar="N", type=int, help="expire older versions; by default, keep all")
+    hours, read_hours = _READERS[timedelta]
+    follow.add_argument("--max-delay", metavar=hours, type=read_hours, help="when a desk call is late; default: 24")
     return parser
 
 

@@ -21,3 +21,8 @@ def total(amount: Column | str) -> Column:
 def strict_total(amount: Column) -> Column:
     """Aggregate: the sum as adding one amount after the other gives it, null once any of them is."""
     return F.when(~F.bool_or(amount.isNull()), F.sum(amount.cast(BALANCE)))
+
+
+def posted(balance: Column, amount: Column) -> Column:
+    """A running balance after an amount is added, in the type in which such balances are stored."""
+    return (balance + amount).cast(BALANCE)

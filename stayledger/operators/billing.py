@@ -21,6 +21,9 @@ from stayledger.schema import MONEY
 from stayledger.tables import Tables
 
 CHARGES = ["room_charges", "service_charges", "misc_charges", "total_charges"]
+PARTING_BILL = "seq long, booking_id long, check_out timestamp_ntz, " + ", ".join(
+    f"{name} {MONEY.simpleString()}" for name in CHARGES
+)
 
 
 def priced(tables: Tables, bookings: DataFrame) -> DataFrame:
@@ -95,11 +98,18 @@ def bills(tables: Tables) -> DataFrame:
 def bills_of(tables: Tables, wanted: DataFrame) -> DataFrame:
     """The bills of the bookings that ``wanted`` names, each once."""
     ids = wanted.select("booking_id").distinct()
-    stays = priced(tables, tables.bookings).join(ids, "booking_id", "left_semi")
+    stays = priced(tables, narrow_to(tables.bookings, ids, "booking_id")).join(ids, "booking_id", "left_semi")
     charged = with_charges(stays, service_totals(narrow_to(tables.services, ids, "booking_id")))
     return charged.select("booking_id", *CHARGES)
 
 
+def parting_bills(tables: Tables, closed: DataFrame, services: DataFrame) -> DataFrame:
+    """The bills handed over for bookings that the call ``seq`` closed. Without a known rate all charges are null."""
+    rated = with_room(closed, typed_rooms(tables).select("room_num", "daily_cost"), "left")
+    charges = (F.when(F.col("daily_cost").isNotNull(), F.col(name)).alias(name) for name in CHARGES)
+    return with_charges(rated, service_totals(services)).select("seq", "booking_id", "check_out", *charges)
+
+
 def open_balances(tables: Tables, at: datetime) -> DataFrame:
     """What each stay that is open at a moment would owe on checking out then."""
     in_house = tables.bookings.where(is_open() & (F.col("check_in") <= moment(at)))

@@ -6,16 +6,16 @@ is found by an aggregation, never by sorting all rivals in one place. A refused
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.money import strict_total
+from stayledger.functions.money import posted, strict_total
 from stayledger.functions.stays import is_open
 from stayledger.functions.text_forms import read_value
 from stayledger.functions.times import whole_seconds
-from stayledger.operators.billing import CHARGES, add_services, service_totals, with_charges
+from stayledger.operators.billing import CHARGES, add_services, parting_bills
 from stayledger.operators.feeds import OK, accepted, first_that_applies, is_ok, once
-from stayledger.operators.rooms import refresh_flags, set_flags, typed_rooms, with_room
+from stayledger.operators.rooms import refresh_flags, set_flags, with_room
 from stayledger.operators.running import Slices, number_rows, running_max, running_sum
 from stayledger.operators.skew import lookup, mark_known, narrow_to
 from stayledger.schema import BOOKINGS, MONEY, PRICE, SERVICES, TIME
@@ -82,10 +82,7 @@ def check_out(tables: Tables, requests: DataFrame) -> Change:
         F.min("seq").alias("seq"), whole_seconds(F.min_by("ts", "seq")).alias("check_out")
     )
     closed = materialise(_open_bookings(tables).drop("check_out").join(firsts, "booking_id"))
-    rated = with_room(closed, typed_rooms(tables).select("room_num", "daily_cost"), "left")
-    billed = with_charges(rated, service_totals(narrow_to(tables.services, closed, "booking_id"))).select(
-        "seq", "check_out", *(F.when(F.col("daily_cost").isNotNull(), F.col(name)).alias(name) for name in CHARGES)
-    )
+    billed = parting_bills(tables, closed, narrow_to(tables.services, closed, "booking_id")).drop("booking_id")
     # Only a request that closed its booking finds a bill by its seq.
     status = first_that_applies(("BOOKING_NOT_OPEN", F.col("check_out").isNull()))
     outcomes = (
@@ -124,13 +121,17 @@ def mark_served(tables: Tables, bookings: DataFrame, among: DataFrame) -> DataFr
     return marked.fillna(False, ["has_services"])
 
 
+def service_cost() -> Column:
+    """A service call's amount in whole units, null if that is too large for a price."""
+    return F.round("amount").try_cast(PRICE)
+
+
 def screen_services(tables: Tables, requests: DataFrame, *kept: str) -> DataFrame:
     """One row per service call with its ``service_cost``, and the ``refusal`` it meets whatever its booking."""
     employed = tables.staff.where(F.col("job_position").isNotNull())
     calls = once(requests, "staff_id", "booking_id", "description", "amount", *kept)
     calls = mark_known(calls, employed, "staff_id", "employed", spread_by="seq", like=requests)
-    # Services are charged in whole units.
-    cost = F.round("amount").try_cast(PRICE)
+    cost = service_cost()
     description = read_value(F.col("description"), SERVICES.field("description"))
     refusal = first_that_applies(
         ("STAFF_UNAVAILABLE", ~F.col("employed")),
@@ -173,19 +174,19 @@ def add_misc_charges(tables: Tables, requests: DataFrame) -> Change:
     calls = once(requests, "booking_id", "amount")
     calls = lookup(calls, balances, "booking_id", "left", spread_by="seq", like=requests)
     calls = materialise(calls.fillna("BOOKING_NOT_OPEN", ["status"]))
-    posted = accepted(calls)
+    charges = accepted(calls)
 
     amount = F.col("amount")
-    summed = Slices(posted, "booking_id", ["seq"]).running(
-        posted, added=running_sum(amount), voided=running_max(amount.isNull())
+    summed = Slices(charges, "booking_id", ["seq"]).running(
+        charges, added=running_sum(amount), voided=running_max(amount.isNull())
     )
     balanced = summed.withColumn("misc_charges", F.when(~F.col("voided"), F.col("misc_charges") + F.col("added")))
     shown = ["seq", "booking_id", "status", F.col("misc_charges").cast(MONEY)]
     outcomes = balanced.select(*shown).unionByName(calls.where(~is_ok()).select(*shown))
 
-    added = posted.groupBy("booking_id").agg(strict_total(amount).alias("added"))
+    added = charges.groupBy("booking_id").agg(strict_total(amount).alias("added"))
     charged = _open_bookings(tables).join(added, "booking_id")
-    updated = materialise(charged.withColumn("misc_charges", F.col("misc_charges") + F.col("added")))
+    updated = materialise(charged.withColumn("misc_charges", posted(F.col("misc_charges"), F.col("added"))))
     return Change(_update_bookings(tables, updated), outcomes)
 
 

@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.money import strict_total
+from stayledger.functions.money import posted, strict_total
 from stayledger.functions.stays import is_open
 from stayledger.functions.times import whole_seconds
+from stayledger.operators.billing import parting_bills
 from stayledger.operators.desk import issue_service_ids, mark_served, mark_unknown_guest, new_bookings, screen_services
 from stayledger.operators.feeds import OK, accepted, first_that_applies, is_ok, once, with_op, without_op
 from stayledger.operators.rooms import refresh_flags
@@ -31,6 +32,8 @@ from stayledger.tables import Change, Edit, Tables, union
 
 # Ids that no booking has any more, or never had, but that a later check-in still may not use.
 SPENT_IDS = "spent_booking_ids"
+# The bill of every accepted check-out. Later calls never change one.
+CHECK_OUT_BILLS = "check_out_bills"
 
 
 def replay(tables: Tables, log: DataFrame) -> Change:
@@ -65,8 +68,9 @@ def replay(tables: Tables, log: DataFrame) -> Change:
 
 def _bookings_in_play(bookings: DataFrame, log: DataFrame) -> DataFrame:
     """The stored bookings that are open or that a call names. No others can affect the log or be changed by it."""
-    named = log.select("booking_id", F.lit(True).alias("named")).distinct()
-    return bookings.join(named, "booking_id", "left").where(is_open() | F.col("named")).drop("named")
+    closed = narrow_to(bookings.where(~is_open()), log, "booking_id")
+    named = closed.join(log.select("booking_id").distinct(), "booking_id", "left_semi")
+    return bookings.where(is_open()).unionByName(named)
 
 
 def _screen_check_ins(tables: Tables, log: DataFrame) -> DataFrame:
@@ -142,12 +146,15 @@ def _judge_check_ins(check_ins: DataFrame, fates: DataFrame) -> DataFrame:
     )
     holds = fates.where(~is_stored).select(F.col("opened_at").alias("seq"), "open_until")
     # A check-in that is refused anyway lets go of the room at once.
-    claims = check_ins.where("room_known").join(holds, "seq", "left")
-    claims = claims.withColumn("until", F.coalesce("open_until", "seq")).drop("open_until")
-    swept = mark_vacant(claims.unionByName(held_at_start, allowMissingColumns=True), check_ins.where("room_known"))
-    status = F.when(F.col("vacant"), F.coalesce("refusal", F.lit(OK))).otherwise("ROOM_OCCUPIED")
-    roomless = check_ins.where(~F.col("room_known")).withColumn("status", F.lit("ROOM_NOT_FOUND"))
-    return swept.select(*check_ins.columns, status.alias("status")).unionByName(roomless)
+    in_known_rooms = check_ins.where("room_known")
+    until = F.coalesce("open_until", "seq").alias("until")
+    claims = in_known_rooms.join(holds, "seq", "left").select("room_num", "seq", until)
+    swept = mark_vacant(claims.unionByName(held_at_start), in_known_rooms)
+    by_room = first_that_applies(
+        ("ROOM_NOT_FOUND", ~F.col("room_known")), ("ROOM_OCCUPIED", ~F.col("vacant")), otherwise=None
+    )
+    status = F.coalesce(by_room, "refusal", F.lit(OK))
+    return check_ins.join(swept, "seq", "left").select(*check_ins.columns, status.alias("status"))
 
 
 def _unused_ids(arrivals: DataFrame) -> DataFrame:
@@ -171,24 +178,27 @@ def _judge_others(others: DataFrame, real: DataFrame) -> DataFrame:
 
 
 def _update_stays(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame) -> Change:
-    """What the accepted calls do to bookings and rooms."""
+    """What the accepted calls do to bookings and rooms, and the bills that they hand over."""
+    touched = materialise(_touched_bookings(tables, arrivals, follow_ups))
     cancelled = accepted(with_op(follow_ups, "cancel")).select("booking_id")
     edits = [
         Edit("bookings", "delete", cancelled),
-        Edit("bookings", "merge", materialise(_changed_bookings(tables, arrivals, follow_ups))),
+        Edit("bookings", "merge", touched.where(~F.col("cancelled")).select(*BOOKINGS.columns)),
         Edit(SPENT_IDS, "append", cancelled.unionByName(_unused_ids(arrivals))),
+        Edit(CHECK_OUT_BILLS, "append", _bills_handed_over(tables, touched, follow_ups)),
     ]
     last_ids = {"bookings": tables.last_id_with("bookings", accepted(arrivals))}
     return Change([*edits, refresh_flags(tables.after(Change(edits)))], last_ids=last_ids)
 
 
-def _changed_bookings(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame) -> DataFrame:
-    """The final rows of the bookings that were opened, charged or closed, and not cancelled."""
+def _touched_bookings(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame) -> DataFrame:
+    """The last rows of the open bookings that calls reached, with ``cancelled`` and their check-out's ``seq``."""
     op = F.col("op")
     effects = (
         accepted(with_op(follow_ups, "check_out", "misc", "cancel"))
         .groupBy("booking_id")
         .agg(
+            F.min(F.when(op == "check_out", F.col("seq"))).alias("seq"),
             F.min(F.when(op == "check_out", whole_seconds(F.col("ts")))).alias("closed"),
             strict_total(F.when(op == "misc", F.col("amount")).otherwise(0)).alias("added"),
             F.bool_or(op == "cancel").alias("cancelled"),
@@ -196,10 +206,20 @@ def _changed_bookings(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame
     )
     stored = tables.bookings.where(is_open()).join(effects, "booking_id")
     opened = new_bookings(accepted(arrivals)).join(effects, "booking_id", "left")
-    untouched = F.col("cancelled").isNull()
+    only_opened = F.col("cancelled").isNull()
     final = {
         "check_out": F.col("closed"),
-        "misc_charges": F.col("misc_charges") + F.when(untouched, 0).otherwise(F.col("added")),
+        "misc_charges": posted(F.col("misc_charges"), F.when(only_opened, 0).otherwise(F.col("added"))),
+        "cancelled": F.col("cancelled").eqNullSafe(True),
     }
-    remaining = stored.unionByName(opened).where(untouched | ~F.col("cancelled"))
-    return remaining.withColumns(final).select(*BOOKINGS.columns)
+    return stored.unionByName(opened).withColumns(final).select(*BOOKINGS.columns, "seq", "cancelled")
+
+
+def _bills_handed_over(tables: Tables, touched: DataFrame, follow_ups: DataFrame) -> DataFrame:
+    """Each check-out's bill as it stood at that call, without the services that follow."""
+    closed = touched.where(~is_open())
+    closed_at = closed.select("booking_id", F.col("seq").alias("closed_at"))
+    given = lookup(accepted(with_op(follow_ups, "service")), closed_at, "booking_id", spread_by="seq")
+    in_time = given.where(F.col("seq") < F.col("closed_at"))
+    stored = narrow_to(tables.services, closed, "booking_id")
+    return parting_bills(tables, closed, union(rows.select("booking_id", "service_cost") for rows in (stored, in_time)))

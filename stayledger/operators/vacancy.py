@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from stayledger.operators.running import SLICE, Slices
 from stayledger.operators.skew import lookup
-from stayledger.schema import FLAG, LONG
+from stayledger.schema import LONG
 from stayledger.sources.scratch import materialise
 
 # Seqs before and after all real ones.
@@ -29,7 +29,7 @@ NEVER = 2**63 - 1
 
 
 def mark_vacant(claims: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add ``vacant`` to claims, whose ``room_num``, ``seq`` and ``until`` must not be null.
+    """Each claim's ``seq`` with ``vacant``. Its ``room_num``, ``seq`` and ``until`` must not be null.
 
     A claim at ``ALWAYS`` stands for a hold from before the first call. It is not returned. ``like`` is a
     cheaper frame with the rooms and seqs of the claims.
@@ -38,25 +38,31 @@ def mark_vacant(claims: DataFrame, like: DataFrame | None = None) -> DataFrame:
     sliced = slices.assign(claims)
     if slices.any_cut:
         sliced = sliced.unionByName(_inherited_holds(sliced, slices), allowMissingColumns=True)
-    return _sweep(sliced).where(F.col("seq") > ALWAYS).drop(SLICE)
+    return _sweep(sliced).where(F.col("seq") > ALWAYS)
 
 
 def _sweep(claims: DataFrame) -> DataFrame:
-    """Stream through each slice in order, keeping nothing but the current hold."""
+    """Stream through each slice in order, keeping nothing between batches but the claim that holds the room."""
+    columns = ["room_num", SLICE, "seq", "until"]
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held_until = None, ALWAYS
+        holder = np.empty((len(columns), 0), np.int64)
         for batch in batches:
-            vacant = []
-            columns = (batch[name].to_numpy().tolist() for name in ("room_num", SLICE, "seq", "until"))
-            for room, piece, seq, until in zip(*columns, strict=True):
-                vacant.append((room, piece) != current or seq > held_until)
-                if vacant[-1]:
-                    current, held_until = (room, piece), until
-            yield batch.append_column("vacant", pa.array(vacant, pa.bool_()))
-
-    ordered = claims.repartition("room_num", SLICE).sortWithinPartitions("room_num", SLICE, "seq")
-    return ordered.mapInArrow(sweep, StructType([*claims.schema, StructField("vacant", FLAG)]))
+            room, piece, seq, until = rows = np.hstack([holder, [batch[name].to_numpy() for name in columns]])
+            count = len(seq)
+            # On one scale for all slices, a holder's successor is the next claim after its hold or in a later slice.
+            opens_slice = (room != np.roll(room, 1)) | (piece != np.roll(piece, 1))
+            made, released = opens_slice.cumsum() * (count + 1) + np.sort(seq).searchsorted([seq, until], "right")
+            successor = np.append(made.searchsorted(np.maximum(made, released), "right"), count)
+            vacant = np.arange(count + 1) == 0
+            for _ in range(count.bit_length()):
+                vacant[successor[vacant]] = True
+                successor = successor[successor]
+            holder = rows[:, vacant[:count]][:, -1:]
+            yield pa.record_batch({"seq": batch["seq"], "vacant": vacant[count - len(batch) : count]})
+
+    ordered = claims.select(*columns).repartition("room_num", SLICE).sortWithinPartitions("room_num", SLICE, "seq")
+    return ordered.mapInArrow(sweep, "seq long, vacant boolean")
 
 
 def _inherited_holds(sliced: DataFrame, slices: Slices) -> DataFrame:

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.ledger import Ledger, Operator
-from stayledger.operators import desk
+from stayledger.ledger import AlreadyDecided, Ledger, Operator
+from stayledger.operators import closing, desk
 from stayledger.operators.billing import bills, effect_of_services
 from stayledger.operators.feeds import accepted, with_op
-from stayledger.operators.replay import replay
+from stayledger.operators.replay import CHECK_OUT_BILLS, replay
 from stayledger.schema import MONEY
 from stayledger.sources.parquet import read_table
 from stayledger.tables import Change, Edit, Tables
@@ -69,16 +69,37 @@ def apply_command_log(spark: SparkSession, input_dir: str, output_dir: str | Non
     return Ledger(spark, output_dir, input_dir).apply_requests(LOG_OUTCOMES, log, replay)
 
 
+def check_out_bills(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the mixed log, and return the bill handed over at each check-out with what befell it afterwards."""
+    ledger, log = Ledger(spark, output_dir, input_dir), read_table(spark, input_dir, "desk_log")
+    outcomes = ledger.apply_requests(LOG_OUTCOMES, log, replay)
+    return closing.with_aftermath(ledger.tables[CHECK_OUT_BILLS], log, outcomes)
+
+
+def night_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the mixed log and close each day: its calls, its changes to revenue, and what is carried forward.
+
+    A call's effect is known only as it is applied, so a folder whose log another job has replayed is refused.
+    """
+    ledger = Ledger(spark, output_dir, input_dir)
+    if ledger.last_changed(LOG_OUTCOMES) != ledger.last_changed("night_audit"):
+        raise AlreadyDecided(f"{ledger.folder.path} has calls that were applied without an audit")
+    ledger.apply_requests(LOG_OUTCOMES, read_table(spark, input_dir, "desk_log"), closing.replay_and_audit)
+    return ledger.tables.night_audit.drop("opened_less_ended")
+
+
 def resume_log_backfill(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, ranges: int = 3
 ) -> DataFrame:
     """Replay a long log in ranges of seq that are each stored for good, and return the final bookings.
 
     After the first range the job drops all it holds and resumes from the output folder, exactly as a run that
-    was stopped does.
+    was stopped does. Calls that reached the log only after an earlier run had passed their seq are made first.
     """
     log = read_table(spark, input_dir, "desk_log")
     started = Ledger(spark, output_dir, input_dir)
+    if "last_seq" in started.progress:
+        started.apply_requests(LOG_OUTCOMES, log.where(F.col("seq") <= started.progress["last_seq"]), replay)
     backfill(started, log, ranges, stop_after=1)
     resumed = Ledger(spark, started.folder.path, input_dir)
     backfill(resumed, log, ranges)

@@ -52,7 +52,11 @@ class Default:
 
 @dataclass(frozen=True)
 class Field:
-    """A column and its rules. ``parent`` names the table whose key a non-null value must be."""
+    """A column and its rules. ``parent`` names the table whose key a non-null value must be.
+
+    ``dtype`` is the type in which values come in. A running balance is stored in the type that it ``widens_to`` once
+    anything is posted to it.
+    """
 
     name: str
     dtype: T.DataType
@@ -61,6 +65,7 @@ class Field:
     check: Check | None = None
     parent: str | None = None
     default: Default | None = None
+    widens_to: T.DataType | None = None
 
 
 @dataclass(frozen=True)
@@ -165,7 +170,7 @@ BOOKINGS = Table(
         Field("guest_id", LONG, parent="guests"),
         Field("check_in", TIME, required=True, default=Default("{now}")),
         Field("check_out", TIME, default=Default(None)),
-        Field("misc_charges", PRICE, default=Default("0")),
+        Field("misc_charges", PRICE, default=Default("0"), widens_to=BALANCE),
     ),
     auto_key=True,
 )

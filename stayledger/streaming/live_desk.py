@@ -1,7 +1,8 @@
-"""The front desk on a live log whose files land in the order the calls were received."""
+"""The front desk on a live log."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.money import total
 from stayledger.functions.times import since_epoch
+from stayledger.operators.billing import PARTING_BILL
 from stayledger.operators.feeds import undecided
-from stayledger.operators.replay import replay
+from stayledger.operators.replay import CHECK_OUT_BILLS, replay
 from stayledger.operators.running import number_rows
 from stayledger.schema import DATE, DESK_OPS, LONG
 from stayledger.sources.scratch import materialise
@@ -24,15 +26,9 @@ def _is_late(max_delay: timedelta) -> Column:
     return F.col("received_at") > F.col("ts") + F.lit(max_delay)
 
 
-class CommandStream(StreamJob):
-    """Decides calls in the order they were made, though they arrive out of order.
-
-    A call stays in ``waiting_calls`` until the stream has moved ``max_delay`` past it, when no earlier call
-    can still arrive on time. Due calls go through the batch replay and their outcomes are appended to
-    ``call_outcomes``. The state is the stored tables themselves, so a booking of any age can be called on.
-    """
+class DeskStream(StreamJob):
+    """A job on the desk log, to which a call is late if it was received more than ``max_delay`` after it was made."""
 
-    name = "commands"
     feed = "desk_log"
 
     def __init__(
@@ -41,65 +37,74 @@ class CommandStream(StreamJob):
         super().__init__(spark, input_dir, output_dir)
         self.max_delay = max_delay
 
+
+class CommandStream(DeskStream):
+    """Decides calls in the order they were made, though they arrive out of order.
+
+    A call stays in ``waiting_calls`` until the stream has moved ``max_delay`` past it, when no earlier call
+    can still arrive on time. Due calls go through the batch replay and their outcomes are appended to
+    ``call_outcomes``, the bills of check-outs to ``check_out_bills``. The state is the stored tables themselves, so a
+    booking of any age can be called on.
+    """
+
+    name = "commands"
+
     def change_for(self, batch: DataFrame) -> Change:
-        calls = batch
+        new = calls = batch
         if "waiting_calls" in self.tables:
-            calls = materialise(undecided(batch, self.tables.call_outcomes).unionByName(self.tables.waiting_calls))
+            new = materialise(undecided(batch, self.tables.call_outcomes))
+            calls = new.unionByName(self.tables.waiting_calls)
         # The newest call on time is always among the waiting ones, so the clock needs no record of its own.
         clock = calls.agg(F.max(since_epoch(F.col("received_at")))).first()[0]
         is_due = since_epoch(F.col("ts") + F.lit(self.max_delay)) < F.lit(clock)
-        return self._decide(calls, is_due)
+        return Change([Edit("waiting_calls", "append", new.where(~is_due))]) + self._decide(calls.where(is_due))
 
     def final_change(self) -> Change:
-        waiting = self.tables.waiting_calls
-        return Change() if waiting.isEmpty() else self._decide(waiting, F.lit(True))
+        return self._decide(self.tables.waiting_calls) if "waiting_calls" in self.tables else Change()
+
+    def _decide(self, due: DataFrame) -> Change:
+        """Give these calls their outcomes. The replay runs only if one of them came on time."""
+        started = "call_outcomes" in self.tables
+        if started and due.isEmpty():
+            return Change()
+        due = materialise(due.distinct())
+        on_time = due.where(~_is_late(self.max_delay))
+        late = due.where(_is_late(self.max_delay)).select("seq", "op", F.lit("LATE").alias("status"))
+        no_bills_yet = Edit(CHECK_OUT_BILLS, "append", self.spark.createDataFrame([], PARTING_BILL).coalesce(1))
+        done = Change([Edit("waiting_calls", "delete", due.select("seq")) if started else no_bills_yet])
+        if on_time.isEmpty():
+            return done + Change([Edit("call_outcomes", "append", late)])
 
-    def _decide(self, calls: DataFrame, is_due: Column) -> Change:
-        is_late = _is_late(self.max_delay)
-        on_time = calls.where(is_due & ~is_late)
         # The replay goes by seq, so each call's place in time stands in for it.
-        placed = materialise(number_rows(on_time.distinct(), "place", ["ts", "seq"], like=on_time))
+        placed = materialise(number_rows(on_time, "place", ["ts", "seq"]))
         replayed = replay(self.tables, placed.withColumn("seq", F.col("place")))
-        decided = replayed.outcomes.withColumnRenamed("seq", "place").join(placed.select("place", "seq"), "place")
-        late = calls.where(is_due & is_late).select("seq", "op", F.lit("LATE").alias("status")).distinct()
-        return replayed + Change(
-            [
-                Edit("call_outcomes", "append", late.unionByName(decided.drop("place"))),
-                Edit("waiting_calls", "replace", calls.where(~is_due)),
-            ]
-        )
+
+        def by_seq(rows: DataFrame) -> DataFrame:
+            return rows.withColumnRenamed("seq", "place").join(placed.select("place", "seq"), "place")[rows.columns]
+
+        edits = [replace(e, rows=by_seq(e.rows)) if e.table == CHECK_OUT_BILLS else e for e in replayed.edits]
+        outcomes = Edit("call_outcomes", "append", late.unionByName(by_seq(replayed.outcomes)))
+        return done + Change([*edits, outcomes], last_ids=replayed.last_ids)
 
     def result(self) -> DataFrame:
         return self.tables.call_outcomes
 
 
-class DeskActivityStream(StreamJob):
+class DeskActivityStream(DeskStream):
     """Keeps ``desk_activity`` current: the calls and money per day and op, and how many calls came late.
 
-    Copies of a call share its ``received_at``, so the state for recognising them spans only a day of arrivals.
+    Files may land in any order, and no call is ever too late to count. Copies are recognised by ``counted_calls``,
+    of which a batch reads only the ranges of seq that it has itself.
     """
 
     name = "desk_activity"
-    feed = "desk_log"
-    output_mode = "update"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Each call once, in the batch that first has it.
-
-        ``dropDuplicates`` would shuffle all copies of a call to one task; an aggregation combines them first.
-        """
-        arrival = F.timestamp_micros(since_epoch(F.col("received_at")))
-        return (
-            stream.withColumns({"arrival": arrival, "batch_time": F.current_timestamp()})
-            .withWatermark("arrival", "1 day")
-            .groupBy("seq", "arrival", "ts", "op", "amount", _is_late(MAX_DELAY).alias("late"))
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
 
     def change_for(self, batch: DataFrame) -> Change:
         late = F.col("late")
-        figures = batch.select(
+        calls = batch.select("seq", "ts", "op", "amount", _is_late(self.max_delay).alias("late"))
+        counted = self.tables.get("counted_calls")
+        new = materialise(calls.distinct() if counted is None else undecided(calls, counted))
+        figures = new.select(
             F.col("ts").cast(DATE).alias("call_date"),
             F.when(F.col("op").isin(*DESK_OPS), F.col("op")).otherwise("other").alias("op"),
             (~late).cast(LONG).alias("calls"),
@@ -109,7 +114,8 @@ class DeskActivityStream(StreamJob):
         if "desk_activity" in self.tables:
             figures = figures.unionByName(self.tables.desk_activity)
         sums = [F.sum("calls").alias("calls"), F.sum("late_calls").alias("late_calls"), total("amount").alias("amount")]
-        return Change.replacing(desk_activity=figures.groupBy("call_date", "op").agg(*sums))
+        activity = Edit("desk_activity", "replace", figures.groupBy("call_date", "op").agg(*sums))
+        return Change([activity, Edit("counted_calls", "append", new.select("seq"))])
 
     def result(self) -> DataFrame:
         return self.tables.desk_activity
@@ -127,6 +133,20 @@ def stream_commands(
     return CommandStream(spark, input_dir, output_dir, max_delay=max_delay).replay(deliveries)
 
 
+def stream_check_out_bills(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    deliveries: int = 3,
+    max_delay: timedelta = MAX_DELAY,
+) -> DataFrame:
+    """Stream the desk log, and return the bill that each accepted check-out handed over, never to be revised."""
+    job = CommandStream(spark, input_dir, output_dir, max_delay=max_delay)
+    job.replay(deliveries)
+    return job.tables[CHECK_OUT_BILLS]
+
+
 def stream_desk_activity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:

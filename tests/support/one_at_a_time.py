@@ -69,6 +69,11 @@ def fails_check(table: str, row: dict) -> bool:
     return row.get("phone") is not None and len(str(row["phone"])) != 10
 
 
+def billed_days(stay: dict) -> int:
+    length = stay["check_out"] - stay["check_in"]
+    return abs(length).days * (-1 if length < timedelta(0) else 1) + 1
+
+
 def each_once(feed: list[dict], *order: str) -> list[dict]:
     return sorted({row["seq"]: row for row in feed}.values(), key=lambda row: [row[name] for name in (*order, "seq")])
 
@@ -81,6 +86,7 @@ class House:
             name: {comparable(row[columns[0]]): dict(row) for row in data[name]} for name, columns in COLUMNS.items()
         }
         self.keyless = {name: [] for name in COLUMNS}
+        self.bills = []
 
     def rows(self, table: str) -> list[dict]:
         return list(self.tables[table].values())
@@ -153,8 +159,9 @@ class House:
                 people[new_id] = {key: new_id} | dict.fromkeys(details) | given
 
     def replay(self, calls: list[dict]) -> dict[int, str]:
-        desk = _Desk(self.tables)
+        desk = Desk(self.tables)
         statuses = {call["seq"]: desk.answer(call) for call in calls}
+        self.bills += desk.bills
         for number, room in self.tables["rooms"].items():
             room["is_occupied"] = desk.open_in_room[number] > 0
         return statuses
@@ -173,14 +180,13 @@ class House:
             kind = type_of.get(stay["room_num"])
             has_total = kind and None not in (stay["check_out"], stay["misc_charges"])
             if has_total and stay["guest_id"] in self.tables["guests"]:
-                length = stay["check_out"] - stay["check_in"]
-                days = abs(length).days * (-1 if length < timedelta(0) else 1) + 1
+                days = billed_days(stay)
                 kind["earning_bookings"] += 1
                 kind["revenue"] += days * kind["daily_cost"] + spent[stay["booking_id"]] + stay["misc_charges"]
         return [{name: row[name] for name in ("room_type", *figures)} for row in types.values()]
 
 
-class _Desk:
+class Desk:
     def __init__(self, tables: dict[str, dict]):
         self.tables = tables
         self.bookings, self.services = tables["bookings"], tables["services"]
@@ -188,6 +194,24 @@ class _Desk:
         self.served = {service["booking_id"] for service in self.services.values()}
         self.open_in_room = Counter(row["room_num"] for row in self.bookings.values() if row["check_out"] is None)
         self.last_service_id = max(self.services, default=0)
+        self.bills, self.spent = [], Counter()
+        for service in self.services.values():
+            self.spent[service["booking_id"]] += service["service_cost"] or 0
+
+    def bill(self, stay: dict) -> dict:
+        """The charges of a closed stay as they stand."""
+        room = self.tables["rooms"].get(stay["room_num"], {})
+        kind = self.tables["room_types"].get(comparable(room.get("room_type")))
+        charges = [None] * 3
+        if kind:
+            charges = [billed_days(stay) * kind["daily_cost"], self.spent[stay["booking_id"]], stay["misc_charges"]]
+        names = ["room_charges", "service_charges", "misc_charges", "total_charges"]
+        return dict(zip(names, [*charges, None if None in charges else sum(charges)]))
+
+    def revenue_of(self, booking_id):
+        stay = self.bookings.get(booking_id)
+        earns = stay and stay["check_out"] and stay["guest_id"] in self.tables["guests"]
+        return earns and self.bill(stay)["total_charges"] or 0
 
     def answer(self, call: dict) -> str:
         if call["op"] not in ("check_in", "check_out", "misc", "cancel", "service"):
@@ -213,6 +237,8 @@ class _Desk:
         if not booking or booking["check_out"]:
             return "BOOKING_NOT_OPEN"
         booking["check_out"] = call["ts"].replace(microsecond=0)
+        heading = {"seq": call["seq"], "booking_id": call["booking_id"], "check_out": booking["check_out"]}
+        self.bills.append(heading | self.bill(booking))
         self.open_in_room[booking["room_num"]] -= 1
 
     def misc(self, call, booking):
@@ -241,3 +267,4 @@ class _Desk:
         given = {name: call[name] for name in ("description", "staff_id", "booking_id")}
         self.services[self.last_service_id] = {"service_id": self.last_service_id, "service_cost": cost} | given
         self.served.add(call["booking_id"])
+        self.spent[call["booking_id"]] += cost or 0

@@ -1,4 +1,5 @@
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from stayledger.catalog import jobs
 from stayledger.cli import main
 from stayledger.sources.snapshots import open_tables
 from tests.support.folders import read_folder, write_rows
+from tests.support.small_hotel import MORNING, call
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -51,3 +53,11 @@ def test_a_stream_catches_up_with_a_folder(spark, rough_dir, tmp_path, out):
     write_rows(tmp_path / "landing" / "first.parquet", "bookings", read_folder(rough_dir)["bookings"])
     main(["follow", "revenue", rough_dir, str(tmp_path / "landing"), out, "--max-files", "10"])
     assert open_tables(spark, out).running_revenue.count() == 6
+
+
+def test_a_feed_that_has_ended_is_finished_with_the_delay_given(spark, empty_dir, tmp_path, out):
+    calls = [call("cancel", ts=MORNING, received_at=MORNING + timedelta(hours=hours)) for hours in (1, 3)]
+    write_rows(tmp_path / "landing" / "last.parquet", "desk_log", [*calls, call("misc", ts=calls[1]["received_at"])])
+    main(["follow", "commands", empty_dir, str(tmp_path / "landing"), out, "--max-delay", "2", "--finish"])
+    statuses = [row.status for row in open_tables(spark, out).call_outcomes.orderBy("seq").collect()]
+    assert statuses == ["BOOKING_NOT_FOUND", "LATE", "BOOKING_NOT_OPEN"]

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from stayledger.catalog import jobs
 from stayledger.operators.imports import judge_lines
-from stayledger.operators.skew import lookup
+from stayledger.operators.replay import _bookings_in_play
+from stayledger.operators.skew import lookup, narrow_to
 from stayledger.schema import AS_OF
 from stayledger.sources.parquet import read_table
 from tests.support.settings import settings
+from tests.support.small_hotel import on_bookings
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -71,6 +73,35 @@ def test_a_small_batch_filters_a_large_table_before_its_shuffle(spark, data_dir)
         assert re.search(r"BroadcastHashJoin .*LeftSemi", plan_of(found))
 
 
+def test_the_ranges_of_a_batch_s_keys_reach_the_scan(spark, data_dir, folder, no_broadcast):
+    calls = on_bookings("misc", 1, None, *range(70_000, 70_020))
+    batch = read_table(spark, folder(desk_requests=calls), "desk_requests")
+    narrowed = narrow_to(read_table(spark, data_dir / "sf0.1", "services"), batch, "booking_id")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        pushed = re.findall(r"ThanOrEqual\(booking_id,(\d+)\)", scans_of(narrowed)["services"])
+    assert pushed == ["1", "1", "70000", "70019"]
+
+
+def test_a_replay_scans_only_open_bookings_and_those_in_the_ranges_it_names(spark, data_dir, folder, no_broadcast):
+    log = read_table(spark, folder(desk_log=on_bookings("cancel", 7)), "desk_log")
+    in_play = _bookings_in_play(read_table(spark, data_dir / "sf0.1", "bookings"), log)
+    pushed = re.findall(r"bookings.parquet]\nPushedFilters: (.*)", plan_of(in_play, "formatted"))
+    assert len(pushed) == 2 and "IsNull(check_out)" in pushed[0] and "LessThanOrEqual(booking_id,7)" in pushed[1]
+
+
+def test_named_bills_are_filtered_in_both_large_scans(spark, rough_dir):
+    scans = scans_of(jobs()["bills_for_bookings"](spark, rough_dir, booking_ids=["7", 9]))
+    assert all("In(booking_id, [7,9])" in scans[name] for name in ("bookings", "services"))
+
+
+def test_a_frame_is_sampled_once_however_often_it_is_joined(spark, rough_dir, no_broadcast):
+    services, bookings = (read_table(spark, rough_dir, name) for name in ("services", "bookings"))
+    with patch.object(services, "sample", wraps=services.sample) as sample:
+        for how in ("inner", "left_anti"):
+            lookup(services, bookings, "booking_id", how, spread_by="service_id")
+    assert sample.call_count == 1
+
+
 def test_line_checks_are_compiled_and_a_filter_does_not_parse_again(spark, rough_dir):
     judged = judge_lines(read_table(spark, rough_dir, "import_lines"), AS_OF)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(judged, "codegen"))
