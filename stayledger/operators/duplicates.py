@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stayledger.functions.names import tidy
 from stayledger.operators.components import connected_components
 from stayledger.operators.skew import lookup, shuffle_partitions
-from stayledger.schema import TEXT
+from stayledger.schema import BOOKINGS, TEXT
 from stayledger.sources.scratch import materialise
+from stayledger.tables import Change, Edit, Tables
 
 # About how many registrations of each of two matching names meet in one tile.
 _TILE = 256
@@ -17,25 +18,72 @@ _TILE = 256
 
 def contact_groups(guests: DataFrame) -> DataFrame:
     """Every guest with the lowest id and the size of the group that shared phones and emails tie it to."""
-    linked = materialise(connected_components(_contact_links(guests)))
-    groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    members = lookup(linked, groups, "component", spread_by="node").withColumnRenamed("node", "guest_id")
-    return guests.join(members, "guest_id", "left").select(
+    return guests.join(_groups(_contacts(guests)), "guest_id", "left").select(
         "guest_id",
         F.coalesce("group_id", "guest_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
-def _contact_links(guests: DataFrame) -> DataFrame:
-    """An edge from each holder of a contact to its first holder, so n holders make n - 1 edges."""
+def merge_registrations(tables: Tables) -> Change:
+    """Keep the first of all registrations that are linked, however indirectly, and give it their bookings.
+
+    Two are linked if they have the same birth date, share a phone or an email, and their names are at most one edit
+    apart. Such names, and no others, become equal when a wildcard replaces a character of each or is inserted. So all
+    holders of one wildcard name are linked, and no pairs need to be formed.
+    """
+    dated = tables.guests.where(F.col("birth_date").isNotNull())
+    contacts = _contacts(dated, "birth_date", _full_name().alias("name"))
+    suspects = materialise(_with_first_holder(contacts.withColumn("tie", F.concat_ws(" ", "birth_date", "tie"))))
+
+    def wildcard_names(position: Column) -> Column:
+        rests = (F.overlay("name", F.lit(""), position, F.lit(replaced)) for replaced in (0, 1))
+        return F.array(*(F.concat_ws(" ", position, F.length("tie"), "tie", rest) for rest in rests))
+
+    ties = F.flatten(F.transform(F.sequence(F.lit(1), F.length("name") + 1), wildcard_names))
+    groups = _groups(suspects.select("guest_id", F.explode(F.array_distinct(ties)).alias("tie")))
+    merged = materialise(groups.selectExpr("guest_id", "group_id AS kept_id").where("guest_id != kept_id"))
+    moved = lookup(tables.bookings, merged, "guest_id", spread_by="booking_id").withColumn("guest_id", F.col("kept_id"))
+    edits = [
+        Edit("guests", "delete", merged.select("guest_id")),
+        Edit("bookings", "merge", moved.select(*BOOKINGS.columns)),
+        Edit("merged_guests", "merge", merged),
+    ]
+    return Change(edits, last_ids={"guests": tables.last_id("guests")})
+
+
+def effect_of_merging(before: Tables, after: Tables) -> DataFrame:
+    """Every guest from before a merge with the id that stands for it, and its bookings then and now."""
+    guests = before.guests.join(after.merged_guests, "guest_id", "left")
+    for name, tables in (("bookings_before", before), ("bookings_after", after)):
+        guests = guests.join(tables.bookings.groupBy("guest_id").agg(F.count("*").alias(name)), "guest_id", "left")
+    kept_id = F.coalesce("kept_id", "guest_id").alias("kept_id")
+    return guests.select("guest_id", kept_id, "bookings_before", "bookings_after").fillna(0)
+
+
+def _full_name() -> Column:
+    return F.concat_ws(" ", tidy("first_name"), tidy("last_name"))
+
+
+def _contacts(guests: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each guest's phone and email, unless it is blank, as a ``tie`` to others who have the same."""
     phone = F.concat(F.lit("tel:"), F.col("phone").cast(TEXT))
     email = F.concat(F.lit("mailto:"), F.nullif(tidy("email"), F.lit("")))
-    contacts = guests.select("guest_id", F.explode(F.array(phone, email)).alias("contact")).dropna()
-    holders = contacts.groupBy("contact").agg(F.min("guest_id").alias("a"), F.count("*").alias("holders"))
-    shared = materialise(holders.where(F.col("holders") > 1).drop("holders"))
-    edges = lookup(contacts, shared, "contact", spread_by="guest_id").select("a", F.col("guest_id").alias("b"))
-    return edges.where(F.col("a") != F.col("b"))
+    return guests.select("guest_id", *columns, F.explode(F.array(phone, email)).alias("tie")).dropna(subset="tie")
+
+
+def _with_first_holder(ties: DataFrame) -> DataFrame:
+    """The rows whose ``tie`` has several holders, with the lowest id among them as ``a``."""
+    holders = ties.groupBy("tie").agg(F.min("guest_id").alias("a"), F.count("*").alias("holders"))
+    return lookup(ties, materialise(holders.where(F.col("holders") > 1).drop("holders")), "tie", spread_by="guest_id")
+
+
+def _groups(ties: DataFrame) -> DataFrame:
+    """The guests that are tied to another, with ``group_id`` and ``group_size``. n holders make n - 1 edges."""
+    edges = _with_first_holder(ties).select("a", F.col("guest_id").alias("b")).where(F.col("a") != F.col("b"))
+    linked = materialise(connected_components(edges))
+    groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup(linked, groups, "component", spread_by="node").withColumnRenamed("node", "guest_id")
 
 
 def similar_guests(guests: DataFrame) -> DataFrame:
@@ -44,8 +92,7 @@ def similar_guests(guests: DataFrame) -> DataFrame:
     Matching runs on distinct names, and only names that are nearly equal ever meet. So the work follows the
     size of the answer even if a stand-in birth date is on a third of the rows.
     """
-    name = F.concat_ws(" ", tidy("first_name"), tidy("last_name"))
-    people = guests.where(F.col("birth_date").isNotNull()).withColumn("name", name)
+    people = guests.where(F.col("birth_date").isNotNull()).withColumn("name", _full_name())
     people = people.withColumn("person", F.concat_ws(" ", "birth_date", "name"))
     persons = materialise(
         people.groupBy("person", "birth_date", "name").agg(
@@ -76,12 +123,19 @@ def _one_edit_apart(persons: DataFrame) -> DataFrame:
 
     # The position past the end leaves the name whole.
     variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without))
-    indexed = persons.select("person_id", F.explode(variants).alias("variant")).hint("merge")
+    indexed = persons.select("person_id", F.explode(variants).alias("variant"))
+    shared = materialise(indexed.groupBy("variant").count().where(F.col("count") > 1))
+    holders = materialise(lookup(indexed, shared, "variant", spread_by="person_id"))
+    # A variant with many holders is dealt into tiles, each of which meets all holders.
+    tiles = F.ceil(F.col("count") / _TILE)
+    dealt = holders.select("variant", "person_id", F.pmod(F.xxhash64("person_id"), tiles).alias("tile"))
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    others = holders.select("variant", F.col("person_id").alias("other_person_id"), every_tile)
     candidates = (
-        indexed.alias("one")
-        .join(indexed.alias("other"), "variant")
-        .where(F.col("one.person_id") < F.col("other.person_id"))
-        .select("one.person_id", F.col("other.person_id").alias("other_person_id"))
+        dealt.hint("merge")
+        .join(others, ["variant", "tile"])
+        .where(F.col("person_id") < F.col("other_person_id"))
+        .select("person_id", "other_person_id")
         .distinct()
     )
     return (

@@ -31,7 +31,8 @@ def bills_for_bookings(spark: SparkSession, input_dir: str, *, booking_ids: Sequ
     tables = open_tables(spark, input_dir)
     if booking_ids is not None:
         named = F.col("booking_id").isin([int(booking_id) for booking_id in booking_ids])
-        return operators.bills(tables.replacing(**{name: tables[name].where(named) for name in ("bookings", "services")}))
+        narrowed = tables.replacing(bookings=tables.bookings.where(named), services=tables.services.where(named))
+        return operators.bills(narrowed)
     return operators.bills_of(tables, with_op(read_table(spark, input_dir, "desk_requests"), "check_out", "cancel"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.ledger import Ledger
 from stayledger.operators import duplicates, guests, sketches
+from stayledger.sources.scratch import scratch_scope
 from stayledger.sources.snapshots import open_tables
 
 
@@ -34,6 +35,15 @@ def similar_guests(spark: SparkSession, input_dir: str) -> DataFrame:
     return duplicates.similar_guests(open_tables(spark, input_dir).guests)
 
 
+def merge_duplicate_guests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge similar registrations that share a contact into the first, which takes over their bookings."""
+    ledger = Ledger(spark, output_dir, input_dir)
+    before = ledger.tables
+    with scratch_scope(spark):
+        after = ledger.commit(duplicates.merge_registrations(before))
+    return duplicates.effect_of_merging(before, after)
+
+
 def approx_distinct_guests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each type's guests per month, and merge those into counts of different guests."""
     monthly = sketches.monthly_guest_sketches(open_tables(spark, input_dir))

@@ -94,7 +94,7 @@ class Snapshot:
         return replace(self, parts={**parts, **self.parts}, last_ids={**last_ids, **self.last_ids})
 
     def tables(self) -> Tables:
-        return Tables({name: partial(self.read_parts, name, parts) for name, parts in self.parts.items()}, self.last_ids)
+        return Tables({name: partial(self.read_parts, name, self.parts[name]) for name in self.parts}, self.last_ids)
 
     def read_parts(self, name: str, parts: list[Part]) -> DataFrame:
         """The table that these parts make. The first one passes a single anti join, however many edits follow."""

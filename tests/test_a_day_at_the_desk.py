@@ -6,6 +6,8 @@ from decimal import Decimal
 
 import pytest
 
+from stayledger.ledger import AlreadyDecided, Ledger
+from stayledger.operators.views import publish_views
 from stayledger.plans.audits import quarantine_broken_rows
 from stayledger.plans.bills import billing, reservations
 from stayledger.plans.front_desk import (
@@ -17,11 +19,12 @@ from stayledger.plans.front_desk import (
     record_services,
 )
 from stayledger.plans.imports import load_room_inventory
-from stayledger.plans.profiles import add_guests, add_staff, patch_guests, patch_staff
+from stayledger.plans.profiles import add_guests, add_staff, apply_profile_requests, patch_guests, patch_staff
 from stayledger.plans.revenue import reprice_room_types, revenue_by_room_type, revenue_for_type, revenue_pivot
 from stayledger.plans.rooms import occupied_rooms, room_status, room_status_as_written, vacant_rooms
 from stayledger.plans.sql_access import sql_revenue_function, sql_views
-from stayledger.plans.storage import merge_booking_changes
+from stayledger.plans.storage import merge_booking_changes, scan_bookings
+from stayledger.schema import BOOKINGS
 from stayledger.sources.snapshots import open_tables
 from tests.support.folders import assert_same_rows, mapping, rows_of, write_folder
 from tests.support.small_hotel import arrivals, call, charges, inventory_lines, on_bookings, registration, service
@@ -105,10 +108,24 @@ def test_room_lists_come_in_order(spark, evening):
     vacant = numbers(vacant_rooms(spark, evening))
     assert len(vacant) == 22
     assert vacant[:6] == [1005, 2005, 3005, 4005, 5005, 1004]
+    publish_views(open_tables(spark, evening))
+    assert numbers(spark.sql("SELECT * FROM vacant_rooms")) == vacant
+    assert numbers(spark.sql("SELECT * FROM occupied_rooms")) == [1003, 2002, 4001]
 
 
-def test_flags_can_be_stored_inverted_and_put_right_again(spark, evening, out):
-    assert room_status_as_written(spark, evening, out).where("is_occupied").count() == 22
+def spoil_flags(spark, source, out):
+    inverted = room_status_as_written(spark, source, out)
+    Ledger(spark, out).publish(rooms=inverted)
+
+
+def test_inverted_flags_are_stored_apart_from_the_rooms_that_the_desk_uses(spark, then, out):
+    assert then(room_status_as_written).where("is_occupied").count() == 22
+    assert numbers(occupied_rooms(spark, out)) == [1003, 2002, 4001]
+    assert statuses(then(check_in, desk_requests=arrivals((1003, 1), (1005, 1)))) == ["ROOM_OCCUPIED", "OK"]
+
+
+def test_stale_flags_are_put_right(spark, evening, out):
+    spoil_flags(spark, evening, out)
     assert numbers(vacant_rooms(spark, out)) == [1003, 2002, 4001]
     assert room_status(spark, evening, out).where("changed").count() == 25
     assert room_status(spark, out).where("changed").isEmpty()
@@ -188,7 +205,7 @@ def test_charges_are_exact_however_large_and_a_null_is_for_good(spark, then, out
 
 @pytest.mark.parametrize("job, op", [(add_misc_charges, "misc"), (check_out, "check_out")])
 def test_flags_are_refreshed_only_if_a_booking_is_updated(spark, then, out, job, op):
-    then(room_status_as_written)
+    spoil_flags(spark, out, out)
     then(job, desk_requests=on_bookings(op, 1))
     assert room_status(spark, out).where("changed").count() == 25
     then(job, desk_requests=on_bookings(op, 2))
@@ -216,6 +233,32 @@ def test_a_new_rate_changes_past_bills(spark, then, out):
     assert totals(spark, out)[1] == 15290
 
 
+def test_an_earlier_rate_can_be_brought_back_but_a_rerun_changes_nothing(spark, then, out):
+    def reprice(rate):
+        payload = f'{{"room_type": "suite", "daily_cost": {rate}}}'
+        line = {"line_no": 1, "target_table": "room_types", "payload": payload}
+        return mapping(then(reprice_room_types, import_lines=[line]), "room_type", "old_cost", "new_cost")["suite"]
+
+    assert [reprice(rate) for rate in (100, 200, 100, 100)] == [(7000, 100), (100, 200), (200, 100), (200, 100)]
+    assert mapping(open_tables(spark, out).room_types, "room_type", "daily_cost")["suite"] == 100
+
+
+@pytest.mark.parametrize("first, second", [(add_guests, apply_profile_requests), (apply_profile_requests, add_guests)])
+def test_a_request_is_not_applied_by_a_second_job(spark, then, out, first, second):
+    request = registration(11)
+    then(first, guest_requests=[request])
+    with pytest.raises(AlreadyDecided, match="1 of these requests"):
+        then(second, guest_requests=[request, registration(12)])
+    assert open_tables(spark, out).guests.count() == 11
+
+
+def test_bookings_come_in_their_declared_types_before_and_after_charges_are_posted(spark, empty_dir, evening, then):
+    assert scan_bookings(spark, evening).dtypes == scan_bookings(spark, empty_dir).dtypes
+    assert dict(then(merge_booking_changes).dtypes)["misc_charges"] == "decimal(10,2)"
+    stored = open_tables(spark, evening).bookings.schema["misc_charges"]
+    assert stored.dataType == BOOKINGS.field("misc_charges").widens_to
+
+
 def test_stored_bills_equal_a_recomputation_and_a_batch_counts_once(spark, then, out):
     batch = [service(7, 10), service(7, None), service(2, "2.50")]
     expected = {7: (2, 3500, 3510), 2: (1, None, None)}

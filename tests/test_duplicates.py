@@ -1,10 +1,11 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
 from random import Random
 
-from stayledger.plans.guests import guest_contact_groups, similar_guests
-from tests.support.folders import assert_same_rows, read_folder
+from stayledger.plans.guests import guest_contact_groups, merge_duplicate_guests, similar_guests
+from stayledger.sources.snapshots import open_tables
+from tests.support.folders import assert_same_rows, mapping, read_folder
 
 
 def groups_by_search(guests):
@@ -75,3 +76,53 @@ def test_a_name_registered_hundreds_of_times_gives_every_pair_once(spark, folder
         for i, name in enumerate(Random(0).sample(names, len(names)))
     ]
     assert_same_rows(similar_guests(spark, folder(guests=guests)), pairs_by_comparison(guests))
+
+
+def assert_merged_as_by_comparison(spark, source, out):
+    data = read_folder(source)
+    emails = {guest["guest_id"]: guest["email"].strip(" ").lower() for guest in data["guests"]}
+    kept = {guest_id: guest_id for guest_id in emails}
+    for pair in pairs_by_comparison(data["guests"]):
+        one, other = pair["guest_id"], pair["other_guest_id"]
+        if pair["same_phone"] or emails[one] == emails[other] != "":
+            low, high = sorted((kept[one], kept[other]))
+            kept = {guest_id: low if label == high else label for guest_id, label in kept.items()}
+    moved = [stay | {"guest_id": kept.get(stay["guest_id"], stay["guest_id"])} for stay in data["bookings"]]
+    before, after = (Counter(stay["guest_id"] for stay in stays) for stays in (data["bookings"], moved))
+
+    result = merge_duplicate_guests(spark, source, out)
+    assert mapping(result, *result.columns) == {key: (kept[key], before[key], after[key]) for key in kept}
+    written = open_tables(spark, out)
+    assert_same_rows(written.guests, [row for row in data["guests"] if kept[row["guest_id"]] == row["guest_id"]])
+    assert_same_rows(written.bookings, moved)
+    assert mapping(written.merged_guests, "guest_id", "kept_id") == {key: kept[key] for key in kept if kept[key] != key}
+    assert written.last_id("guests") == max(kept, default=0)
+    return kept
+
+
+def test_merging_equals_comparing_all_pairs(spark, any_dir, out):
+    assert_merged_as_by_comparison(spark, any_dir, out)
+
+
+def test_merging_needs_a_name_a_birth_date_and_a_contact_and_follows_chains(spark, folder, out):
+    # The people are made up for the test.
+    born = date(1990, 1, 31)
+    people = [
+        ("Ann", 1, "", born),
+        ("Anna ", 1, "a@x.example", born),
+        ("anne", 2, " A@x.example", born),
+        ("Nan", 1, "", born),
+        ("Ann", 3, "", born),
+        ("Ann", 1, "", None),
+        ("Ann", 1, "", None),
+        ("Ann", 1, "", date(1990, 1, 30)),
+        ("Janne", 2, "", born),
+    ]
+    guests = [
+        {"guest_id": n, "first_name": name, "last_name": "Lee", "phone": phone, "email": email, "birth_date": birth}
+        for n, (name, phone, email, birth) in enumerate(people, 1)
+    ]
+    stays = [{"booking_id": n, "guest_id": guest_id} for n, guest_id in enumerate([1, 3, 9, 9, None, 77])]
+    kept = assert_merged_as_by_comparison(spark, folder(guests=guests, bookings=stays), out)
+    assert list(kept.values()) == [1, 1, 1, 4, 5, 6, 7, 8, 1]
+    assert merge_duplicate_guests(spark, out).where("guest_id != kept_id").isEmpty()

@@ -54,5 +54,5 @@ def test_a_full_export_drops_the_months_that_have_become_empty(spark, rough_dir,
     data = read_folder(rough_dir)
     export_monthly_bills(spark, rough_dir, out)
     one_month = [row | {"check_out": datetime(2025, 5, 1)} for row in data["bookings"]]
-    bills = mapping(export_monthly_bills(spark, folder(**data | {"bookings": one_month}), out), "booking_id", "bill_month")
-    assert set(bills.values()) == {date(2025, 5, 1)}
+    bills = export_monthly_bills(spark, folder(**data | {"bookings": one_month}), out)
+    assert set(mapping(bills, "booking_id", "bill_month").values()) == {date(2025, 5, 1)}

@@ -1,6 +1,7 @@
 import shutil
+from datetime import datetime, timedelta
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayledger.ledger import MAX_PENDING_MERGES, Ledger
-from stayledger.plans.storage import merge_booking_changes, scan_rooms, snapshot_roundtrip
+from stayledger.plans.storage import copy_from_database, merge_booking_changes, scan_rooms, snapshot_roundtrip
 from stayledger.schema import STORED
 from stayledger.sources.files import Location
 from stayledger.sources.parquet import SchemaMismatch
@@ -64,16 +65,38 @@ def test_edits_take_effect_in_order_and_are_folded_before_they_pile_up(spark, ou
     assert sum(part.kind in ("merge", "delete") for part in parts) <= MAX_PENDING_MERGES
 
 
-def test_appends_write_only_their_rows_until_there_are_too_many_parts(spark, out, monkeypatch):
+def test_too_many_appends_are_folded_without_touching_the_first(spark, out, monkeypatch):
     monkeypatch.setattr("stayledger.ledger.MAX_PARTS", 3)
     ledger, part_counts = Ledger(spark, out), []
     for step in range(5):
         ledger.commit(Change([Edit("things", "append", spark.range(step, step + 1, numPartitions=1))]))
         part_counts.append(len(Snapshot.read(ledger.folder).parts["things"]))
-    assert part_counts == [1, 2, 3, 1, 2]
+    assert part_counts == [1, 2, 3, 2, 3]
+    assert ledger.snapshot.parts["things"][0].version == 1
     assert_same_rows(ledger.tables.things, spark.range(5))
 
 
+def test_small_edits_are_folded_into_each_other_and_only_large_ones_into_the_table(spark, out, monkeypatch):
+    monkeypatch.setattr("stayledger.ledger.MAX_PENDING_MERGES", 4)
+    ledger, expected = Ledger(spark, out), {}
+
+    def edit(kind, keys):
+        rows = spark.range(keys.start, keys.stop, numPartitions=1).selectExpr("id", f"{ledger.version} AS step")
+        expected.update(dict.fromkeys(keys, None if kind == "delete" else ledger.version))
+        ledger.commit(Change([Edit("things", kind, rows)]))
+        assert mapping(ledger.tables.things, "id", "step") == {k: v for k, v in expected.items() if v is not None}
+        return [part.version for part in ledger.snapshot.parts["things"]]
+
+    edit("replace", range(1000))
+    assert edit("merge", range(100)) == edit("delete", range(0)) == [1, 2]
+    for step in range(9):
+        versions = edit(["merge", "delete", "merge"][step % 3], range(95 + step, 97 + step))
+        assert versions[:2] == [1, 2] and len(versions) <= 7
+    for _ in range(4):
+        versions = edit("merge", range(300, 900))
+    assert versions[0] > 2
+
+
 def test_a_second_writer_cannot_take_the_same_version(spark, out):
     first, second = Ledger(spark, out), Ledger(spark, out)
     first.publish(things=spark.range(1))
@@ -105,6 +128,27 @@ def test_control_totals_are_exact_beyond_64_bits(spark, folder):
     assert mapping(totals, "column_name", "control_total")["service_id"] == 3 * 2**63 - 6
 
 
+def test_times_count_as_whole_seconds_since_1970(spark, folder):
+    def totals(shift):
+        stays = [
+            {"booking_id": 1, "check_in": datetime(1970, 1, 2, 0, 0, 10, 900_000) + shift},
+            {"booking_id": 2, "check_in": datetime(1969, 12, 31, 23, 59, 57, 500_000)},
+        ]
+        bookings = snapshot_roundtrip(spark, folder(bookings=stays)).where("table_name = 'bookings'")
+        return mapping(bookings, "column_name", "control_total")["check_in"]
+
+    assert totals(timedelta(0)) == 86_410 - 3
+    assert totals(timedelta(days=1)) == 86_410 - 3 + 86_400
+
+
+def test_a_database_copy_continues_from_the_database_s_counters(spark, rough_dir, out):
+    tables = open_tables(spark, rough_dir)
+    with patch("stayledger.plans.storage.Database") as database:
+        database.return_value.read = lambda _, table: tables[table.name]
+        copy_from_database(spark, "unused", out, last_ids={"bookings": 702, "guests": 1})
+    assert Ledger(spark, out).snapshot.last_ids == {"guests": 150, "staff": 20, "bookings": 702, "services": 3598}
+
+
 def test_captured_changes_may_be_merged_newest_first_and_twice(spark, rough_dir, folder, out):
     data = read_folder(rough_dir)
     changes = each_once(data["booking_changes"])

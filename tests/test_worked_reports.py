@@ -53,6 +53,7 @@ LINES = [
     ("Guests", '{"guest_id": "2"}'),
     ("guests", "[]"),
 ]
+REQUESTS = [*on_bookings("check_out", 1, 1, 6, 8, None), *on_bookings("cancel", 7, 77), *on_bookings("misc", 2)]
 PATCHES = [
     call("patch", guest_id=1, last_name="Lee"),
     call("patch", guest_id=1, last_name="lee"),
@@ -81,7 +82,7 @@ def report(spark, tmp_path_factory):
         bookings=numbered("booking_id", ["room_num", "guest_id", "check_in", "check_out", "misc_charges"], times),
         services=numbered("service_id", ["description", "staff_id", "booking_id", "service_cost"], SERVICES),
         import_lines=numbered("line_no", ["target_table", "payload"], LINES),
-        desk_requests=[*on_bookings("check_out", 1, 1, 6, 8, None), *on_bookings("cancel", 7, 77), call("misc", booking_id=2)],
+        desk_requests=REQUESTS,
         guest_requests=[*PATCHES, PATCHES[1]],
     )
 
@@ -95,7 +96,8 @@ def report(spark, tmp_path_factory):
 
 
 def test_back_to_back_stays_do_not_clash_and_the_lower_id_was_there_first(report):
-    assert report("double_bookings") == {(3, 1001, 1, False), (4, 1001, 1, True), (6, 1002, 1, False), (7, 1002, 1, True)}
+    clashes = report("double_bookings")
+    assert clashes == {(3, 1001, 1, False), (4, 1001, 1, True), (6, 1002, 1, False), (7, 1002, 1, True)}
 
 
 def test_touching_and_nested_stays_form_one_spell(report):
