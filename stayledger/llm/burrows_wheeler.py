@@ -45,48 +45,60 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     where no shorter prefix's did fixes the value there and is extended in turn; all others are dropped.
     """
     size = len(transform)
-    first_to_last = transform.argsort(kind="stable")
-    first_symbols = transform[first_to_last]
-    last_to_first = np.empty(size, np.int64)
-    last_to_first[first_to_last] = np.arange(size)
+    by_symbol = transform.argsort(kind="stable")
+    new_symbol = changes(transform[by_symbol])
+    last_to_first, previous_equal, next_equal = np.empty((3, size), np.int32)
+    last_to_first[by_symbol] = np.arange(size)
+    previous_equal[by_symbol] = np.where(new_symbol, -1, np.roll(by_symbol, 1))
+    next_equal[by_symbol] = np.where(np.roll(new_symbol, -1), size, np.roll(by_symbol, -1))
 
     common = np.full(size + 1, limit, np.min_scalar_type(limit))
     common[[0, size]] = 0
-    starts, lengths = np.array([0]), np.array([size])
+    starts, ends = np.array([[0], [size]], np.int32)
     for value in range(limit):
-        extended = last_to_first[ranges(starts, lengths)] << 32 | owners_of(lengths)
-        extended.sort()
-        rows = extended >> 32
-        firsts = np.flatnonzero(changes(extended.astype(np.int32), first_symbols[rows]))
-        starts, lengths = rows[firsts], np.diff(firsts, append=len(rows))
-        new = common[starts + lengths] == limit
-        if not new.any():
+        # A symbol's first and last row in an interval map to the bounds of its extension. Extensions never overlap.
+        lengths = ends - starts
+        rows = ranges(starts, lengths)
+        firsts = rows.compress(previous_equal.take(rows) < starts.repeat(lengths))
+        lasts = rows.compress(next_equal.take(rows) >= ends.repeat(lengths))
+        starts, ends = np.sort(last_to_first.take(firsts)), np.sort(last_to_first.take(lasts)) + 1
+        new = np.flatnonzero(common.take(ends) == limit)
+        if not len(new):
             break
-        starts, lengths = starts[new], lengths[new]
-        common[starts + lengths] = value
+        starts, ends = starts[new], ends[new]
+        common[ends] = value
     return common[:size]
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Sort the suffixes of symbols that end in a unique smallest one, doubling the depth for those still tied."""
-    size = len(symbols)
+    size, bits = len(symbols), len(symbols).bit_length()
     codes = (np.cumsum(np.bincount(symbols) > 0) - 1)[symbols]
-    bits = max(1, int(codes.max()).bit_length())
-    depth = min(size, 63 // bits)
-    keys = np.zeros(size, np.int64)
-    for ahead in range(depth):
-        keys <<= bits
-        keys[: size - ahead] |= codes[ahead:]
-
-    order, rank = np.empty(size, np.int64), np.empty(size, np.int64)
+    keys, depth, radix = codes.copy(), 1, int(codes.max()) + 1
+    while depth < size and radix ** (depth + 1) << bits < 1 << 63:
+        keys *= radix
+        keys[: size - depth] += codes[depth:]
+        depth += 1
+
+    order, rank = np.empty(size, np.int64), np.empty(size, np.int32)
     places = suffixes = np.arange(size)
     while len(places):
-        by_key = keys.argsort()
-        order[places] = suffixes = suffixes[by_key]
-        first = changes(keys[by_key])
-        rank[suffixes] = np.maximum.accumulate(places * first)
-        tied = ~(first & np.roll(first, -1))
+        keys, suffixes = _sort_together(keys, suffixes, bits)
+        first = changes(keys)
+        order[places] = suffixes
+        rank[suffixes] = ranks = np.maximum.accumulate(places * first)
+        tied = np.flatnonzero(~(first & np.roll(first, -1)))
         places, suffixes = places[tied], suffixes[tied]
-        keys = rank[suffixes] * size + rank[suffixes + depth]
+        keys = ranks[tied] << bits | rank[suffixes + depth]
         depth *= 2
     return order
+
+
+def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the order of the keys. Where a key and its value fit in one word, sorting those is much faster."""
+    if int(keys.max()).bit_length() + value_bits > 63:
+        order = keys.argsort()
+        return keys[order], values[order]
+    words = keys << value_bits | values
+    words.sort()
+    return words >> value_bits, words & ((1 << value_bits) - 1)

@@ -26,3 +26,8 @@ def whole_text(text: Column | str = "text") -> Column:
 def whole_row() -> Column:
     """All of the caller's columns as one, ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")
+
+
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for a join that neither broadcasts it nor sorts the texts."""
+    return table.hint("shuffle_hash")

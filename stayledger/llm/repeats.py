@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from stayledger.llm.anchors import stretches
 from stayledger.llm.batches import map_values, whole_groups
 from stayledger.llm.burrows_wheeler import repeated_runs
-from stayledger.llm.corpus import whole_row, whole_text
+from stayledger.llm.corpus import per_document, whole_row, whole_text
 from stayledger.llm.ragged import bytes_of, lists, offsets_of, owners_of
 from stayledger.llm.staging import settle
 from stayledger.operators.skew import lookup, mark_known
 from stayledger.sources.scratch import materialise
 
-_BLOCK_BYTES = 1 << 18
+_BLOCK_BYTES = 1 << 17
 _BATCH_BYTES = 2 << 20
 
 
@@ -73,12 +73,12 @@ def _with_spans(docs: DataFrame, min_length: int, anchor_bytes: int) -> DataFram
     first_length, *later_lengths = sorted({-(-min_length // 3), -(-4 * min_length // 5), min_length})
 
     def find_spans() -> DataFrame:
-        suspects = texts.join(_suspect_stretches(texts, min_length, first_length), "owner")
+        suspects = texts.join(per_document(_suspect_stretches(texts, min_length, first_length)), "owner")
         runs = _repeated_runs(suspects.withColumn("copies", F.lit(1)), min_length, later_lengths, anchor_bytes)
         in_order = runs.groupBy("owner").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
         return in_order.select("owner", _joined_up(F.col("runs")).alias("spans"))
 
-    return rows.join(settle(docs.sparkSession, find_spans), "owner", "left")
+    return rows.join(per_document(settle(docs.sparkSession, find_spans)), "owner", "left")
 
 
 def _suspect_stretches(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:

@@ -7,6 +7,7 @@ from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.llm.batches import limit_arrow_batches
 from stayledger.sources.scratch import materialise, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -18,6 +19,7 @@ def settle(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     Every step ends in a table in the shared folder, so its shuffle files are released as soon as it is written.
     The tables themselves go once the result is stored.
     """
+    limit_arrow_batches(spark)
     outside = copy_context()
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")

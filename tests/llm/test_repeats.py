@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stayledger.llm.anchors import _stretches
-from stayledger.llm.burrows_wheeler import common_prefixes, repeated_runs, suffix_array
+from stayledger.llm.burrows_wheeler import _sort_together, common_prefixes, repeated_runs, suffix_array
 from stayledger.llm.queries import repeated_passages
 from stayledger.llm.ragged import bytes_of
 from stayledger.llm.repeats import cut_repeats, remove_repeats
@@ -47,6 +47,12 @@ def test_common_prefixes_are_those_of_the_sorted_suffixes_up_to_the_limit(text,
     assert common_prefixes(symbols[order - 1], limit).tolist() == expected
 
 
+@pytest.mark.parametrize("unit", [1, 2**59, 2**61])
+def test_keys_are_sorted_with_their_values_whether_or_not_they_share_a_word(unit):
+    keys, values = _sort_together(np.array([3, 1, 2]) * unit, np.array([0, 3, 1]), 2)
+    assert ((keys // unit).tolist(), values.tolist()) == ([1, 2, 3], [3, 1, 0])
+
+
 @settings(deadline=None)
 @given(TEXTS, st.integers(1, 9), st.integers(0, 6))
 def test_runs_hold_exactly_the_windows_that_occur_twice(texts, length, doubled):
