@@ -2,6 +2,6 @@
 
 Every job is a function of a session and an input folder, and returns its result as a DataFrame. The folder
 holds ``<name>.parquet`` tables or another job's output. Jobs that write also take an ``output_dir``, which
-defaults to a new folder in ``spark.checkpoint.dir``. Given an output folder that already holds tables, a job
-continues from those and takes only its feed from the input folder.
+defaults to a new folder in ``spark.checkpoint.dir`` that lasts until the application ends. Given an output folder
+that already holds tables, a job continues from those and takes only its feed from the input folder.
 """

@@ -33,10 +33,10 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
-    """The folder that the caller named, or else a new one in the shared folder."""
+    """The folder that the caller named, or else a new one in the shared folder that lasts until exit."""
     if output_dir is not None:
         return Location(spark, str(output_dir))
-    return shared_folder(spark) / f"stayledger-output-{uuid4().hex}"
+    return _until_exit(shared_folder(spark)).location / f"output-{uuid4().hex}"
 
 
 @cache
