@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from stayledger.llm.batches import map_values
 from stayledger.llm.ragged import bytes_of, changes, lists, owners_of, ranges, scramble
 
+_STRETCHES = "array<struct<start: int, end: int, anchor: long, recurs: boolean>>"
 _BATCH_BYTES = 4 << 20
 # The hashes of this many windows fit in a processor's cache.
 _WINDOWS_AT_ONCE = 1 << 15
@@ -26,7 +27,7 @@ def stretches(content: Column | str, window: int, anchor_length: int) -> Column:
     Unless its anchor ``recurs``, a stretch can't hold the same window twice.
     """
     kernel = partial(_stretches, window=window, anchor_length=anchor_length)
-    return map_values(kernel, content, "array<struct<start: int, end: int, anchor: long, recurs: boolean>>", _BATCH_BYTES)
+    return map_values(kernel, content, _STRETCHES, _BATCH_BYTES)
 
 
 def _stretches(contents: pa.Array, window: int, anchor_length: int) -> pa.ListArray:

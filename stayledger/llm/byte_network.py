@@ -99,7 +99,8 @@ def train(
         crops = cut_windows(data, random.integers(begins, np.maximum(begins, ends - length) + 1), ends, length)
 
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _DECAY**step)
-        for values, gradient, mean, square in zip(network.parameters(), network.gradients(crops, drawn), means, squares):
+        gradients = network.gradients(crops, drawn)
+        for values, gradient, mean, square in zip(network.parameters(), gradients, means, squares):
             mean += (1 - _DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

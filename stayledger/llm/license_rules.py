@@ -19,12 +19,15 @@ class Rule(NamedTuple):
 
 
 class Rulebook(NamedTuple):
-    cues: tuple[str, ...]  # every known sentence holds one of these, in any case
+    cues: tuple[str, ...]  # only a sentence that holds one of these, in any case, is looked at
     sentences: dict[str, str]  # identifier to pattern; the first that fits wins
     rules: tuple[Rule, ...]  # likewise
 
 
-_CUES = ("licen", "right", "permi", "warrant", "liab", "redistribut", "domain", "commons", "gpl", "cc0", "cc by", "cc-by")
+_CUES = (
+    *("licen", "right", "permi", "warrant", "liab", "redistribut", "domain"),
+    *("commons", "gpl", "bsd", "apache", "cc0", "cc by", "cc-by"),
+)
 
 # The wording that marks the sentences of the common licence texts and notices.
 _WORDING = {

@@ -39,7 +39,8 @@ def split_texts(texts: pa.Array, vocabulary: Vocabulary) -> PreTokens:
     cuts = _chunk_offsets(data, offsets, vocabulary)
     chunks = binaries(data, cuts).dictionary_encode()
     words, of_chunk = _split_chunks(chunks.dictionary, vocabulary)
-    return PreTokens(_symbols(words, vocabulary), substitute(lists(chunks.indices, cuts.searchsorted(offsets)), of_chunk))
+    chunks_of_text = lists(chunks.indices, cuts.searchsorted(offsets))
+    return PreTokens(_symbols(words, vocabulary), substitute(chunks_of_text, of_chunk))
 
 
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stayledger.llm import queries
+from stayledger.llm.__main__ import main
 from stayledger.llm.batches import whole_groups
 from stayledger.llm.statements import statement_of
 from tests.llm.support import bag
@@ -50,6 +51,11 @@ def test_empty_tables_give_no_rows_with_the_usual_columns(spark, sample_dir, tmp
     assert not result.collect()
 
 
+def test_the_command_line_saves_a_result(spark, sample_dir, out):
+    main(["document_shards", sample_dir, "--save", out])
+    assert bag(spark.read.parquet(out)) == bag(queries.document_shards(spark, sample_dir))
+
+
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=60), st.integers(1, 20), st.integers(1, 30))
 def test_blocks_keep_all_rows_split_no_key_and_stay_bounded(keys, batch_rows, limit):
     rows = pa.table({"key": sorted(keys), "text": ["ab"] * len(keys)})

@@ -19,7 +19,8 @@ MIXTURE = " ".join(prose(100, 1, name) for name in SYLLABLES)
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, [*LABELLED, *odd_rows(), (1, "12 34", "digits")], clashing=True), steps=200)
+    docs = documents(spark, [*LABELLED, *odd_rows(), (1, "12 34", "digits")], clashing=True)
+    return fit_language_model(docs, steps=200)
 
 
 def test_gradients_equal_finite_differences():
@@ -49,7 +50,8 @@ def test_odd_rows_keep_their_columns_and_texts_without_letters_are_undetermined(
     docs = documents(spark, odd_rows(), clashing=True)
     found = identify_languages(docs, model)
     assert bag(found.drop("lang_pred", "score")) == bag(docs.drop("lang_pred", "score"))
-    assert bag(found.where("lang_pred = 'und'"), "text", "score").keys() == {(t, 0) for t in (None, "", " \t\n", "12 34")}
+    undetermined = bag(found.where("lang_pred = 'und'"), "text", "score")
+    assert undetermined.keys() == {(text, 0) for text in (None, "", " \t\n", "12 34")}
     assert len(bag(found, "text", "lang_pred", "score")) == len(bag(docs, "text"))
 
 

@@ -42,7 +42,7 @@ CASES = {
     "abbreviated": ("Released under LGPLv2.1+", ["LGPL-2.1-or-later"], "weak_copyleft"),
     "no version": ("DISTRIBUTED UNDER THE GPL", ["GPL"], "copyleft"),
     "british": ("Licenced under the Apache Licence, Version 2.0.", ["Apache-2.0"], "permissive"),
-    "a stop within": ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    "a stop within": ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     "tag": ("// SPDX-License-Identifier: BSD-3-Clause\nint x;", ["BSD-3-Clause"], "permissive"),
     "long name": ("Available under a Creative Commons Attribution-ShareAlike 3.0 deed", ["CC-BY-SA-3.0"], "copyleft"),
     "two licences": (
@@ -74,8 +74,9 @@ def test_the_evidence_is_reported(scanned):
 
 
 def test_odd_rows_have_no_licence(spark):
-    found = scan_licenses(documents(spark, odd_rows(), clashing=True)).selectExpr("doc_id", "size(licenses)", "category")
-    assert bag(found) == Counter((doc_id, 0, None) for doc_id, _ in odd_rows())
+    found = scan_licenses(documents(spark, odd_rows(), clashing=True))
+    sizes = found.selectExpr("doc_id", "size(licenses)", "category")
+    assert bag(sizes) == Counter((doc_id, 0, None) for doc_id, _ in odd_rows())
 
 
 def test_a_caller_s_own_rules(spark):

@@ -1,9 +1,9 @@
 """Encoding, decoding and counting give exactly what the ``tokenizers`` library gives."""
 
-import hashlib
 import json
 from collections import Counter
 from functools import cache
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -77,7 +77,8 @@ def test_the_column_functions_handle_odd_rows(spark, tokenizer_file):
 def test_decoding_skips_unknown_ids_and_mends_broken_characters(spark, tokenizer_file):
     cut_short = ids_of(["𠀋"], tokenizer_file)[0][:-1]
     sequences = [None, [], [None, 70_000, -1, 300], cut_short]
-    decoded = spark.createDataFrame([(ids,) for ids in sequences], "ids array<int>").select(decode("ids", tokenizer_file))
+    frame = spark.createDataFrame([(ids,) for ids in sequences], "ids array<int>")
+    decoded = frame.select(decode("ids", tokenizer_file))
     assert [text for text, in decoded.collect()] == [text_of(ids, tokenizer_file) for ids in ([], [], [300], cut_short)]
 
 
@@ -101,7 +102,7 @@ def test_the_round_trip_job_on_the_sample(spark, sample_dir):
     doc_ids, texts = zip(*stored_rows(sample_dir, "doc_id", "text"))
     file = tokenizer_path(TRAINING_TOKENIZER)
     assert bag(bpe_round_trip(spark, sample_dir)) == Counter(
-        (doc_id, len(ids), *(hashlib.sha256(d).hexdigest() for d in (np.array(ids, "<u4"), text_of(ids, file).encode())))
+        (doc_id, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(text_of(ids, file).encode()).hexdigest())
         for doc_id, ids in zip(doc_ids, ids_of(texts, file))
     )
 

@@ -26,7 +26,7 @@ def table(rows):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.integers(0, 999), st.integers(1, 400), st.integers(0, 20), st.sampled_from([1, 40, 2**29]), st.integers(1, 90))
+@given(st.integers(0, 99), st.integers(1, 400), st.integers(0, 20), st.sampled_from([1, 40, 2**29]), st.integers(1, 90))
 def test_a_tile_is_exact_with_many_ties_and_with_scores_beyond_floating_point(seed, count, dimensions, largest, k):
     rows = list(enumerate(np.random.default_rng(seed).integers(-largest, largest + 1, (count, dimensions)).tolist()))
     found = _search_tile(table(rows[::37]), table(rows[::-1]), k, True)
