@@ -7,6 +7,7 @@ what each stage does with odd rows of its own input is said by the operator that
 
 from __future__ import annotations
 
+import argparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from stayledger.llm.packing import pack_documents
 from stayledger.llm.queries import END_OF_DOCUMENT, TRAINING_TOKENIZER
 from stayledger.llm.repeats import remove_repeats
 from stayledger.llm.vocabulary import tokenizer_path
+from stayledger.session import session_builder
 from stayledger.sources.scratch import materialise, output_folder
 
 
@@ -74,3 +76,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             attempt.move_to(finished)
         docs = spark.read.parquet(finished.path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("sf_dir", metavar="folder", help="folder with documents.parquet")
+    parser.add_argument("output_dir", metavar="output", help="folder for the result of each stage")
+    run(session_builder().getOrCreate(), **vars(parser.parse_args()))
