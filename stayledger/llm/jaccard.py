@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.batches import map_values
-from stayledger.llm.corpus import whole_row, whole_text
+from stayledger.llm.corpus import per_document, whole_row, whole_text
 from stayledger.llm.link_tiles import spanning_links
 from stayledger.llm.pigeonhole import Similarity, loners, postings
 from stayledger.llm.shingles import hashed_shingles
@@ -52,16 +52,15 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     key = F.struct("doc_id").alias("key")
     verdicts = near_duplicate_components(docs, threshold, width).groupBy(key).agg(names_component.alias("stays"))
     dropped = materialise(verdicts.where(~F.col("stays")).select("key"))
-    return docs.select(whole_row(), key).join(dropped, "key", "left_anti").select("row.*")
+    return docs.select(whole_row(), key).join(per_document(dropped), "key", "left_anti").select("row.*")
 
 
 def _components(texts: DataFrame, similarity: Similarity, lane_bytes: int) -> DataFrame:
     single_ids = texts.groupBy("doc_id").count().where(F.col("count") == 1)
     alone = materialise(loners(texts, similarity).join(single_ids, "doc_id", "left_semi"))
     size = map_values(lambda batch: pa.array(hashed_shingles(batch, similarity.width)[1]), "text", "long", _BATCH_BYTES)
-    others = materialise(
-        texts.join(alone, "doc_id", "left_anti").withColumns({"size": size, "digest": F.unhex(F.sha2("text", 256))})
-    )
+    others = texts.join(per_document(alone), "doc_id", "left_anti")
+    others = materialise(others.withColumns({"size": size, "digest": F.unhex(F.sha2("text", 256))}))
     sets = materialise(
         others.where(F.col("size") > 0)
         .groupBy("digest", "text")
@@ -83,11 +82,15 @@ def _components(texts: DataFrame, similarity: Similarity, lane_bytes: int) -> Da
 
 def _connect(sets: DataFrame, similarity: Similarity, lane_bytes: int) -> DataFrame:
     """The ``component`` of every ``set_id`` that has a candidate, named by one of its sets."""
-    posted = materialise(postings(sets, similarity))
-    keys = posted.groupBy("key").agg(F.min("set_id").alias("leader"), F.bool_or("probing").alias("probed"))
-    # Sets that share a key mostly share all their keys' first holder too, who names their family.
+    # Many sets had no rival but their own copies.
+    alone = loners(sets.select(F.col("set_id").alias("doc_id"), "text"), similarity).toDF("set_id", "size")
+    probes, listed = postings(sets.join(per_document(alone), "set_id", "left_anti"), similarity)
+    posted = probes.withColumn("probing", F.lit(True)).unionByName(listed.withColumn("probing", F.lit(False)))
+    # Sets that share a key mostly share their keys' first prober too, who names their family.
+    leaders = materialise(probes.groupBy("key").agg(F.min("set_id").alias("leader")))
     members = materialise(
-        lookup(posted, materialise(keys.where("probed")), "key", spread_by="set_id")
+        lookup(posted, leaders, "key", spread_by="set_id")
+        .repartition("set_id")
         .groupBy("set_id")
         .agg(
             F.min("leader").alias("family"),

@@ -82,8 +82,8 @@ def loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return cleared.groupBy("doc_id", "size").count().where(F.col("count") == bands).select("doc_id", "size")
 
 
-def postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For sets with a ``set_id`` and ``text``, the index lists (``key``) that each is ``probing`` or else is in.
+def postings(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """For sets with a ``set_id`` and ``text``: the index lists (``key``) that each probes, and those that it is in.
 
     Of any two similar sets, one probes a list that the other is in. A signature names the list of the segments that
     have it, and its complement the list of those that have it after one deletion.
@@ -102,8 +102,8 @@ def postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     matched = materialise(lookup(entries, lists, "signature", spread_by="set_id"))
     key = F.when(whole, F.col("signature")).otherwise(F.bitwise_not("signature"))
-    indexed = matched.where(home).select("set_id", key.alias("key"), F.lit(False).alias("probing"))
-    return indexed.unionByName(_cheapest_probes(matched, home, similarity).withColumn("probing", F.lit(True)))
+    listed = matched.where(home).select("set_id", key.alias("key"))
+    return materialise(_cheapest_probes(matched, home, similarity)), listed
 
 
 def _cheapest_probes(matched: DataFrame, home: Column, similarity: Similarity) -> DataFrame:
