@@ -1,4 +1,4 @@
-"""Groups of near duplicates from an exact Jaccard join on word shingles.
+"""An exact Jaccard join on word shingles, and the groups of near duplicates that it connects.
 
 Texts that provably have no partner are set aside, equal texts are combined, and the rest get their candidates from
 the pigeonhole index. A group of n near copies has n squared links but needs only n to connect it, so candidates are
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.batches import map_values
 from stayledger.llm.corpus import per_document, whole_row, whole_text
-from stayledger.llm.link_tiles import spanning_links
+from stayledger.llm.link_tiles import verified_links
 from stayledger.llm.pigeonhole import Similarity, loners, postings
 from stayledger.llm.shingles import hashed_shingles
 from stayledger.llm.staging import settle
@@ -26,12 +26,13 @@ from stayledger.operators.skew import lookup, mark_known
 from stayledger.sources.scratch import materialise
 
 _BATCH_BYTES = 1 << 20
+_LANE_BYTES = 1 << 19
 # What a member of a tile weighs beside its text, so that tiles of very short texts are bounded too.
 _MEMBER_BYTES = 256
 
 
 def near_duplicate_components(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, *, lane_bytes: int = 1 << 19
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, *, lane_bytes: int = _LANE_BYTES
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, and ``component_id``: the smallest id that a chain of links reaches.
 
@@ -39,11 +40,36 @@ def near_duplicate_components(
     without words, null included, links with nothing. Repeated rows link with each other, and a null id is passed over
     in naming a component. ``lane_bytes`` bounds the text on each side of a tile and doesn't change the result.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and shingles need at least one word")
-    similarity = Similarity(Fraction(threshold).limit_denominator(10_000), width)
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return settle(docs.sparkSession, lambda: _components(texts, similarity, lane_bytes))
+    similarity = _similarity(threshold, width)
+    return settle(docs.sparkSession, lambda: _components(docs, similarity, lane_bytes))
+
+
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, *, lane_bytes: int = _LANE_BYTES
+) -> DataFrame:
+    """Every link once, as ``doc_id``, a no smaller ``other_id`` and their ``jaccard`` index.
+
+    Rows with equal texts are represented by their smallest id, and each of the others is paired only with that. Rows
+    without an id or without words are in no pair. Unlike components, this result can grow with the square of a group.
+    """
+    similarity = _similarity(threshold, width)
+
+    def find_pairs() -> DataFrame:
+        _, others, sets = _distinct_sets(docs.where(F.col("doc_id").isNotNull()), similarity)
+        tiles = _remaining_tiles(_members(sets, similarity).withColumn("component", F.col("set_id")), lane_bytes)
+        links = found = materialise(verified_links(tiles, similarity, spanning=False))
+        for end, other_end in ("ab", "ba"):
+            ids = sets.select(F.col("set_id").alias(end), F.col("first_id").alias(f"{end}_id"))
+            links = lookup(links, ids, end, spread_by=other_end, like=found)
+        copies = lookup(others.select("doc_id", "digest"), sets.drop("text"), "digest", spread_by="doc_id")
+        return (
+            links.select(F.least("a_id", "b_id"), F.greatest("a_id", "b_id"), "jaccard")
+            .union(copies.where("doc_id != first_id").select("first_id", "doc_id", F.lit(1.0)))
+            .toDF("doc_id", "other_id", "jaccard")
+            .distinct()
+        )
+
+    return settle(docs.sparkSession, find_pairs)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -55,7 +81,15 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return docs.select(whole_row(), key).join(per_document(dropped), "key", "left_anti").select("row.*")
 
 
-def _components(texts: DataFrame, similarity: Similarity, lane_bytes: int) -> DataFrame:
+def _similarity(threshold: float, width: int) -> Similarity:
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and shingles need at least one word")
+    return Similarity(Fraction(threshold).limit_denominator(10_000), width)
+
+
+def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that can't have a partner, all others with their text's digest, and those texts once each."""
+    texts = docs.select("doc_id", whole_text().alias("text"))
     single_ids = texts.groupBy("doc_id").count().where(F.col("count") == 1)
     alone = materialise(loners(texts, similarity).join(single_ids, "doc_id", "left_semi"))
     size = map_values(lambda batch: pa.array(hashed_shingles(batch, similarity.width)[1]), "text", "long", _BATCH_BYTES)
@@ -67,9 +101,14 @@ def _components(texts: DataFrame, similarity: Similarity, lane_bytes: int) -> Da
         .agg(F.min("doc_id").alias("first_id"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
+    return alone, others, sets
+
+
+def _components(docs: DataFrame, similarity: Similarity, lane_bytes: int) -> DataFrame:
+    alone, others, sets = _distinct_sets(docs, similarity)
     labelled = materialise(
         sets.drop("text")
-        .join(_connect(sets, similarity, lane_bytes), "set_id", "left")
+        .join(_connect(_members(sets, similarity), similarity, lane_bytes), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
     names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -80,15 +119,15 @@ def _components(texts: DataFrame, similarity: Similarity, lane_bytes: int) -> Da
     )
 
 
-def _connect(sets: DataFrame, similarity: Similarity, lane_bytes: int) -> DataFrame:
-    """The ``component`` of every ``set_id`` that has a candidate, named by one of its sets."""
+def _members(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that have a candidate, with their text, their keys and their ``family``."""
     # Many sets had no rival but their own copies.
     alone = loners(sets.select(F.col("set_id").alias("doc_id"), "text"), similarity).toDF("set_id", "size")
     probes, listed = postings(sets.join(per_document(alone), "set_id", "left_anti"), similarity)
     posted = probes.withColumn("probing", F.lit(True)).unionByName(listed.withColumn("probing", F.lit(False)))
     # Sets that share a key mostly share their keys' first prober too, who names their family.
     leaders = materialise(probes.groupBy("key").agg(F.min("set_id").alias("leader")))
-    members = materialise(
+    return materialise(
         lookup(posted, leaders, "key", spread_by="set_id")
         .repartition("set_id")
         .groupBy("set_id")
@@ -99,13 +138,17 @@ def _connect(sets: DataFrame, similarity: Similarity, lane_bytes: int) -> DataFr
         )
         .join(sets.select("set_id", "text", (F.octet_length("text") + _MEMBER_BYTES).alias("weight")), "set_id")
     )
-    likely = connected_components(spanning_links(_family_tiles(members, lane_bytes), similarity))
+
+
+def _connect(members: DataFrame, similarity: Similarity, lane_bytes: int) -> DataFrame:
+    """Each member's ``set_id`` with its ``component``, which one of its sets names."""
+    likely = connected_components(verified_links(_family_tiles(members, lane_bytes), similarity))
     labels = materialise(
         members.select("set_id")
         .join(likely.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    remaining = spanning_links(_remaining_tiles(members.join(labels, "set_id"), lane_bytes), similarity)
+    remaining = verified_links(_remaining_tiles(members.join(labels, "set_id"), lane_bytes), similarity)
     merges = materialise(connected_components(remaining).toDF("component", "merged"))
     merged = lookup(labels, merges, "component", "left", spread_by="set_id")
     return merged.select("set_id", F.coalesce("merged", "component").alias("component"))
@@ -142,10 +185,10 @@ def _remaining_tiles(members: DataFrame, lane_bytes: int) -> DataFrame:
     span = (F.min("component").alias("lowest"), F.max("component").alias("highest"))
     meets_another = (F.col("component") != F.col("lowest")) | (F.col("component") != F.col("highest"))
     askers = materialise(probing.groupBy("key").agg(*span))
-    hosts = materialise(lookup(listed, askers, "key", spread_by="set_id").where(meets_another).drop("lowest", "highest"))
-    pools = hosts.groupBy("key", "pool").agg(*span)
-    pools = materialise(pools.groupBy("key").agg(F.collect_list(F.struct("pool", "lowest", "highest")).alias("pools")))
-    visitors = lookup(probing.drop("pool"), pools, "key", spread_by="set_id").select("*", F.inline("pools"))
+    asked = lookup(listed, askers, "key", spread_by="set_id")
+    hosts = materialise(asked.where(meets_another).drop("lowest", "highest"))
+    pools = materialise(hosts.groupBy("key", "pool").agg(*span))
+    visitors = lookup(probing.drop("pool"), pools, "key", spread_by="set_id")
     seats = materialise(
         visitors.where(meets_another)
         .select("set_id", "pool", "weight", F.lit(True).alias("visits"))

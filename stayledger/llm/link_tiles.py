@@ -1,4 +1,4 @@
-"""Verifying Jaccard candidates in tiles of bounded size, without ever listing their pairs as rows."""
+"""Verifying Jaccard candidates in tiles of bounded size, without ever listing candidate pairs as rows."""
 
 from __future__ import annotations
 
@@ -17,22 +17,24 @@ from stayledger.llm.shingles import numbered_shingles
 _BLOCK_BYTES = 1 << 20
 
 
-def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges ``(a, b)`` between components, just enough to connect what the similar pairs of each tile connect.
+def verified_links(members: DataFrame, similarity: Similarity, *, spanning: bool = True) -> DataFrame:
+    """Edges ``(a, b, jaccard)`` between the components of the similar pairs in each tile.
 
     A member has a ``tile``, its ``component`` so far, its ``text``, and the keys that it ``probes`` and is ``listed``
-    under. A pair is compared, by its very words, if one probes a key of the other and they aren't yet connected.
+    under. A pair is compared, by its very words, if one probes a key of the other and their components differ. If
+    ``spanning``, components merge as links are found, so there are only as many edges as it takes to connect them.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "tile", "text", _BLOCK_BYTES):
             sets = _Sets(block["text"], similarity)
-            firsts = np.flatnonzero(changes(block["tile"].to_numpy())).tolist()
-            edges = [edge for a, b in pairwise([*firsts, len(block)]) for edge in _link_tile(block[a:b], a, sets)]
-            yield pa.record_batch(list(np.array(edges, np.int64).reshape(-1, 2).T), names=["a", "b"])
+            tiles = pairwise([*np.flatnonzero(changes(block["tile"].to_numpy())).tolist(), len(block)])
+            edges = [edge for first, last in tiles for edge in _link_tile(block[first:last], first, sets, spanning)]
+            if edges:
+                yield pa.record_batch([np.concatenate(column) for column in zip(*edges)], names=["a", "b", "jaccard"])
 
     by_tile = members.select("tile", "component", "text", "probes", "listed").repartition("tile")
-    return by_tile.sortWithinPartitions("tile").mapInArrow(verify, "a long, b long")
+    return by_tile.sortWithinPartitions("tile").mapInArrow(verify, "a long, b long, jaccard double")
 
 
 class _Sets:
@@ -42,16 +44,18 @@ class _Sets:
         self.offsets = offsets_of(self.sizes)
         self.last_held_by = np.full(len(self.shingles), -1, np.int32)
 
-    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Whether each of the others is similar to the one."""
+    def similar(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the others that are similar to the one, and their Jaccard indexes."""
         self.last_held_by[self.shingles[self.offsets[one] : self.offsets[one + 1]]] = one
         sizes = self.sizes[others]
         shared = self.last_held_by[self.shingles[ranges(self.offsets[others], sizes)]] == one
         common = np.add.reduceat(shared, offsets_of(sizes)[:-1])
-        return common * self.whole >= (self.sizes[one] + sizes - common) * self.share
+        either = self.sizes[one] + sizes - common
+        enough = common * self.whole >= either * self.share
+        return others[enough], (common / either)[enough]
 
 
-def _link_tile(tile: pa.RecordBatch, first: int, sets: _Sets) -> Iterator[tuple[int, int]]:
+def _link_tile(tile: pa.RecordBatch, first: int, sets: _Sets, spanning: bool) -> Iterator[tuple[np.ndarray, ...]]:
     component = tile["component"].to_numpy().copy()
     keys = tile["listed"].flatten().to_numpy()
     order = keys.argsort()
@@ -65,7 +69,8 @@ def _link_tile(tile: pa.RecordBatch, first: int, sets: _Sets) -> Iterator[tuple[
         starts, ends = (keys.searchsorted(probes.values.to_numpy(), side) for side in ("left", "right"))
         found = np.zeros(len(tile), bool)
         found[holders[ranges(starts, ends - starts)]] = True
-        candidates = np.flatnonzero(found & apart)
-        joined = np.unique(component[candidates[sets.similar(first + member, first + candidates)]])
-        yield from ((component[member], other) for other in joined)
-        component[np.isin(component, joined)] = component[member]
+        similar, jaccard = sets.similar(first + member, first + np.flatnonzero(found & apart))
+        joined, witness = np.unique(component[similar - first], return_index=True)
+        yield np.full(len(joined), component[member]), joined, jaccard[witness]
+        if spanning:
+            component[np.isin(component, joined)] = component[member]

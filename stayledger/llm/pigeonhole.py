@@ -116,14 +116,18 @@ def _cheapest_probes(matched: DataFrame, home: Column, similarity: Similarity) -
         return F.sum(F.when(F.col("unit") == unit, F.col("cost")).otherwise(0))
 
     signature, equal = F.col("signature"), F.col("equal")
-    of_segment = F.array(probe(1, signature, equal - home.cast("int")), probe(2, F.bitwise_not(signature), F.col("one_more")))
+    of_segment = F.array(
+        probe(1, signature, equal - home.cast("int")), probe(2, F.bitwise_not(signature), F.col("one_more"))
+    )
     probes = F.when(F.col("whole"), of_segment).otherwise(F.array(probe(2, signature, equal)))
     units = (
         matched.select("set_id", "size", "band", "part", F.inline(probes))
         .where(F.col("cost") > 0)
         .repartition("set_id")
         .groupBy("set_id", "size", "band", "part")
-        .agg(cost_of(1).alias("first"), cost_of(2).alias("second"), F.collect_list(F.struct("unit", "key")).alias("keys"))
+        .agg(
+            cost_of(1).alias("first"), cost_of(2).alias("second"), F.collect_list(F.struct("unit", "key")).alias("keys")
+        )
         .withColumn("unit", F.explode(F.lit([1, 2])))
     )
     # A part's second unit can only follow its first. Both units of the parts that aren't listed are free.
@@ -170,7 +174,9 @@ class _Segments(NamedTuple):
     hashes: np.ndarray  # those of all segments' shingles, one segment after the other
 
 
-def _segments_of(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[pa.RecordBatch, _Segments]]:
+def _segments_of(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[tuple[pa.RecordBatch, _Segments]]:
     share, whole = similarity.threshold.as_integer_ratio()
     parts_in_band = np.array(similarity.parts())
     for rows in (batch[part] for batch in batches for part in even_slices(batch["text"], _BATCH_BYTES)):
