@@ -32,8 +32,10 @@ def drop_exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame
     A null text equals the empty one, a null id is the smallest, and of repeated rows exactly one stays.
     """
     rows = docs.select(whole_row(), whole_text().alias("content"))
-    winner = F.max_by("row", F.struct("row.doc_id")).alias("row")
-    return _combine(rows, digest, winner).select("row.*")
+    # The text travels only as the key. Its place in the row just remembers whether it was null.
+    hollow = rows.withColumn("row", F.col("row").withField("text", F.left("row.text", F.lit(0))))
+    winners = _combine(hollow, digest, F.max_by("row", F.struct("row.doc_id")).alias("row"))
+    return winners.select(F.col("row").withField("text", F.concat("row.text", "content")).alias("row")).select("row.*")
 
 
 def exact_duplicate_groups(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
