@@ -38,7 +38,7 @@ def load_lines(
         for table in targets
     )
     unsound = judged.where(~is_ok()).select("line_no", "target_table", "status", "payload")
-    clashes = materialise(verdicts.where(~is_ok()).drop("key_value"))
+    clashes = verdicts.where(~is_ok()).drop("key_value")
     clashing = clashes.join(narrow_to(accepted(judged), clashes, "line_no").select("line_no", "payload"), "line_no")
     refused = Edit("refused_lines", "append", unsound.unionByName(clashing))
     outcomes = verdicts.unionByName(unsound.drop("payload"), allowMissingColumns=True)
