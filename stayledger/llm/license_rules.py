@@ -25,8 +25,8 @@ class Rulebook(NamedTuple):
 
 
 _CUES = (
-    *("licen", "right", "permi", "warrant", "liab", "redistribut", "domain"),
-    *("commons", "gpl", "bsd", "apache", "cc0", "cc by", "cc-by"),
+    *("licen", "right", "permi", "warrant", "liab", "redistribut", "domain", "advertising"),
+    *("commons", "gpl", "gfdl", "bsd", "apache", "cc0", "cc by", "cc-by"),
 )
 
 # The wording that marks the sentences of the common licence texts and notices.
@@ -38,31 +38,50 @@ _WORDING = {
     "mit_condition": r"the above copyright notice and this permission notice shall be included in all copies",
     "mit_as_is": r"the software is provided as is without warranty of any kind",
     "isc_permission": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or "
-    r"without fee is hereby granted provided that",
+    r"without fee is hereby granted",
+    "isc_condition": r"provided that the above copyright notice and this permission notice appear in all copies",
+    "isc_as_is": r"the software is provided as is and (?:\w+ ){1,8}disclaims? all warranties",
     "bsd_permission": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
+    "bsd_advertising": r"all advertising materials mentioning features or use of this software must display",
     "bsd_no_endorsement": r"be used to endorse or promote products derived from this software without specific prior "
     r"written permission",
     "bsd_as_is": r"as is and any express(?:ed)? or implied warranties",
+    "zlib_as_is": r"this software is provided as is without any express or implied warranty",
+    "zlib_liability": r"in no event will the authors? be held liable for any damages",
+    "zlib_permission": r"permission is granted to anyone to use this software for any purpose including commercial",
+    "boost_permission": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_condition": r"the copyright notices in the software and this entire statement",
+    "apache_title": r"apache license 2 january 2004",
+    "apache_terms": r"terms and conditions for use reproduction and distribution",
+    "gnu_verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "cc0_title": r"creative commons legal code cc0 1 universal",
     "unlicense_release": r"this is free and unencumbered software released into the public domain",
     "public_domain": r"(?:released into|dedicated to|placed in(?:to)?) the public domain",
 }
 
+_BSD_OPENING = "bsd_permission bsd_source bsd_binary"
 _TEXT_RULES = (
-    Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_no_endorsement bsd_as_is?"),
-    Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_as_is"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD_OPENING} bsd_advertising bsd_no_endorsement? bsd_as_is?"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD_OPENING} bsd_no_endorsement bsd_as_is?"),
+    Rule("BSD-2-Clause", "permissive", f"{_BSD_OPENING} bsd_as_is"),
     Rule("MIT", "permissive", "mit_permission mit_condition mit_as_is?"),
     Rule("MIT-0", "permissive", "mit_permission mit_as_is"),
-    Rule("ISC", "permissive", "isc_permission"),
+    Rule("ISC", "permissive", "isc_permission isc_condition isc_as_is?"),
+    Rule("0BSD", "permissive", "isc_permission isc_as_is"),
+    Rule("Zlib", "permissive", "zlib_as_is zlib_liability zlib_permission"),
+    Rule("BSL-1.0", "permissive", "boost_permission boost_condition mit_as_is?"),
+    Rule("Apache-2.0", "permissive", "apache_title apache_terms"),
+    Rule("CC0-1.0", "public_domain", "cc0_title"),
     Rule("Unlicense", "public_domain", "unlicense_release"),
     Rule("LicenseRef-Public-Domain", "public_domain", "public_domain"),
 )
 
 # How a sentence puts a work under a licence that it names.
 _GRANT = (
-    r"(?:(?:licensed|released|distributed|published|available|provided|modify it|to you) under|subject to|governed by"
-    r"|spdx license identifier) (?:the terms of )?(?:the |an? )?"
+    r"(?:(?:licensed|released|distributed|published|available|provided|modify it|modify this document|to you) under"
+    r"|subject to|governed by|spdx license identifier) (?:the terms of )?(?:the |an? )?"
 )
 
 # The GNU licences: identifier, category, spellings and versions.
@@ -70,6 +89,7 @@ _GNU = (
     ("AGPL", "copyleft", "affero general public license|agpl", ("3.0",)),
     ("LGPL", "weak_copyleft", "(?:lesser|library) general public license|lgpl", ("2.1", "2.0", "3.0")),
     ("GPL", "copyleft", "general public license|gpl", ("1.0", "2.0", "3.0")),
+    ("GFDL", "copyleft", "free documentation license|gfdl", ("1.1", "1.2", "1.3")),
 )
 # The Creative Commons elements with their long names, the licences made of them, and their versions.
 _CC_ELEMENTS = {"BY": "attribution", "NC": "non ?commercial", "ND": "no ?deriv(?:ative)?s", "SA": "share ?alike"}
@@ -96,10 +116,15 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         ("MIT-0", "permissive", "mit 0"),
         ("MIT", "permissive", "mit"),
         ("ISC", "permissive", "isc"),
+        ("Zlib", "permissive", "zlib"),
+        ("BSL-1.0", "permissive", "boost software license|bsl 1(?! 1)"),
+        ("0BSD", "permissive", "0bsd"),
+        ("BSD-4-Clause", "permissive", "bsd 4 clause|(?:4 clause|original) bsd"),
         ("BSD-3-Clause", "permissive", "bsd 3 clause|(?:3 clause|new|modified) bsd"),
         ("BSD-2-Clause", "permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
         ("BSD", "permissive", "bsd"),
         ("MPL-2.0", "weak_copyleft", "(?:mozilla public license|mpl) 2"),
+        ("MPL-1.1", "weak_copyleft", "(?:mozilla public license|mpl) 1 1"),
         ("EPL-2.0", "weak_copyleft", "(?:eclipse public license|epl) 2"),
         ("EPL-1.0", "weak_copyleft", "(?:eclipse public license|epl) 1"),
         ("CC0-1.0", "public_domain", "cc0|creative commons (?:cc0|zero)"),
@@ -120,12 +145,27 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     return named
 
 
+def _gnu_titles() -> list[tuple[str, str, str]]:
+    """Identifier, category and pattern of the dated headings with which the whole GNU texts begin."""
+    date = r"(?:\d+ )?[a-z]+ \d{4}"
+    return [
+        (f"{family}-{version}-only", category, f"gnu (?:{spellings}) {_normal_version(version)} {date}")
+        for family, category, spellings, versions in _GNU
+        for version in versions
+    ]
+
+
 def common_licenses() -> Rulebook:
     """The usual open-source and Creative Commons licences, and a bare reservation of all rights."""
-    named = _named_licenses()
+    named, titled = _named_licenses(), _gnu_titles()
     grants = {f"grant_{name}": f"{_GRANT}(?:{pattern})" for name, _, pattern in named}
-    rules = [*_TEXT_RULES, *(Rule(name, category, f"grant_{name}") for name, category, _ in named)]
+    titles = {f"title_{name}": pattern for name, _, pattern in titled}
+    rules = [
+        *_TEXT_RULES,
+        *(Rule(name, category, f"title_{name} copyright? gnu_verbatim") for name, category, _ in titled),
+        *(Rule(name, category, f"grant_{name}") for name, category, _ in named),
+    ]
     # Just before a grant, "all rights reserved" only belongs to the copyright notice.
     rules = [rule._replace(sentences=f"rights_reserved? {rule.sentences}") for rule in rules]
     reservation = Rule("LicenseRef-All-Rights-Reserved", "reserved", "rights_reserved")
-    return Rulebook(_CUES, _WORDING | grants, (*rules, reservation))
+    return Rulebook(_CUES, _WORDING | titles | grants, (*rules, reservation))

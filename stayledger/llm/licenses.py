@@ -21,12 +21,14 @@ from stayledger.llm.license_rules import CATEGORIES, Rule, Rulebook, common_lice
 # A sentence with a cue that matches no pattern, and one without a cue. No rule reaches across either.
 UNKNOWN, _PROSE = "unknown", "prose"
 
-# A full stop, but not that of "v. 2.0".
-_SENTENCE_END = r"""[.!?](?<!\bv\.)["')]?\s"""
+# A full stop, but not that of "v. 2.0", an initial or a company's name.
+_SENTENCE_END = r"""[.!?](?<!\b(?:[a-z]|co|corp|inc|llc|ltd)\.)["')]?\s"""
 # Numbers of clauses and comment markers are no sentences.
 _HAS_A_WORD = r"\p{L}{2}"
 _NORMALISATIONS = (
     ("licenc", "licens"),
+    # Every licence of an SPDX expression gets a tag of its own.
+    (r"((?:spdx-license-identifier:|\G(?!^))[^\n]*?) (?:and|or) (?!later)", "$1 spdx-license-identifier: "),
     (r"(?<=\d)\.0\b", ""),
     (r"(?<=\d)\+", " or later"),
     (r"[^\p{L}\p{N}]+", " "),

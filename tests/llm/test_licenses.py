@@ -28,15 +28,47 @@ MIT = [
 GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
 Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any
 later version."""
+ADVERTISING = " * 3. All advertising materials mentioning features or use of this software must display our name."
+ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    'granted{}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.'
+)
+ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages. Permission is granted to anyone to use this software for any purpose, including
+commercial applications."""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software.
+The copyright notices in the Software and this entire statement must be included."""
+APACHE_TEXT = "Apache License\n Version 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"
+GNU_TEXT = """GNU {}\n\n Copyright (C) 2007 A Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies\n of this license document."""
 
 CASES = {
+    "four clauses": ("\n".join([*BSD[:3], ADVERTISING, *BSD[3:]]), ["BSD-4-Clause"], "permissive"),
     "three clauses": (NOTICE + "\n".join(BSD), ["BSD-3-Clause"], "permissive"),
+    "stops within the holder's name": (
+        NOTICE + "\n".join(BSD).replace("the holder", "A. N. Example Inc."),
+        ["BSD-3-Clause"],
+        "permissive",
+    ),
     "two clauses": ("\n".join(BSD[:3] + BSD[4:]), ["BSD-2-Clause"], "permissive"),
     "clauses out of order": ("\n".join([BSD[0], BSD[2], BSD[1], *BSD[3:]]), [], None),
     "a foreign clause": ("\n".join([*BSD[:3], "3. No licence is given for weapons.", BSD[4]]), [], None),
     "full text": ("\n".join(MIT), ["MIT"], "permissive"),
     "without its condition": ("\n".join(MIT[::2]), ["MIT-0"], "permissive"),
     "sentences far apart": (f"{MIT[0]} {prose(30, seed=1)}. {MIT[1]}", [], None),
+    "with a proviso": (ISC.format(ISC_CONDITION), ["ISC"], "permissive"),
+    "without the proviso": (ISC.format(""), ["0BSD"], "permissive"),
+    "disclaimer first": (NOTICE + ZLIB, ["Zlib"], "permissive"),
+    "to organisations too": (BOOST, ["BSL-1.0"], "permissive"),
+    "heading and terms": (APACHE_TEXT, ["Apache-2.0"], "permissive"),
+    "dated heading": (GNU_TEXT.format("GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"), ["GPL-3.0-only"], "copyleft"),
+    "minor version in a heading": (
+        GNU_TEXT.format("LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999"),
+        ["LGPL-2.1-only"],
+        "weak_copyleft",
+    ),
+    "a heading that is only cited": ("See the GNU General Public License, Version 2, June 1991.", [], None),
     "or later": (GPL, ["GPL-2.0-or-later"], "copyleft"),
     "one version": ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     "abbreviated": ("Released under LGPLv2.1+", ["LGPL-2.1-or-later"], "weak_copyleft"),
@@ -44,6 +76,11 @@ CASES = {
     "british": ("Licenced under the Apache Licence, Version 2.0.", ["Apache-2.0"], "permissive"),
     "a stop within": ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     "tag": ("// SPDX-License-Identifier: BSD-3-Clause\nint x;", ["BSD-3-Clause"], "permissive"),
+    "expression": (
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-or-later\nfor Linux or BSD",
+        ["MIT", "Apache-2.0", "GPL-2.0-or-later"],
+        "copyleft",
+    ),
     "long name": ("Available under a Creative Commons Attribution-ShareAlike 3.0 deed", ["CC-BY-SA-3.0"], "copyleft"),
     "two licences": (
         "no full stop\nLicensed under CC BY-NC 4.0\nReleased under the MIT License.",
