@@ -50,11 +50,11 @@ def fit_language_model(
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
     At most ``sample_rows`` of them, in about equal numbers per language, each give an excerpt of a kilobyte from
-    anywhere in the text. Hashes of the texts choose both, so the model doesn't depend on ids, order or partitioning.
-    More languages than a handful call for more filters and steps.
+    anywhere in the text. Hashes of the texts choose both, so the model doesn't depend on ids, order or partitioning,
+    nor on how often a text is copied. More languages than a handful call for more filters and steps.
     """
-    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull())
-    counts = dict(labelled.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
+    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & _has_letter())
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(_MAX_LANGUAGES + 1))
     if len(counts) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} different values")
     sample = sorted(_excerpts(labelled, counts, sample_rows).collect()) if counts else []
@@ -97,13 +97,13 @@ def _has_letter() -> Column:
 
 
 def _excerpts(labelled: DataFrame, counts: dict[str, int], sample_rows: int) -> DataFrame:
-    """The rows that come first in a shuffle of each language, with an excerpt of their text."""
-    rows_of_language = F.create_map(*(F.lit(item) for entry in counts.items() for item in entry))[F.col("lang")]
-    place = F.pmod(F.xxhash64("text"), rows_of_language)
+    """An excerpt of the texts that come first in a shuffle of each language, which has about ``counts`` of them."""
+    texts_of_language = F.create_map(*(F.lit(item) for entry in counts.items() for item in entry))[F.col("lang")]
+    place = F.pmod(F.xxhash64("text"), texts_of_language)
     start = F.pmod(F.hash("text"), F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1)))
     excerpt = F.substring(F.lower("text").cast("binary"), start + 1, _EXCERPT_BYTES)
     return (
-        labelled.where((place < sample_rows / len(counts)) & _has_letter())
+        labelled.where(place < sample_rows / len(counts))
         .select(place.alias("place"), "lang", excerpt.alias("excerpt"))
         .distinct()
         .orderBy("place", "lang", "excerpt")

@@ -79,6 +79,15 @@ def test_the_sample_is_bounded_and_balanced_and_ignores_order(spark, monkeypatch
     assert len(labels) <= 24 and min(Counter(labels).values()) >= 4 and np.diff(offsets).max() == 1024
 
 
+def test_copies_and_texts_without_letters_do_not_crowd_a_language_out_of_the_sample(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(language_id, "train", lambda *arrays, **_: samples.append([a.tolist() for a in arrays]))
+    crowd = [*[LABELLED[-1]] * 5000, *((n, str(n), "south") for n in range(5000))]
+    for rows in (LABELLED, LABELLED + crowd):
+        assert fit_language_model(documents(spark, rows), sample_rows=24).languages == ("east", "north", "south")
+    assert samples[0] == samples[1]
+
+
 def test_held_out_accuracy_and_that_held_out_labels_are_never_used(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.01")
     languages, found = dict(stored_rows(folder, "doc_id", "lang")), bag(document_languages(spark, folder))
