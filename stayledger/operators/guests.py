@@ -10,6 +10,7 @@ from stayledger.functions.stays import is_open
 from stayledger.functions.times import month_of
 from stayledger.operators.billing import finished, priced, service_totals, with_charges
 from stayledger.operators.rooms import typed_rooms, with_room
+from stayledger.operators.running import first_rows
 from stayledger.tables import Tables
 
 
@@ -34,20 +35,17 @@ def lifetime_value(tables: Tables) -> DataFrame:
 def top_by_room_type(tables: Tables, places: int) -> DataFrame:
     """The guests with the most revenue in each room type, ties going to the lower id.
 
-    Guests are joined after summing, when none has more rows than there are types. Spark keeps each task's
-    leaders before it shuffles by type, so no task sees all guests of a type.
+    Guests are joined after summing, when none has more rows than there are types. No task sees all guests of a
+    type, however many places are asked for.
     """
     per_guest = (
         with_charges(priced(tables, finished(tables.bookings)), service_totals(tables.services))
         .groupBy("room_type", "guest_id")
         .agg(F.count("*").alias("bookings"), total("total_charges").alias("revenue"))
     )
-    place = F.row_number().over(Window.partitionBy("room_type").orderBy(F.desc("revenue"), "guest_id"))
-    return (
-        per_guest.join(tables.guests, "guest_id")
-        .select("room_type", place.alias("place"), "guest_id", "first_name", "last_name", "bookings", "revenue")
-        .where(F.col("place") <= places)
-    )
+    named = per_guest.join(tables.guests.select("guest_id", "first_name", "last_name"), "guest_id")
+    best = first_rows(named.withColumn("negated", -F.col("revenue")), "room_type", ["negated", "guest_id"], places)
+    return best.select("room_type", "place", "guest_id", "first_name", "last_name", "bookings", "revenue")
 
 
 def return_cohorts(tables: Tables) -> DataFrame:

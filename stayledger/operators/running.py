@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stayledger.operators.skew import SAMPLES_PER_SHARE, share_sample
+from stayledger.sources.scratch import materialise
 
 SLICE = "_slice"
 
@@ -169,3 +170,17 @@ def number_rows(
     slices = Slices(rows if like is None else like, None, order)
     ranked = slices.running(rows, _rank=running_sum(counted.cast("int")))
     return ranked.withColumn(name, F.when(counted, F.col("_rank") + after)).drop("_rank")
+
+
+def first_rows(rows: DataFrame, key: str, order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``place`` from 1.
+
+    Up to a limit, Spark keeps only each task's leaders before it shuffles by group. Beyond that limit a window
+    would get the whole group, so the rows are numbered in slices.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    else:
+        stored = materialise(rows)
+        placed = Slices(stored, key, order).running(stored, place=running_count())
+    return placed.where(F.col("place") <= count).withColumn("place", F.col("place").cast("int"))

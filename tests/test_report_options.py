@@ -10,6 +10,7 @@ from stayledger.plans.guests import top_guests_by_room_type
 from stayledger.plans.rooms import nightly_occupancy
 from stayledger.plans.services import approx_frequent_services, service_cost_outliers, services_ordered_together
 from tests.support.folders import mapping
+from tests.support.settings import settings
 
 INVENTORY = {
     "room_types": [{"room_type": "bunk", "daily_cost": Decimal(10)}],
@@ -28,6 +29,14 @@ def test_equal_revenue_puts_the_lower_guest_id_first(spark, folder):
     assert mapping(top_guests_by_room_type(spark, source, places=3), "place", "guest_id") == {1: 9, 2: 2, 3: 5}
 
 
+def test_more_places_than_spark_cuts_down_by_itself_are_numbered_in_slices(spark, any_dir):
+    expected = top_guests_by_room_type(spark, any_dir, places=900)
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 899}):
+        sliced = top_guests_by_room_type(spark, any_dir, places=900)
+    assert "_slice" in sliced._jdf.queryExecution().analyzed().toString()
+    assert sliced.dtypes == expected.dtypes and sorted(sliced.collect()) == sorted(expected.collect())
+
+
 def test_balances_are_taken_at_the_given_moment(spark, folder):
     source = folder(**INVENTORY, bookings=[stay(1), stay(2, check_in=datetime(2024, 5, 4))])
     assert mapping(open_balances(spark, source, at=datetime(2024, 5, 3, 12)), "booking_id", "balance") == {1: 30}
