@@ -15,6 +15,7 @@ from stayledger.operators.imports import given_text, given_value, is_for, judge_
 from stayledger.operators.running import Slices, running_count
 from stayledger.operators.skew import narrow_to
 from stayledger.schema import AUTO_KEYED, LONG, STORED, TEXT, Table
+from stayledger.session import all_at_once
 from stayledger.sources.scratch import materialise
 from stayledger.tables import Change, Edit, Tables, union
 
@@ -118,13 +119,17 @@ def _issue_ids(tables: Tables, targets: Sequence[Table], keyless: DataFrame, giv
         .groupBy("target_table")
         .agg(F.coalesce(F.max("given_id"), F.lit(0)), F.count("line_no"))
     )
-    starts = tables.last_ids(targets)
+    starts, tallied, ranked = all_at_once(
+        given.sparkSession,
+        lambda: tables.last_ids(targets),
+        tallies.collect,
+        lambda: materialise(Slices(keyless, "target_table", ["line_no"]).running(keyless, rank=running_count())),
+    )
     last_ids = dict(starts)
-    for name, highest_given, wanted in tallies.collect():
+    for name, highest_given, wanted in tallied:
         starts[name] = max(starts[name], highest_given)
         last_ids[name] = starts[name] + wanted
 
     start = per_target(targets, lambda table: F.lit(starts[table.name]).cast(LONG))
-    ranked = Slices(keyless, "target_table", ["line_no"]).running(keyless, rank=running_count())
     issued = ranked.select("line_no", "target_table", (start + F.col("rank")).alias("new_id"))
-    return Change(outcomes=materialise(issued), last_ids=last_ids)
+    return Change(outcomes=issued, last_ids=last_ids)
