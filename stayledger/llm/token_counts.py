@@ -3,11 +3,15 @@
 The distinct pre-tokens lie in one ragged array. In each step every one of them applies its own lowest-ranked pair,
 the array is compacted, and those with nothing left to merge leave with the number of symbols that survived. No ids
 are ever laid out for a whole text.
+
+A very long pre-token would take a pass over all its symbols for each of thousands of ranks. So every few steps it is
+cut wherever no merge could ever join the two sides, and its pieces go on as sequences of their own.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,9 @@ from stayledger.llm.pre_tokens import BATCH_BYTES, split_texts
 from stayledger.llm.ragged import offsets_of, places_in_runs
 from stayledger.llm.vocabulary import NO_MERGE, Vocabulary, load_vocabulary
 
+_LONG_SEQUENCE = 1024
+_STEPS_BETWEEN_CUTS = 8
+
 
 def token_count(text: Column | str, tokenizer_file: str) -> Column:
     """The number of tokens in a whole text, as the ``tokenizers`` library counts without adding special tokens.
@@ -37,15 +44,23 @@ def _count_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 def _surviving_symbols(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """For each sequence, which a gap ends, how many symbols are left after all merges."""
-    lengths = np.diff(np.flatnonzero(symbols == vocabulary.gap), prepend=-1)
+    lengths = _lengths(symbols, vocabulary)
     ranks = vocabulary.rank_of(symbols, np.roll(symbols, -1))
-    survivors = np.zeros(len(lengths), np.int32)
+    survivors = np.zeros_like(lengths)
     unfinished = np.arange(len(lengths))
-    while len(unfinished):
+    for step in count():
+        if not len(unfinished):
+            return survivors
+        if step % _STEPS_BETWEEN_CUTS == 0 and lengths.max() > _LONG_SEQUENCE:
+            cuts = _lasting_boundaries(symbols, vocabulary)
+            unfinished = np.repeat(unfinished, np.diff(cuts.searchsorted(offsets_of(lengths))) + 1)
+            symbols, ranks = np.insert(symbols, cuts, vocabulary.gap), np.insert(ranks, cuts, NO_MERGE)
+            lengths = _lengths(symbols, vocabulary)
+
         starts = offsets_of(lengths)[:-1]
         lowest = np.minimum.reduceat(ranks, starts)
         merging = lowest != NO_MERGE
-        survivors[unfinished[~merging]] = lengths[~merging] - 1
+        np.add.at(survivors, unfinished[~merging], lengths[~merging] - 1)
 
         stays = np.repeat(merging, lengths)
         at = np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths)))
@@ -60,4 +75,13 @@ def _surviving_symbols(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarra
         at = np.flatnonzero(ranks < 0)
         ranks[at] = vocabulary.rank_of(symbols[at], symbols[at + 1])
         ranks[at - 1] = vocabulary.rank_of(symbols[at - 1], symbols[at])
-    return survivors
+
+
+def _lengths(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    return np.diff(np.flatnonzero(symbols == vocabulary.gap), prepend=-1)
+
+
+def _lasting_boundaries(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The positions within sequences at which a token is certain to begin."""
+    left, right = symbols[:-1], symbols[1:]
+    return np.flatnonzero((left != vocabulary.gap) & (right != vocabulary.gap) & ~vocabulary.can_join(left, right)) + 1

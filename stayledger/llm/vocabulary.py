@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -66,6 +66,25 @@ class Vocabulary:
         places = self.pair_keys.searchsorted(keys)
         return np.where(self.pair_keys[places] == keys, self.pair_ranks[places], NO_MERGE)
 
+    def can_join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether neighbouring symbols could end up in one token, as they are or after growing outward."""
+        keys = _pair_keys(left, right)
+        return self._seam_keys[self._seam_keys.searchsorted(keys)] == keys
+
+    @cached_property
+    def _seam_keys(self) -> np.ndarray:
+        """Every pair that stands at the seam of some merge while its two halves are built, in ascending order."""
+        keys = self.pair_keys[:-1]
+        halves = np.full((2, self.gap), -1)
+        halves[:, self.merged_ids[self.pair_ranks[:-1]]] = np.divmod(keys, 1 << 32)
+        seams = [self.pair_keys]
+        while len(keys):
+            left, right = np.divmod(keys, 1 << 32)
+            left, right = np.append(halves[1, left], left), np.append(right, halves[0, right])
+            keys = np.unique(_pair_keys(left, right)[(left >= 0) & (right >= 0)])
+            seams.append(keys)
+        return np.unique(np.concatenate(seams))
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in a folder, by default the one that ``TOKENIZER_DIR`` names."""

@@ -1,10 +1,13 @@
 """Encoding, decoding and counting give exactly what the ``tokenizers`` library gives."""
 
 import json
+import random
+import string
 from collections import Counter
 from functools import cache
 from hashlib import sha256
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from stayledger.llm import token_counts
 from stayledger.llm.bpe import decode, encode, encode_batch, round_trip
 from stayledger.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, bpe_round_trip, document_token_counts
 from stayledger.llm.token_counts import _count_batch, token_count
@@ -59,6 +63,22 @@ def test_very_long_pre_tokens(tokenizer_file):
     assert_batch_agrees(["a" * 100_001, "-" * 777, " " * 5000, prose(1500, seed=1).replace(" ", "")], tokenizer_file)
 
 
+@settings(deadline=None)
+@given(st.lists(TEXTS | st.text("aeinrst", max_size=60), min_size=1, max_size=20))
+def test_cutting_every_sequence_at_every_step_changes_no_count(tokenizer_file, texts):
+    with patch.multiple(token_counts, _LONG_SEQUENCE=0, _STEPS_BETWEEN_CUTS=1):
+        assert_batch_agrees(texts, tokenizer_file)
+
+
+def test_an_unbroken_word_with_thousands_of_ranks_is_counted_in_few_steps(tokenizer_file):
+    draw = random.Random(0)
+    tokens = sorted(token for token in library(tokenizer_file).get_vocab() if token.isascii() and token.isalpha())
+    texts = ["".join(draw.choices(parts, k=20_000)) for parts in (string.ascii_lowercase, "acgt", tokens)]
+    with patch.object(token_counts, "places_in_runs", wraps=token_counts.places_in_runs) as once_a_step:
+        assert_batch_agrees(texts, tokenizer_file)
+    assert once_a_step.call_count < 1024
+
+
 def test_the_column_functions_handle_odd_rows(spark, tokenizer_file):
     coded = documents(spark, odd_rows(), clashing=True).select(
         "text",
