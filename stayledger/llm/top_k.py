@@ -4,7 +4,8 @@ Queries and candidates are hashed into blocks of bounded size, and every query b
 one tile, so neither side is broadcast. A tile holds its candidates vertically, one row per dimension, and adds up
 scores a block of dimensions at a time. The dimensions still to come can add at most the product of the two
 remaining norms. A candidate that even then can't beat a query's k-th best score is dropped for that query, and the
-survivors are compacted. Only k rows per query leave a tile.
+survivors are compacted. The longest candidates come first, so the scores to beat rise early and the search ends where
+the rest are too short to reach them. Only k rows per query leave a tile.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ _QUERIES_AT_ONCE = 64
 _FIRST_STRIPE, _WIDEST_STRIPE = 64, 2048
 # Below this share of surviving pairs, following them one by one is cheaper than a matrix product.
 _SPARSE_SHARE = 0.05
+# More than the error of a bound in single precision, as a share of the largest possible score.
+_BOUND_ERROR = 1e-6
 
 
 def quantise(vector: Column, scale: float) -> Column:
@@ -84,46 +87,68 @@ def _tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks:
 
 
 class _Columns:
-    """Vectors in vertical layout, in blocks of dimensions, with the norm of all that follows each block."""
+    """Vectors in vertical layout, in blocks of dimensions, with their norms and those of what follows each block."""
 
     def __init__(self, vertical: np.ndarray):
         self.blocks = np.array_split(vertical, min(_BLOCKS_OF_DIMENSIONS, len(vertical)))
         mass = np.array([np.square(block, dtype=np.float64).sum(axis=0) for block in self.blocks])
-        self.remaining = np.zeros_like(mass)
+        self.norms = np.sqrt(mass.sum(axis=0))
+        self.remaining = np.zeros_like(mass, np.result_type(vertical, np.float32))
         self.remaining[:-1] = np.sqrt(mass[:0:-1].cumsum(axis=0)[::-1])
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(candidates):
-        candidates = candidates.sort_by("vec_id")
         query_ids, candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
         asked, offered, rounding = _vertical_layouts(queries["vector"], candidates["vector"])
-        stripes = [(span.start, _Columns(offered[:, span])) for span in _stripes(len(candidates))]
+        longest_first = np.lexsort((candidate_ids, -_Columns(offered).norms))
+        members = (longest_first[span] for span in _stripes(len(candidates)))
+        stripes = [(candidate_ids[at], _Columns(offered.take(at, axis=1))) for at in members]
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            ids = query_ids[first : first + _QUERIES_AT_ONCE]
-            batch = _Columns(asked[:, first : first + _QUERIES_AT_ONCE])
-            best, to_beat = np.empty((3, 0), np.int64), np.full(len(ids), -np.inf)
-            for start, stripe in stripes:
-                # Later candidates have larger ids, so they must win by a whole point.
-                query, candidate, score = _survivors(batch, stripe, to_beat + 0.5 - rounding)
-                rivals = np.stack([query, candidate_ids[start + candidate], score.astype(np.int64)])
-                best = np.hstack([best, rivals[:, rivals[1] != ids[query]] if skip_own_id else rivals])
-                best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-                place = places_in_runs(changes(best[0]))
-                to_beat[best[0, place == k - 1]] = best[2, place == k - 1]
-                best = best[:, place < k]
-            found.append(np.stack([ids[best[0]], best[1], best[2]]))
+            batch = slice(first, first + _QUERIES_AT_ONCE)
+            found.append(_best(query_ids[batch], _Columns(asked[:, batch]), stripes, k, skip_own_id, rounding))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
+def _best(
+    ids: np.ndarray,
+    queries: _Columns,
+    stripes: list[tuple[np.ndarray, _Columns]],
+    k: int,
+    skip_own_id: bool,
+    rounding: float,
+) -> np.ndarray:
+    """Rows of query ids, candidate ids and scores: each query's k best in stripes of ever shorter candidates."""
+    best = np.empty((3, 0), np.int64)
+    kth_id, kth_score = kth = np.full((2, len(ids)), np.iinfo(np.int64).min)
+    for stripe_ids, stripe in stripes:
+        to_tie = kth_score - 0.5 - rounding
+        if (queries.norms * stripe.norms[0] <= to_tie).all():
+            break
+        # A stripe without a smaller id must win by a whole point.
+        query, candidate, score = _survivors(queries, stripe, to_tie + (stripe_ids.min() > kth_id))
+        rival, score = stripe_ids[candidate], score.astype(np.int64)
+        wins = np.where(rival < kth_id[query], score >= kth_score[query], score > kth_score[query])
+        if skip_own_id:
+            wins &= rival != ids[query]
+        best = np.hstack([best, [query[wins], rival[wins], score[wins]]])
+        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        place = places_in_runs(changes(best[0]))
+        kth[:, best[0, place == k - 1]] = best[1:, place == k - 1]
+        best = best[:, place < k]
+    return np.stack([ids[best[0]], best[1], best[2]])
+
+
 def _survivors(queries: _Columns, stripe: _Columns, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query, candidate and score of every pair that may score above what its query needs."""
     steps = zip(queries.blocks, queries.remaining, stripe.blocks, stripe.remaining)
-    scores = 0
+    scores, needed = 0, needed.astype(stripe.remaining.dtype)
     for asked, asked_rest, offered, offered_rest in steps:
         scores += asked.T @ offered
-        hopeful = scores + np.outer(asked_rest, offered_rest) > needed[:, None]
+        bounds = np.outer(asked_rest, offered_rest)
+        bounds += scores
+        hopeful = bounds > needed[:, None]
         if np.count_nonzero(hopeful) < _SPARSE_SHARE * hopeful.size:
             break
     query, candidate = np.nonzero(hopeful)
@@ -158,6 +183,6 @@ def _vertical_layouts(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) ->
         layouts.append(vertical)
     if reach >= 2.0**63:
         raise OverflowError("inner products of these vectors may not fit in 64 bits; quantise with a smaller scale")
-    exact_type = np.float64 if reach < 2.0**52 else np.int64
+    exact_type = np.float32 if reach < 2.0**23 else np.float64 if reach < 2.0**52 else np.int64
     asked, offered = (vertical[np.argsort(-weight)].astype(exact_type) for vertical in layouts)
-    return asked, offered, reach * 1e-9
+    return asked, offered, reach * _BOUND_ERROR

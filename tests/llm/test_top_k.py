@@ -1,5 +1,6 @@
 from collections import Counter
 from math import inf, nan
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from stayledger.llm.top_k import _Columns, _search_tile, _survivors, quantise, top_k_inner_product
 from tests.llm.support import bag
 
+# The largest components for many ties, and for scores in single precision, near its limit, in double and beyond.
+LARGEST = st.sampled_from([1, 40, 800, 2**15, 2**29])
+
 
 def by_brute_force(queries, candidates, k, skip_own_id=True):
     found = Counter()
@@ -25,8 +29,8 @@ def table(rows):
     return pa.table([[n for n, _ in rows], pa.array([v for _, v in rows], pa.list_(pa.int64()))], ["vec_id", "vector"])
 
 
-@settings(deadline=None, max_examples=60)
-@given(st.integers(0, 99), st.integers(1, 400), st.integers(0, 20), st.sampled_from([1, 40, 2**29]), st.integers(1, 90))
+@settings(deadline=None, max_examples=150)
+@given(st.integers(0, 99), st.integers(1, 400), st.integers(0, 20), LARGEST, st.integers(1, 90))
 def test_a_tile_is_exact_with_many_ties_and_with_scores_beyond_floating_point(seed, count, dimensions, largest, k):
     rows = list(enumerate(np.random.default_rng(seed).integers(-largest, largest + 1, (count, dimensions)).tolist()))
     found = _search_tile(table(rows[::37]), table(rows[::-1]), k, True)
@@ -44,6 +48,19 @@ def test_hopeless_candidates_are_dropped_before_their_later_dimensions_are_read(
     assert (candidate.tolist(), score.tolist()) == ([7], [pytest.approx(np.square(vertical[:, 7]).sum())])
 
 
+def test_candidates_too_short_to_win_are_never_read_whatever_their_ids():
+    rows = [(n, [n, 2 * n]) for n in range(1, 5000)]
+    with patch("stayledger.llm.top_k._survivors", wraps=_survivors) as once_a_stripe:
+        found = _search_tile(table(rows[:1]), table(rows), 3, True)
+    assert (found["vec_id"].to_pylist(), once_a_stripe.call_count) == ([4999, 4998, 4997], 1)
+
+
+def test_the_shortest_candidate_still_wins_a_tie_by_its_id():
+    rows = [(n, [3, n]) for n in range(129)]
+    found = _search_tile(table([(-1, [5, 0])]), table(rows), 1, True)
+    assert found.to_pylist() == [{"query_id": -1, "vec_id": 0, "score": 15}]
+
+
 def test_scores_that_might_overflow_are_refused():
     rows = [(1, [2**40]), (2, [2**40])]
     with pytest.raises(OverflowError):
