@@ -25,10 +25,12 @@ UNKNOWN, _PROSE = "unknown", "prose"
 _SENTENCE_END = r"""[.!?](?<!\b(?:[a-z]|co|corp|inc|llc|ltd)\.)["')]?\s"""
 # Numbers of clauses and comment markers are no sentences.
 _HAS_A_WORD = r"\p{L}{2}"
+# One licence of an SPDX expression, with its brackets and its exception, if any.
+_SPDX_OPERAND = r"[ \t(]*+[\w.:+-]++(?: or later)?+(?: with [\w.:+-]++)?+(?: *+\))*+"
 _NORMALISATIONS = (
     ("licenc", "licens"),
     # Every licence of an SPDX expression gets a tag of its own.
-    (r"((?:spdx-license-identifier:|\G(?!^))[^\n]*?) (?:and|or) (?!later)", "$1 spdx-license-identifier: "),
+    (rf"((?:spdx-license-identifier:|\G(?!^)){_SPDX_OPERAND})[ \t]++(?:and|or) (?!later)", "$1 spdx-license-identifier: "),
     (r"(?<=\d)\.0\b", ""),
     (r"(?<=\d)\+", " or later"),
     (r"[^\p{L}\p{N}]+", " "),

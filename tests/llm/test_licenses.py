@@ -87,6 +87,13 @@ CASES = {
         ["CC-BY-NC-4.0", "MIT"],
         "restricted",
     ),
+    "an expression with brackets and an exception": (
+        "/* SPDX-License-Identifier: ((GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause) AND ( MIT ) */",
+        ["GPL-2.0-or-later", "BSD-3-Clause", "MIT"],
+        "copyleft",
+    ),
+    "prose after a tag": ("/* SPDX-License-Identifier: MIT */ see how this and GPL differ", ["MIT"], "permissive"),
+    "many tags on one line": (f"/* SPDX-License-Identifier: ISC */ {'f(x);' * 100}" * 3000, ["ISC"], "permissive"),
     "only a reservation": (NOTICE, [RESERVED], "reserved"),
     "deep in a long text": (f"{prose(9, seed=2)}. " * 20_000 + "All rights reserved.", [RESERVED], "reserved"),
     "denied": ("This file is not licensed under the MIT License.", [], None),
