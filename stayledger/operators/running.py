@@ -10,11 +10,11 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stayledger.operators.skew import SAMPLES_PER_SHARE, share_sample
+from stayledger.operators.skew import SAMPLES_PER_SHARE, fits_broadcast, share_sample
 from stayledger.sources.scratch import materialise
 
 SLICE = "_slice"
@@ -63,6 +63,7 @@ class Slices:
 
     ``key`` is the grouping column, which must hold no nulls, or None for one group. ``order`` must tell a
     group's rows apart. The slices also serve any subset of the sampled rows, so it pays to sample a plain scan.
+    Rows that could be broadcast are too few to overload a task, so they are neither sampled nor cut.
 
     Groups that are not cut are in slice 0. The slices of the others are numbered from 1, consecutively within
     each group; ``first_slices`` has the first number of each such group, and no group has over ``most_per_group``.
@@ -72,19 +73,22 @@ class Slices:
         self._keys = [key] if key else []
         self._order = list(order)
         self._position_type = rows.select(*self._keys, *order).schema.toNullable()
-        sampled = F.sort_array(F.collect_list(F.struct(*order)))
-        cuts = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SHARE == 0)
-        groups = share_sample(rows).groupBy(*self._keys).agg(cuts.alias("cuts"))
-
         self._starts: list[tuple] = []
         self.first_slices: list[int] = []
         self.most_per_group = 1
-        for *group, group_cuts in sorted(groups.where(F.size("cuts") > 0).collect()):
+        for *group, group_cuts in [] if fits_broadcast(rows) else self._sampled_cuts(rows):
             self.first_slices.append(len(self._starts) + 1)
             self.most_per_group = max(self.most_per_group, len(group_cuts) + 1)
             # Nulls sort first, so a start with a null order opens the group.
             self._starts += [(*group, *cut) for cut in [[None] * len(order), *group_cuts]]
 
+    def _sampled_cuts(self, rows: DataFrame) -> list[Row]:
+        """The large groups in order, each with the positions at which to cut it."""
+        sampled = F.sort_array(F.collect_list(F.struct(*self._order)))
+        cuts = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SHARE == 0)
+        groups = share_sample(rows).groupBy(*self._keys).agg(cuts.alias("cuts"))
+        return sorted(groups.where(F.size("cuts") > 0).collect())
+
     @property
     def any_cut(self) -> bool:
         return bool(self._starts)

@@ -1,11 +1,13 @@
 """Salted joins and sliced windows equal the plain ones, and share a hot key among tasks."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayledger.operators.running import SLICE, Slices, last_given, number_rows, running_max, running_sum
-from stayledger.operators.skew import fits_broadcast, lookup
+from stayledger.operators.skew import fits_broadcast, lookup, share_sample
 from stayledger.sources.snapshots import open_tables
 from tests.support.folders import assert_same_rows, mapping
 from tests.support.settings import settings
@@ -47,7 +49,7 @@ def test_broadcasting_follows_the_session_s_threshold(spark, data_dir):
 
 
 @pytest.mark.parametrize("before", [False, True])
-def test_running_figures_equal_a_window(skewed, before):
+def test_running_figures_equal_a_window(no_broadcast, skewed, before):
     rows, value = skewed.dropna(subset="key"), F.col("value")
     window = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -before)
     plain = {"total": F.sum(value), "peak": F.max(value), "latest": F.last(value, ignorenulls=True)}
@@ -65,13 +67,22 @@ def test_running_figures_equal_a_window(skewed, before):
         ("key", "TIMESTAMP_NTZ '2024-03-10 02:00:00' + position % 999999937 * INTERVAL '0.000001' SECOND"),
     ],
 )
-def test_no_slice_holds_much_of_the_table(skewed, key, position):
+def test_no_slice_holds_much_of_the_table(no_broadcast, skewed, key, position):
     rows = skewed.dropna(subset="key").selectExpr(f"{key} AS key", f"{position} AS position")
     assert largest_share(Slices(rows, "key", ["position"]).assign(rows), "key", SLICE) < 0.12
 
 
+@pytest.mark.parametrize("threshold, large", [("10m", False), ("10k", True)])
+def test_only_rows_beyond_the_broadcast_threshold_are_sampled_and_cut(spark, skewed, threshold, large):
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}),
+        patch("stayledger.operators.running.share_sample", wraps=share_sample) as sample,
+    ):
+        assert Slices(skewed, None, ["position"]).any_cut == sample.called == large
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
-def test_numbers_have_no_gaps_and_ignore_partitioning(skewed, partitions):
+def test_numbers_have_no_gaps_and_ignore_partitioning(no_broadcast, skewed, partitions):
     has_value = F.col("value").isNotNull()
     numbered = number_rows(skewed.repartition(partitions), "number", ["position"], after=2**40, only=has_value)
     counted = sorted(mapping(skewed.where(has_value), "position", "value"))
