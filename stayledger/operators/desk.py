@@ -22,6 +22,8 @@ from stayledger.schema import BOOKINGS, MONEY, PRICE, SERVICES, TIME
 from stayledger.sources.scratch import materialise
 from stayledger.tables import Change, Edit, Tables
 
+SERVICE_ARGUMENTS = ("staff_id", "booking_id", "description", "amount")
+
 
 def mark_unknown_guest(tables: Tables, calls: DataFrame, like: DataFrame) -> DataFrame:
     """Add ``unknown_guest`` to check-ins. One that names no guest is fine."""
@@ -126,11 +128,10 @@ def service_cost() -> Column:
     return F.round("amount").try_cast(PRICE)
 
 
-def screen_services(tables: Tables, requests: DataFrame, *kept: str) -> DataFrame:
-    """One row per service call with its ``service_cost``, and the ``refusal`` it meets whatever its booking."""
+def screen_services(tables: Tables, calls: DataFrame, like: DataFrame) -> DataFrame:
+    """Give each service call its ``service_cost``, and the ``refusal`` it meets whatever its booking."""
     employed = tables.staff.where(F.col("job_position").isNotNull())
-    calls = once(requests, "staff_id", "booking_id", "description", "amount", *kept)
-    calls = mark_known(calls, employed, "staff_id", "employed", spread_by="seq", like=requests)
+    calls = mark_known(calls, employed, "staff_id", "employed", spread_by="seq", like=like)
     cost = service_cost()
     description = read_value(F.col("description"), SERVICES.field("description"))
     refusal = first_that_applies(
@@ -151,7 +152,7 @@ def issue_service_ids(tables: Tables, judged: DataFrame) -> Change:
 
 def record_services(tables: Tables, requests: DataFrame) -> Change:
     """Record the services of current employees. The booking may be closed or null, but not unknown."""
-    screened = screen_services(tables, requests)
+    screened = screen_services(tables, once(requests, *SERVICE_ARGUMENTS), requests)
     found = mark_known(screened, tables.bookings, "booking_id", "booked", spread_by="seq", like=requests)
     unbooked = first_that_applies(("BOOKING_NOT_FOUND", F.col("booking_id").isNotNull() & ~F.col("booked")))
     judged = materialise(found.withColumn("status", F.coalesce("refusal", unbooked)))

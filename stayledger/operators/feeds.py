@@ -30,6 +30,13 @@ def undecided(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     return feed.distinct().join(narrow_to(outcomes.select("seq"), feed, "seq"), "seq", "left_anti")
 
 
+def decided_before(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The seqs of the calls that have an outcome already."""
+    first, last = feed.agg(F.min("seq"), F.max("seq")).first()
+    near = narrow_to(outcomes.select("seq"), feed, "seq").where(F.col("seq").between(first, last))
+    return near.join(feed.select("seq").hint("merge"), "seq", "left_semi")
+
+
 def first_that_applies(*refusals: tuple[str, Column], otherwise: str | None = OK) -> Column:
     """The first status whose condition is true. A null condition doesn't apply."""
     (status, condition), *others = refusals

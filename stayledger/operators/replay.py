@@ -20,7 +20,14 @@ from stayledger.functions.money import posted, strict_total
 from stayledger.functions.stays import is_open
 from stayledger.functions.times import whole_seconds
 from stayledger.operators.billing import parting_bills
-from stayledger.operators.desk import issue_service_ids, mark_served, mark_unknown_guest, new_bookings, screen_services
+from stayledger.operators.desk import (
+    SERVICE_ARGUMENTS,
+    issue_service_ids,
+    mark_served,
+    mark_unknown_guest,
+    new_bookings,
+    screen_services,
+)
 from stayledger.operators.feeds import OK, accepted, first_that_applies, is_ok, once, with_op, without_op
 from stayledger.operators.rooms import refresh_flags
 from stayledger.operators.skew import INVENTORY_BYTES, lookup, mark_known, narrow_to
@@ -34,25 +41,33 @@ from stayledger.tables import Change, Edit, Tables, union
 SPENT_IDS = "spent_booking_ids"
 # The bill of every accepted check-out. Later calls never change one.
 CHECK_OUT_BILLS = "check_out_bills"
+# The seq under which a call is reported, where its place stands in for its seq.
+_OWN_SEQ = "own_seq"
 
 
-def replay(tables: Tables, log: DataFrame) -> Change:
+def replay(tables: Tables, log: DataFrame, *, place: str | None = None) -> Change:
     """Apply check-ins, services, charges, check-outs and cancellations in seq order.
 
     A room counts as occupied while it has an open booking, whatever its flag says. Splitting the log at any
     seq and replaying the pieces one after the other gives the same tables and outcomes.
+
+    A log without repeated rows may be applied in another order: ``place`` names a column of unique numbers.
     """
     spark = log.sparkSession
-    in_play, others, last_ids = all_at_once(
+    if place:
+        log = log.withColumnRenamed("seq", _OWN_SEQ).withColumnRenamed(place, "seq")
+    in_play, others, to_cancel, last_ids = all_at_once(
         spark,
         lambda: materialise(_bookings_in_play(tables.bookings, log)),
         lambda: materialise(_screen_others(tables, log)),
+        # Stored apart, these ids are known to be few, so the stored services can be narrowed to them.
+        lambda: materialise(with_op(log, "cancel").select("booking_id")),
         lambda: tables.last_ids([BOOKINGS, SERVICES]),
     )
     tables = tables.after(Change(last_ids=last_ids)).replacing(bookings=in_play)
 
     check_ins = materialise(_screen_check_ins(tables, log))
-    fates = materialise(_fates(tables, check_ins, others))
+    fates = materialise(_fates(tables, check_ins, others, to_cancel))
     arrivals = materialise(_judge_check_ins(check_ins, fates))
     real = fates.join(_unused_ids(arrivals), "booking_id", "left_anti")
     follow_ups = materialise(_judge_others(others, real))
@@ -62,14 +77,23 @@ def replay(tables: Tables, log: DataFrame) -> Change:
         lambda: _update_stays(tables, arrivals, follow_ups),
         lambda: issue_service_ids(tables, accepted(with_op(follow_ups, "service"))),
     )
-    outcomes = union(calls.select("seq", "op", "status") for calls in (arrivals, follow_ups))
+    outcomes = union(calls.select(_own_seq(calls).alias("seq"), "op", "status") for calls in (arrivals, follow_ups))
     return Change(outcomes=outcomes) + stays + services
 
 
+def _calls(log: DataFrame, *columns: str) -> DataFrame:
+    """One row per call with these columns. Calls that have a place come once already, which spares a shuffle."""
+    return log.select("seq", _OWN_SEQ, *columns) if _OWN_SEQ in log.columns else once(log, *columns)
+
+
+def _own_seq(calls: DataFrame) -> Column:
+    return F.col(_OWN_SEQ if _OWN_SEQ in calls.columns else "seq")
+
+
 def _bookings_in_play(bookings: DataFrame, log: DataFrame) -> DataFrame:
     """The stored bookings that are open or that a call names. No others can affect the log or be changed by it."""
-    closed = narrow_to(bookings.where(~is_open()), log, "booking_id")
-    named = closed.join(log.select("booking_id").distinct(), "booking_id", "left_semi")
+    ids = materialise(log.select("booking_id").distinct())
+    named = narrow_to(bookings.where(~is_open()), ids, "booking_id").join(ids, "booking_id", "left_semi")
     return bookings.where(is_open()).unionByName(named)
 
 
@@ -86,7 +110,7 @@ def _screen_check_ins(tables: Tables, log: DataFrame) -> DataFrame:
         .join(narrow_to(used_ids, raw, "booking_id"), "booking_id", "left_anti")
         .select("seq", F.lit(True).alias("fresh_id"))
     )
-    calls = once(raw, "ts", "op", "room_num", "booking_id", "guest_id").join(first_users, "seq", "left")
+    calls = _calls(raw, "ts", "op", "room_num", "booking_id", "guest_id").join(first_users, "seq", "left")
     calls = mark_unknown_guest(tables, calls.fillna(False, ["fresh_id"]), raw)
     calls = mark_known(
         calls, tables.rooms, "room_num", "room_known", spread_by="seq", like=raw, small_bytes=INVENTORY_BYTES
@@ -99,13 +123,14 @@ def _screen_check_ins(tables: Tables, log: DataFrame) -> DataFrame:
 
 def _screen_others(tables: Tables, log: DataFrame) -> DataFrame:
     """All other calls with the ``refusal`` they meet whatever the state of their booking."""
-    services = screen_services(tables, with_op(log, "service"), "op")
-    rest = once(without_op(log, "check_in", "service"), "ts", "op", "booking_id", "amount")
+    raw = with_op(log, "service")
+    services = screen_services(tables, _calls(raw, *SERVICE_ARGUMENTS, "op"), raw)
+    rest = _calls(without_op(log, "check_in", "service"), "ts", "op", "booking_id", "amount")
     refusal = F.when(F.col("op").isin(*DESK_OPS), None).otherwise("UNKNOWN_OP")
     return services.unionByName(rest.withColumn("refusal", refusal), allowMissingColumns=True)
 
 
-def _fates(tables: Tables, check_ins: DataFrame, others: DataFrame) -> DataFrame:
+def _fates(tables: Tables, check_ins: DataFrame, others: DataFrame, to_cancel: DataFrame) -> DataFrame:
     """When each booking is opened, closed and cancelled, supposing that its check-in finds the room vacant."""
     stored = tables.bookings.select(
         "booking_id", "room_num", F.lit(ALWAYS).alias("opened_at"), is_open().alias("is_open")
@@ -125,7 +150,7 @@ def _fates(tables: Tables, check_ins: DataFrame, others: DataFrame) -> DataFrame
         .agg(first("check_out"), first("cancel"), first("service"))
     )
     bookings = stored.unionByName(possible).join(firsts, "booking_id", "left")
-    bookings = mark_served(tables, bookings, with_op(sound, "cancel"))
+    bookings = mark_served(tables, bookings, to_cancel)
 
     # Services are never deleted, so if the first cancellation fails, all later ones do.
     in_time = ~F.col("has_services") & (F.col("first_cancel") < F.coalesce("first_service", F.lit(NEVER)))
@@ -199,6 +224,7 @@ def _touched_bookings(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame
         .groupBy("booking_id")
         .agg(
             F.min(F.when(op == "check_out", F.col("seq"))).alias("seq"),
+            F.min(F.when(op == "check_out", _own_seq(follow_ups))).alias(_OWN_SEQ),
             F.min(F.when(op == "check_out", whole_seconds(F.col("ts")))).alias("closed"),
             strict_total(F.when(op == "misc", F.col("amount")).otherwise(0)).alias("added"),
             F.bool_or(op == "cancel").alias("cancelled"),
@@ -212,7 +238,7 @@ def _touched_bookings(tables: Tables, arrivals: DataFrame, follow_ups: DataFrame
         "misc_charges": posted(F.col("misc_charges"), F.when(only_opened, 0).otherwise(F.col("added"))),
         "cancelled": F.col("cancelled").eqNullSafe(True),
     }
-    return stored.unionByName(opened).withColumns(final).select(*BOOKINGS.columns, "seq", "cancelled")
+    return stored.unionByName(opened).withColumns(final).select(*BOOKINGS.columns, "seq", _OWN_SEQ, "cancelled")
 
 
 def _bills_handed_over(tables: Tables, touched: DataFrame, follow_ups: DataFrame) -> DataFrame:
@@ -222,4 +248,5 @@ def _bills_handed_over(tables: Tables, touched: DataFrame, follow_ups: DataFrame
     given = lookup(accepted(with_op(follow_ups, "service")), closed_at, "booking_id", spread_by="seq")
     in_time = given.where(F.col("seq") < F.col("closed_at"))
     stored = narrow_to(tables.services, closed, "booking_id")
-    return parting_bills(tables, closed, union(rows.select("booking_id", "service_cost") for rows in (stored, in_time)))
+    services = union(rows.select("booking_id", "service_cost") for rows in (stored, in_time))
+    return parting_bills(tables, closed.withColumn("seq", F.col(_OWN_SEQ)), services)

@@ -176,6 +176,16 @@ def number_rows(
     return ranked.withColumn(name, F.when(counted, F.col("_rank") + after)).drop("_rank")
 
 
+def place_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """The distinct rows with a number that rises in ``order``, in a single shuffle.
+
+    The numbers have gaps that depend on how Spark cuts the sort, so store the result before using it twice.
+    """
+    numbered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    # The sort has brought copies together, so this grouping moves no rows.
+    return numbered.groupBy(*rows.columns).agg(F.min(name).alias(name))
+
+
 def first_rows(rows: DataFrame, key: str, order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import total
-from stayledger.functions.times import since_epoch
 from stayledger.operators.billing import PARTING_BILL
-from stayledger.operators.feeds import undecided
+from stayledger.operators.feeds import decided_before, undecided
 from stayledger.operators.replay import CHECK_OUT_BILLS, replay
-from stayledger.operators.running import number_rows
-from stayledger.schema import DATE, DESK_OPS, LONG
+from stayledger.operators.running import place_rows
+from stayledger.schema import DATE, DESK_OPS, LONG, TEXT, TIME
 from stayledger.sources.scratch import materialise
 from stayledger.streaming.base import StreamJob
 from stayledger.tables import Change, Edit
@@ -52,39 +50,35 @@ class CommandStream(DeskStream):
     def change_for(self, batch: DataFrame) -> Change:
         new = calls = batch
         if "waiting_calls" in self.tables:
-            new = materialise(undecided(batch, self.tables.call_outcomes))
+            new = batch.join(materialise(decided_before(batch, self.tables.call_outcomes)), "seq", "left_anti")
             calls = new.unionByName(self.tables.waiting_calls)
         # The newest call on time is always among the waiting ones, so the clock needs no record of its own.
-        clock = calls.agg(F.max(since_epoch(F.col("received_at")))).first()[0]
-        is_due = since_epoch(F.col("ts") + F.lit(self.max_delay)) < F.lit(clock)
-        return Change([Edit("waiting_calls", "append", new.where(~is_due))]) + self._decide(calls.where(is_due))
+        clock = calls.agg(F.max("received_at").cast(TEXT)).first()[0]
+        is_due = F.col("ts") < F.lit(clock).cast(TIME) - F.lit(self.max_delay)
+        return Change([Edit("waiting_calls", "append", new.where(~is_due).distinct())]) + self._decide(calls, is_due)
 
     def final_change(self) -> Change:
-        return self._decide(self.tables.waiting_calls) if "waiting_calls" in self.tables else Change()
-
-    def _decide(self, due: DataFrame) -> Change:
-        """Give these calls their outcomes. The replay runs only if one of them came on time."""
-        started = "call_outcomes" in self.tables
-        if started and due.isEmpty():
+        return self._decide(self.tables.waiting_calls, F.lit(True)) if "waiting_calls" in self.tables else Change()
+
+    def _decide(self, calls: DataFrame, is_due: Column) -> Change:
+        """Give the due calls their outcomes. The replay runs only if one of them came on time."""
+        due = calls.where(is_due)
+        if "call_outcomes" not in self.tables:
+            done = Change([Edit(CHECK_OUT_BILLS, "append", self.spark.createDataFrame([], PARTING_BILL).coalesce(1))])
+        elif due.isEmpty():
             return Change()
-        due = materialise(due.distinct())
-        on_time = due.where(~_is_late(self.max_delay))
-        late = due.where(_is_late(self.max_delay)).select("seq", "op", F.lit("LATE").alias("status"))
-        no_bills_yet = Edit(CHECK_OUT_BILLS, "append", self.spark.createDataFrame([], PARTING_BILL).coalesce(1))
-        done = Change([Edit("waiting_calls", "delete", due.select("seq")) if started else no_bills_yet])
+        else:
+            done = Change([Edit("waiting_calls", "delete", self.tables.waiting_calls.where(is_due).select("seq"))])
+        placed = place_rows(due, "place", ["ts", "seq"]).withColumn("late", _is_late(self.max_delay))
+        placed = materialise(placed.drop("received_at"))
+        on_time = placed.where(~F.col("late"))
+        late = placed.where("late").select("seq", "op", F.lit("LATE").alias("status"))
         if on_time.isEmpty():
             return done + Change([Edit("call_outcomes", "append", late)])
 
-        # The replay goes by seq, so each call's place in time stands in for it.
-        placed = materialise(number_rows(on_time, "place", ["ts", "seq"]))
-        replayed = replay(self.tables, placed.withColumn("seq", F.col("place")))
-
-        def by_seq(rows: DataFrame) -> DataFrame:
-            return rows.withColumnRenamed("seq", "place").join(placed.select("place", "seq"), "place")[rows.columns]
-
-        edits = [replace(e, rows=by_seq(e.rows)) if e.table == CHECK_OUT_BILLS else e for e in replayed.edits]
-        outcomes = Edit("call_outcomes", "append", late.unionByName(by_seq(replayed.outcomes)))
-        return done + Change([*edits, outcomes], last_ids=replayed.last_ids)
+        replayed = replay(self.tables, on_time, place="place")
+        outcomes = Edit("call_outcomes", "append", late.unionByName(replayed.outcomes))
+        return done + Change([*replayed.edits, outcomes], last_ids=replayed.last_ids)
 
     def result(self) -> DataFrame:
         return self.tables.call_outcomes

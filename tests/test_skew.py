@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stayledger.operators.running import SLICE, Slices, last_given, number_rows, running_max, running_sum
+from stayledger.operators.running import SLICE, Slices, last_given, number_rows, place_rows, running_max, running_sum
 from stayledger.operators.skew import fits_broadcast, lookup, share_sample
 from stayledger.sources.snapshots import open_tables
 from tests.support.folders import assert_same_rows, mapping
@@ -89,3 +89,15 @@ def test_numbers_have_no_gaps_and_ignore_partitioning(no_broadcast, skewed, part
     expected = {position: 2**40 + rank for rank, position in enumerate(counted, 1)}
     assert mapping(numbered.dropna(subset="number"), "position", "number") == expected
     assert numbered.count() == ROWS
+
+
+@pytest.mark.parametrize("regrouped", ["false", "true"])
+def test_places_rise_across_partitions_and_copies_share_one(spark, skewed, regrouped):
+    layout = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.requireAllClusterKeysForDistribution": regrouped,
+    }
+    with settings(spark, layout):
+        places = mapping(place_rows(skewed.union(skewed), "place", ["key", "position"]), "position", "place")
+    assert len(set(places.values())) == ROWS
+    assert sorted(places, key=places.get) == list(mapping(skewed.orderBy("key", "position"), "position", "key"))
