@@ -98,7 +98,12 @@ def lookup(
     like = rows if like is None else like
     table = narrow_to(table, like, key)
     # Rows that could be broadcast are too few to overload a task.
-    shares = {} if fits_broadcast(like) else _once(like, _hot_keys, key)
+    if fits_broadcast(like):
+        return rows.join(table, key, how)
+    if how in ("left_semi", "left_anti") and table.columns != [key]:
+        # Spark would go by the compressed size of the keys alone, and hand millions of them to every task.
+        table = table.hint("shuffle_hash")
+    shares = _once(like, _hot_keys, key)
     if not shares:
         return rows.join(table, key, how)
     salts = _salts(F.col(key), shares)

@@ -8,12 +8,14 @@ from unittest.mock import patch
 import pytest
 
 from stayledger.ledger import Ledger
+from stayledger.operators.archive import archive_stays
 from stayledger.plans.storage import archive_closed_stays, compare_snapshots, expire_old_versions, full_copy
 from stayledger.sources.files import FreshFolder
 from stayledger.sources.snapshots import ExpiredVersion, open_tables
 from stayledger.sql_statements import statement_of
-from stayledger.tables import Change
+from stayledger.tables import Change, Tables
 from tests.support.folders import assert_same_rows, mapping, read_folder, rows_of, run_sql
+from tests.support.settings import settings
 from tests.support.small_hotel import MORNING
 from tests.support.stops import stopped_at_commit
 
@@ -35,6 +37,29 @@ def test_archiving_in_steps_with_a_stop_moves_every_row_once_and_keeps_the_last_
         assert all("/month=" in file for file in archived.inputFiles())
 
 
+@pytest.mark.parametrize("booking", ["id % 30000", "IF(id % 4 = 0, 29999, id % 30000)"], ids=["even", "house account"])
+def test_no_task_is_handed_all_the_ids_of_a_large_archiving(spark, capsys, booking):
+    bookings = spark.range(30_000, numPartitions=1).selectExpr(
+        "id AS booking_id",
+        "1001L AS room_num",
+        "1L AS guest_id",
+        "TIMESTAMP_NTZ '2023-05-01' AS check_in",
+        "IF(id < 20000, TIMESTAMP_NTZ '2023-05-02', NULL) AS check_out",
+        "0.00 AS misc_charges",
+    )
+    services = spark.range(60_000).selectExpr(
+        "id AS service_id", "'tea' AS description", "1L AS staff_id", f"{booking} AS booking_id", "1.00 AS service_cost"
+    )
+    # The leaving stays are over this threshold with their months, and under it by their ids alone.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        tables = Tables.of(bookings=bookings, services=services)
+        live = tables.after(archive_stays(tables, datetime(2024, 1, 1))).services
+        assert_same_rows(live, services.where("booking_id >= 20000"))
+        live.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_snapshots_are_compared_exactly_with_null_as_a_value(spark, folder, out):
     stay = {"check_in": MORNING, "misc_charges": Decimal(1)}
     old = folder(
